@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -43,11 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, path)
 
 
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and aggregates over the rows from the same pass."""
+    return _measured(materialize, rows, aggregates)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows, counted in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    """`materialize`, and the number of rows."""
+    stored, measured = materialize_measured(rows, rows=F.count("*"))
+    return stored, measured["rows"]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -64,9 +68,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint`, and aggregates over the rows from the same pass, so a stop test costs no extra job."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    return _measured(checkpoint, rows, aggregates)
 
 
 @contextmanager
@@ -80,3 +82,11 @@ def disposable_scratch(spark: SparkSession) -> Iterator[None]:
         _disposable_folder.reset(token)
         file_system, path = locate(spark, folder)
         file_system.delete(path, True)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
