@@ -35,10 +35,13 @@ def recorded_answers(calls: DataFrame) -> AnswerSource:
 
 
 def current_answers(calls: DataFrame) -> DataFrame:
-    """The last recorded call of each account and kind, whatever it holds."""
-    last = F.max_by(F.struct("latency_ms", "status", "body"), "call_id").alias("last")
-    known_kinds = calls.where(F.col("kind").isin(*CALL_KINDS))
-    return known_kinds.groupBy("account_id", "kind").agg(last).select("account_id", "kind", "last.*")
+    """The last recorded call of each account and kind, whatever it holds.
+
+    Grouping by account alone leaves the two kinds side by side, so combining them needs no second shuffle.
+    """
+    call = F.struct("kind", "latency_ms", "status", "body")
+    last_calls = F.array(*(F.max_by(call, F.when(F.col("kind") == kind, F.col("call_id"))) for kind in CALL_KINDS))
+    return calls.groupBy("account_id").agg(F.array_compact(last_calls).alias("last")).select("account_id", F.inline("last"))
 
 
 def judge_answers(calls: DataFrame) -> DataFrame:

@@ -14,27 +14,26 @@ from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import checkpoint, checkpoint_measured, materialize, materialize_counted
 
 _STEPS_BEFORE_SHORTCUTS = 14
-_FIRST_STEP_LIMIT = 24
+_STEP_LIMIT = 24
 _DIRECTIONS = ("upstream", "downstream")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component_id, size) for distinct `vertices`, ignoring direction; the id is the smallest member's.
 
-    Every vertex merges into the member of its neighbourhood with the smallest hash. The graph shrinks by a constant
-    factor per pass whatever its diameter (randomised contraction; Bögeholz, Brand and Todor 2020).
+    Every vertex merges with the one that has the smallest hash within a limited number of steps. In a small world
+    that is already its whole component. Otherwise the graph shrinks by about that many times per pass, so long
+    chains cost a logarithmic number of steps (after Bögeholz, Brand and Todor 2020).
     """
-    remaining, count = materialize_counted(undirected_pairs(edges))
+    remaining = edges
     mappings: list[DataFrame] = []
-    while count:
-        neighbourhoods = remaining.select(
-            F.explode(F.array("src", "dst")).alias("id"), F.array("src", "dst").alias("ends")
-        ).select("id", F.explode("ends").alias("member"))
-        leader = F.min_by("member", F.xxhash64(F.lit(len(mappings)), "member")).alias("leader")
-        mappings.append(materialize(neighbourhoods.groupBy("id").agg(leader)))
-        merged = _with_ends(remaining, mappings[-1]).selectExpr("src_end.leader AS src", "dst_end.leader AS dst")
-        remaining, count = materialize_counted(undirected_pairs(merged))
-    return _named_components(vertices, mappings)
+    while True:
+        pairs = materialize(undirected_pairs(remaining))
+        leaders, settled = _nearby_leaders(pairs.union(reversed_edges(pairs)), seed=len(mappings))
+        mappings.append(materialize(leaders))
+        if settled:
+            return _named_components(vertices, mappings)
+        remaining = _with_ends(pairs, mappings[-1]).selectExpr("src_end.leader AS src", "dst_end.leader AS dst")
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     edges = materialize(links.select("src", "dst").distinct())
     remaining, count = materialize_counted(edges.where("src != dst"))
     mappings: list[DataFrame] = []
-    step_limit = _FIRST_STEP_LIMIT
+    step_limit = _STEP_LIMIT
     while count:
         marks, settled = _smallest_hashes(remaining, seed=len(mappings), step_limit=step_limit)
         marks = materialize(_with_leaders(marks))
@@ -58,7 +57,7 @@ def strong_components(links: DataFrame) -> DataFrame:
         if settled:
             kept = kept.where("src_end.upstream = dst_end.upstream AND src_end.downstream = dst_end.downstream")
         else:
-            step_limit += _FIRST_STEP_LIMIT // 2
+            step_limit += _STEP_LIMIT // 2
         remaining, count = materialize_counted(
             kept.selectExpr("src_end.leader AS src", "dst_end.leader AS dst").distinct()
         )
@@ -73,6 +72,21 @@ def strong_components(links: DataFrame) -> DataFrame:
     return flagged.select("id", "component_id", "size", F.coalesce("closed", F.lit(False)).alias("closed"))
 
 
+def _nearby_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, bool]:
+    """(id, leader) over symmetric edges, and whether every vertex has found the leader of its whole component."""
+    best = f"min_by(leader, xxhash64({seed}, leader))"
+    choice = [F.expr(f"{best} AS leader"), F.expr(f"{best} != max(previous) AS changed")]
+    state = edges.selectExpr("src AS id").distinct().selectExpr("id", "id AS leader", "true AS changed")
+    with open_graph(edges) as graph:
+        for _ in range(_STEP_LIMIT):
+            offers = graph.send(state.where("changed"), leader=F.col("leader"), previous=F.lit(None))
+            chosen = offers.union(state.select("id", "leader", "leader")).groupBy("id").agg(*choice)
+            state, measured = checkpoint_measured(chosen, changed=F.count_if("changed"))
+            if not measured["changed"]:
+                break
+    return state.drop("changed"), not measured["changed"]
+
+
 def _smallest_hashes(edges: DataFrame, seed: int, step_limit: int) -> tuple[DataFrame, bool]:
     """(id, own, upstream, downstream), and whether they settled within the limit.
 

@@ -19,18 +19,21 @@ def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
     edges = materialize(links.select("src", "dst").where("src != dst").distinct())
     score, total = F.col("score"), F.sum("score")
 
-    def pass_scores(graph: Graph, scores: DataFrame) -> tuple[DataFrame, float]:
-        received = graph.send(scores, score=score).groupBy("id").agg(total.alias("score"))
-        stored, measured = checkpoint_measured(received, total=total)
-        return stored, measured["total"] or 1.0
+    def passed(graph: Graph, scores: DataFrame) -> DataFrame:
+        return graph.send(scores, score=score).groupBy("id").agg(total.alias("score"))
+
+    def stored(scores: DataFrame) -> tuple[DataFrame, float]:
+        scores, measured = checkpoint_measured(scores, total=total)
+        return scores, measured["total"] or 1.0
 
     with open_graph(edges) as forward, open_graph(reversed_edges(edges)) as backward:
         hubs = edges.select(F.col("src").alias("id")).distinct().withColumn("score", F.lit(1.0))
-        for _ in range(iterations):
-            authorities, authority_total = pass_scores(forward, hubs)
-            hubs, hub_total = pass_scores(backward, authorities)
+        for _ in range(iterations - 1):
+            hubs, hub_total = stored(passed(backward, passed(forward, hubs)))
             if hub_total > _RESCALE_ABOVE:
-                hubs, hub_total = hubs.withColumn("score", score / hub_total), 1.0
+                hubs = hubs.withColumn("score", score / hub_total)
+        authorities, authority_total = stored(passed(forward, hubs))
+        hubs, hub_total = stored(passed(backward, authorities))
 
     scaled = hubs.select("id", (score / hub_total).alias("hub"), F.lit(0.0).alias("authority")).union(
         authorities.select("id", F.lit(0.0), score / authority_total)

@@ -1,7 +1,7 @@
 """Sending values along edges, the step that every iterative graph algorithm repeats.
 
-The edges are packed into adjacency lists, partitioned by source and cached once. An iteration's state comes out
-of its aggregation partitioned the same way, so the join moves nothing and the only shuffle of an iteration is
+The edges are packed into adjacency lists, partitioned and sorted by source and cached once. An iteration's state
+comes out of its aggregation partitioned the same way, so the join moves nothing and the only shuffle of an iteration is
 that of the pre-aggregated messages. Pre-aggregation also absorbs a hot target; a hot source is split into chunks.
 """
 
@@ -39,11 +39,11 @@ class Graph:
             outgoing = joined.select("targets", *(value.alias(name) for name, value in message.items()))
             return outgoing.select(F.explode("targets").alias("id"), *message)
 
-        messages = deliver(self.lists.join(state.hint("shuffle_hash"), "id"))
+        messages = deliver(self.lists.join(state.hint("merge"), "id"))
         if self.hubs is None:
             return messages
         per_chunk = state.join(self.hubs, "id").withColumn("chunk", F.explode(F.sequence(F.lit(0), "last_chunk")))
-        return messages.union(deliver(self.hub_chunks.join(per_chunk.hint("shuffle_hash"), ["id", "chunk"])))
+        return messages.union(deliver(self.hub_chunks.join(per_chunk.hint("merge"), ["id", "chunk"])))
 
 
 @contextmanager
@@ -92,7 +92,7 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
 
 def _adjacency_lists(edges: DataFrame) -> DataFrame:
     lists = edges.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("targets"))
-    return lists.withColumn("out_degree", F.size("targets"))
+    return lists.withColumn("out_degree", F.size("targets")).sortWithinPartitions("id")
 
 
 def _find_hubs(edges: DataFrame) -> DataFrame | None:
@@ -111,4 +111,5 @@ def _hub_chunks(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     # Chunks go by row and not by target, so that copies of one edge are divided too.
     numbered = edges.select(F.col("src").alias("id"), "dst", F.monotonically_increasing_id().alias("row"))
     chunk = F.pmod(F.xxhash64("row"), F.col("last_chunk") + 1).alias("chunk")
-    return skew_join(numbered, hubs, "id").groupBy("id", chunk).agg(F.collect_list("dst").alias("targets"))
+    chunks = skew_join(numbered, hubs, "id").groupBy("id", chunk).agg(F.collect_list("dst").alias("targets"))
+    return chunks.sortWithinPartitions("id", "chunk")

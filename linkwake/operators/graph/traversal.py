@@ -29,7 +29,7 @@ def breadth_first_levels(start: DataFrame, edges: DataFrame) -> DataFrame:
         while measured["rows"]:
             offers = graph.send(level, depth=F.col("depth") + 1, found_by=F.col("id"))
             best = offers.groupBy("id").agg(F.min("depth").alias("depth"), F.min("found_by").alias("found_by"))
-            unseen = best.join(reached().select("id").hint("shuffle_hash"), "id", "left_anti")
+            unseen = best.join(reached().select("id").hint("merge"), "id", "left_anti")
             level, measured = checkpoint_measured(unseen, rows=F.count("*"))
             levels.append(level)
             if len(levels) > _LEVELS_PER_FOLD:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwake.operators.skew import find_hot_keys
-from linkwake.sources.scratch import materialize
+from linkwake.sources.scratch import materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -28,9 +28,10 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int)
 
 def with_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """All rows with their BIGINT `position` from 1, within their group or within the whole table."""
-    sliced = materialize(
-        _slices(rows, by, order).sortWithinPartitions(*by, *order).withColumn("_row", F.monotonically_increasing_id())
-    )
+    ordered = _slices(rows, by, order).sortWithinPartitions(*by, *order)
+    sliced, is_divided = _stored_slices(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    if not by and not is_divided:
+        return sliced.select(*rows.columns, (F.col("_row") + 1).alias("position"))
     sizes = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
     last_position = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
     offsets = sizes.select(*by, "_slice", (last_position - F.col("_last_row")).alias("_offset"))
@@ -74,12 +75,14 @@ def with_running(rows: DataFrame, order: Order, by: Sequence[str] = (), **column
         return rows.withColumns({name: within(by, running) for name, running in columns.items()})
 
     group_slice = [*by, "_slice"]
-    sliced = materialize(_slices(rows, by, order))
+    sliced, is_divided = _stored_slices(_slices(rows, by, order))
+    local = sliced.withColumns({name: within(group_slice, running) for name, running in columns.items()})
+    if not is_divided:
+        return local.drop("_slice")
     totals = sliced.groupBy(*group_slice).agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (r.aggregate(F.col(name)).over(earlier).alias(name) for name, r in columns.items())
     carry = F.when(F.count("*").over(earlier) > 0, F.struct(*carried))
-    local = sliced.withColumns({name: within(group_slice, running) for name, running in columns.items()})
 
     def combined(name: str, running: Running) -> Column:
         here, before = F.col(name), F.col("_carry")[name]
@@ -111,5 +114,10 @@ def joined_in_order(rows: DataFrame, key: str, value: str, separator: str) -> Da
 
 
 def _slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Range boundaries differ between executions, so slices that are read twice must be materialized."""
     return rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+
+
+def _stored_slices(sliced: DataFrame) -> tuple[DataFrame, bool]:
+    """Pin the slices, whose boundaries would differ between executions, and tell whether there are several."""
+    stored, measured = materialize_measured(sliced, last_slice=F.max("_slice"))
+    return stored, bool(measured["last_slice"])

@@ -14,6 +14,8 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 _MAX_HOT_KEYS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
 _STORED_BYTES_PER_ROW = 32
+_BYTES_WORTH_A_TASK = 256 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -70,6 +72,15 @@ def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: s
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Repartition an input that is too small for Spark to give every core a split, ahead of costly work per row."""
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(rows) <= threshold

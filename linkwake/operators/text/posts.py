@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.functions.strict_json import json_string, with_json_object
+from linkwake.operators.skew import spread_over_cores
 
 POST_SCHEMA = """
     id BIGINT,
@@ -41,8 +42,9 @@ def parse_posts(lines: DataFrame) -> DataFrame:
         .when(complete, "valid")
         .otherwise("incomplete")
     )
+    parsed = with_json_object(spread_over_cores(lines), "line", POST_SCHEMA, "post")
     # Going through a generator types the members once, although both the verdict and its users read them.
-    typed = with_json_object(lines, "line", POST_SCHEMA, "post").select("*", F.inline(F.array(members)))
+    typed = parsed.select("*", F.inline(F.array(members)))
     return typed.withColumn("verdict", verdict).drop("is_json_object", "post")
 
 

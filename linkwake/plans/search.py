@@ -18,7 +18,7 @@ from linkwake.sources.tables import AppendTable, VersionedTable
 PAGED_HITS = "query_id BIGINT, position BIGINT, page_no BIGINT, line_no BIGINT, post_id STRING, score DOUBLE"
 
 _MIN_PAGES_PER_STEP = 1000
-_MAX_EXPORT_STEPS = 100
+_MAX_EXPORT_STEPS = 10
 
 log = logging.getLogger(__name__)
 
