@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets Spark drop the checkpoints of finished graph iterations.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and micro-batches repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

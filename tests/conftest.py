@@ -9,9 +9,19 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
-    # The time zone is deliberately not UTC: no result may depend on it.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    session = build_session("local[*]", {**settings, "spark.ui.showConsoleProgress": "false"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # Deliberately not UTC: no result may depend on the time zone.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # These cut the fixed cost of the many tiny jobs.
+        "spark.buffer.pageSize": "1m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -24,6 +34,9 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.enabled": False,
         "spark.sql.shuffle.partitions": 3,
+        # Compiling these larger plans would take longer than running them.
+        "spark.sql.codegen.wholeStage": False,
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     }
     with overridden(spark, settings):
         yield

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 
 from linkwake.functions.times import DAY, HOUR, MINUTE, SECOND
 
-START = 19_800 * DAY - HOUR
+MIDNIGHT = 19_800 * DAY
+START = MIDNIGHT - HOUR
 HOT = 7
 IDS = [HOT, -13, 0, 2**63 - 1, 4_000_000_000_123, *range(100, 145)]
 WORDS = ["kelp", "reef", "tide", "gull", "brine", "dune", "mast", "keel", "cove", "x_1", "42", "café", "море", "naïve"]
