@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--parse", action="store_true", help="queue the unvisited friends of what was fetched")
 
     pagerank = command("pagerank", _pagerank)
-    pagerank.add_argument("--pages", required=True, help="text with one page id per line")
+    pagerank.add_argument("--pages", help="text with one page id per line; without it, 1 to the page count")
     pagerank.add_argument("--links", required=True, help="text with one 'source target' per line")
     pagerank.add_argument("--page-count", type=int, help="defaults to the number of listed pages")
     pagerank.add_argument("--iterations", type=int, default=10)
@@ -76,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _crawl(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run stages of a crawl."""
-    run_crawl(spark, arguments.data, arguments.out, inject=arguments.inject, fetch=arguments.fetch, parse=arguments.parse)
+    stages = {"inject": arguments.inject, "fetch": arguments.fetch, "parse": arguments.parse}
+    run_crawl(spark, arguments.data, arguments.out, **stages)
 
 
 def _pagerank(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -18,7 +18,8 @@ _BLOCKS_PER_FILE = 2_000_000
 def build_bloom_filter(rows: DataFrame, column: str) -> DataFrame:
     """(block, word_0, ..., word_7, blocks) for the values of a column, sized by the number of rows."""
     blocks = max(1, math.ceil(rows.count() / _VALUES_PER_BLOCK))
-    words = rows.groupBy(_block(column, blocks)).agg(*(F.bit_or(_bit(column, i)).alias(w) for i, w in enumerate(_WORDS)))
+    set_bits = (F.bit_or(_bit(column, i)).alias(word) for i, word in enumerate(_WORDS))
+    words = rows.groupBy(_block(column, blocks)).agg(*set_bits)
     return words.withColumn("blocks", F.lit(blocks)).repartition(math.ceil(blocks / _BLOCKS_PER_FILE), "block")
 
 

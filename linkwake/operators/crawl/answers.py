@@ -17,21 +17,25 @@ from linkwake.functions.strict_json import (
 )
 from linkwake.functions.times import HOUR, SECOND, bucket_start, floor_div
 from linkwake.operators.skew import skew_join
+from linkwake.sources.scratch import materialize
 
 CALL_KINDS = ("profile", "friends")
 TIME_LIMIT_MS = 1000
 
-# Takes distinct (account_id) and returns at most one (account_id, kind, latency_ms, status, body) per account and kind.
+# Takes distinct (account_id) rows and returns what `combine_answers` makes of their answers, however it gets them.
+# Accounts without any answer may be left out, and accounts that were not asked for are ignored.
 AnswerSource = Callable[[DataFrame], DataFrame]
 
 
 def recorded_answers(calls: DataFrame) -> AnswerSource:
-    """A source that replays recorded calls: for each account and kind, the one with the greatest call_id."""
+    """A source that replays recorded calls, reading only the bodies of the accounts that are asked for."""
+    return lambda accounts: combine_answers(current_answers(calls).join(accounts, "account_id", "left_semi"))
 
-    def answer(accounts: DataFrame) -> DataFrame:
-        return current_answers(skew_join(calls, accounts, "account_id", "left_semi"))
 
-    return answer
+def prepared_answers(calls: DataFrame) -> AnswerSource:
+    """A source that judges all recorded calls once, for a crawl that will come back for most of them."""
+    results = materialize(combine_answers(current_answers(calls)))
+    return lambda accounts: results
 
 
 def current_answers(calls: DataFrame) -> DataFrame:
@@ -41,7 +45,8 @@ def current_answers(calls: DataFrame) -> DataFrame:
     """
     call = F.struct("kind", "latency_ms", "status", "body")
     last_calls = F.array(*(F.max_by(call, F.when(F.col("kind") == kind, F.col("call_id"))) for kind in CALL_KINDS))
-    return calls.groupBy("account_id").agg(F.array_compact(last_calls).alias("last")).select("account_id", F.inline("last"))
+    accounts = calls.groupBy("account_id").agg(F.array_compact(last_calls).alias("last_calls"))
+    return accounts.select("account_id", F.inline("last_calls"))
 
 
 def judge_answers(calls: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.functions.fetches import TIMEOUT_PREFIX
-from linkwake.functions.ids import uri_account
 from linkwake.functions.times import floor_div
-from linkwake.operators.crawl.answers import AnswerSource, combine_answers
+from linkwake.operators.crawl.answers import AnswerSource
 from linkwake.operators.ordering import with_position
 from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import materialize
 
+BATCH_SIZE = 30
+
 
 def in_batches(rows: DataFrame, order: Sequence[str], size: int, first_batch: int = 0) -> DataFrame:
     """Add `batch_no`: every `size` rows in the given order form a batch, and the last may be short."""
@@ -20,14 +21,13 @@ def in_batches(rows: DataFrame, order: Sequence[str], size: int, first_batch: in
     return with_position(rows, order).withColumn("batch_no", batch_no).drop("position")
 
 
-def fetch(entries: DataFrame, source: AnswerSource, time_limit_ms: int | None = None) -> DataFrame:
-    """Add account_id and the fetch log's ts, crawl_date, ok, data and error_msg to rows that have a `uri`.
+def fetch_entries(entries: DataFrame, source: AnswerSource, time_limit_ms: int | None = None) -> DataFrame:
+    """Add the fetch log's ts, crawl_date, ok, data and error_msg to rows with an `account_id`, null if malformed.
 
     The source is asked once per account, however often it is queued. With a time limit the rows need a `batch_no`,
     and one answer over the limit times out its whole batch.
     """
-    entries = entries.withColumn("account_id", uri_account("uri"))
-    results = combine_answers(source(entries.select("account_id").dropna().distinct()))
+    results = source(entries.select("account_id").dropna().distinct())
     if time_limit_ms is None:
         return as_results(skew_join(entries, results, "account_id", "left"), timed_out=F.lit(False))
 
@@ -36,7 +36,7 @@ def fetch(entries: DataFrame, source: AnswerSource, time_limit_ms: int | None =
     slow_batches = skew_join(entries, slow_accounts, "account_id", "left_semi").select("batch_no").distinct()
     # Batches are flagged before the profiles are attached, so the wide rows are never shuffled by batch.
     flagged = entries.join(slow_batches.withColumn("timed_out", F.lit(True)), "batch_no", "left")
-    answered = skew_join(flagged, results, "account_id", "left")
+    answered = skew_join(flagged, results, "account_id", "left", keys_like=entries)
     return as_results(answered, timed_out=F.col("timed_out").isNotNull()).drop("timed_out")
 
 

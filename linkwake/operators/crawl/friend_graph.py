@@ -51,7 +51,7 @@ def one_sided_friendships(graph: FriendGraph) -> DataFrame:
         .select(*listings.columns)
     )
     friends = graph.lists.selectExpr("account_id AS friend_id", "crawl_date AS friend_crawl_date")
-    return skew_join(one_sided, friends, "friend_id").selectExpr(
+    return skew_join(one_sided, friends, "friend_id", keys_like=listings).selectExpr(
         "account_id", "friend_id", "friend_crawl_date < crawl_date AS maybe_stale"
     )
 

@@ -13,7 +13,7 @@ from linkwake.operators.skew import skew_join
 def outlinks(fetch_log: DataFrame) -> DataFrame:
     """(seq, ts, friend_pos, uri) for every friend of every fetched profile, repeats included."""
     friends = fetch_log.where("ok").select("seq", "ts", F.posexplode("data.friends").alias("friend_pos", "friend_id"))
-    return friends.where("friend_id IS NOT NULL").select("seq", "ts", "friend_pos", account_uri("friend_id").alias("uri"))
+    return friends.where("friend_id IS NOT NULL").withColumn("uri", account_uri("friend_id")).drop("friend_id")
 
 
 def visited_accounts(visited: DataFrame) -> DataFrame:
@@ -76,10 +76,11 @@ def backlog(friend_edges: DataFrame, fetch_log: DataFrame, visited: DataFrame) -
 
 def lost_in_timeouts(fetch_log: DataFrame) -> DataFrame:
     """(uri, attempts, last_attempt) for uris that have had nothing but time-outs since their last real result."""
-    timeouts = fetch_log.where(is_timeout()).groupBy("uri", "crawl_date").agg(F.max("seq").alias("seq"))
+    timeouts = fetch_log.where(is_timeout())
+    attempts = timeouts.groupBy("uri", "crawl_date").agg(F.max("seq").alias("seq"))
     results = fetch_log.where(~is_timeout()).groupBy("uri").agg(F.max("seq").alias("last_result"))
     return (
-        skew_join(timeouts, results, "uri", "left")
+        skew_join(attempts, results, "uri", "left", keys_like=timeouts)
         .where("uri IS NOT NULL AND (last_result IS NULL OR seq > last_result)")
         .groupBy("uri")
         .agg(F.count("*").alias("attempts"), F.max("crawl_date").alias("last_attempt"))

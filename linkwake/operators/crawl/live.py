@@ -4,7 +4,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from linkwake.functions.ids import uri_account
 from linkwake.operators.crawl.answers import CALL_KINDS, TIME_LIMIT_MS, combine_answers
-from linkwake.operators.crawl.fetching import as_results
+from linkwake.operators.crawl.fetching import BATCH_SIZE, as_results
 from linkwake.operators.crawl.throughput import ThroughputMeter
 from linkwake.sources.scratch import materialize
 
@@ -23,15 +23,15 @@ from linkwake.sources.scratch import materialize
 Client = Callable[[int, str], tuple[int, str]]
 
 _ATTEMPTS = (
-    "seq BIGINT, uri STRING, account_id BIGINT, crawl_date BIGINT, timed_out BOOLEAN, failure STRING, "
-    "calls ARRAY<STRUCT<kind STRING, latency_ms INT, status INT, body STRING>>"
+    "seq BIGINT, uri STRING, account_id BIGINT, crawl_date BIGINT, timed_out BOOLEAN, "
+    "calls ARRAY<STRUCT<kind STRING, latency_ms INT, status INT, body STRING, failure STRING>>"
 )
 
 
 def fetch_live(
     entries: DataFrame,
     connect: Callable[[], Client],
-    concurrency: int = 30,
+    concurrency: int = BATCH_SIZE,
     time_limit_ms: int = TIME_LIMIT_MS,
     tasks: int | None = None,
     report_every: int = 50_000,
@@ -62,40 +62,41 @@ def fetch_live(
     )
     attempts = materialize(dealt.mapInArrow(attempt_all, schema))
     results = combine_answers(attempts.select("seq", "account_id", F.inline("calls")), key="seq")
-    answered = attempts.drop("calls").join(results, "seq", "left").withColumn("error_msg", F.coalesce("failure", "error_msg"))
-    return as_results(answered, F.col("timed_out"), F.col("crawl_date")).drop("timed_out", "failure")
+    error_msg = F.coalesce(F.array_min("calls.failure"), "error_msg")
+    answered = attempts.join(results, "seq", "left").withColumn("error_msg", error_msg)
+    return as_results(answered, F.col("timed_out"), F.col("crawl_date")).drop("timed_out", "calls")
 
 
 class _BatchCaller:
-    """Makes the calls of one batch at a time on a pool of threads."""
+    """Makes all the calls of a batch at the same time, one batch after another."""
 
-    def __init__(self, client: Client, threads: int, time_limit: float):
-        self._client, self._threads, self._time_limit = client, threads, time_limit
-        self._pool = ThreadPoolExecutor(threads)
+    def __init__(self, client: Client, batch_size: int, time_limit: float):
+        self._client, self._time_limit = client, time_limit
+        self._threads = batch_size * len(CALL_KINDS)
+        self._pool = ThreadPoolExecutor(self._threads)
 
     def attempt(self, batch: Sequence[dict]) -> list[dict]:
-        accounts = {entry["account_id"] for entry in batch} - {None}
-        futures = {account: self._pool.submit(self._call, account) for account in accounts}
-        timed_out = bool(wait(futures.values(), self._time_limit).not_done)
+        futures = {
+            account_id: [self._pool.submit(self._call, account_id, kind) for kind in CALL_KINDS]
+            for account_id in {entry["account_id"] for entry in batch} - {None}
+        }
+        timed_out = bool(wait(chain.from_iterable(futures.values()), self._time_limit).not_done)
         if timed_out:
+            futures.clear()
             # Calls that hang would hold on to the threads of the next batch.
             self.close()
             self._pool = ThreadPoolExecutor(self._threads)
-        results = {} if timed_out else {account: future.result() for account, future in futures.items()}
+        calls = {account_id: [future.result() for future in pair] for account_id, pair in futures.items()}
         shared = {"crawl_date": time.time_ns() // 1000, "timed_out": timed_out}
-        return [entry | shared | results.get(entry["account_id"], {}) for entry in batch]
+        return [{**entry, **shared, "calls": calls.get(entry["account_id"])} for entry in batch]
 
     def close(self) -> None:
         self._pool.shutdown(wait=False, cancel_futures=True)
 
-    def _call(self, account_id: int) -> dict:
-        calls = []
-        for kind in CALL_KINDS:
-            started = time.perf_counter()
-            try:
-                status, body = self._client(account_id, kind)
-            except Exception as error:
-                return {"failure": f"{type(error).__name__}: {error}"}
-            latency_ms = int((time.perf_counter() - started) * 1000)
-            calls.append({"kind": kind, "latency_ms": latency_ms, "status": status, "body": body})
-        return {"calls": calls}
+    def _call(self, account_id: int, kind: str) -> dict:
+        started = time.perf_counter()
+        try:
+            status, body = self._client(account_id, kind)
+        except Exception as error:
+            return {"kind": kind, "failure": f"{type(error).__name__}: {error}"}
+        return {"kind": kind, "latency_ms": int((time.perf_counter() - started) * 1000), "status": status, "body": body}

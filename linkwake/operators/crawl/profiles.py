@@ -45,7 +45,8 @@ def typed_profiles(fetch_log: DataFrame) -> DataFrame:
 def name_history(fetch_log: DataFrame) -> DataFrame:
     """One row per account and unbroken run of the same name, with the time it was in force."""
     fetches = successes(fetch_log).select("account_id", *FETCH_ORDER, "name")
-    compared = with_running(fetches, FETCH_ORDER, ["account_id"], before=greatest_before(F.struct(*FETCH_ORDER, "name")))
+    before = greatest_before(F.struct(*FETCH_ORDER, "name"))
+    compared = with_running(fetches, FETCH_ORDER, ["account_id"], before=before)
     marked = compared.withColumn("begins", F.expr("before IS NULL OR NOT (name <=> before.name)")).drop("before")
     numbered = with_running(marked, FETCH_ORDER, ["account_id"], number=running_sum(F.col("begins").cast("bigint")))
     # The fetch that begins a version also ends the one before it.

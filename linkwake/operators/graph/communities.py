@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.graph.messaging import endpoints, open_graph, undirected_pairs
+from linkwake.operators.graph.messaging import endpoints, open_graph, undirected_pairs, with_ends
 from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import checkpoint_measured, materialize
 
@@ -42,11 +42,9 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     """
     pairs = materialize(undirected_pairs(edges))
     degrees = materialize(endpoints(pairs).groupBy("id").agg(F.count("*").alias("neighbours")))
-    for end in ("src", "dst"):
-        pairs = skew_join(pairs, degrees.toDF(end, f"{end}_neighbours"), end)
-    upward = pairs.selectExpr(
-        "if(src_neighbours <= dst_neighbours, src, dst) AS low", "if(src_neighbours <= dst_neighbours, dst, src) AS high"
-    )
+    ascending = F.col("src_end.neighbours") <= F.col("dst_end.neighbours")
+    ends = F.when(ascending, F.array("src", "dst")).otherwise(F.array("dst", "src"))
+    upward = with_ends(pairs, degrees).select(ends[0].alias("low"), ends[1].alias("high"))
     lists = materialize(upward.groupBy("low").agg(F.collect_list("high").alias("above_low")))
 
     sides = lists.withColumn("middle", F.explode("above_low"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.graph.messaging import endpoints, open_graph, reversed_edges, undirected_pairs
+from linkwake.operators.graph.messaging import endpoints, open_graph, reversed_edges, undirected_pairs, with_ends
 from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import checkpoint, checkpoint_measured, materialize, materialize_counted
 
@@ -33,7 +33,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         mappings.append(materialize(leaders))
         if settled:
             return _named_components(vertices, mappings)
-        remaining = _with_ends(pairs, mappings[-1]).selectExpr("src_end.leader AS src", "dst_end.leader AS dst")
+        remaining = with_ends(pairs, mappings[-1]).selectExpr("src_end.leader AS src", "dst_end.leader AS dst")
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def strong_components(links: DataFrame) -> DataFrame:
         marks, settled = _smallest_hashes(remaining, seed=len(mappings), step_limit=step_limit)
         marks = materialize(_with_leaders(marks))
         mappings.append(marks.select("id", "leader"))
-        kept = _with_ends(remaining, marks).where("src_end.leader != dst_end.leader")
+        kept = with_ends(remaining, marks).where("src_end.leader != dst_end.leader")
         if settled:
             kept = kept.where("src_end.upstream = dst_end.upstream AND src_end.downstream = dst_end.downstream")
         else:
@@ -64,7 +64,7 @@ def strong_components(links: DataFrame) -> DataFrame:
 
     components = materialize(_named_components(endpoints(edges).distinct(), mappings))
     closed = (
-        _with_ends(edges, components.select("id", "component_id"))
+        with_ends(edges, components.select("id", "component_id"))
         .groupBy(F.col("src_end.component_id").alias("component_id"))
         .agg(F.bool_and(F.expr("src_end.component_id = dst_end.component_id")).alias("closed"))
     )
@@ -141,14 +141,6 @@ def _with_leaders(marks: DataFrame) -> DataFrame:
     return led.withColumn("leader", F.coalesce("leader", "id"))
 
 
-def _with_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges with the columns of both their vertices, in the structs `src_end` and `dst_end`."""
-    values = F.struct(*(name for name in vertices.columns if name != "id"))
-    for end in ("src", "dst"):
-        edges = skew_join(edges, vertices.select(F.col("id").alias(end), values.alias(f"{end}_end")), end)
-    return edges
-
-
 def _named_components(vertices: DataFrame, mappings: Sequence[DataFrame]) -> DataFrame:
     """Follow the mappings from the last and smallest to the first, and name each group by its smallest id."""
     *earlier, members = [vertices.select("id", F.col("id").alias("leader")), *mappings]

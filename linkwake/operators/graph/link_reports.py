@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from linkwake.operators.graph.pagerank import DAMPING
 from linkwake.operators.ordering import top_per_group
-from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import materialize
 
 # Ranks are compared at this precision, so that the order of floating-point sums cannot decide a tie.
@@ -40,7 +39,7 @@ def leading_rank_sources(
     incoming = materialize(
         links.join(F.broadcast(leaders), "dst").groupBy("src", "dst", "page_rank").agg(F.count("*").alias("links"))
     )
-    out_links = skew_join(links, incoming.select("src").distinct(), "src", "left_semi").groupBy("src").count()
+    out_links = links.groupBy("src").count()
     # A source occurs at most once per leader, so these joins have no hot key.
     contributions = (
         incoming.join(out_links, "src")

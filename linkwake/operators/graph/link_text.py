@@ -47,7 +47,9 @@ def adjacency_line(head: str, targets: str) -> Column:
 def links_as_adjacency(links: DataFrame) -> DataFrame:
     """(page_id, out_degree, line): one adjacency line per source, targets ascending and repeats kept."""
     return joined_in_order(links, "src", "dst", " ").select(
-        F.col("src").alias("page_id"), F.col("values").alias("out_degree"), F.concat_ws(" ", "src", "text").alias("line")
+        F.col("src").alias("page_id"),
+        F.col("values").alias("out_degree"),
+        F.concat_ws(" ", "src", "text").alias("line"),
     )
 
 

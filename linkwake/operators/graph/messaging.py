@@ -18,7 +18,7 @@ from linkwake.session import overridden
 from linkwake.sources.scratch import materialize_counted
 
 _MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 4_000_000
+_MAX_ROWS_PER_TASK = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -90,6 +90,16 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
     return pairs.where("src != dst").distinct()
 
 
+def with_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges with the columns of both their vertices, in the structs `src_end` and `dst_end`."""
+    values = F.struct(*(name for name in vertices.columns if name != "id"))
+    joined = edges
+    for end in ("src", "dst"):
+        described = vertices.select(F.col("id").alias(end), values.alias(f"{end}_end"))
+        joined = skew_join(joined, described, end, keys_like=edges)
+    return joined
+
+
 def _adjacency_lists(edges: DataFrame) -> DataFrame:
     lists = edges.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("targets"))
     return lists.withColumn("out_degree", F.size("targets")).sortWithinPartitions("id")

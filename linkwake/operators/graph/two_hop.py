@@ -7,7 +7,6 @@ ranking, so each account takes just that far from it. Paths through all other fr
 add to those candidates is looked up.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkwake.operators.ordering import top_per_group, with_position
 from linkwake.operators.skew import skew_join
-from linkwake.sources.scratch import materialize, materialize_counted
+from linkwake.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # shared_friends counts the paths to a candidate. allocation weighs each by 1 / the length of the list it passes.
 PATH_MEASURES = ("shared_friends", "allocation")
@@ -25,11 +24,11 @@ PATH_MEASURES = ("shared_friends", "allocation")
 class TwoHopGraph:
     """Edges divided into ordinary lists and the merged lists of hubs; see `two_hop_graph`."""
 
-    edges: DataFrame
-    sizes: DataFrame
-    ordinary_lists: DataFrame
-    circle_members: DataFrame | None = None
-    circle_candidates: DataFrame | None = None
+    edges: DataFrame  # src, dst, and the circle of src if it lists a hub
+    degrees: DataFrame  # id, size of its list, listed_by
+    ordinary_lists: DataFrame  # dst, onward
+    circle_members: DataFrame | None = None  # src, circle, size
+    circle_candidates: DataFrame | None = None  # circle, candidate_id, *PATH_MEASURES
 
     def best(self, count: int, score: Column, attributes: DataFrame | None = None) -> DataFrame:
         """Each account's `count` best candidates, by `score` descending and then id, with their `position`."""
@@ -42,74 +41,80 @@ class TwoHopGraph:
         A candidate is two steps away and neither the account nor on its list. `score` may use the path measures,
         in which it must not decrease, and the columns of `attributes`, which is keyed by candidate_id.
         """
-
-        def described(candidates: DataFrame) -> DataFrame:
-            return candidates if attributes is None else skew_join(candidates, attributes, "candidate_id")
-
-        own_friends = self.edges.selectExpr("src AS account_id", "dst AS candidate_id", "true AS listed")
         paths = skew_join(self.edges, self.ordinary_lists, "dst").selectExpr(
-            "src AS account_id", "explode(onward) AS candidate_id", "1L AS shared_friends", "1 / size AS allocation"
+            "src", "circle", "1L AS shared_friends", "1 / size(onward) AS allocation", "explode(onward) AS candidate_id"
         )
+        own_friends = self.edges.selectExpr("src", "circle", "dst AS candidate_id", "true AS listed")
         rows = paths.unionByName(own_friends, allowMissingColumns=True)
         if self.circle_members is not None:
-            leading = self._leading_in_circles(described(self.circle_candidates), count, score)
-            rows = rows.unionByName(leading, allowMissingColumns=True)
+            rows = rows.unionByName(self._leading_in_circles(count, score, attributes), allowMissingColumns=True)
         candidates = (
-            rows.where("account_id != candidate_id")
-            .groupBy("account_id", "candidate_id")
+            rows.where("src != candidate_id")
+            .groupBy(F.col("src").alias("account_id"), "circle", "candidate_id")
             .agg(F.max("listed").alias("listed"), *(F.zeroifnull(F.sum(name)).alias(name) for name in PATH_MEASURES))
             .where("listed IS NULL")
-            .drop("listed")
         )
-        return described(candidates if self.circle_members is None else self._with_hub_paths(candidates))
+        if self.circle_members is not None:
+            candidates = self._with_hub_paths(candidates, paths)
+        if attributes is not None:
+            candidates = skew_join(candidates, attributes, "candidate_id", keys_like=paths)
+        return candidates.drop("listed", "circle")
 
-    def _leading_in_circles(self, candidates: DataFrame, count: int, score: Column) -> DataFrame:
+    def _leading_in_circles(self, count: int, score: Column, attributes: DataFrame | None) -> DataFrame:
         """The top of its circle's ranking for each member, deep enough to pass over itself and its whole list."""
+        candidates = self.circle_candidates
+        if attributes is not None:
+            candidates = skew_join(candidates, attributes, "candidate_id")
         scored = candidates.select("circle", "candidate_id", score.alias("score"))
-        ranking = materialize(with_position(scored, [F.desc("score"), "candidate_id"], by=["circle"]).drop("score"))
+        ranking = with_position(scored, [F.desc("score"), "candidate_id"], by=["circle"]).drop("score")
         places = F.explode(F.sequence(F.lit(1), F.col("size") + count + 1)).alias("position")
-        wanted = self.circle_members.select("account_id", "circle", places)
-        return skew_join(wanted, ranking, ["circle", "position"]).select("account_id", "candidate_id")
+        wanted = self.circle_members.select("src", "circle", places)
+        return skew_join(wanted, ranking, ["circle", "position"]).drop("position")
 
-    def _with_hub_paths(self, candidates: DataFrame) -> DataFrame:
-        in_circles = skew_join(candidates, self.circle_members.drop("size"), "account_id", "left")
+    def _with_hub_paths(self, candidates: DataFrame, paths: DataFrame) -> DataFrame:
         via_hubs = self.circle_candidates.select("circle", "candidate_id", F.struct(*PATH_MEASURES).alias("via_hubs"))
-        return skew_join(in_circles, via_hubs, ["circle", "candidate_id"], "left").select(
-            "account_id",
-            "candidate_id",
-            *((F.col(name) + F.zeroifnull(F.col("via_hubs")[name])).alias(name) for name in PATH_MEASURES),
-        )
+        totals = {name: F.col(name) + F.zeroifnull(F.col("via_hubs")[name]) for name in PATH_MEASURES}
+        joined = skew_join(candidates, via_hubs, ["circle", "candidate_id"], "left", keys_like=paths)
+        return joined.withColumns(totals).drop("via_hubs")
 
 
-def two_hop_graph(edges: DataFrame, hub_size: int | None = None) -> TwoHopGraph:
+def two_hop_graph(edges: DataFrame) -> TwoHopGraph:
     """Prepare distinct edges without self links.
 
-    A list longer than `hub_size` makes a hub. The default, the square root of the number of edges, bounds both the
-    length of an ordinary list and the number of hubs by that root.
+    A hub is an account through which more paths pass than the graph has edges, or whose list is longer than the
+    square root of that number. There can be at most twice that root of them.
     """
     edges, edge_count = materialize_counted(edges.select("src", "dst").hint("rebalance"))
-    is_hub = F.col("size") > (hub_size or math.isqrt(edge_count))
-    sizes = materialize(edges.groupBy("src").agg(F.count("*").alias("size")))
-    sized = skew_join(edges, sizes, "src")
-    ordinary_lists = materialize(
-        sized.where(~is_hub).groupBy(F.col("src").alias("dst"), "size").agg(F.collect_list("dst").alias("onward"))
+    load = F.col("size").cast("double") * F.greatest("size", "listed_by")
+    degrees, measured = materialize_measured(
+        edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
+        .groupBy("id")
+        .agg(F.expr("count_if(end = 0) AS size"), F.expr("count_if(end = 1) AS listed_by")),
+        hubs=F.count_if(load > edge_count),
     )
-    hubs = sizes.where(is_hub).select(F.col("src").alias("dst"))
-    if hubs.isEmpty():
-        return TwoHopGraph(edges, sizes, ordinary_lists)
-
-    listed_hubs = materialize(
-        skew_join(edges, hubs, "dst", "left_semi")
-        .groupBy("src")
-        .agg(F.sort_array(F.collect_list("dst")).alias("hubs"))
-        .join(sizes, "src")
-        .withColumn("circle", F.unhex(F.md5(F.col("hubs").cast("string"))))
-    )
-    circle_hubs = listed_hubs.select("circle", F.explode("hubs").alias("src")).distinct()
+    hubs = degrees.where(load > edge_count).selectExpr("id AS src", "size")
+    ordinary = skew_join(edges, hubs, "src", "left_anti")
+    ordinary_lists = materialize(ordinary.groupBy("src").agg(F.collect_list("dst")).toDF("dst", "onward"))
+    if not measured["hubs"]:
+        return TwoHopGraph(edges.withColumn("circle", F.lit(None).cast("bigint")), degrees, ordinary_lists)
+
+    members = _circle_members(edges, degrees, hubs)
+    circle_hubs = members.where("src = circle").select("circle", F.explode("hubs").alias("src"))
     circle_candidates = materialize(
-        skew_join(sized.where(is_hub), circle_hubs, "src")
+        skew_join(edges, skew_join(circle_hubs, hubs, "src"), "src")
         .groupBy("circle", F.col("dst").alias("candidate_id"))
         .agg(F.count("*").alias("shared_friends"), F.sum(1 / F.col("size")).alias("allocation"))
     )
-    members = listed_hubs.select(F.col("src").alias("account_id"), "circle", "size")
-    return TwoHopGraph(edges, sizes, ordinary_lists, members, circle_candidates)
+    edges = skew_join(edges, members.select("src", "circle"), "src", "left")
+    return TwoHopGraph(materialize(edges), degrees, ordinary_lists, members.drop("hubs"), circle_candidates)
+
+
+def _circle_members(edges: DataFrame, degrees: DataFrame, hubs: DataFrame) -> DataFrame:
+    """(src, size, hubs, circle) for every account that lists a hub. A circle is named after its smallest member."""
+    listers = materialize(
+        skew_join(edges, hubs.selectExpr("src AS dst"), "dst", "left_semi")
+        .groupBy("src")
+        .agg(F.sort_array(F.collect_list("dst")).alias("hubs"))
+        .join(degrees.selectExpr("id AS src", "size"), "src")
+    )
+    return materialize(skew_join(listers, listers.groupBy("hubs").agg(F.min("src").alias("circle")), "hubs"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.graph.two_hop import two_hop_graph
+from linkwake.operators.graph.two_hop import TwoHopGraph, two_hop_graph
 from linkwake.operators.models.linear import LinearModel, fit_logistic, fit_robust_line
 from linkwake.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def fit_link_model(edges: DataFrame) -> LinearModel:
     features = _link_features()
     rounded = ((F.rint(value / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name, value in features.items())
     examples = (
-        graph.contenders(10, F.col("shared_friends"), _popularity(graph.edges))
+        graph.contenders(10, F.col("shared_friends"), _popularity(graph))
         .join(positives, ["account_id", "candidate_id"], "left")
         .groupBy(*rounded, F.zeroifnull("label").alias("label"))
         .agg(F.count("*").alias("weight"))
@@ -52,12 +52,12 @@ def fit_link_model(edges: DataFrame) -> LinearModel:
 def predict_links(edges: DataFrame, model: LinearModel, count: int = 10) -> DataFrame:
     """(account_id, candidate_id, position, score): each account's likeliest among all its friends of friends."""
     graph = two_hop_graph(edges)
-    best = graph.best(count, model.probability(_link_features()), _popularity(graph.edges))
+    best = graph.best(count, model.probability(_link_features()), _popularity(graph))
     return best.select("account_id", "candidate_id", "position", "score")
 
 
-def _popularity(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy(F.col("dst").alias("candidate_id")).agg(F.count("*").alias("listed_by")))
+def _popularity(graph: TwoHopGraph) -> DataFrame:
+    return graph.degrees.selectExpr("id AS candidate_id", "listed_by")
 
 
 def _link_features() -> dict[str, Column]:

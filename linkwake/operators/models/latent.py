@@ -41,7 +41,8 @@ def learn_latent_space(index: TermIndex, dimensions: int = 16, power_iterations:
     probes = [f"p{i}" for i in range(dimensions + _SPARE_DIMENSIONS)]
     names = [f"d{i}" for i in range(dimensions)]
     with open_term_matrix(index) as matrix:
-        basis = index.vocabulary.selectExpr("term", *(f"hash(term, '{name}') / pow(2, 31) AS {name}" for name in probes))
+        noise = (f"hash(term, '{name}') / pow(2, 31) AS {name}" for name in probes)
+        basis = index.vocabulary.selectExpr("term", *noise)
         for _ in range(power_iterations):
             basis = materialize(matrix.per_term(matrix.per_document(basis, probes), probes))
         projected = materialize(matrix.per_document(basis, probes))
@@ -52,7 +53,7 @@ def learn_latent_space(index: TermIndex, dimensions: int = 16, power_iterations:
 
 
 def latent_search(space: LatentSpace, vectors: DataFrame, count: int = 50) -> DataFrame:
-    """(query_id, position, line_no, similarity): the documents nearest by cosine to (query_id, term, weight) vectors."""
+    """(query_id, position, line_no, similarity): the documents nearest by cosine to each (query_id, term, weight)."""
     placed = skew_join(vectors, space.terms, "term").groupBy("query_id").agg(*weighted_sums(space.dimensions))
     queries, query_count = materialize_counted(placed)
     passes = query_count // _QUERIES_PER_PASS + 1
@@ -87,7 +88,9 @@ def _gram_matrix(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
     return gram
 
 
-def _rotated(rows: DataFrame, key: str, columns: Sequence[str], rotation: np.ndarray, names: Sequence[str]) -> DataFrame:
+def _rotated(
+    rows: DataFrame, key: str, columns: Sequence[str], rotation: np.ndarray, names: Sequence[str]
+) -> DataFrame:
     def rotate(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             yield pa.record_batch([block[key], *(_as_matrix(block, columns) @ rotation).T], names=[key, *names])

@@ -46,7 +46,9 @@ class LinearModel:
 def fit_logistic(examples: DataFrame, features: Sequence[str], non_negative: Collection[str] = ()) -> LinearModel:
     """Logistic regression on (*features, label, weight). With only one kind of label, its smoothed share."""
     examples, seen = checkpoint_measured(
-        examples, ones=F.expr("coalesce(sum(weight * label), 0)"), zeros=F.expr("coalesce(sum(weight * (1 - label)), 0)")
+        examples,
+        ones=F.expr("coalesce(sum(weight * label), 0)"),
+        zeros=F.expr("coalesce(sum(weight * (1 - label)), 0)"),
     )
     if not (seen["ones"] and seen["zeros"]):
         return LinearModel(math.log((seen["ones"] + 1) / (seen["zeros"] + 1)), {})

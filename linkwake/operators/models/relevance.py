@@ -12,7 +12,8 @@ def with_standing(pairs: DataFrame, documents: DataFrame, ranks: DataFrame) -> D
     """Add to rows with a line_no the `standing` of its author: their rank as a multiple of an equal share."""
     ranks, user_count = materialize_counted(ranks)
     standings = ranks.select("user_id", (F.col("rank") * user_count).alias("standing"))
-    return skew_join(pairs.join(documents.select("line_no", "user_id"), "line_no"), standings, "user_id").drop("user_id")
+    authors = documents.select("line_no", "user_id")
+    return skew_join(pairs.join(authors, "line_no"), standings, "user_id", keys_like=authors).drop("user_id")
 
 
 def fit_relevance(examples: DataFrame) -> LinearModel:

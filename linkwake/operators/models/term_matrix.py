@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.skew import skew_join
-from linkwake.operators.text.index import TermIndex
+from linkwake.operators.text.index import TermIndex, join_by_term
 
 
 @dataclass(frozen=True)
@@ -20,10 +19,12 @@ class TermMatrix:
     """The non-zero (line_no, term, weight) of unit-length document vectors."""
 
     entries: DataFrame
+    vocabulary: DataFrame
 
     def per_document(self, term_vectors: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         """(line_no, *dimensions): each document's weighted sum of the vectors of its terms."""
-        return skew_join(self.entries, term_vectors, "term").groupBy("line_no").agg(*weighted_sums(dimensions))
+        joined = join_by_term(self.entries, term_vectors, self.vocabulary)
+        return joined.groupBy("line_no").agg(*weighted_sums(dimensions))
 
     def per_term(self, document_vectors: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         """(term, *dimensions): each term's weighted sum of the vectors of its documents."""
@@ -34,12 +35,11 @@ class TermMatrix:
 @contextmanager
 def open_term_matrix(index: TermIndex) -> Iterator[TermMatrix]:
     """Cache the matrix, partitioned by document, for a block. Materialize whatever outlives the block."""
-    entries = index.weights().where("weight > 0").select("line_no", "term", "weight")
-    cached = entries.repartition("line_no").sortWithinPartitions("line_no").persist()
+    entries = index.weights().where("weight > 0").drop("tf").persist()
     try:
-        yield TermMatrix(cached)
+        yield TermMatrix(entries, index.vocabulary)
     finally:
-        cached.unpersist()
+        entries.unpersist()
 
 
 def weighted_sums(dimensions: Sequence[str]) -> list[Column]:

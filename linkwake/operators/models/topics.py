@@ -14,7 +14,9 @@ from linkwake.sources.scratch import materialize, materialize_measured
 _SIMILARITY_STEP = 1e-9
 
 
-def cluster_documents(index: TermIndex, clusters: int = 8, max_iterations: int = 20, min_gain: float = 0.01) -> DataFrame:
+def cluster_documents(
+    index: TermIndex, clusters: int = 8, max_iterations: int = 20, min_gain: float = 0.01
+) -> DataFrame:
     """(line_no, cluster_id) for every document with a weight above 0.
 
     Stops when an iteration raises the cohesion, the documents' summed cosine to their cluster's centre, by less than

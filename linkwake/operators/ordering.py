@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwake.operators.skew import find_hot_keys
-from linkwake.sources.scratch import materialize_measured
+from linkwake.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -30,13 +30,14 @@ def with_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Data
     """All rows with their BIGINT `position` from 1, within their group or within the whole table."""
     ordered = _slices(rows, by, order).sortWithinPartitions(*by, *order)
     sliced, is_divided = _stored_slices(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    if not by and not is_divided:
-        return sliced.select(*rows.columns, (F.col("_row") + 1).alias("position"))
+    if not is_divided:
+        first_row = F.min("_row").over(Window.partitionBy(*by)) if by else F.lit(0)
+        return sliced.select(*rows.columns, (F.col("_row") - first_row + 1).alias("position"))
     sizes = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
     last_position = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice"))
     offsets = sizes.select(*by, "_slice", (last_position - F.col("_last_row")).alias("_offset"))
-    # Without groups there is one offset per partition.
-    joined = sliced.join(offsets if by else F.broadcast(offsets), [*by, "_slice"])
+    # Without groups there is one offset per partition. With groups, Spark goes by their stored size.
+    joined = sliced.join(materialize(offsets) if by else F.broadcast(offsets), [*by, "_slice"])
     return joined.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias("position"))
 
 

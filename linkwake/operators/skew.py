@@ -44,29 +44,40 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return hot_keys if count else None
 
 
-def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `table` with few rows per key.
+def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` without hot keys to a `table` that may be far larger; `how` is inner, left, left_semi or left_anti.
 
-    `how` is inner, left, left_semi or left_anti, and the keys must have the same types on both sides.
-    A table under Spark's broadcast threshold needs no care. Otherwise the rows of each hot key are dealt over
-    as many salts as they need, and the table's rows for just those keys are copied to every salt.
+    When only the rows are under Spark's broadcast threshold, as with a micro-batch and a large store, the table is
+    filtered by their keys while it is scanned instead of being shuffled.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(table):
-        return rows.join(table, keys, how)
-    if _fits_broadcast(rows):
-        # A small batch against a large store: filter the store while it is scanned instead of shuffling it.
-        return rows.join(table.join(rows.select(*keys), keys, "left_semi"), keys, how)
-    hot_keys = find_hot_keys(rows, keys)
+    if not fits_broadcast(table) and fits_broadcast(rows):
+        table = table.join(rows.select(*keys), keys, "left_semi")
+    return rows.join(table, keys, how)
+
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """A `lookup_join` for `rows` whose keys may be hot. The keys must have the same types on both sides.
+
+    A side under Spark's broadcast threshold needs no care. Otherwise the rows of each hot key are dealt over as
+    many salts as they need, and the table's rows for just those keys are copied to every salt. Finding those keys
+    takes a pass over the rows; where they are costly to compute, `keys_like` names cheaper rows with the same keys.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    both_large = not fits_broadcast(table) and not fits_broadcast(rows)
+    hot_keys = find_hot_keys(rows if keys_like is None else keys_like, keys) if both_large else None
     if hot_keys is None:
-        return rows.join(table, keys, how)
+        return lookup_join(rows, table, keys, how)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition number separates exact copies. Unlike a random salt it is the same when a task is retried.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    # A retried task must deal its rows the same way again, which rules out random salts and floating-point sums.
+    # The partition number separates exact copies.
+    spread = F.xxhash64(F.spark_partition_id(), *(name for name, type_ in rows.dtypes if type_ in ("int", "bigint")))
     dealt = with_salt_count(rows).select(*rows.columns, F.pmod(spread, salts).alias("_salt"))
     copied = with_salt_count(table).select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -81,7 +92,8 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows in a join of its own accord."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(rows) <= threshold
 

@@ -2,13 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwake.functions.terms import ASCII_TERM, inverse_document_frequency, term_counts, tf_weight
-from linkwake.operators.skew import skew_join
+from linkwake.operators.skew import fits_broadcast, skew_join
 from linkwake.sources.scratch import materialize, materialize_counted, write_table
 
+# Bounds on the number and the length of the terms that `join_by_term` broadcasts.
+_MAX_COMMON_TERMS = 1_000_000
+_MAX_COMMON_BYTES = 32
+
 
 @dataclass(frozen=True)
 class TermIndex:
@@ -21,7 +25,7 @@ class TermIndex:
     documents: DataFrame  # line_no and whatever the caller keeps about a document
     postings: DataFrame  # line_no, term, tf
     vocabulary: DataFrame  # term, df, idf
-    lengths: DataFrame  # line_no, length of the document's raw weight vector
+    stored_lengths: DataFrame | None = None
     pattern: str = ASCII_TERM
 
     @classmethod
@@ -43,20 +47,24 @@ class TermIndex:
         pattern: str = ASCII_TERM,
     ) -> "TermIndex":
         """Derive the weights' factors from stored postings and (term, df)."""
-        vocabulary = materialize(frequencies.withColumn("idf", inverse_document_frequency(F.col("df"), document_count)))
-        length = F.sqrt(F.sum(F.col("raw_weight") * F.col("raw_weight"))).alias("length")
-        lengths = _raw_weights(postings, vocabulary).groupBy("line_no").agg(length)
-        return cls(documents, postings, vocabulary, lengths, pattern)
+        idf = inverse_document_frequency(F.col("df"), document_count)
+        return cls(documents, postings, materialize(frequencies.withColumn("idf", idf)), pattern=pattern)
+
+    def lengths(self) -> DataFrame:
+        """(line_no, length) of each document's vector of raw weights."""
+        if self.stored_lengths is not None:
+            return self.stored_lengths
+        length = F.sqrt(_squared_length()).alias("length")
+        return _raw_weights(self.postings, self.vocabulary).groupBy("line_no").agg(length)
 
-    def weights(self, of: DataFrame | None = None) -> DataFrame:
+    def weights(self) -> DataFrame:
         """(line_no, term, tf, weight) with each document's weights scaled to length 1, or all 0.
 
-        `of` restricts the result to its line_no values and adds its other columns.
+        The rows come out partitioned and sorted by document.
         """
-        scale = self.lengths if of is None else self.lengths.join(of, "line_no")
-        weight = F.zeroifnull(F.try_divide("raw_weight", "length"))
-        scaled = _raw_weights(self.postings, self.vocabulary).join(scale, "line_no")
-        return scaled.withColumn("weight", weight).drop("raw_weight", "length")
+        length = F.sqrt(_squared_length().over(Window.partitionBy("line_no")))
+        weight = F.zeroifnull(F.try_divide("raw_weight", length))
+        return _raw_weights(self.postings, self.vocabulary).withColumn("weight", weight).drop("raw_weight")
 
 
 def document_frequencies(postings: DataFrame) -> DataFrame:
@@ -72,7 +80,26 @@ def write_by_term(postings: DataFrame, path: str) -> DataFrame:
     return write_table(postings.repartitionByRange("term", "line_no").sortWithinPartitions("term", "line_no"), path)
 
 
+def join_by_term(postings: DataFrame, table: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Join postings to a table with one row per term.
+
+    A large vocabulary is mostly rare terms, while a few common ones hold most of the postings. The common terms'
+    rows are broadcast, so only the postings of rare terms are shuffled.
+    """
+    if fits_broadcast(table):
+        return postings.join(table, "term")
+    posting_count = vocabulary.agg(F.sum("df")).first()[0] or 0
+    is_common = (F.col("df") > 1 + posting_count / _MAX_COMMON_TERMS) & (F.octet_length("term") <= _MAX_COMMON_BYTES)
+    common = F.broadcast(vocabulary.where(is_common).select("term"))
+    of_common = postings.join(F.broadcast(table.join(common, "term", "left_semi")), "term")
+    return of_common.unionByName(skew_join(postings.join(common, "term", "left_anti"), table, "term"))
+
+
 def _raw_weights(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return skew_join(postings, vocabulary.select("term", "idf"), "term").select(
+    return join_by_term(postings, vocabulary.select("term", "idf"), vocabulary).select(
         "line_no", "term", "tf", (tf_weight("tf") * F.col("idf")).alias("raw_weight")
     )
+
+
+def _squared_length() -> Column:
+    return F.sum(F.col("raw_weight") * F.col("raw_weight"))

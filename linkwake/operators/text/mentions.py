@@ -57,6 +57,27 @@ def in_link_sets(posts: DataFrame) -> DataFrame:
     )
 
 
+def graph_totals(posts: DataFrame) -> DataFrame:
+    """One row: the users, how many of them write, mention others and are mentioned, and the distinct edges."""
+    ends = mention_links(posts).distinct().select("dst", F.posexplode(F.array("src", "dst")).alias("end", "id"))
+    users = (
+        ends.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.expr("bool_or(end = 0) AS writes"),
+            F.expr("count_if(end = 0 AND dst IS NOT NULL) AS out_degree"),
+            F.expr("bool_or(end = 1) AS is_mentioned"),
+        )
+    )
+    return users.selectExpr(
+        "count(*) AS users",
+        "count_if(writes) AS authors",
+        "count_if(out_degree > 0) AS mentioning",
+        "count_if(is_mentioned) AS mentioned",
+        "coalesce(sum(out_degree), 0) AS edges",
+    )
+
+
 def latest_user_names(posts: DataFrame) -> DataFrame:
     """Per author or mentioned user: the last screen name in file order, its line, and how many names were seen."""
     author = F.struct(F.col("user_id").alias("id"), "screen_name")

@@ -39,7 +39,7 @@ def cosine_hits(index: TermIndex, vectors: DataFrame) -> DataFrame:
         .groupBy("query_id", "line_no")
         .agg(F.sum(tf_weight("tf") * F.col("idf") * F.col("weight")).alias("product"))
     )
-    return products.join(index.lengths, "line_no").selectExpr("query_id", "line_no", "product / length AS score")
+    return products.join(index.lengths(), "line_no").selectExpr("query_id", "line_no", "product / length AS score")
 
 
 def search(index: TermIndex, queries: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def summarize_hits(index: TermIndex, queries: DataFrame, count: int = 10) -> Dat
 
 def similar_to_best_hit(index: TermIndex, queries: DataFrame, count: int = 10) -> DataFrame:
     """The documents closest to each query's best hit, other deliveries of that post aside. Needs post_id."""
-    index = replace(index, lengths=materialize(index.lengths))
+    index = replace(index, stored_lengths=materialize(index.lengths()))
     post_ids = index.documents.select("line_no", "post_id")
     anchors = materialize(best_hits(search(index, queries), 1).select("query_id", "line_no").join(post_ids, "line_no"))
     anchor_terms = index.postings.join(anchors, "line_no").select("query_id", "term", "tf")
@@ -139,11 +139,10 @@ def leading_authors(index: TermIndex, ranks: DataFrame, queries: DataFrame, coun
 
 def leading_terms(index: TermIndex, groups: DataFrame, by: str, count: int = 5) -> DataFrame:
     """(by, position, term, weight, posts): the terms that weigh most in each group of (line_no, by) documents."""
-    totals = index.weights(of=groups.select("line_no", by)).groupBy(by, "term").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("posts")
-    )
+    weights = index.weights().where("weight > 0").join(groups.select("line_no", by), "line_no")
+    totals = weights.groupBy(by, "term").agg(F.sum("weight").alias("weight"), F.count("*").alias("posts"))
     order = [F.round("weight", KEYWORD_DECIMALS).desc(), "term"]
-    return top_per_group(totals.where("weight > 0"), [by], order, count).select(by, "position", "term", "weight", "posts")
+    return top_per_group(totals, [by], order, count).select(by, "position", "term", "weight", "posts")
 
 
 def matching_all_terms(documents: DataFrame, queries: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Batch jobs that start a crawl, fetch a fixed list of accounts and check the API's answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwake.functions.fetches import readable_line
 from linkwake.functions.ids import account_uri
 from linkwake.operators.crawl.answers import (
+    TIME_LIMIT_MS,
     AnswerSource,
     combine_answers,
     current_answers,
@@ -13,8 +16,9 @@ from linkwake.operators.crawl.answers import (
     latency_quantiles,
     recorded_answers,
 )
-from linkwake.operators.crawl.fetching import fetch, in_batches
+from linkwake.operators.crawl.fetching import BATCH_SIZE, fetch_entries, in_batches
 from linkwake.operators.crawl.stores import Frontier
+from linkwake.operators.crawl.timeouts import slow_entries, timeout_culprits, timeout_losses
 from linkwake.operators.graph.traversal import breadth_first_levels
 from linkwake.sources.inputs import read_table
 from linkwake.sources.quarantine import screen
@@ -26,7 +30,8 @@ def inject_start_ids(spark: SparkSession, data_dir: str, out_dir: str | None = N
     frontier = Frontier(spark, f"{output_folder(spark, out_dir)}/frontier")
     frontier.start_from(read_table(spark, data_dir, "frontier"))
     injected = frontier.inject(read_table(spark, data_dir, "start_ids"))
-    tallies = frontier.read().selectExpr("uri", "1 AS entries", "0 AS injected").union(injected.selectExpr("uri", "0", "1"))
+    entries = frontier.read().selectExpr("uri", "1 AS entries", "0 AS injected")
+    tallies = entries.union(injected.selectExpr("uri", "0 AS entries", "1 AS injected"))
     return tallies.groupBy("uri").agg(F.sum("entries").alias("entries"), F.sum("injected").alias("injected"))
 
 
@@ -42,8 +47,9 @@ def batch_fetch_profiles(
     `answers` replaces the recorded API calls.
     """
     accounts = read_table(spark, data_dir, "start_ids").where("account_id IS NOT NULL")
-    entries = in_batches(accounts.select("list_pos", account_uri("account_id").alias("uri")), ["list_pos"], batch_size)
-    results = materialize(fetch(entries, answers or recorded_answers(read_table(spark, data_dir, "api_responses"))))
+    entries = in_batches(accounts, ["list_pos"], batch_size).withColumn("uri", account_uri("account_id"))
+    source = answers or recorded_answers(read_table(spark, data_dir, "api_responses"))
+    results = materialize(fetch_entries(entries, source))
     results.select(readable_line()).write.text(f"{output_folder(spark, out_dir)}/profiles")
     friends = F.array_join(F.col("data.friends").cast("array<string>"), ",")
     return results.select("list_pos", "batch_no", "uri", "ok", "data.name", friends.alias("friends"), "error_msg")
@@ -76,3 +82,22 @@ def api_call_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def api_latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate latency percentiles per kind of call and hour, to judge the fetch time limit."""
     return latency_quantiles(read_table(spark, data_dir, "api_responses"))
+
+
+def fetch_timeout_culprits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the accounts whose slow answers time out the frontier's batches, so that they can be fetched apart."""
+    frontier = read_table(spark, data_dir, "frontier")
+    slow = slow_entries(frontier, read_table(spark, data_dir, "api_responses"), TIME_LIMIT_MS)
+    return timeout_culprits(slow, frontier.count(), BATCH_SIZE)
+
+
+def fetch_batch_tradeoff(
+    spark: SparkSession,
+    data_dir: str,
+    batch_sizes: Sequence[int] = (1, 10, 20, 30, 60),
+    time_limits_ms: Sequence[int] = (500, 1000, 2000),
+) -> DataFrame:
+    """How much of the frontier other batch sizes and time limits would lose to time-outs."""
+    frontier = read_table(spark, data_dir, "frontier")
+    slow = slow_entries(frontier, read_table(spark, data_dir, "api_responses"), min(time_limits_ms))
+    return timeout_losses(slow, frontier.count(), batch_sizes, time_limits_ms)

@@ -1,6 +1,6 @@
 """What the jobs in `crawl` return, as DuckDB SQL."""
 
-from linkwake.plans.shared_sql import ANSWERED_ACCOUNTS, JUDGED_CALLS, json_integer, uri_of
+from linkwake.plans.shared_sql import ANSWERED_ACCOUNTS, JUDGED_CALLS, account_of, json_integer, uri_of
 
 INJECT_START_IDS = f"""
 SELECT uri, count(*) AS entries, count(*) FILTER (is_new) AS injected
@@ -38,3 +38,29 @@ SELECT call_id, account_id, kind, verdict,
     CASE WHEN verdict = 'api_error' THEN {json_integer("answer", "$.error.error_code")} END AS error_code
 FROM calls
 """
+
+_TIMED_QUEUE = f"""{ANSWERED_ACCOUNTS},
+queue AS (
+    SELECT row_number() OVER (ORDER BY seq) - 1 AS place, count(*) OVER () AS total, account_id, latency_ms
+    FROM (SELECT seq, {account_of("uri")} AS account_id FROM frontier) LEFT JOIN accounts USING (account_id)
+)"""
+
+FETCH_TIMEOUT_CULPRITS = f"""
+WITH {_TIMED_QUEUE},
+slow AS (
+    SELECT *, place // 30 AS batch_no, count(DISTINCT account_id) OVER (PARTITION BY batch_no) AS culprits
+    FROM queue WHERE latency_ms > 1000 AND place // 30 < total // 30
+)
+SELECT account_id, latency_ms, count(*) AS entries, count(DISTINCT batch_no) AS batches,
+    count(DISTINCT batch_no) FILTER (culprits = 1) AS batches_alone
+FROM slow GROUP BY ALL
+"""
+
+FETCH_BATCH_TRADEOFF = f"""
+WITH {_TIMED_QUEUE},
+sized AS (SELECT *, unnest([1, 10, 20, 30, 60]) AS batch_size FROM queue)
+SELECT batch_size, time_limit_ms, count(DISTINCT place // batch_size) AS lost_batches,
+    lost_batches * batch_size / max(total) AS lost_share
+FROM (SELECT *, unnest([500, 1000, 2000]) AS time_limit_ms FROM sized)
+WHERE latency_ms > time_limit_ms AND place // batch_size < total // batch_size GROUP BY batch_size, time_limit_ms
+"""

@@ -28,7 +28,8 @@ def friend_rank_from_crawl(spark: SparkSession, data_dir: str, out_dir: str | No
     graph.lists.select(adjacency_line("account_id", "friends")).write.text(f"{folder}/adjacency")
     ranks = delta_pagerank(graph.fetched(), graph.edges()).withColumnRenamed("id", "account_id")
     named = ranks.join(graph.lists.selectExpr("account_id", "name", "true AS fetched"), "account_id", "left")
-    return write_table(named.selectExpr("account_id", "name", "fetched IS NOT NULL AS fetched", "rank"), f"{folder}/ranks")
+    accounts = named.selectExpr("account_id", "name", "fetched IS NOT NULL AS fetched", "rank")
+    return write_table(accounts, f"{folder}/ranks")
 
 
 class StoredFriendRanks:

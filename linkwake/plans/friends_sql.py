@@ -5,7 +5,8 @@ from linkwake.plans.shared_sql import DELTA_RANKS, FRIEND_GRAPH
 FRIEND_RANK_FROM_CRAWL = f"""
 WITH RECURSIVE {FRIEND_GRAPH},
 heads AS (SELECT account_id AS id FROM latest),{DELTA_RANKS}
-SELECT id AS account_id, name, seq IS NOT NULL AS fetched, rank FROM delta_ranks LEFT JOIN latest ON latest.account_id = id
+SELECT id AS account_id, name, seq IS NOT NULL AS fetched, rank
+FROM delta_ranks LEFT JOIN latest ON latest.account_id = id
 """
 
 START_PROXIMITY_RANK = f"""
@@ -38,12 +39,14 @@ SELECT id AS account_id, rank, id IN (SELECT account_id FROM latest) AS fetched
 FRIEND_COMMUNITIES = f"""
 WITH RECURSIVE {FRIEND_GRAPH},
 voters AS (
-    (SELECT src, dst FROM edges INTERSECT SELECT dst, src FROM edges) UNION ALL SELECT account_id, account_id FROM latest
+    (SELECT src, dst FROM edges INTERSECT SELECT dst, src FROM edges)
+    UNION ALL SELECT account_id, account_id FROM latest
 ),
 held(step, id, community_id) AS (
     SELECT 0, account_id, account_id FROM latest
     UNION ALL
-    SELECT step + 1, dst, community_id FROM held JOIN voters ON src = id WHERE step < 10 GROUP BY step, dst, community_id
+    SELECT step + 1, dst, community_id FROM held JOIN voters ON src = id WHERE step < 10
+    GROUP BY step, dst, community_id
     QUALIFY row_number() OVER (PARTITION BY dst ORDER BY count(*) DESC, community_id) = 1
 )
 SELECT id AS account_id, community_id, count(*) OVER (PARTITION BY community_id) AS accounts FROM held WHERE step = 10
@@ -55,7 +58,8 @@ sides AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
 degrees AS (SELECT src AS account_id, count(*) AS degree FROM sides GROUP BY src),
 closed AS (
     SELECT a.src AS account_id, count(*) AS pairs
-    FROM sides AS a JOIN sides AS b ON a.src = b.src AND a.dst < b.dst JOIN sides AS c ON c.src = a.dst AND c.dst = b.dst
+    FROM sides AS a JOIN sides AS b ON a.src = b.src AND a.dst < b.dst
+    JOIN sides AS c ON c.src = a.dst AND c.dst = b.dst
     GROUP BY a.src
 )
 SELECT account_id, coalesce(degree, 0) AS neighbours, coalesce(pairs, 0) AS triangles,
@@ -69,7 +73,8 @@ candidates AS (
     SELECT near.src, far.dst, count(*) AS shared_friends
     FROM edges AS near JOIN edges AS far ON far.src = near.dst WHERE far.dst != near.src GROUP BY ALL
 )
-SELECT src AS account_id, CAST(row_number() OVER (PARTITION BY src ORDER BY shared_friends DESC, dst) AS INT) AS position,
+SELECT src AS account_id,
+    CAST(row_number() OVER (PARTITION BY src ORDER BY shared_friends DESC, dst) AS INT) AS position,
     dst AS candidate_id, shared_friends
 FROM candidates ANTI JOIN edges USING (src, dst) QUALIFY position <= 10
 """

@@ -47,7 +47,7 @@ def queue_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visited_filter_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Filter the frontier by a stored Bloom filter of the visited uris: it may drop a new uri, never pass an old one."""
+    """Filter the frontier by a stored Bloom filter, which may drop a new uri but never passes a visited one."""
     bloom_filter = build_bloom_filter(read_table(spark, data_dir, "visited"), "uri")
     stored = write_table(bloom_filter, f"{output_folder(spark, out_dir)}/visited_filter")
     return certainly_new(frontier.entries_per_uri(read_table(spark, data_dir, "frontier")), "uri", stored)

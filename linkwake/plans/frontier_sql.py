@@ -11,12 +11,15 @@ known AS (SELECT uri, {account_of("uri")} AS account_id FROM visited)
 SELECT uri, entries, account_id,
     CASE WHEN account_id IS NULL THEN 'malformed' WHEN uri = {uri_of("account_id")} THEN 'canonical' ELSE 'variant' END
         AS form,
-    uri NOT IN (SELECT uri FROM known) AND EXISTS (FROM known WHERE known.account_id = queued.account_id) AS missed_visit
+    uri NOT IN (SELECT uri FROM known)
+        AND EXISTS (FROM known WHERE known.account_id = queued.account_id) AS missed_visit
 FROM queued
 """
 
 FRONTIER_THROUGHPUT_MARKS = """
-WITH marks AS (SELECT row_number() OVER (ORDER BY ts) AS received, epoch_us(ts) AS us FROM frontier QUALIFY received % 100 = 0)
+WITH marks AS (
+    SELECT row_number() OVER (ORDER BY ts) AS received, epoch_us(ts) AS us FROM frontier QUALIFY received % 100 = 0
+)
 SELECT received, make_timestamp(us) AS ts, us - lag(us) OVER (ORDER BY received) AS elapsed_us,
     100 / (nullif(elapsed_us, 0) / 1e6) AS rows_per_second, rows_per_second * 32 / 1048576 AS mb_per_second
 FROM marks QUALIFY elapsed_us IS NOT NULL

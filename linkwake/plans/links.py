@@ -18,7 +18,7 @@ from linkwake.sources.tables import VersionedTable
 
 def rank_page_files(
     spark: SparkSession,
-    pages_path: str,
+    pages_path: str | None,
     links_path: str,
     out_dir: str | None = None,
     page_count: int | None = None,
@@ -27,9 +27,15 @@ def rank_page_files(
     """Rank a page file and a link file by bulk PageRank and write `id rank` lines to `out_dir`/ranks.
 
     Lines that are not valid are set aside and counted. `page_count` defaults to the number of listed pages.
+    Without a page file, the pages are 1 to `page_count`.
     """
     folder = output_folder(spark, out_dir)
-    pages = _set_aside(link_text.parse_page_lines(read_lines(spark, pages_path)), folder, "page_lines")
+    if pages_path:
+        pages = _set_aside(link_text.parse_page_lines(read_lines(spark, pages_path)), folder, "page_lines")
+    elif page_count:
+        pages = spark.range(1, page_count + 1)
+    else:
+        raise ValueError("give a page file or a page count")
     links = _set_aside(link_text.parse_link_lines(read_lines(spark, links_path)), folder, "link_lines")
     ranks = bulk_pagerank(pages, links, iterations, page_count).ranks
     link_text.write_rank_text(ranks, f"{folder}/ranks")

@@ -6,7 +6,9 @@ _FIRST_FIELD, _SECOND_FIELD = (number(f"split_part(line, ' ', {place})") for pla
 
 PAGES_AND_LINKS = f"""
 pages AS (SELECT {_FIRST_FIELD} AS id FROM page_lines WHERE id IS NOT NULL),
-links AS (SELECT {_FIRST_FIELD} AS src, {_SECOND_FIELD} AS dst FROM link_lines WHERE src IS NOT NULL AND dst IS NOT NULL)"""
+links AS (
+    SELECT {_FIRST_FIELD} AS src, {_SECOND_FIELD} AS dst FROM link_lines WHERE src IS NOT NULL AND dst IS NOT NULL
+)"""
 
 
 def _bulk_states(limit: int) -> str:

@@ -89,7 +89,8 @@ def crawl_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The lists of a fifth of the accounts are held out: they are used neither as examples nor as evidence.
     """
     graph = FriendGraph.from_log(read_table(spark, data_dir, "fetch_log"))
-    accounts = graph.accounts().select(F.col("id").alias("account_id"), "friend_count", _held_out("id").alias("held_out"))
+    held_out = _held_out("id").alias("held_out")
+    accounts = graph.accounts().select(F.col("id").alias("account_id"), "friend_count", held_out)
     return predict_friend_counts(accounts, graph.lists.where(~_held_out("account_id")))
 
 

@@ -43,6 +43,11 @@ def mention_in_link_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.in_link_sets(read_posts(spark, data_dir))
 
 
+def mention_graph_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the mention graph, to check a collection before ranking it."""
+    return mentions.graph_totals(read_posts(spark, data_dir))
+
+
 def user_names_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user directory: the last screen name seen for every author and mentioned user."""
     return mentions.latest_user_names(read_posts(spark, data_dir))

@@ -23,10 +23,19 @@ SELECT user_id, count(*) FILTER (dst = user_id) AS in_degree, count(*) FILTER (s
 FROM ends GROUP BY user_id
 """
 
+MENTION_GRAPH_TOTALS = f"""
+WITH {POSTS}
+SELECT (SELECT count(*) FROM (SELECT user_id FROM posts UNION SELECT dst FROM mentioned)) AS users,
+    (SELECT count(DISTINCT user_id) FROM posts) AS authors,
+    count(DISTINCT src) AS mentioning, count(DISTINCT dst) AS mentioned, count(DISTINCT (src, dst)) AS edges
+FROM mentioned
+"""
+
 USER_NAMES_LATEST = f"""
 WITH {POSTS},
 writes AS (
-    SELECT user_id, screen_name, line_no, 0 AS place FROM posts UNION ALL SELECT dst, name, line_no, place FROM mentioned
+    SELECT user_id, screen_name, line_no, 0 AS place FROM posts
+    UNION ALL SELECT dst, name, line_no, place FROM mentioned
 )
 SELECT user_id, last(screen_name ORDER BY line_no, place) AS screen_name, max(line_no) AS line_no,
     count(DISTINCT screen_name) AS name_count
@@ -49,7 +58,9 @@ SELECT grp AS topic, id AS user_id, jump > 0 AS in_base, rank FROM biased_ranks
 
 AUTHOR_KEYWORDS = f"""
 WITH {ranked_hits()},
-totals AS (SELECT user_id, term, sum(weight) AS weight, count(*) AS posts FROM weights JOIN posts USING (line_no) GROUP BY ALL)
+totals AS (
+    SELECT user_id, term, sum(weight) AS weight, count(*) AS posts FROM weights JOIN posts USING (line_no) GROUP BY ALL
+)
 SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(weight, 6) DESC, term) AS INT) AS position,
     term, weight, posts
 FROM totals WHERE weight > 0 QUALIFY position <= 5

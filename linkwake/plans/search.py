@@ -40,7 +40,7 @@ def build_search_store(lines: DataFrame, store_dir: str) -> None:
     index = TermIndex.build(posts)
     write_by_term(index.postings, f"{store_dir}/postings")
     write_table(index.vocabulary, f"{store_dir}/vocabulary")
-    write_table(index.lengths, f"{store_dir}/lengths")
+    write_table(index.lengths(), f"{store_dir}/lengths")
     ranks = write_table(rank_authors(mention_links(posts)), f"{store_dir}/author_ranks")
     log.info("ranked %d users", ranks.count())
 
@@ -112,7 +112,8 @@ def search_unicode(spark: SparkSession, data_dir: str, count: int = 50) -> DataF
 
 def search_more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the best hit of each saved search, the ten other posts most similar to it."""
-    return search.similar_to_best_hit(TermIndex.build(read_posts(spark, data_dir), "post_id"), _queries(spark, data_dir))
+    index = TermIndex.build(read_posts(spark, data_dir), "post_id")
+    return search.similar_to_best_hit(index, _queries(spark, data_dir))
 
 
 def search_experts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,12 @@ WITH RECURSIVE {ranked_hits()},{author_ranks()},
 answerable AS (SELECT list(query_id) AS ids FROM (SELECT query_id FROM query_terms GROUP BY ALL HAVING min(raw) > 0)),
 kept AS (
     SELECT query_id, line_no, coalesce(hits.score, 0) AS score
-    FROM (SELECT unnest((SELECT ids FROM answerable)) AS query_id, line_no FROM posts) LEFT JOIN hits USING (query_id, line_no)
+    FROM (SELECT unnest((SELECT ids FROM answerable)) AS query_id, line_no FROM posts)
+    LEFT JOIN hits USING (query_id, line_no)
     QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY round(coalesce(hits.score, 0), 9) DESC, line_no) <= 50
 )
-SELECT query_id, CAST(row_number() OVER best_first AS INT) AS position, line_no, post_id, score, rank AS author_rank, text
+SELECT query_id, CAST(row_number() OVER best_first AS INT) AS position,
+    line_no, post_id, score, rank AS author_rank, text
 FROM kept JOIN posts USING (line_no) JOIN author_ranks USING (user_id)
 WINDOW best_first AS (PARTITION BY query_id ORDER BY round(score, 9) DESC, round(rank, 12) DESC, line_no)
 """
@@ -48,7 +50,8 @@ alike AS (
     WHERE position = 1 AND other.post_id != anchor.post_id GROUP BY ALL
 )
 SELECT query_id, CAST(row_number() OVER best_first AS INT) AS position, anchor_line_no, line_no, similarity
-FROM alike WINDOW best_first AS (PARTITION BY query_id ORDER BY round(similarity, 9) DESC, line_no) QUALIFY position <= 10
+FROM alike WINDOW best_first AS (PARTITION BY query_id ORDER BY round(similarity, 9) DESC, line_no)
+QUALIFY position <= 10
 """
 
 SEARCH_EXPERTS = f"""
@@ -77,6 +80,7 @@ found_relevant AS (
     WINDOW so_far AS (PARTITION BY query_id ORDER BY position) QUALIFY label = 1
 )
 SELECT query_id, count(*) AS judged, count(*) FILTER (label = 1) AS relevant, count(place) AS found,
-    count(*) FILTER (place <= 10) / 10 AS precision_at_10, coalesce(sum(share), 0) / nullif(relevant, 0) AS average_precision
+    count(*) FILTER (place <= 10) / 10 AS precision_at_10,
+    coalesce(sum(share), 0) / nullif(relevant, 0) AS average_precision
 FROM judged_pairs LEFT JOIN found_relevant USING (query_id, line_no) GROUP BY query_id
 """

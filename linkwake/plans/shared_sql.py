@@ -140,7 +140,7 @@ judged_lines AS (
 posts AS (SELECT * FROM judged_lines WHERE verdict = 'valid'),
 mentioned AS (
     SELECT line_no, ts, place, user_id AS src, mention.id AS dst, mention.name AS name
-    FROM (SELECT line_no, ts, user_id, unnest(mentions) AS mention, generate_subscripts(mentions, 1) AS place FROM posts)
+    FROM (SELECT *, unnest(mentions) AS mention, generate_subscripts(mentions, 1) AS place FROM posts)
     WHERE mention.id != user_id
 )"""
 
@@ -195,7 +195,9 @@ counts AS (
     SELECT line_no, term, CAST(count(*) AS INT) AS tf
     FROM (SELECT line_no, unnest(regexp_extract_all(lower(text), '{pattern}')) AS term FROM posts) GROUP BY ALL
 ),
-vocabulary AS (SELECT term, count(*) AS df, log2((SELECT count(*) FROM posts) / count(*)) AS idf FROM counts GROUP BY term),
+vocabulary AS (
+    SELECT term, count(*) AS df, log2((SELECT count(*) FROM posts) / count(*)) AS idf FROM counts GROUP BY term
+),
 weights AS (
     SELECT line_no, term, tf, coalesce(raw / nullif(sqrt(sum(raw * raw) OVER (PARTITION BY line_no)), 0), 0) AS weight
     FROM (SELECT *, (1 + log2(tf)) * idf AS raw FROM counts JOIN vocabulary USING (term))

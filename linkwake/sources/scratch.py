@@ -4,7 +4,9 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,11 +22,15 @@ _disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", def
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        # Spark works in a subfolder of its own, and has usually made it when the application started.
+        if current is None or PurePosixPath(urlparse(current).path).parent != PurePosixPath(urlparse(configured).path):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="linkwake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="linkwake-"))
     return context.getCheckpointDir()
 
 

@@ -30,7 +30,8 @@ def api_call_pairing_stream(
             judged = judge_answers(arrived).withColumn("good", F.col("verdict") == "good").to(calls.schema)
             new = calls.append(judged.distinct().join(earlier, "call_id", "left_anti"), batch)
             with_new_profiles = pair_calls(new.where(is_profile), new.union(earlier).where(~is_profile), SECOND)
-            pairs.append(with_new_profiles.union(pair_calls(earlier.where(is_profile), new.where(~is_profile), SECOND)), batch)
+            with_earlier_profiles = pair_calls(earlier.where(is_profile), new.where(~is_profile), SECOND)
+            pairs.append(with_new_profiles.union(with_earlier_profiles), batch)
 
         job.each_batch("pair", job.stream("api_responses").where(F.col("kind").isin(*CALL_KINDS)), pair_step)
 

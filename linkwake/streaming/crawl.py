@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from linkwake.functions.fetches import is_timeout, outcome
 from linkwake.functions.ids import uri_account
-from linkwake.operators.crawl.answers import TIME_LIMIT_MS, AnswerSource, recorded_answers
-from linkwake.operators.crawl.fetching import fetch as fetch_entries
-from linkwake.operators.crawl.fetching import in_batches
+from linkwake.operators.crawl.answers import TIME_LIMIT_MS, AnswerSource, prepared_answers, recorded_answers
+from linkwake.operators.crawl.fetching import BATCH_SIZE, fetch_entries, in_batches
 from linkwake.operators.crawl.frontier import outlinks
 from linkwake.operators.crawl.live import Client, fetch_live
 from linkwake.operators.crawl.stores import CrawlStore, Frontier, unvisited
@@ -22,8 +21,6 @@ from linkwake.sources.inputs import read_table, stream_files
 from linkwake.sources.tables import AppendTable
 from linkwake.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
-BATCH_SIZE = 30
-
 log = logging.getLogger(__name__)
 
 
@@ -124,7 +121,7 @@ def crawl_feedback_stream(
 ) -> DataFrame:
     """Crawl from the start accounts in a loop that feeds its own frontier, until no unvisited friend is left."""
     with StreamJob(spark, data_dir, out_dir, options) as job:
-        source = answers or recorded_answers(job.table("api_responses"))
+        source = answers or prepared_answers(job.table("api_responses"))
         store = CrawlStore(spark, job.folder)
         store.visited.start_from(job.table("visited"))
         injected = store.frontier.inject(job.table("start_ids"))
@@ -136,7 +133,8 @@ def crawl_feedback_stream(
             found = outlinks(store.record(fetch_entries(entries, source), batch)).select("uri").distinct()
             store.frontier.enqueue(unvisited(found, store.visited.read_unmerged()), batch)
 
-        job.each_batch("crawl", store.frontier.stream(options.files_per_batch), crawl_step, self_feeding=True)
+        frontier = _with_account(store.frontier.stream(options.files_per_batch))
+        job.each_batch("crawl", frontier, crawl_step, self_feeding=True)
 
     fetched = store.fetch_log.read().join(injected.select("seq", F.lit(True).alias("injected")), "seq", "left")
     return fetched.groupBy("uri").agg(
@@ -164,7 +162,7 @@ def fetch_live_service(
         meter = ThroughputMeter(every=50_000)
 
         def fetch_step(entries: DataFrame, batch: str) -> None:
-            meter.add(store.record(fetch_live(entries, connect, BATCH_SIZE, tasks=tasks), batch).count())
+            meter.add(store.record(fetch_live(entries, connect, tasks=tasks), batch).count())
 
         job.each_batch("live", job.stream("frontier").select("seq", "uri"), fetch_step)
     return store.fetch_log.read()
@@ -174,7 +172,7 @@ class _FetchBatches:
     """Cuts arriving entries into numbered batches. A last short batch is stored and waits for more entries."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, "seq BIGINT, uri STRING, batch_no BIGINT")
+        self._table = AppendTable(spark, path, "seq BIGINT, uri STRING, account_id BIGINT, batch_no BIGINT")
 
     def complete(self, entries: DataFrame, name: str) -> tuple[DataFrame, int]:
         """The entries of the batches that are now full, and how many those are."""
@@ -183,9 +181,9 @@ class _FetchBatches:
             earlier = self._table.read_paths([path])
             if (full := self._full_batches(earlier)) is not None:
                 next_batch = full.stop
-                queue = entries.unionByName(earlier.where(F.col("batch_no") == next_batch).drop("batch_no"))
+                queue = entries.unionByName(earlier.where(F.col("batch_no") == next_batch).select("seq", "uri"))
                 break
-        stored = self._table.append(in_batches(queue, ["seq"], BATCH_SIZE, next_batch), name)
+        stored = self._table.append(_with_account(in_batches(queue, ["seq"], BATCH_SIZE, next_batch)), name)
         full = self._full_batches(stored) or range(0)
         return stored.where(F.col("batch_no") < full.stop), len(full) * BATCH_SIZE
 
@@ -199,12 +197,18 @@ class _FetchBatches:
         return range(first, first + entries // BATCH_SIZE) if entries else None
 
 
+def _with_account(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("account_id", uri_account("uri"))
+
+
 def _fetch_job(spark: SparkSession, data_dir: str, out_dir: str | None, options: StreamOptions) -> StreamJob:
     """Files need not divide the queue by seq, so a micro-batch must take all that have arrived to keep its order."""
     return StreamJob(spark, data_dir, out_dir, replace(options, files_per_batch=None))
 
 
-def _start_fetching(job: StreamJob, frontier: DataFrame, store: CrawlStore, answers: AnswerSource | None) -> _FetchBatches:
+def _start_fetching(
+    job: StreamJob, frontier: DataFrame, store: CrawlStore, answers: AnswerSource | None
+) -> _FetchBatches:
     source = answers or recorded_answers(job.table("api_responses"))
     batches = _FetchBatches(job.spark, job.path("batches"))
     meter = ThroughputMeter()

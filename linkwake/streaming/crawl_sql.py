@@ -12,7 +12,8 @@ fetched AS (
     SELECT *, CASE
         WHEN max(latency_ms) OVER (PARTITION BY batch_no) > 1000 THEN 'timed_out' WHEN ok THEN 'ok' ELSE 'error'
     END AS outcome
-    FROM batched LEFT JOIN (SELECT account_id, ok, latency_ms, name, len(friends) AS size FROM accounts) USING (account_id)
+    FROM batched
+    LEFT JOIN (SELECT account_id, ok, latency_ms, name, len(friends) AS size FROM accounts) USING (account_id)
 )"""
 
 FETCH_FRONTIER = f"""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from linkwake.functions.times import HOUR, MINUTE, bucket_start, shifted
 from linkwake.operators.crawl.frontier import first_entry_per_account, outlinks, visited_accounts
-from linkwake.operators.crawl.stores import Frontier, unvisited, with_crawl_date
+from linkwake.operators.crawl.stores import Frontier, with_crawl_date
 from linkwake.operators.ordering import top_per_group
-from linkwake.operators.skew import skew_join
+from linkwake.operators.skew import lookup_join
 from linkwake.sources.tables import AppendTable
 from linkwake.streaming.job import CATCH_UP, StreamJob, StreamOptions
 from linkwake.streaming.windows import WindowRanking
@@ -55,7 +55,7 @@ def frontier_dedup_stream(
 
         def admit(entries: DataFrame, batch: str) -> None:
             known = visited_accounts(job.table("visited")).union(queue.read().select("account_id"))
-            queue.append(skew_join(first_entry_per_account(entries), known, "account_id", "left_anti"), batch)
+            queue.append(lookup_join(first_entry_per_account(entries), known, "account_id", "left_anti"), batch)
 
         job.each_batch("dedup", job.stream("frontier").select("seq", "uri"), admit)
     return queue.read()
@@ -114,8 +114,9 @@ def requeue_top_outlinks_stream(
             frontier.enqueue_new(requests, "top_outlinks", key=["window_start", "uri"])
 
         def count_step(found: DataFrame, batch: str) -> None:
-            slots = found.groupBy(bucket_start("ts", REQUEUE_SLIDE).alias("slot"), "uri").agg(F.count("*").alias("refs"))
-            ranking.update(unvisited(slots, job.table("visited")), batch)
+            slot = bucket_start("ts", REQUEUE_SLIDE).alias("slot")
+            slots = found.groupBy(slot, "uri").agg(F.count("*").alias("refs"))
+            ranking.update(lookup_join(slots, job.table("visited").select("uri"), "uri", "left_anti"), batch)
             if options.interval:
                 queue(ranking.read().where(shifted("window_start", HOUR) <= F.current_timestamp()))
 

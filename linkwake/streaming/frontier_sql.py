@@ -3,7 +3,9 @@
 from linkwake.functions.times import HOUR, MINUTE, SECOND
 from linkwake.plans.shared_sql import UNVISITED_OUTLINKS, account_of, bucket, uri_of
 
-FRONTIER_RATE = f"SELECT {bucket('epoch_us(ts)', 5 * SECOND)} AS window_start, count(*) AS entries FROM frontier GROUP BY 1"
+FRONTIER_RATE = f"""
+SELECT {bucket("epoch_us(ts)", 5 * SECOND)} AS window_start, count(*) AS entries FROM frontier GROUP BY window_start
+"""
 
 CRAWL_DATE_LOOKUP = "SELECT seq, uri, coalesce(crawl_date, 0) AS crawl_date FROM frontier LEFT JOIN visited USING (uri)"
 

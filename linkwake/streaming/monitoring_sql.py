@@ -4,7 +4,9 @@ from linkwake.functions.times import MINUTE, SECOND
 from linkwake.plans.shared_sql import IS_TIMEOUT, bucket
 
 _URIS_PER_MINUTE = f"""
-per_minute AS (SELECT {bucket("epoch_us(ts)", MINUTE)} AS window_start, uri, count(*) AS fetches FROM fetch_log GROUP BY ALL)"""
+per_minute AS (
+    SELECT {bucket("epoch_us(ts)", MINUTE)} AS window_start, uri, count(*) AS fetches FROM fetch_log GROUP BY ALL
+)"""
 
 MONITOR_FETCH = f"""
 WITH {_URIS_PER_MINUTE}

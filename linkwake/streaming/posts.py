@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkwake.functions.terms import term_counts
 from linkwake.functions.times import HOUR, bucket_start, utc_date
 from linkwake.operators.ordering import top_per_group
-from linkwake.operators.skew import skew_join
+from linkwake.operators.skew import lookup_join
 from linkwake.operators.text.index import TermIndex, document_frequencies
 from linkwake.operators.text.mentions import mention_links, rank_authors
 from linkwake.operators.text.posts import valid_posts
@@ -24,7 +24,8 @@ def trending_mentions_stream(
 
     def most_mentioned(links: DataFrame) -> DataFrame:
         users = links.distinct().groupBy("window_start", F.col("dst").alias("user_id"))
-        counts = users.agg(F.expr("count_if(offset = 0) AS authors"), F.expr("count_if(offset < 0) AS previous_authors"))
+        this_hour = F.col("offset") == 0
+        counts = users.agg(F.count_if(this_hour).alias("authors"), F.count_if(~this_hour).alias("previous_authors"))
         return top_per_group(counts.where("authors > 0"), ["window_start"], [F.desc("authors"), "user_id"], count)
 
     with StreamJob(spark, data_dir, out_dir, options) as job:
@@ -49,7 +50,8 @@ def author_rank_daily_stream(
     The graph remembers the first day of every edge. A micro-batch ranks again the days from its earliest post on.
     """
     with StreamJob(spark, data_dir, out_dir, options) as job:
-        graph = KeyedTable(spark, job.path("graph"), "src BIGINT, dst BIGINT, day DATE", aggregated(["src", "dst"], F.min))
+        first_day = aggregated(["src", "dst"], F.min)
+        graph = KeyedTable(spark, job.path("graph"), "src BIGINT, dst BIGINT, day DATE", first_day)
         days = KeyedTable(spark, job.path("days"), "day DATE", last_wins(["day"]))
         ranks = DailyTable(spark, job.path("ranks"), "user_id BIGINT, rank DOUBLE, rank_day DATE", "rank_day")
 
@@ -78,7 +80,7 @@ def saved_search_alerts_stream(
         def alert_step(posts: DataFrame, batch: str) -> None:
             matches = matching_all_terms(posts, job.table("search_queries").drop("topic"))
             first_matches = matches.groupBy(*alert).agg(F.min("line_no").alias("line_no"))
-            alerts.append(skew_join(first_matches, alerts.read().select(*alert), alert, "left_anti"), batch)
+            alerts.append(lookup_join(first_matches, alerts.read().select(*alert), alert, "left_anti"), batch)
 
         job.each_batch("alert", valid_posts(job.stream("post_lines")).select("line_no", "post_id", "text"), alert_step)
     return alerts.read()
@@ -93,7 +95,8 @@ class GrowingIndex:
     def __init__(self, spark: SparkSession, path: str):
         documents_schema = "line_no BIGINT, term_counts ARRAY<STRUCT<term STRING, tf INT>>"
         self._documents = AppendTable(spark, f"{path}/term_counts", documents_schema)
-        self._frequencies = KeyedTable(spark, f"{path}/frequencies", "term STRING, df BIGINT", aggregated(["term"], F.sum))
+        per_term = aggregated(["term"], F.sum)
+        self._frequencies = KeyedTable(spark, f"{path}/frequencies", "term STRING, df BIGINT", per_term)
         self._size = KeyedTable(spark, f"{path}/size", "documents BIGINT", aggregated([], F.sum))
 
     def add(self, documents: DataFrame, name: str) -> None:

@@ -10,7 +10,8 @@ FROM visited FULL JOIN written USING (uri)
 """
 
 FETCH_STORE_SINK = """
-SELECT uri, seq, crawl_date, ok, data.name AS name, error_msg FROM fetch_log QUALIFY seq = max(seq) OVER (PARTITION BY uri)
+SELECT uri, seq, crawl_date, ok, data.name AS name, error_msg
+FROM fetch_log QUALIFY seq = max(seq) OVER (PARTITION BY uri)
 """
 
 PROFILE_TABLE_MERGE = f"""

@@ -38,7 +38,8 @@ def best_two_hop(edges, count, score=lambda candidate, shared: shared):
     lists = dict(adjacency(edges))
     best = {}
     for account, friends in lists.items():
-        shared = Counter(far for near in friends for far in lists.get(near, ()) if far != account and far not in friends)
+        reached = (far for near in friends for far in lists.get(near, ()))
+        shared = Counter(far for far in reached if far != account and far not in friends)
         if shared:
             best[account] = sorted(shared, key=lambda far: (-score(far, shared[far]), far))[:count]
     return best

@@ -33,5 +33,5 @@ def assert_matches_sql(result, data_dir: str, sql: str, free: tuple[str, ...] =
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
-        close = tuple(pytest.approx(value, rel=1e-9, abs=1e-14) if isinstance(value, float) else value for value in wanted)
+        close = tuple(pytest.approx(v, rel=1e-9, abs=1e-14) if isinstance(v, float) else v for v in wanted)
         assert got == close, f"{got} instead of {wanted}"

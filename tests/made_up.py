@@ -14,6 +14,7 @@ START = MIDNIGHT - HOUR
 HOT = 7
 IDS = [HOT, -13, 0, 2**63 - 1, 4_000_000_000_123, *range(100, 145)]
 WORDS = ["kelp", "reef", "tide", "gull", "brine", "dune", "mast", "keel", "cove", "x_1", "42", "café", "море", "naïve"]
+WORDS += ["long" * 10]
 
 _TIME = pa.timestamp("us", "UTC")
 _LONG, _INT, _TEXT = pa.int64(), pa.int32(), pa.string()
@@ -75,7 +76,9 @@ def post(post_id, author, text, mentions=(), **user) -> str:
             "id": post_id,
             "text": text,
             "user": {"id": author, "screen_name": f"user{author}", **user},
-            "entities": {"user_mentions": [{"id": id_, "screen_name": f"Seen{i % 2}"} for i, id_ in enumerate(mentions)]},
+            "entities": {
+                "user_mentions": [{"id": id_, "screen_name": f"Seen{i % 2}"} for i, id_ in enumerate(mentions)]
+            },
         }
     )
 
@@ -85,7 +88,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     rng = random.Random(5)
     posts = _numbered(rng, _post_lines(rng))
     judgments = [(rng.randint(0, 9), rng.choice(posts)[0], rng.choice([0, 1, 1, None])) for _ in range(300)]
-    visited = [f"sn://id{id_}" for id_ in range(100, 145, 6)] + ["sn://id/101", "sn://id0107", "sn://club3", "sn://id999"]
+    visited = [f"sn://id{id_}" for id_ in range(100, 145, 6)]
+    visited += ["sn://id/101", "sn://id0107", "sn://club3", "sn://id999"]
     return {
         "start_ids": _numbered(rng, [(id_,) for id_ in [100, 101, None, -13, 555, *[HOT] * 18]]),
         "frontier": _numbered(rng, [(_time(rng), _uri(rng)) for _ in range(290)] + [(START, None)] * 5),
@@ -159,7 +163,8 @@ def _api_responses(rng):
             latency = 1001 if account == 110 else rng.choice([None, 1000, rng.randrange(900)])
             status = rng.choice([None, 503]) if rng.random() < 0.05 and account != HOT else 200
             calls.append((account, kind, at + rng.choice([0, SECOND, SECOND + 1]), latency, status, body))
-    calls += [(rng.choice(IDS[30:]), kind, _time(rng), 5, 200, body) for body in bad_bodies for kind in ("profile", "friends")]
+    for body in bad_bodies:
+        calls += [(rng.choice(IDS[30:]), kind, _time(rng), 5, 200, body) for kind in ("profile", "friends")]
     numbered = _numbered(rng, calls)
     return numbered + numbered[:25]
 
@@ -179,8 +184,10 @@ def _fetches(rng):
             name = rng.choice(["Ab Cd", "Ab Cd", "ab cd", None])
             data = {"id": account, "name": name, "friends": friends, "json": rng.choice(profiles)}
             rows.append((arrived_at, f"sn://id{account}", fetched_at, True, data, None))
-    rows += [(START, f"sn://id{a}", START, True, {"id": a, "friends": b}, None) for a, b in [(800, [801]), (802, [802])]]
-    rows += [(START, "sn://id803", START, True, None, None), (START, "sn://id804", START, True, {"friends": [805]}, None)]
+    for account, friends in [(800, [801]), (802, [802])]:
+        rows += [(START, f"sn://id{account}", START, True, {"id": account, "friends": friends}, None)]
+    rows += [(START, "sn://id803", START, True, None, None)]
+    rows += [(START, "sn://id804", START, True, {"friends": [805]}, None)]
     rows += [(START, "sn://id806", START, False, {"id": 806, "name": "Ghost", "friends": [807]}, "io: late")]
     return rows + [(row[0] + MINUTE, *row[1:]) for row in rows[:25]]
 
@@ -203,7 +210,8 @@ def _post_lines(rng):
         mentions = [_account(rng) for _ in range(rng.randrange(4))]
         name = rng.choice([{}, {"name": "Ann Example"}, {"name": 5}, {"name": None}, {"screen_name": "Renamed"}])
         lines.append(post(2**62 + number, _account(rng), " ".join(["Tracked", *words, "😀"]), mentions, **name))
-    lines += lines[:8] + [post(1, 900, "tracked solitary"), post(2, 901, "tracked", [901]), post(3, 902, "tracked " * 900)]
+    lines += lines[:8]
+    lines += [post(1, 900, "tracked solitary"), post(2, 901, "tracked", [901]), post(3, 902, "tracked " * 900)]
     good = post(4, 100, "tracked kelp")
     lines += [None, "", " ", "reconnecting", "{}", "[]", good[:-5], good + " x", good + good, f"[{good}]", f" {good}\n"]
     lines += [post("5", 100, "a"), post(5.0, 100, "a"), post(5, "100", "a"), post(5, 100, 7), post(5, 100, None)]

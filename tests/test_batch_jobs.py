@@ -25,6 +25,8 @@ STATEMENTS = {
     crawl.inject_start_ids: crawl_sql.INJECT_START_IDS,
     crawl.api_call_verdicts: crawl_sql.API_CALL_VERDICTS,
     crawl.crawl_depth_levels: crawl_sql.CRAWL_DEPTH_LEVELS,
+    crawl.fetch_timeout_culprits: crawl_sql.FETCH_TIMEOUT_CULPRITS,
+    crawl.fetch_batch_tradeoff: crawl_sql.FETCH_BATCH_TRADEOFF,
     frontier.frontier_uri_audit: frontier_sql.FRONTIER_URI_AUDIT,
     frontier.frontier_throughput_marks: frontier_sql.FRONTIER_THROUGHPUT_MARKS,
     frontier.frontier_backlog_priority: frontier_sql.FRONTIER_BACKLOG_PRIORITY,
@@ -55,6 +57,7 @@ STATEMENTS = {
     posts.author_rank: posts_sql.AUTHOR_RANK,
     posts.mention_edges: posts_sql.MENTION_EDGES,
     posts.mention_in_link_sets: posts_sql.MENTION_IN_LINK_SETS,
+    posts.mention_graph_totals: posts_sql.MENTION_GRAPH_TOTALS,
     posts.user_names_latest: posts_sql.USER_NAMES_LATEST,
     posts.topic_author_rank: posts_sql.TOPIC_AUTHOR_RANK,
     posts.author_keywords: posts_sql.AUTHOR_KEYWORDS,

@@ -50,7 +50,8 @@ def test_an_empty_visited_store_passes_everything(spark, tmp_path):
 
 def test_distinct_uris(spark, entries, tmp_path, either_size):
     data_dir = made_up.write_tables(tmp_path, {"frontier": entries})
-    rows, hours, seen = sorted_rows(frontier_distinct_uris_approx(spark, data_dir).toArrow()), hourly_counts(entries), set()
+    rows = sorted_rows(frontier_distinct_uris_approx(spark, data_dir).toArrow())
+    hours, seen = hourly_counts(entries), set()
     assert [row[0] for row in rows] == sorted(hours)
     for hour, count, uris, uris_so_far in rows:
         seen |= set(hours[hour])
@@ -69,7 +70,8 @@ def test_heavy_uris_in_a_stream_that_is_cut_and_stopped(spark, entries, tmp_path
     reported = {(hour, uri): (estimate, total) for hour, uri, estimate, total in sorted_rows(run().toArrow())}
     hours = hourly_counts(entries)
     totals = {hour: counts.total() for hour, counts in hours.items()}
-    assert {(hour, uri) for hour in hours for uri, n in hours[hour].items() if n >= 0.01 * totals[hour]} <= set(reported)
+    heavy = {(hour, uri) for hour in hours for uri, count in hours[hour].items() if count >= 0.01 * totals[hour]}
+    assert heavy <= set(reported)
     for (hour, uri), (estimate, total) in reported.items():
         assert total == totals[hour]
         assert abs(estimate - hours[hour][uri]) <= 0.005 * total <= hours[hour][uri]

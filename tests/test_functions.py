@@ -24,7 +24,7 @@ def test_an_account_survives_being_turned_into_a_uri(spark):
 
 def test_spellings_and_malformed_uris(spark):
     spellings = {"SN://ID7": 7, "sn://id/0/07/": 7, "sn://id-0": 0, "anyhead12": 12}
-    malformed = [None, "", "sn://id", "sn://id+7", "sn://id 7", "sn://id7\n", "sn://id7.0", "sn://id٧", f"sn://id{2**63}"]
+    malformed = [None, "", *(f"sn://id{rest}" for rest in ("", "+7", " 7", "7\n", "7.0", "٧", 2**63))]
     expected = spellings | dict.fromkeys(malformed)
     assert evaluate(spark, uri_account("value"), expected) == expected
 
@@ -57,9 +57,10 @@ def test_unicode_terms_are_whole_words(spark):
 
 
 def test_only_one_whole_object_is_a_json_object(spark):
-    whole = {"{}": None, ' {"a":1}\r\n': 1, '{"a":1,"a":2}': 2, '{"a":"1"}': None, '{"a":1.0}': None, '{"b":{"a":1}}': None}
+    whole = {' {"a":1}\r\n': 1, '{"a":1,"a":2}': 2} | dict.fromkeys(["{}", '{"a":"1"}', '{"a":1.0}', '{"b":{"a":1}}'])
     broken = [None, "", "null", "1", '"{}"', '[{"a":1}]', '{"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}']
-    broken += ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1}],"b":[1', '{"b":"\t"}', '{"b":"\\q"}']
+    broken += ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1}],"b":[1']
+    broken += ['{"b":"\t"}', '{"b":"\\q"}']
     texts = spark.createDataFrame([(text,) for text in [*whole, *broken]], "text STRING")
     parsed = with_json_object(texts, "text", "a BIGINT", "value").select("text", "is_json_object", "value.a").collect()
     expected = {text: (True, value) for text, value in whole.items()} | dict.fromkeys(broken, (False, None))
@@ -68,7 +69,8 @@ def test_only_one_whole_object_is_a_json_object(spark):
 
 def test_json_values_are_read_only_as_their_own_type(spark):
     value = F.parse_json("value")
-    texts = ["7", "-7", "7.0", "7e0", '"7"', "null", "true", str(2**63), "[]", "[7,7]", "[7,null]", "[7.0]", '["7"]', "[[7]]"]
+    texts = ["7", "-7", "7.0", "7e0", '"7"', "null", "true", str(2**63)]
+    texts += ["[]", "[7,7]", "[7,null]", "[7.0]", '["7"]', "[[7]]"]
 
     def accepted(read):
         return {text: result for text, result in evaluate(spark, read(value), texts).items() if result is not None}

@@ -109,7 +109,8 @@ def test_strong_components_longer_than_the_step_limit(spark):
 
 
 def test_components_of_odd_friend_lists(spark, odd_dir, as_if_large):
-    assert sorted(friends.friend_components(spark, odd_dir).collect()) == sorted(expected_components(*friend_graph(odd_dir)))
+    found = friends.friend_components(spark, odd_dir).collect()
+    assert sorted(found) == sorted(expected_components(*friend_graph(odd_dir)))
 
 
 def test_components_longer_than_the_step_limit(spark):

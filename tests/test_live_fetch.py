@@ -20,7 +20,8 @@ def client_that(prepare):
 
         def call(account_id, kind):
             status = hook(account_id, kind) or 200
-            response = [{"first_name": "Account", "last_name": str(account_id)}] if kind == "profile" else [account_id + 1]
+            profile = {"first_name": "Account", "last_name": str(account_id)}
+            response = [profile if kind == "profile" else account_id + 1]
             return status, json.dumps({"response": response})
 
         return call
@@ -52,9 +53,9 @@ def test_a_failure_affects_only_its_own_uri(spark, tmp_path):
     assert {row.uri for row in CrawlStore(spark, str(tmp_path / "out")).visited.read().collect()} == set(uris[:-1])
 
 
-def test_thirty_uris_are_in_flight_at_once(spark):
+def test_both_calls_of_thirty_uris_are_in_flight_at_once(spark):
     def wait_for_the_others():
-        barrier = threading.Barrier(30, timeout=30)
+        barrier = threading.Barrier(60, timeout=30)
         return lambda account_id, kind: barrier.wait() and None
 
     results = fetch_live(entries(spark, 60), client_that(wait_for_the_others), time_limit_ms=60_000, tasks=1)

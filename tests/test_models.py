@@ -49,7 +49,8 @@ def test_relevance_beats_the_mean_label_and_scores_unjudged_hits(spark, medium_d
 def test_held_out_labels_do_not_reach_the_relevance_model(spark, odd_dir, tmp_path):
     tables = made_up.odd_tables()
     tables["search_judgments"] = [
-        (query, line, label if line % 5 or label is None else 1 - label) for query, line, label in tables["search_judgments"]
+        (query, line, label if line % 5 or label is None else 1 - label)
+        for query, line, label in tables["search_judgments"]
     ]
     first, second = (
         {(row.query_id, row.line_no): row.probability for row in models.search_relevance_model(spark, folder).collect()}

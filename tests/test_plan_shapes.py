@@ -33,7 +33,8 @@ def test_an_iteration_shuffles_only_its_messages(spark, capsys):
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, capsys):
     rows = spark.range(100).selectExpr("id % 3 AS key", "id")
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(top_per_group(rows, ["key"], ["id"], 5), capsys))
+    plan = plan_of(top_per_group(rows, ["key"], ["id"], 5), capsys)
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_a_post_is_parsed_into_its_members_once(spark, small_dir, capsys):

@@ -30,7 +30,8 @@ def test_skew_join_equals_a_plain_join(spark, rows, how, as_if_large):
 def test_a_small_batch_against_a_large_table(spark, rows, how):
     table = spark.range(3, 100_000).selectExpr("id AS value", "-id AS label")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": 100_000}):
-        assert Counter(skew_join(rows, table, "value", how).collect()) == Counter(rows.join(table, "value", how).collect())
+        joined = skew_join(rows, table, "value", how)
+        assert Counter(joined.collect()) == Counter(rows.join(table, "value", how).collect())
 
 
 def test_exact_copies_of_one_key_are_spread_over_tasks(spark, as_if_large):

@@ -75,6 +75,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_the_folder_that_the_session_names_is_used():
+    folders = ["hdfs://cluster/elsewhere/1234"]
+    context = SimpleNamespace(
+        master="yarn",
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=lambda path: folders.append(f"{path}/5678"),
+    )
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://cluster/shared"})
+    assert shared_folder(cluster) == shared_folder(cluster) == "hdfs://cluster/shared/5678"
+    assert len(folders) == 2
+
+
 def test_text_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 401)]
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]) + "\n")
@@ -99,7 +111,10 @@ def test_generated_messages_go_on_from_their_checkpoint(spark, tmp_path):
 def test_a_sink_is_closed_but_not_flushed_when_writing_fails():
     calls = []
     sink = SimpleNamespace(
-        open=calls.append, write=lambda rows: 1 / 0, flush=lambda: calls.append("flush"), close=lambda: calls.append("close")
+        open=calls.append,
+        write=lambda rows: 1 / 0,
+        flush=lambda: calls.append("flush"),
+        close=lambda: calls.append("close"),
     )
     with pytest.raises(ZeroDivisionError):
         deliver(sink, None, "first")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from linkwake.cli import main
 from linkwake.functions.fetches import is_timeout
 from linkwake.functions.times import HOUR
+from linkwake.operators.crawl.answers import combine_answers
 from linkwake.operators.crawl.stores import CrawlStore, Frontier
 from linkwake.plans import crawl, fetch_log, frontier, links, posts, search
 from linkwake.plans.links_sql import PAGES_AND_LINKS
@@ -51,7 +52,8 @@ def test_fetching_logs_whole_records_and_marks_all_but_time_outs(spark, odd_dir,
     log = spark.read.parquet(*store.fetch_log.parts().values())
     assert {row.outcome for row in results} == {"ok", "error", "timed_out"}
     assert log.schema == StructType.fromDDL(schemas.FETCH_LOG)
-    assert all("first_name" in row.json and row.friends is not None for row in log.where("ok").select("data.*").collect())
+    profiles = log.where("ok").select("data.*").collect()
+    assert all("first_name" in profile.json and profile.friends is not None for profile in profiles)
     assert log.where(is_timeout()).select("crawl_date").distinct().count() == 1
     marked = {row.uri for row in results if row.outcome != "timed_out"} - {None}
     visited = {row.uri: row.crawl_date for row in store.visited.read().collect()}
@@ -61,8 +63,10 @@ def test_fetching_logs_whole_records_and_marks_all_but_time_outs(spark, odd_dir,
 
 def test_a_list_is_fetched_from_the_callers_source_with_one_line_per_result(spark, odd_dir, tmp_path):
     def answers(accounts):
-        calls = """stack(2, 'profile', '{"response":[{"first_name":"A\\\\n","last_name":"B"}]}', 'friends', '{"response":[2,1]}')"""
-        return accounts.where("account_id > 0").selectExpr("*", "200 AS status", "0 AS latency_ms", f"{calls} AS (kind, body)")
+        bodies = {"profile": '{"response":[{"first_name":"A\\n","last_name":"B"}]}', "friends": '{"response":[2,1]}'}
+        calls = F.explode(F.map_from_arrays(F.lit(list(bodies)), F.lit(list(bodies.values())))).alias("kind", "body")
+        known = accounts.where("account_id > 0").selectExpr("*", "200 AS status", "0 AS latency_ms")
+        return combine_answers(known.select("*", calls))
 
     rows = crawl.batch_fetch_profiles(spark, odd_dir, str(tmp_path), answers).collect()
     assert {(row.ok, row.name, row.friends, bool(row.error_msg)) for row in rows} == {
@@ -146,7 +150,8 @@ def test_unusable_input_is_kept_unchanged(spark, odd_dir, tmp_path):
         return set(spark.read.parquet(str(tmp_path / table / "side=quarantined")).select(*columns).collect())
 
     verdicts = dict(posts.post_ingest(spark, odd_dir, str(tmp_path)).select("line_no", "verdict").collect())
-    bad_posts = {(number, line, verdicts[number]) for number, _, line in TABLES["post_lines"] if verdicts[number] != "valid"}
+    judged_posts = {(number, line, verdicts[number]) for number, _, line in TABLES["post_lines"]}
+    bad_posts = {post for post in judged_posts if post[2] != "valid"}
     assert quarantined("posts", "line_no", "line", "verdict") == bad_posts
 
     verdicts = dict(crawl.api_call_verdicts(spark, odd_dir, str(tmp_path)).select("call_id", "verdict").collect())
@@ -167,7 +172,7 @@ def test_exported_adjacency_text_reads_back_as_the_same_links(spark, odd_dir, tm
 
 
 def test_a_stopped_export_goes_on_at_the_next_page(spark, odd_dir, tmp_path):
-    run_until_stopped(lambda: search.search_paged_export(spark, odd_dir, str(tmp_path), pages_per_step=1), after_writes=2)
+    run_until_stopped(lambda: search.search_paged_export(spark, odd_dir, str(tmp_path), 1), after_writes=2)
     assert_matches_sql(search.search_paged_export(spark, odd_dir, str(tmp_path), 5), odd_dir, SEARCH_PAGED_EXPORT)
     assert sorted(part.name.split("-", 1)[1] for part in (tmp_path / "export").iterdir()) == ["until-1", "until-6"]
 
@@ -175,7 +180,8 @@ def test_a_stopped_export_goes_on_at_the_next_page(spark, odd_dir, tmp_path):
 def test_ranking_text_files_from_the_command_line(spark, tmp_path, caplog):
     (tmp_path / "pages").write_text("1\n2\n# comment\n")
     (tmp_path / "links").write_text("1 2 extra\n2 1\n2 2\nsource target\n\n")
-    options = {"pages": tmp_path / "pages", "links": tmp_path / "links", "page-count": 4, "iterations": 1, "out": tmp_path}
+    files = {"pages": tmp_path / "pages", "links": tmp_path / "links", "out": tmp_path}
+    options = files | {"page-count": 4, "iterations": 1}
     main(["pagerank", *(f"--{name}={value}" for name, value in options.items())], spark)
     ranks = {page: float(rank) for page, rank in (line.split(" ") for line in text_lines(spark, tmp_path / "ranks"))}
     assert ranks == pytest.approx({"1": 0.85 / 8 + 0.15 / 4, "2": 0.85 * 3 / 8 + 0.15 / 4})
@@ -202,3 +208,9 @@ def test_crawl_stages_run_alone_from_the_command_line(spark, odd_dir, tmp_path):
     logged = sorted(store.fetch_log.read().where("ok").select("seq", F.col("data.friends")).collect())
     found = [f"sn://id{friend}" for _, friends in logged for friend in friends]
     assert queued_uris(spark, tmp_path)[317:] == [uri for uri in found if uri not in visited]
+
+
+def test_any_job_runs_from_the_command_line(spark, odd_dir, tmp_path):
+    folders = [f"--data={odd_dir}", f"--out={tmp_path}/state", f"--result={tmp_path}/result"]
+    main(["job", "streaming.frontier.frontier_rate_stream", *folders], spark)
+    assert sum(row.entries for row in spark.read.parquet(f"{tmp_path}/result").collect()) == len(TABLES["frontier"])
