@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from linkwake.plans.links import rank_adjacency_file, rank_page_files
 from linkwake.plans.search import answer_from_store, build_search_store
 from linkwake.session import build_session
 from linkwake.sources.inputs import read_lines
-from linkwake.sources.scratch import write_table
+from linkwake.sources.scratch import disposable_scratch, write_table
 from linkwake.streaming.crawl import run_crawl
 from linkwake.streaming.job import StreamOptions
 
@@ -23,9 +23,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("linkwake").setLevel(logging.INFO)
-    result = arguments.run(spark or build_session(), arguments)
-    if result is not None:
-        result.show(arguments.show, truncate=100)
+    spark = spark or build_session()
+    with disposable_scratch(spark):
+        result = arguments.run(spark, arguments)
+        if result is not None:
+            result.show(arguments.show, truncate=100)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser

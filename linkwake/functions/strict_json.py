@@ -8,6 +8,8 @@ content, and members whose type matters are declared as VARIANT and read with `j
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkwake.functions.arrays import evaluate_once, has_no_nulls
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
@@ -29,7 +31,7 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> Data
     frame = F.col("_frame")
     fits = frame["flaw"].isNull()
     # Only a text that failed is parsed again, without members, to tell bad syntax from a mistyped member.
-    well_formed = F.exists(F.array(parse("__seal BIGINT")), lambda bare: bare["flaw"].isNull() & is_sealed(bare))
+    well_formed = evaluate_once(parse("__seal BIGINT"), lambda bare: bare["flaw"].isNull() & is_sealed(bare))
     # Filters are not pushed through a generator, so they cannot copy the parse into their conditions.
     parsed = rows.withColumn("_frame", F.explode(F.array(parse(f"{schema}, __seal BIGINT"))))
     return parsed.withColumns(
@@ -57,7 +59,6 @@ def json_integer(value: Column) -> Column:
 
 def json_integer_array(value: Column) -> Column:
     """A VARIANT as ARRAY<BIGINT> if it is an array of nothing but integers, perhaps empty, else null."""
-    integers = value.try_cast("array<bigint>")
-    # Nulls sort first, so the smallest element tells whether there is one.
-    without_nulls = (F.size(integers) == 0) | F.get(F.sort_array(integers), 0).isNotNull()
-    return F.when(F.schema_of_variant(value).isin("ARRAY<BIGINT>", "ARRAY<VOID>") & without_nulls, integers)
+    # The type of an array does not show its nulls.
+    typed = F.when(F.schema_of_variant(value).isin("ARRAY<BIGINT>", "ARRAY<VOID>"), value.try_cast("array<bigint>"))
+    return evaluate_once(typed, lambda integers: F.when(has_no_nulls(integers), integers))

@@ -1,10 +1,10 @@
 """Splitting text into terms and weighing them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkwake.functions.arrays import evaluate_once
+
 # What makes up one term of a lower-cased text.
 ASCII_TERM = "[a-z0-9_]+"
 UNICODE_TERM = r"[\p{L}\p{Nd}_]+"
@@ -22,15 +22,15 @@ def term_counts(text: Column | str, pattern: str = ASCII_TERM) -> Column:
     """
 
     def count_runs(ordered: Column) -> Column:
-        run_ends = F.array_compact(
-            F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i))
-        )
-        return _bind(run_ends, lambda ends: F.transform(ends, lambda end, i: run(ordered, end, F.get(ends, i - 1))))
+        def run(end: Column, previous_end: Column) -> Column:
+            return F.struct(ordered[end].alias("term"), (end - F.coalesce(previous_end, F.lit(-1))).alias("tf"))
 
-    def run(ordered: Column, end: Column, previous_end: Column) -> Column:
-        return F.struct(ordered[end].alias("term"), (end - F.coalesce(previous_end, F.lit(-1))).alias("tf"))
+        run_ends = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i))
+        return evaluate_once(
+            F.array_compact(run_ends), lambda ends: F.transform(ends, lambda end, i: run(end, F.get(ends, i - 1)))
+        )
 
-    return _bind(F.sort_array(terms(text, pattern)), count_runs)
+    return evaluate_once(F.sort_array(terms(text, pattern)), count_runs)
 
 
 def tf_weight(tf: Column | str) -> Column:
@@ -41,8 +41,3 @@ def tf_weight(tf: Column | str) -> Column:
 def inverse_document_frequency(df: Column, document_count: int) -> Column:
     """log2(N / df): exactly 0 for a term that every document holds."""
     return F.log2(F.lit(document_count) / df)
-
-
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, although `body` uses it inside per-element lambdas."""
-    return F.transform(F.array(value), body)[0]

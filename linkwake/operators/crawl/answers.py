@@ -111,19 +111,22 @@ def combine_answers(answers: DataFrame, key: str = "account_id") -> DataFrame:
     )
 
 
-def pair_calls(profiles: DataFrame, friends: DataFrame, within: int = SECOND) -> DataFrame:
-    """Every profile call with every friends call of its account that is at most `within` microseconds away.
+def pair_calls(first: DataFrame, second: DataFrame, within: int = SECOND) -> DataFrame:
+    """Each profile call of `first` with each friends call of `second` for its account, up to `within` microseconds off.
 
-    Both sides have (call_id, account_id, called_at, good). The join goes by account and time slot, so the calls of
+    Both have (call_id, account_id, kind, called_at, good). The join goes by account and time slot, so the calls of
     a busy account only meet their neighbours in time.
     """
     at = F.unix_micros("called_at")
     slot = floor_div(at, within)
-    call = F.struct("call_id", "good", at.alias("at"))
-    left = profiles.select("account_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), call.alias("profile"))
-    right = friends.select("account_id", slot.alias("slot"), call.alias("friends"))
+
+    def calls_of(calls: DataFrame, kind: str, slots: Column) -> DataFrame:
+        call = F.struct("call_id", "good", at.alias("at"))
+        return calls.where(F.col("kind") == kind).select("account_id", slots.alias("slot"), call.alias(kind))
+
+    profiles = calls_of(first, "profile", F.explode(F.sequence(slot - 1, slot + 1)))
     return (
-        skew_join(left, right, ["account_id", "slot"])
+        skew_join(profiles, calls_of(second, "friends", slot), ["account_id", "slot"])
         .where(F.abs(F.col("profile.at") - F.col("friends.at")) <= within)
         .selectExpr(
             "account_id",

@@ -34,7 +34,8 @@ class FriendGraph:
         """(id, friend_count, listed_by) for every account; friend_count is null unless it was fetched."""
         members = F.posexplode(F.array_prepend("friends", F.col("account_id"))).alias("place", "id")
         return (
-            self.lists.select(F.size("friends").alias("size"), members)
+            self.lists.withColumn("size", F.size("friends"))
+            .select("size", members)
             .groupBy("id")
             .agg(F.expr("max(if(place = 0, size, NULL)) AS friend_count"), F.expr("count_if(place > 0) AS listed_by"))
         )

@@ -11,7 +11,6 @@ from linkwake.functions.ids import account_uri
 from linkwake.operators.ordering import with_position
 from linkwake.operators.skew import skew_join
 from linkwake.sources import schemas
-from linkwake.sources.inputs import stream_files
 from linkwake.sources.tables import AppendTable, KeyedTable, last_wins, schema_of
 
 
@@ -52,10 +51,6 @@ class Frontier(AppendTable):
         listed = start_ids.where("account_id IS NOT NULL").select("list_pos", account_uri("account_id").alias("uri"))
         return self.enqueue(listed, f"inject-{fingerprint(listed)}", ["list_pos"])
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The entries as a stream, including those appended while it runs."""
-        return stream_files(self.spark, self.path, schemas.FRONTIER, files_per_batch)
-
     def _last_seq(self) -> int:
         for path in reversed(self.parts().values()):
             last = self.read_paths([path]).agg(F.max("seq")).first()[0]

@@ -6,6 +6,7 @@ Each parser takes (line_no, line) and adds its fields and a `valid` flag that is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkwake.functions.arrays import has_no_nulls
 from linkwake.functions.ids import parse_number
 from linkwake.operators.ordering import joined_in_order
 
@@ -32,7 +33,7 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
             {
                 "id": F.get(numbers, 0),
                 "targets": F.slice(numbers, 2, F.array_size(numbers)),
-                "valid": F.coalesce(F.forall(numbers, lambda number: number.isNotNull()), F.lit(False)),
+                "valid": F.coalesce(has_no_nulls(numbers), F.lit(False)),
             }
         )
         .drop("numbers")

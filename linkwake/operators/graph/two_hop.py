@@ -41,8 +41,10 @@ class TwoHopGraph:
         A candidate is two steps away and neither the account nor on its list. `score` may use the path measures,
         in which it must not decrease, and the columns of `attributes`, which is keyed by candidate_id.
         """
-        paths = skew_join(self.edges, self.ordinary_lists, "dst").selectExpr(
-            "src", "circle", "1L AS shared_friends", "1 / size(onward) AS allocation", "explode(onward) AS candidate_id"
+        paths = (
+            skew_join(self.edges, self.ordinary_lists, "dst")
+            .withColumn("allocation", 1 / F.size("onward"))
+            .selectExpr("src", "circle", "1L AS shared_friends", "allocation", "explode(onward) AS candidate_id")
         )
         own_friends = self.edges.selectExpr("src", "circle", "dst AS candidate_id", "true AS listed")
         rows = paths.unionByName(own_friends, allowMissingColumns=True)

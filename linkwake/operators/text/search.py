@@ -151,7 +151,7 @@ def matching_all_terms(documents: DataFrame, queries: DataFrame) -> DataFrame:
     The result has the columns of both without the two texts. A query without terms matches nothing.
     """
     wanted_terms = F.array_distinct(terms("query_text"))
-    wanted = queries.select("*", F.size(wanted_terms).alias("needed"), F.explode(wanted_terms).alias("term"))
+    wanted = queries.withColumn("needed", F.size(wanted_terms)).withColumn("term", F.explode(wanted_terms))
     held = documents.withColumn("term", F.explode(F.array_distinct(terms("text"))))
     shared = skew_join(held.drop("text"), wanted.drop("query_text"), "term").drop("term")
     return shared.groupBy(*shared.columns).count().where("count = needed").drop("count", "needed")

@@ -40,12 +40,17 @@ class StoredFriendRanks:
         self.lists = KeyedTable(spark, f"{folder}/friend_lists", lists_schema, last_wins(["account_id"], FETCH_ORDER))
         self.ranks = VersionedTable(spark, f"{folder}/ranks", "id BIGINT, rank DOUBLE, score DOUBLE")
 
-    def refresh(self, fetch_log: DataFrame) -> DataFrame:
-        """Merge log rows into the lists and replace the ranks, starting from the old ones. Repeats do no harm."""
-        self.lists.upsert(latest_profiles(fetch_log, "friends"), uuid4().hex, unique=True)
+    def refresh(self, fetch_log: DataFrame, name: str | None = None) -> DataFrame:
+        """Merge log rows into the lists and replace the ranks, starting from the old ones.
+
+        Rows that were merged before do no harm. A refresh with a `name` is made once and after that only read.
+        """
+        if name and (done := self.ranks.named(name)) is not None:
+            return done
+        self.lists.upsert(latest_profiles(fetch_log, "friends"), name or uuid4().hex, unique=True)
         graph = FriendGraph(self.lists.compact())
         start_scores = self.ranks.read() if self.ranks.exists() else None
-        return self.ranks.replace(stationary_pagerank(graph.accounts(), graph.edges(), start_scores=start_scores))
+        return self.ranks.replace(stationary_pagerank(graph.accounts(), graph.edges(), start_scores=start_scores), name)
 
 
 def friend_rank_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,14 +59,12 @@ def friend_rank_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     This sets up the `StoredFriendRanks` in `out_dir`, to which later days can be added.
     """
     stored = StoredFriendRanks(spark, output_folder(spark, out_dir))
-    if stored.ranks.exists():
-        raise FileExistsError(f"{out_dir} already holds ranks; add days to them with StoredFriendRanks.refresh")
     fetch_log = read_table(spark, data_dir, "fetch_log")
     last_day = fetch_log.agg(F.unix_micros(bucket_start(F.max("ts"), DAY))).first()[0] or 0
     is_new = F.col("ts") >= F.timestamp_micros(F.lit(last_day))
-    old = stored.refresh(fetch_log.where(~is_new)).selectExpr("id AS account_id", "rank AS old_rank")
-    new = stored.refresh(fetch_log.where(is_new)).selectExpr("id AS account_id", "rank AS new_rank")
-    return old.join(new, "account_id", "full")
+    old = stored.refresh(fetch_log.where(~is_new), f"before-{last_day}").selectExpr("id", "rank AS old_rank")
+    new = stored.refresh(fetch_log.where(is_new)).selectExpr("id", "rank AS new_rank")
+    return old.join(new, "id", "full").withColumnRenamed("id", "account_id")
 
 
 def start_proximity_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,23 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let `write` fill a hidden folder, then give that folder its name: readers see all of it or nothing.
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, folder = locate(spark, path)
+    file_system.mkdirs(folder)
+
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], str]) -> str:
+    """Let `write` fill a hidden subfolder, then give that the name it returns: readers see all of it or nothing.
 
-    Like Spark's streaming checkpoints, this relies on the file system renaming atomically.
+    Like Spark's streaming checkpoints, this relies on the file system renaming atomically. Returns the new path.
     """
-    staging = f"{path.rsplit('/', 1)[0]}/_staging-{uuid4().hex}"
-    write(staging)
+    staging = f"{folder}/_staging-{uuid4().hex}"
+    path = f"{folder}/{write(staging)}"
     file_system, target = locate(spark, path)
     if file_system.exists(target) or not file_system.rename(locate(spark, staging)[1], target):
         raise OSError(f"could not publish {path}; is another job writing to the same table?")
+    return path
 
 
 def locate(spark: SparkSession, path: str) -> tuple:

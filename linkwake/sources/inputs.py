@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkwake.sources.schemas import INPUT_TABLES, TEXT_LINES
 
@@ -22,7 +23,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return stream_files(spark, table_path(data_dir, "{" + table + "}"), INPUT_TABLES[table], files_per_batch)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files under a path as a stream, oldest file first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:

@@ -9,17 +9,25 @@ Each table takes one writer at a time.
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import takewhile
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkwake.sources.files import list_folder, publish
+from linkwake.sources.files import list_folder, make_folder, publish
+from linkwake.sources.inputs import stream_files
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
+class _Span(NamedTuple):
+    first: int
+    last: int
+    path: str
+
+
 class AppendTable:
     """A table that grows by named parts."""
 
@@ -35,20 +43,25 @@ class AppendTable:
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as the part `name` unless it exists, and return that part as stored."""
         parts = self.parts()
-        path = parts.get(name)
-        if path is None:
-            path = f"{self.path}/{_next_number(parts):09d}-{name}"
-            writer = rows.to(self.schema).write
-            publish(self.spark, path, (writer.partitionBy(*partition_by) if partition_by else writer).parquet)
-        return self.read_paths([path])
+
+        def write(staging: str) -> str:
+            rows.to(self.schema).write.parquet(staging, partitionBy=list(partition_by) or None)
+            return _part_folder(parts, name)
+
+        return self.read_paths([parts.get(name) or publish(self.spark, self.path, write)])
 
     def read(self) -> DataFrame:
         """All rows."""
         return self.read_paths(list(self.parts().values()))
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """All rows as a stream, including those appended while it runs."""
+        make_folder(self.spark, self.path)
+        return stream_files(self.spark, self.path, self.schema, files_per_batch)
+
     def paths_before(self, name: str) -> list[str]:
         """The parts that were there before the part `name`, which need not exist yet."""
-        return [path for _, path in takewhile(lambda part: part[0] != name, self.parts().items())]
+        return _values_before(self.parts(), name)
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some parts."""
@@ -57,6 +70,47 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class HistoryTable:
+    """An append-only table whose part names end in the time span of their rows.
+
+    Looking back from a part opens only the parts near it in time, however long the history has grown.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        self._table = AppendTable(spark, path, schema)
+        self._time = time
+
+    def append(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store rows as the part `name` unless it exists, and return that part as stored."""
+
+        def write(staging: str) -> str:
+            span, micros = Observation(), F.unix_micros(self._time)
+            observed = rows.to(self._table.schema).observe(span, F.min(micros).alias("from"), F.max(micros).alias("to"))
+            observed.write.parquet(staging)
+            return _part_folder(self._table.parts(), f"{name}@{span.get['from'] or 0}@{span.get['to'] or 0}")
+
+        known = self._spans().get(name)
+        return self._table.read_paths([known.path if known else publish(self._table.spark, self._table.path, write)])
+
+    def earlier_rows_near(self, name: str, margin: int) -> DataFrame | None:
+        """The rows of earlier parts within `margin` microseconds of a part's span; None if no part comes so near."""
+        spans = self._spans()
+        first, last = spans[name].first - margin, spans[name].last + margin
+        paths = [span.path for span in _values_before(spans, name) if span.first <= last and span.last >= first]
+        if not paths:
+            return None
+        start, end = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
+        return self._table.read_paths(paths).where(F.col(self._time).between(start, end))
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._table.read()
+
+    def _spans(self) -> dict[str, _Span]:
+        labels = ((label.split("@"), path) for label, path in self._table.parts().items())
+        return {name: _Span(int(first), int(last), path) for (name, first, last), path in labels}
+
+
 class VersionedTable:
     """A table that is replaced as a whole."""
 
@@ -66,9 +120,14 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._versions.parts())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store a new version and return it."""
-        return self._versions.append(rows, uuid4().hex)
+    def replace(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Store a new version and return it. A `name` lets `named` find it again."""
+        return self._versions.append(rows, name or uuid4().hex)
+
+    def named(self, name: str) -> DataFrame | None:
+        """The version stored under a name, if there is one."""
+        path = self._versions.parts().get(name)
+        return self._versions.read_paths([path]) if path else None
 
     def read(self) -> DataFrame:
         """The newest version; no rows if there is none."""
@@ -177,3 +236,11 @@ def schema_of(rows: DataFrame) -> str:
 
 def _next_number(parts: dict[str, str]) -> int:
     return max((int(path.rsplit("/", 1)[1].split("-")[0]) + 1 for path in parts.values()), default=0)
+
+
+def _part_folder(parts: dict[str, str], name: str) -> str:
+    return f"{_next_number(parts):09d}-{name}"
+
+
+def _values_before(by_name: dict, name: str) -> list:
+    return [value for _, value in takewhile(lambda item: item[0] != name, by_name.items())]

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from linkwake.functions.times import SECOND
 from linkwake.operators.crawl.answers import CALL_KINDS, judge_answers, pair_calls
-from linkwake.sources.tables import AppendTable
+from linkwake.sources.tables import AppendTable, HistoryTable
 from linkwake.streaming.job import CATCH_UP, StreamJob, StreamOptions
-from linkwake.streaming.windows import near_in_time
 
 CALLS = "call_id BIGINT, account_id BIGINT, kind STRING, called_at TIMESTAMP, good BOOLEAN"
 PAIRS = "account_id BIGINT, profile_call_id BIGINT, friends_call_id BIGINT, ok BOOLEAN"
@@ -21,23 +20,28 @@ def api_call_pairing_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Pair an account's profile and friends calls that lie within a second, and show calls without a partner."""
-    is_profile = F.col("kind") == "profile"
     with StreamJob(spark, data_dir, out_dir, options) as job:
-        calls, pairs = AppendTable(spark, job.path("calls"), CALLS), AppendTable(spark, job.path("pairs"), PAIRS)
+        calls = HistoryTable(spark, job.path("calls"), CALLS, "called_at")
+        pairs = AppendTable(spark, job.path("pairs"), PAIRS)
 
         def pair_step(arrived: DataFrame, batch: str) -> None:
-            earlier = near_in_time(calls.read_paths(calls.paths_before(batch)), arrived, "called_at", SECOND)
-            judged = judge_answers(arrived).withColumn("good", F.col("verdict") == "good").to(calls.schema)
-            new = calls.append(judged.distinct().join(earlier, "call_id", "left_anti"), batch)
-            with_new_profiles = pair_calls(new.where(is_profile), new.union(earlier).where(~is_profile), SECOND)
-            with_earlier_profiles = pair_calls(earlier.where(is_profile), new.where(~is_profile), SECOND)
-            pairs.append(with_new_profiles.union(with_earlier_profiles), batch)
+            new = calls.append(arrived.distinct(), batch)
+            pairs.append(_new_pairs(new, calls.earlier_rows_near(batch, SECOND)), batch)
 
-        job.each_batch("pair", job.stream("api_responses").where(F.col("kind").isin(*CALL_KINDS)), pair_step)
+        judged = judge_answers(job.stream("api_responses").where(F.col("kind").isin(*CALL_KINDS)))
+        summaries = judged.selectExpr("call_id", "account_id", "kind", "called_at", "verdict = 'good' AS good")
+        job.each_batch("pair", summaries, pair_step)
 
     paired = pairs.read().select(F.explode(F.array("profile_call_id", "friends_call_id")).alias("call_id")).distinct()
-    alone = calls.read().join(paired, "call_id", "left_anti")
-    call_id = F.col("call_id")
-    return pairs.read().union(
-        alone.select("account_id", F.when(is_profile, call_id), F.when(~is_profile, call_id), F.lit(False))
-    )
+    alone = calls.read().join(paired, "call_id", "left_anti").distinct()
+    own_side = (F.when(F.col("kind") == kind, F.col("call_id")) for kind in CALL_KINDS)
+    return pairs.read().union(alone.select("account_id", *own_side, F.lit(False)))
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The pairs with at least one call that has not been seen before."""
+    if earlier is None:
+        return pair_calls(new, new, SECOND)
+    earlier = earlier.distinct()
+    unseen = new.join(earlier, "call_id", "left_anti")
+    return pair_calls(unseen, unseen.unionByName(earlier), SECOND).union(pair_calls(earlier, unseen, SECOND))

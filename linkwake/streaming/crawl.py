@@ -16,8 +16,7 @@ from linkwake.operators.crawl.frontier import outlinks
 from linkwake.operators.crawl.live import Client, fetch_live
 from linkwake.operators.crawl.stores import CrawlStore, Frontier, unvisited
 from linkwake.operators.crawl.throughput import ThroughputMeter
-from linkwake.sources import schemas
-from linkwake.sources.inputs import read_table, stream_files
+from linkwake.sources.inputs import read_table
 from linkwake.sources.tables import AppendTable
 from linkwake.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -70,24 +69,23 @@ def run_crawl(
     fetch: bool = False,
     parse: bool = False,
 ) -> CrawlStore:
-    """Run the chosen stages, one after the other, on the crawl in `out_dir`.
+    """Run the chosen stages on the crawl in `out_dir`, which begins as a copy of the frontier and visited tables.
 
-    A new crawl begins as a copy of the frontier and visited tables.
+    The stages run one after the other. With an interval, fetching and parsing keep running and feed each other.
     """
     started = time.perf_counter()
-    job = _fetch_job(spark, data_dir, out_dir, options)
-    store = CrawlStore(spark, job.folder)
-    store.frontier.start_from(job.table("frontier"))
-    store.visited.start_from(job.table("visited"))
-    if inject:
-        store.frontier.inject(job.table("start_ids"))
-    if fetch:
-        with job:
+    with _fetch_job(spark, data_dir, out_dir, options) as job:
+        store = CrawlStore(spark, job.folder)
+        store.frontier.start_from(job.table("frontier"))
+        store.visited.start_from(job.table("visited"))
+        if inject:
+            store.frontier.inject(job.table("start_ids"))
+        if fetch:
             _start_fetching(job, store.frontier.stream(), store, answers)
-    if parse and store.fetch_log.parts():
-        with job:
-            results = stream_files(spark, store.fetch_log.path, schemas.FETCH_LOG)
-            _start_parsing(job, results, store.visited.read_unmerged, store.frontier)
+        if not options.interval:
+            job.wait()
+        if parse:
+            _start_parsing(job, store.fetch_log.stream(), store.visited.read_unmerged, store.frontier)
     log.info("crawl took %.0f ms", (time.perf_counter() - started) * 1000)
     return store
 
@@ -209,14 +207,15 @@ def _fetch_job(spark: SparkSession, data_dir: str, out_dir: str | None, options:
 def _start_fetching(
     job: StreamJob, frontier: DataFrame, store: CrawlStore, answers: AnswerSource | None
 ) -> _FetchBatches:
-    source = answers or recorded_answers(job.table("api_responses"))
     batches = _FetchBatches(job.spark, job.path("batches"))
     meter = ThroughputMeter()
 
     def fetch_step(entries: DataFrame, batch: str) -> None:
+        source = answers or recorded_answers(job.table("api_responses"))
         due, count = batches.complete(entries, batch)
-        store.record(fetch_entries(due, source, TIME_LIMIT_MS), batch)
-        meter.add(count)
+        if count:
+            store.record(fetch_entries(due, source, TIME_LIMIT_MS), batch)
+            meter.add(count)
 
     job.each_batch("fetch", frontier.select("seq", "uri"), fetch_step)
     return batches

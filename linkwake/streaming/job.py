@@ -54,13 +54,17 @@ class StreamJob:
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         try:
-            # Waiting on each in turn lets the failure of any one query end them all.
-            while error_type is None and not all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
-                pass
+            if error_type is None:
+                self.wait()
         finally:
             while self._queries:
                 self._queries.pop().stop()
 
+    def wait(self) -> None:
+        """Block until the queries started so far have ended. Taking turns lets any one's failure show at once."""
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
+            continue
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

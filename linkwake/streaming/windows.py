@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkwake.functions.times import shifted
 from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import materialize
-from linkwake.sources.tables import AppendTable, KeyedTable, last_wins
+from linkwake.sources.tables import HistoryTable, KeyedTable, last_wins
 
 
 class WindowRanking:
@@ -31,7 +31,7 @@ class WindowRanking:
         rank: Callable[[DataFrame], DataFrame],
         offsets: Sequence[int] = (0,),
     ):
-        self._partials = AppendTable(spark, f"{path}/partials", f"slot TIMESTAMP, {partial_schema}")
+        self._partials = HistoryTable(spark, f"{path}/partials", f"slot TIMESTAMP, {partial_schema}", "slot")
         packed_schema = f"window_start TIMESTAMP, ranked ARRAY<STRUCT<{ranked_schema}>>"
         self._rankings = KeyedTable(spark, f"{path}/rankings", packed_schema, last_wins(["window_start"]))
         self._rank = rank
@@ -39,13 +39,11 @@ class WindowRanking:
 
     def update(self, partials: DataFrame, batch: str) -> None:
         """Take in a micro-batch's partial results and replace the rankings that they affect."""
-        new = self._partials.append(partials, batch)
-        rows = self._in_windows(new)
-        if earlier_parts := self._partials.paths_before(batch):
-            margin = max(self._offsets) - min(self._offsets)
-            earlier = self._in_windows(near_in_time(self._partials.read_paths(earlier_parts), new, "slot", margin))
+        rows = self._in_windows(self._partials.append(partials, batch))
+        earlier = self._partials.earlier_rows_near(batch, margin=max(self._offsets) - min(self._offsets))
+        if earlier is not None:
             touched = materialize(rows.select("window_start").distinct())
-            rows = rows.unionByName(skew_join(earlier, touched, "window_start", "left_semi"))
+            rows = rows.unionByName(skew_join(self._in_windows(earlier), touched, "window_start", "left_semi"))
         ranked = self._rank(rows)
         entry = F.struct(*(name for name in ranked.columns if name != "window_start"))
         packed = ranked.groupBy("window_start").agg(F.collect_list(entry).alias("ranked"))
@@ -59,12 +57,3 @@ class WindowRanking:
         offsets = F.array(*(F.lit(offset).cast("bigint") for offset in self._offsets))
         placed = partials.withColumn("offset", F.explode(offsets))
         return placed.withColumn("window_start", shifted("slot", -F.col("offset")))
-
-
-def near_in_time(history: DataFrame, new: DataFrame, time: str, margin: int) -> DataFrame:
-    """The history within `margin` microseconds of the time span of `new`, as a filter that reaches the scan."""
-    first, last = new.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return history.limit(0)
-    start, end = (F.timestamp_micros(F.lit(micros)) for micros in (first - margin, last + margin))
-    return history.where(F.col(time).between(start, end))

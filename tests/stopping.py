@@ -11,9 +11,10 @@ def run_until_stopped(run, after_writes: int) -> None:
     writes = count(1)
 
     def publish_and_stop(*arguments):
-        files.publish(*arguments)
+        path = files.publish(*arguments)
         if next(writes) >= after_writes:
             raise RuntimeError("stopped by the test")
+        return path
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(tables, "publish", publish_and_stop)

@@ -87,10 +87,11 @@ def test_leading_pages_are_found_within_their_margin(spark, medium_dir):
     assert min(solution[page] for page in leaders) >= 0.9 * cut
 
 
-def test_refreshed_ranks_equal_ranks_from_scratch(spark, odd_dir, tmp_path):
+def test_ranks_refreshed_after_a_stop_equal_ranks_from_scratch(spark, odd_dir, tmp_path):
     first_day = [row for row in made_up.odd_tables()["fetch_log"] if row[1] < made_up.MIDNIGHT]
     old_dir = made_up.write_tables(tmp_path, {"fetch_log": first_day})
-    rows = friends.friend_rank_refresh(spark, odd_dir).collect()
+    run_until_stopped(lambda: friends.friend_rank_refresh(spark, odd_dir, str(tmp_path / "out")), after_writes=3)
+    rows = friends.friend_rank_refresh(spark, odd_dir, str(tmp_path / "out")).collect()
     for column, data_dir in (("old_rank", old_dir), ("new_rank", odd_dir)):
         ranks = {row.account_id: row[column] for row in rows if row[column] is not None}
         assert ranks == pytest.approx(brute_force.stationary_ranks(*friend_graph(data_dir)), rel=1e-3)

@@ -11,7 +11,7 @@ from linkwake.plans.fetch_log import profile_name_history
 from linkwake.plans.posts import read_posts
 from linkwake.sources.inputs import read_table
 from linkwake.sources.scratch import checkpoint
-from linkwake.streaming.windows import near_in_time
+from linkwake.sources.tables import HistoryTable
 
 
 def plan_of(rows, capsys, mode="simple"):
@@ -49,7 +49,11 @@ def test_raw_profiles_are_not_read_unless_needed(spark, small_dir, capsys):
     assert "data:struct<id:bigint,name:string>" in history and "IsNotNull(data.id)" in history
 
 
-def test_history_outside_a_batchs_time_span_is_filtered_at_the_scan(spark, small_dir, capsys):
-    frontier = read_table(spark, small_dir, "frontier")
-    plan = plan_of(near_in_time(frontier, frontier.limit(1), "ts", margin=5), capsys, "formatted")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThanOrEqual\(ts", plan)
+def test_looking_back_opens_only_the_parts_that_are_near_in_time(spark, tmp_path, capsys):
+    history = HistoryTable(spark, str(tmp_path), "ts TIMESTAMP", "ts")
+    for name, start in {"far": -50, "near": 88, "current": 100, "later": 101}.items():
+        history.append(spark.range(start, start + 10, numPartitions=1).selectExpr("timestamp_micros(id) AS ts"), name)
+    assert history.earlier_rows_near("current", margin=2) is None
+    rows = history.earlier_rows_near("current", margin=4)
+    assert len(rows.inputFiles()) == 1 and sorted(rows.select(F.unix_micros("ts")).collect()) == [(96,), (97,)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan_of(rows, capsys, "formatted"))

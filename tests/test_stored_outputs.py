@@ -17,7 +17,7 @@ from linkwake.plans import crawl, fetch_log, frontier, links, posts, search
 from linkwake.plans.links_sql import PAGES_AND_LINKS
 from linkwake.plans.search_sql import SEARCH_PAGED_EXPORT
 from linkwake.sources import schemas
-from linkwake.streaming.crawl import fetch_frontier_stream, parse_fetch_stream
+from linkwake.streaming.crawl import fetch_frontier_stream, parse_fetch_stream, run_crawl
 from linkwake.streaming.frontier import crawl_date_lookup_stream, frontier_rate_stream, requeue_top_outlinks_stream
 from linkwake.streaming.job import StreamOptions
 from linkwake.streaming.monitoring import count_total_fetched_stream, fetch_late_arrivals_stream, monitor_fetch_stream
@@ -145,6 +145,29 @@ def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_pa
     assert [row.entries for row in rates.collect()] == [2]
 
 
+def test_fetching_and_parsing_feed_each_other_while_they_run(spark, tmp_path):
+    def answers(accounts):
+        """Every account below 30 has one friend, thirty ids further on."""
+        friends = "if(account_id < 30, array(account_id + 30), array())"
+        data = f"named_struct('id', account_id, 'name', '', 'friends', {friends}, 'json', '')"
+        return accounts.selectExpr("account_id", "0 AS latency_ms", f"{data} AS data", "string(NULL) AS error_msg")
+
+    def stop_after_two_fetches():
+        deadline = time.monotonic() + 180
+        while len(list(tmp_path.glob("out/fetch_log/0*"))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for query in spark.streams.active * 3:
+            query.processAllAvailable()
+        for query in spark.streams.active:
+            query.stop()
+
+    data_dir = made_up.write_tables(tmp_path, {"start_ids": [(id_, id_) for id_ in range(30)]})
+    threading.Thread(target=stop_after_two_fetches, daemon=True).start()
+    options = StreamOptions(interval="200 milliseconds")
+    store = run_crawl(spark, data_dir, str(tmp_path / "out"), options, answers, inject=True, fetch=True, parse=True)
+    assert [row.data.id for row in sorted(store.fetch_log.read().collect())] == list(range(60))
+
+
 def test_unusable_input_is_kept_unchanged(spark, odd_dir, tmp_path):
     def quarantined(table, *columns):
         return set(spark.read.parquet(str(tmp_path / table / "side=quarantined")).select(*columns).collect())
