@@ -48,7 +48,8 @@ def name_history(fetch_log: DataFrame) -> DataFrame:
     before = greatest_before(F.struct(*FETCH_ORDER, "name"))
     compared = with_running(fetches, FETCH_ORDER, ["account_id"], before=before)
     marked = compared.withColumn("begins", F.expr("before IS NULL OR NOT (name <=> before.name)")).drop("before")
-    numbered = with_running(marked, FETCH_ORDER, ["account_id"], number=running_sum(F.col("begins").cast("bigint")))
+    number = running_sum(F.col("begins").cast("bigint"))
+    numbered = with_running(marked, FETCH_ORDER, ["account_id"], keys_like=fetches, number=number)
     # The fetch that begins a version also ends the one before it.
     roles = numbered.withColumn("ends", F.explode(F.expr("if(begins AND number > 1, array(0, 1), array(0))")))
     return roles.groupBy("account_id", (F.col("number") - F.col("ends")).cast("int").alias("version")).agg(

@@ -5,7 +5,6 @@ comes out of its aggregation partitioned the same way, so the join moves nothing
 that of the pre-aggregated messages. Pre-aggregation also absorbs a hot target; a hot source is split into chunks.
 """
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.operators.skew import hot_key_rows, skew_join
-from linkwake.session import overridden
+from linkwake.session import fixed_partitions
 from linkwake.sources.scratch import materialize_counted
 
-_MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 16_000_000
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -48,19 +44,11 @@ class Graph:
 
 @contextmanager
 def open_graph(edges: DataFrame, vertex_count: int = 0) -> Iterator[Graph]:
-    """Prepare materialized edges (src, dst; repeats count) for a loop. Checkpoint whatever outlives the block.
-
-    Inside the block the number of shuffle partitions is fixed from the graph's size and adaptive execution is
-    off, because resizing partitions would undo the co-partitioning of state and edges.
-    """
+    """Prepare materialized edges (src, dst; repeats count) for a loop. Checkpoint whatever outlives the block."""
     spark = edges.sparkSession
     edge_count = edges.count()
     hubs = _find_hubs(edges) if edge_count > hot_key_rows(spark) else None
-    rows = edge_count + vertex_count
-    partitions = max(
-        math.ceil(rows / _MAX_ROWS_PER_TASK), min(rows // _MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
-    )
-    with overridden(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}):
+    with fixed_partitions(spark, edge_count + vertex_count):
         if hubs is None:
             graph = Graph(_adjacency_lists(edges).persist())
         else:

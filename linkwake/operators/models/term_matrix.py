@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.text.index import TermIndex, join_by_term
+from linkwake.operators.text.index import TermIndex, join_by_term, posting_count
+from linkwake.session import fixed_partitions
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,12 @@ class TermMatrix:
 @contextmanager
 def open_term_matrix(index: TermIndex) -> Iterator[TermMatrix]:
     """Cache the matrix, partitioned by document, for a block. Materialize whatever outlives the block."""
-    entries = index.weights().where("weight > 0").drop("tf").persist()
-    try:
-        yield TermMatrix(entries, index.vocabulary)
-    finally:
-        entries.unpersist()
+    with fixed_partitions(index.postings.sparkSession, posting_count(index.vocabulary)):
+        entries = index.weights().where("weight > 0").drop("tf").persist()
+        try:
+            yield TermMatrix(entries, index.vocabulary)
+        finally:
+            entries.unpersist()
 
 
 def weighted_sums(dimensions: Sequence[str]) -> list[Column]:

@@ -5,13 +5,13 @@ is handled on its own, and only one summary row per slice is combined across sli
 within a group, since rows that are equal in it cannot be told apart or divided.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkwake.operators.skew import find_hot_keys
+from linkwake.operators.skew import split_off_hot_keys
 from linkwake.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
@@ -29,8 +29,8 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int)
 def with_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """All rows with their BIGINT `position` from 1, within their group or within the whole table."""
     ordered = _slices(rows, by, order).sortWithinPartitions(*by, *order)
-    sliced, is_divided = _stored_slices(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    if not is_divided:
+    sliced, slice_count = _stored_slices(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    if slice_count == 1:
         first_row = F.min("_row").over(Window.partitionBy(*by)) if by else F.lit(0)
         return sliced.select(*rows.columns, (F.col("_row") - first_row + 1).alias("position"))
     sizes = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
@@ -64,61 +64,78 @@ def greatest_before(value: Column) -> Running:
     return Running(value, F.max, F.greatest, include_current=False)
 
 
-def with_running(rows: DataFrame, order: Order, by: Sequence[str] = (), **columns: Running) -> DataFrame:
-    """Add running aggregates, within groups (whose keys must not be null) or over the whole table."""
+def with_running(
+    rows: DataFrame, order: Order, by: Sequence[str] = (), keys_like: DataFrame | None = None, **columns: Running
+) -> DataFrame:
+    """Add running aggregates, within groups (whose keys must not be null) or over the whole table.
 
-    def within(partition: Sequence[str], running: Running) -> Column:
+    Only hot groups are sliced; the others take a plain window. `keys_like` names cheaper rows to find them in.
+    """
+    if not by:
+        return _running_in_slices(rows, order, by, columns)
+    ordinary, hot = split_off_hot_keys(rows, by, keys_like)
+    result = _running_in_groups(ordinary, order, by, columns)
+    return result if hot is None else result.unionByName(_running_in_slices(hot, order, by, columns))
+
+
+def joined_in_order(rows: DataFrame, key: str, value: str, separator: str) -> DataFrame:
+    """Per key: `values`, their number, and `text`, all of them in ascending order with a separator between.
+
+    A hot key's values are sorted and rendered slice by slice; its final task only concatenates finished text.
+    """
+    ordinary, hot = split_off_hot_keys(rows, [key])
+    text = F.array_join(F.sort_array(F.collect_list(value)).cast("array<string>"), separator)
+    result = ordinary.groupBy(key).agg(F.count("*").alias("values"), text.alias("text"))
+    if hot is None:
+        return result
+
+    def concatenated(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(value, "text")))["text"]
+        return pieces.groupBy(*group).agg(
+            F.min(value).alias(value), F.sum("values").alias("values"), F.array_join(in_order, separator).alias("text")
+        )
+
+    repeats = F.repeat(F.concat(F.lit(separator), value), (F.col("values") - 1).cast("int"))
+    runs = hot.groupBy(key, value).agg(F.count("*").alias("values")).withColumn("text", F.concat(value, repeats))
+    per_slice = concatenated(_slices(runs, [key], [value]), [key, "_slice"])
+    return result.unionByName(concatenated(per_slice, [key]).drop(value))
+
+
+def _running_in_groups(rows: DataFrame, order: Order, by: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    def so_far(running: Running) -> Column:
         last = Window.currentRow if running.include_current else -1
-        frame = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+        frame = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
         return running.aggregate(running.value).over(frame)
 
-    if by and find_hot_keys(rows, by) is None:
-        return rows.withColumns({name: within(by, running) for name, running in columns.items()})
+    return rows.withColumns({name: so_far(running) for name, running in columns.items()})
 
+
+def _running_in_slices(rows: DataFrame, order: Order, by: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     group_slice = [*by, "_slice"]
-    sliced, is_divided = _stored_slices(_slices(rows, by, order))
-    local = sliced.withColumns({name: within(group_slice, running) for name, running in columns.items()})
-    if not is_divided:
+    sliced, slice_count = _stored_slices(_slices(rows, by, order))
+    local = _running_in_groups(sliced.repartitionById(slice_count, "_slice"), order, group_slice, columns)
+    if slice_count == 1:
         return local.drop("_slice")
+
     totals = sliced.groupBy(*group_slice).agg(*(r.aggregate(r.value).alias(name) for name, r in columns.items()))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (r.aggregate(F.col(name)).over(earlier).alias(name) for name, r in columns.items())
-    carry = F.when(F.count("*").over(earlier) > 0, F.struct(*carried))
+    carried = F.struct(*(r.aggregate(F.col(name)).over(earlier).alias(name) for name, r in columns.items()))
+    carries = totals.select(*group_slice, F.when(F.count("*").over(earlier) > 0, carried).alias("_carry"))
 
     def combined(name: str, running: Running) -> Column:
         here, before = F.col(name), F.col("_carry")[name]
         return F.coalesce(running.combine(before, here), before, here).alias(name)
 
-    return local.join(totals.select(*group_slice, carry.alias("_carry")), group_slice).select(
+    return local.join(materialize(carries), group_slice).select(
         *rows.columns, *(combined(name, running) for name, running in columns.items())
     )
 
 
-def joined_in_order(rows: DataFrame, key: str, value: str, separator: str) -> DataFrame:
-    """Per key: `values`, their number, and `text`, all of them in ascending order with a separator between.
-
-    A hot key's values are sorted and rendered slice by slice; its final task only concatenates finished text.
-    """
-
-    def rendered(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(value, "text")))["text"]
-        return pieces.groupBy(*group).agg(
-            F.min(value).alias(value), F.sum("values").alias("values"), F.array_join(in_order, separator).alias("text")
-        )
-
-    if find_hot_keys(rows, [key]) is None:
-        text = F.array_join(F.sort_array(F.collect_list(value)).cast("array<string>"), separator)
-        return rows.groupBy(key).agg(F.count("*").alias("values"), text.alias("text"))
-    repeats = F.repeat(F.concat(F.lit(separator), value), (F.col("values") - 1).cast("int"))
-    runs = rows.groupBy(key, value).agg(F.count("*").alias("values")).withColumn("text", F.concat(value, repeats))
-    return rendered(rendered(_slices(runs, [key], [value]), [key, "_slice"]), [key]).drop(value)
-
-
 def _slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
 
 
-def _stored_slices(sliced: DataFrame) -> tuple[DataFrame, bool]:
-    """Pin the slices, whose boundaries would differ between executions, and tell whether there are several."""
+def _stored_slices(sliced: DataFrame) -> tuple[DataFrame, int]:
+    """Pin the slices, whose boundaries would differ between executions, and count them."""
     stored, measured = materialize_measured(sliced, last_slice=F.max("_slice"))
-    return stored, bool(measured["last_slice"])
+    return stored, (measured["last_slice"] or 0) + 1

@@ -10,10 +10,10 @@ from linkwake.sources.scratch import materialize_counted
 HOT_KEY_SETTING = "spark.linkwake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows and is joined unsalted.
+# Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows and stays whole.
 _MAX_HOT_KEYS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
-_STORED_BYTES_PER_ROW = 32
+_STORED_BYTES_PER_ROW = 16
 _BYTES_WORTH_A_TASK = 256 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -23,25 +23,18 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """(_key_hash, _salts) for the keys that need splitting, or None if there are none.
+def split_off_hot_keys(
+    rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose key is small enough for one task, and those of the hot keys if there are any.
 
-    The counts are estimated from a sample. They decide only how work is divided, never what is returned.
+    `keys_like` is as in `skew_join`.
     """
-    limit = hot_key_rows(rows.sparkSession)
-    if _estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
-    hot_keys, count = materialize_counted(
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / (fraction * limit)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    return hot_keys if count else None
+    hot_keys = _find_hot_keys(rows if keys_like is None else keys_like, keys)
+    if hot_keys is None:
+        return rows, None
+    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
+    return rows.join(F.broadcast(hot_keys), is_hot, "left_anti"), rows.join(F.broadcast(hot_keys), is_hot, "left_semi")
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,7 +45,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not fits_broadcast(table) and fits_broadcast(rows):
-        table = table.join(rows.select(*keys), keys, "left_semi")
+        table = table.join(rows.select(*keys).distinct(), keys, "left_semi")
     return rows.join(table, keys, how)
 
 
@@ -61,13 +54,14 @@ def skew_join(
 ) -> DataFrame:
     """A `lookup_join` for `rows` whose keys may be hot. The keys must have the same types on both sides.
 
-    A side under Spark's broadcast threshold needs no care. Otherwise the rows of each hot key are dealt over as
+    A table under Spark's broadcast threshold needs no care. Otherwise the rows of each hot key are dealt over as
     many salts as they need, and the table's rows for just those keys are copied to every salt. Finding those keys
     takes a pass over the rows; where they are costly to compute, `keys_like` names cheaper rows with the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    both_large = not fits_broadcast(table) and not fits_broadcast(rows)
-    hot_keys = find_hot_keys(rows if keys_like is None else keys_like, keys) if both_large else None
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    hot_keys = _find_hot_keys(rows if keys_like is None else keys_like, keys)
     if hot_keys is None:
         return lookup_join(rows, table, keys, how)
 
@@ -98,6 +92,33 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= threshold
 
 
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """(_key_hash, _salts) for the keys that need splitting, or None if there are none.
+
+    The counts are estimated from a sample. They decide only how work is divided, never what is returned.
+    """
+    limit = hot_key_rows(rows.sparkSession)
+    if max(_estimated_bytes(rows), _input_bytes(rows)) <= limit * _STORED_BYTES_PER_ROW:
+        return None
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
+    hot_keys, count = materialize_counted(
+        rows.select(F.xxhash64(*keys).alias("_key_hash"))
+        .sample(fraction, seed=0)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.count("*") / (fraction * limit)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_MAX_HOT_KEYS)
+    )
+    return hot_keys if count else None
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark itself goes by when it chooses a join; `explain("cost")` shows the same figure."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from. Spark's estimate for a few of its columns can be far too low."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))

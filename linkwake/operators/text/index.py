@@ -72,6 +72,11 @@ def document_frequencies(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count("*").alias("df"))
 
 
+def posting_count(vocabulary: DataFrame) -> int:
+    """The number of postings, without reading them."""
+    return vocabulary.agg(F.sum("df")).first()[0] or 0
+
+
 def write_by_term(postings: DataFrame, path: str) -> DataFrame:
     """Store postings sorted by term, so that a lookup skips other terms' row groups.
 
@@ -88,8 +93,8 @@ def join_by_term(postings: DataFrame, table: DataFrame, vocabulary: DataFrame) -
     """
     if fits_broadcast(table):
         return postings.join(table, "term")
-    posting_count = vocabulary.agg(F.sum("df")).first()[0] or 0
-    is_common = (F.col("df") > 1 + posting_count / _MAX_COMMON_TERMS) & (F.octet_length("term") <= _MAX_COMMON_BYTES)
+    min_df = 1 + posting_count(vocabulary) / _MAX_COMMON_TERMS
+    is_common = (F.col("df") > min_df) & (F.octet_length("term") <= _MAX_COMMON_BYTES)
     common = F.broadcast(vocabulary.where(is_common).select("term"))
     of_common = postings.join(F.broadcast(table.join(common, "term", "left_semi")), "term")
     return of_common.unionByName(skew_join(postings.join(common, "term", "left_anti"), table, "term"))

@@ -1,7 +1,8 @@
 """Spark session set-up. Jobs never create a session; they run on the one they are given."""
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MIN_ROWS_PER_TASK = 25_000
+_MAX_ROWS_PER_TASK = 16_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -38,3 +42,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def fixed_partitions(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """For a loop over so many cached rows: a number of shuffle partitions that suits them, and no adaptive execution.
+
+    Resizing partitions at run time would undo the co-partitioning of the loop's state with the cached rows.
+    """
+    worthwhile = min(rows // _MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    partitions = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    return overridden(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions})

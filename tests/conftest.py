@@ -1,10 +1,29 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from linkwake.operators.skew import HOT_KEY_SETTING
 from linkwake.session import build_session, overridden
-from tests import made_up
+from tests import made_up, stopping
+
+# Makes a few rows take the paths of large data: no broadcasts by size, several slices, and every busy key split.
+AS_IF_LARGE = {
+    HOT_KEY_SETTING: 6,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    # Compiling these larger plans would take longer than running them.
+    "spark.sql.codegen.wholeStage": False,
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("linkwake.sources.tables.publish", stopping.publish_or_stop)
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -28,20 +47,41 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths of large data: no broadcasts, several slices, and every busy key split."""
-    settings = {
-        HOT_KEY_SETTING: 6,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.shuffle.partitions": 3,
-        # Compiling these larger plans would take longer than running them.
-        "spark.sql.codegen.wholeStage": False,
-        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 
+@pytest.fixture(scope="session")
+def started_cases():
+    """A pool of threads, and the future of every test case that was given to it."""
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, started_cases):
+    """Run `check(session, **parameters)` for a parametrized test.
+
+    Tiny jobs leave most cores idle, so the first case starts all selected cases of its test, each in a session of
+    its own, and every case then waits for its own outcome.
+    """
+    pool, futures = started_cases
+
+    def run(check, as_if_large=False):
+        def run_case(parameters):
+            session = spark.newSession()
+            with overridden(session, AS_IF_LARGE if as_if_large else {}):
+                check(session, **parameters)
+
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in futures:
+                futures[case.nodeid] = pool.submit(run_case, case.callspec.params)
+        futures[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture(params=["small", "as_if_large"])
 def either_size(request):
     if request.param == "as_if_large":

@@ -1,21 +1,29 @@
 """Stopping a job at its most awkward moment: after a write, before it can note that the write was made."""
 
-from itertools import count
+from pathlib import Path
 
 import pytest
 
-from linkwake.sources import files, tables
+from linkwake.sources.files import publish
 
+_writes_left: dict[Path, int] = {}
 
-def run_until_stopped(run, after_writes: int) -> None:
-    writes = count(1)
 
-    def publish_and_stop(*arguments):
-        path = files.publish(*arguments)
-        if next(writes) >= after_writes:
-            raise RuntimeError("stopped by the test")
-        return path
+def publish_or_stop(spark, folder, write):
+    path = publish(spark, folder, write)
+    for out_dir in Path(folder).parents:
+        if out_dir in _writes_left:
+            _writes_left[out_dir] -= 1
+            if _writes_left[out_dir] <= 0:
+                raise RuntimeError("stopped by the test")
+    return path
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(tables, "publish", publish_and_stop)
-        run()
+
+def run_until_stopped(run, out_dir, after_writes: int) -> None:
+    """Call `run`, and make it fail once it has made so many writes under `out_dir`."""
+    _writes_left[Path(out_dir)] = after_writes
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            run()
+    finally:
+        del _writes_left[Path(out_dir)]

@@ -1,5 +1,7 @@
 """Every exact batch job against the SQL that states its result."""
 
+from functools import partial
+
 import pytest
 
 from linkwake.plans import (
@@ -80,13 +82,13 @@ def check(spark, job, data_dir):
     assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job], FREE_COLUMNS.get(job, ()))
 
 
-def test_sample_tables(spark, job, small_dir):
-    check(spark, job, small_dir)
+def test_sample_tables(job, small_dir, side_by_side):
+    side_by_side(partial(check, data_dir=small_dir))
 
 
-def test_odd_rows_with_hot_keys_split(spark, job, odd_dir, as_if_large):
-    check(spark, job, odd_dir)
+def test_odd_rows_with_hot_keys_split(job, odd_dir, side_by_side):
+    side_by_side(partial(check, data_dir=odd_dir), as_if_large=True)
 
 
-def test_empty_tables(spark, job, empty_dir):
-    check(spark, job, empty_dir)
+def test_empty_tables(job, empty_dir, side_by_side):
+    side_by_side(partial(check, data_dir=empty_dir))

@@ -66,7 +66,7 @@ def test_heavy_uris_in_a_stream_that_is_cut_and_stopped(spark, entries, tmp_path
     def run():
         return frontier_heavy_uris_approx(spark, str(tmp_path), str(tmp_path / "out"), StreamOptions(files_per_batch=1))
 
-    run_until_stopped(run, after_writes=2)
+    run_until_stopped(run, tmp_path, after_writes=2)
     reported = {(hour, uri): (estimate, total) for hour, uri, estimate, total in sorted_rows(run().toArrow())}
     hours = hourly_counts(entries)
     totals = {hour: counts.total() for hour, counts in hours.items()}

@@ -70,7 +70,7 @@ def test_bulk_and_delta_ranks_approach_the_solution_when_no_rank_can_be_lost(spa
 
 
 def test_converged_ranks_of_odd_links_after_a_stop(spark, odd_dir, tmp_path, as_if_large):
-    run_until_stopped(lambda: links.pagerank_converged(spark, odd_dir, str(tmp_path)), after_writes=1)
+    run_until_stopped(lambda: links.pagerank_converged(spark, odd_dir, str(tmp_path)), tmp_path, after_writes=1)
     assert list((tmp_path / "progress").iterdir()) and not (tmp_path / "ranks").exists()
     ranks = dict(links.pagerank_converged(spark, odd_dir, str(tmp_path)).collect())
     assert ranks == pytest.approx(brute_force.stationary_ranks(*link_graph(odd_dir)), rel=1e-3)
@@ -90,8 +90,8 @@ def test_leading_pages_are_found_within_their_margin(spark, medium_dir):
 def test_ranks_refreshed_after_a_stop_equal_ranks_from_scratch(spark, odd_dir, tmp_path):
     first_day = [row for row in made_up.odd_tables()["fetch_log"] if row[1] < made_up.MIDNIGHT]
     old_dir = made_up.write_tables(tmp_path, {"fetch_log": first_day})
-    run_until_stopped(lambda: friends.friend_rank_refresh(spark, odd_dir, str(tmp_path / "out")), after_writes=3)
-    rows = friends.friend_rank_refresh(spark, odd_dir, str(tmp_path / "out")).collect()
+    run_until_stopped(lambda: friends.friend_rank_refresh(spark, odd_dir, str(tmp_path)), tmp_path, after_writes=3)
+    rows = friends.friend_rank_refresh(spark, odd_dir, str(tmp_path)).collect()
     for column, data_dir in (("old_rank", old_dir), ("new_rank", odd_dir)):
         ranks = {row.account_id: row[column] for row in rows if row[column] is not None}
         assert ranks == pytest.approx(brute_force.stationary_ranks(*friend_graph(data_dir)), rel=1e-3)

@@ -15,8 +15,9 @@ from linkwake.sources.scratch import materialize
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """Key 0 holds half of the rows."""
-    columns = ["if(id % 2 = 0, 0, id % 17) AS key", "(id * 37) % 601 AS at", "nullif(id % 5, 0) AS value"]
+    """Key 0 holds half of the rows, a few keys hold dozens and many hold one."""
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id < 400 THEN id % 7 ELSE id END AS key"
+    columns = [key, "(id * 37) % 601 AS at", "nullif(id % 5, 0) AS value"]
     return materialize(spark.range(0, 600, numPartitions=4).selectExpr(*columns))
 
 
@@ -67,6 +68,6 @@ def test_a_hub_is_held_in_short_chunks_and_still_reaches_every_target(spark, row
     degrees = Counter(src for src, _ in edges.collect())
     with open_graph(edges) as graph:
         assert graph.hub_chunks.agg(F.max(F.size("targets"))).first()[0] < 20
-        messages = graph.send(spark.range(17), sender=F.col("id"), degree=F.col("out_degree")).collect()
+        messages = graph.send(spark.range(600), sender=F.col("id"), degree=F.col("out_degree")).collect()
     assert Counter(messages) == Counter((dst, src, degrees[src]) for src, dst in edges.collect())
     assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

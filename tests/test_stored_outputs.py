@@ -195,7 +195,7 @@ def test_exported_adjacency_text_reads_back_as_the_same_links(spark, odd_dir, tm
 
 
 def test_a_stopped_export_goes_on_at_the_next_page(spark, odd_dir, tmp_path):
-    run_until_stopped(lambda: search.search_paged_export(spark, odd_dir, str(tmp_path), 1), after_writes=2)
+    run_until_stopped(lambda: search.search_paged_export(spark, odd_dir, str(tmp_path), 1), tmp_path, after_writes=2)
     assert_matches_sql(search.search_paged_export(spark, odd_dir, str(tmp_path), 5), odd_dir, SEARCH_PAGED_EXPORT)
     assert sorted(part.name.split("-", 1)[1] for part in (tmp_path / "export").iterdir()) == ["until-1", "until-6"]
 

@@ -1,5 +1,7 @@
 """Every exact streaming job against the SQL that states its result, however its input is cut or interrupted."""
 
+from functools import partial
+
 import pytest
 
 from linkwake.streaming import (
@@ -54,23 +56,16 @@ def for_jobs(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
-@for_jobs(STATEMENTS)
-def test_sample_tables(spark, job, small_dir):
-    assert_matches_sql(job(spark, small_dir), small_dir, STATEMENTS[job])
-
-
-@for_jobs(STATEMENTS)
-def test_empty_tables(spark, job, empty_dir):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+def check(spark, job, data_dir):
+    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
 
-@for_jobs([job for job in STATEMENTS if job not in FED_BY_THEIR_OWN_FRONTIER])
-def test_odd_rows_that_arrive_out_of_order_between_stops(spark, job, tmp_path, as_if_large):
+def check_cut_and_stopped(spark, job, folder):
     tables = made_up.odd_tables()
     streamed = ["api_responses"] if job is calls.api_call_pairing_stream else STREAMED_TABLES
     if job is crawl.fetch_frontier_stream:
         tables["frontier"].sort()
-    data, out = tmp_path / "data", str(tmp_path / "out")
+    data, out = folder / job.__name__ / "data", str(folder / job.__name__ / "out")
 
     def run():
         return job(spark, str(data), out, StreamOptions(files_per_batch=1))
@@ -80,16 +75,31 @@ def test_odd_rows_that_arrive_out_of_order_between_stops(spark, job, tmp_path, a
     for table in streamed:
         made_up.write_piece(data, table, tables[table][100:], piece=1)
         made_up.write_piece(data, table, tables[table][50:100], piece=2)
-    run_until_stopped(run, after_writes=1)
+    run_until_stopped(run, out, after_writes=1)
     assert_matches_sql(run(), str(data), STATEMENTS[job], FREE_WHEN_CUT.get(job, ()))
 
 
+@for_jobs(STATEMENTS)
+def test_sample_tables(job, small_dir, side_by_side):
+    side_by_side(partial(check, data_dir=small_dir))
+
+
+@for_jobs(STATEMENTS)
+def test_empty_tables(job, empty_dir, side_by_side):
+    side_by_side(partial(check, data_dir=empty_dir))
+
+
+@for_jobs([job for job in STATEMENTS if job not in FED_BY_THEIR_OWN_FRONTIER])
+def test_odd_rows_that_arrive_out_of_order_between_stops(job, tmp_path_factory, side_by_side):
+    side_by_side(partial(check_cut_and_stopped, folder=tmp_path_factory.mktemp("streams")), as_if_large=True)
+
+
 @for_jobs(FED_BY_THEIR_OWN_FRONTIER)
 def test_a_crawl_that_is_stopped_after_each_kind_of_write(spark, job, odd_dir, tmp_path):
     def run():
         return job(spark, odd_dir, str(tmp_path))
 
     for _ in range(6):
-        run_until_stopped(run, after_writes=1)
+        run_until_stopped(run, tmp_path, after_writes=1)
     assert_matches_sql(run(), odd_dir, STATEMENTS[job])
     assert_matches_sql(run(), odd_dir, STATEMENTS[job])
