@@ -27,7 +27,8 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files under a path as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that is dated a week before the newest one it has read.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

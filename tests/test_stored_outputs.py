@@ -1,5 +1,6 @@
 """What jobs leave behind besides their result: queues, logs, quarantines and text files."""
 
+import os
 import threading
 import time
 from collections import Counter
@@ -116,6 +117,15 @@ def test_side_outputs_of_the_monitors(spark, odd_dir, tmp_path):
     assert_matches_sql(late_rows, odd_dir, "FROM fetch_log WHERE epoch_us(ts) - crawl_date > 600000000")
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    for piece in range(2):
+        made_up.write_piece(tmp_path, "frontier", [(piece, made_up.START, "a")], piece)
+        if piece:
+            os.utime(tmp_path / f"frontier.parquet/piece-{piece}.parquet", (0, 0))
+        rates = frontier_rate_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert [row.entries for row in rates.collect()] == [2]
+
+
 def test_a_late_limit_closes_old_windows(spark, tmp_path):
     def entries_after(piece, ts):
         made_up.write_piece(tmp_path, "frontier", [(piece, ts, "a")], piece)
