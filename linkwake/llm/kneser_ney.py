@@ -1,14 +1,15 @@
-"""Interpolated Kneser-Ney models of byte n-grams for several classes that share their lower orders.
+"""Interpolated Kneser-Ney language models for several classes over one table of n-grams.
 
-An n-gram is an integer with one byte per digit, the predicted byte last. A model is a list of levels from single bytes
-up, each a tuple of plain arrays: (n-grams, their discounted probabilities, contexts, their backoff weights).
+An n-gram is an integer with `SYMBOL_BITS` bits for each word, the predicted word last. A model is a list of levels from
+single words up, each a tuple of plain arrays: n-grams, their discounted probabilities, contexts, their backoff weights.
 """
 
 import numpy as np
 
 from linkwake.llm.batches import run_starts
 
-ORDER = 5
+ORDER = 2
+SYMBOL_BITS = 22
 
 _DISCOUNT = 0.75
 _AFTER_ALL = np.iinfo(np.int64).max
@@ -17,30 +18,31 @@ Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def estimate(ngrams: np.ndarray, class_counts: np.ndarray) -> list[Level]:
-    """The model for ascending `ngrams` of the highest order and their counts, one row per class.
+    """The models for ascending `ngrams` of the highest order and their counts, one row per class.
 
-    A lower-order n-gram counts the different bytes that were seen before it, in any class.
+    A lower-order n-gram counts the different words that its class has seen before it.
     """
     levels = [_level(ngrams, class_counts)]
     for order in range(ORDER - 1, 0, -1):
-        ngrams, continuations = np.unique(_last_bytes(ngrams, order), return_counts=True)
-        levels.insert(0, _level(ngrams, continuations[None, :]))
+        ngrams, which = np.unique(_last_words(ngrams, order), return_inverse=True)
+        class_counts = np.stack([np.bincount(which, counts > 0, len(ngrams)) for counts in class_counts])
+        levels.insert(0, _level(ngrams, class_counts))
     return levels
 
 
 def log_probabilities(levels: list[Level], ngrams: np.ndarray) -> np.ndarray:
-    """log P(last byte | the bytes before it) for each n-gram, one row per class."""
-    probabilities = np.full((1, len(ngrams)), 1 / 256)
+    """log P(last word | the words before it) for each n-gram, one row per class."""
+    probabilities = np.full((1, len(ngrams)), 0.5**SYMBOL_BITS)
     for order, (known, discounted, contexts, backoff) in enumerate(levels, 1):
-        wanted, which = np.unique(_last_bytes(ngrams, order), return_inverse=True)
-        own, weight = _look_up(known, discounted, wanted), _look_up(contexts, backoff, wanted >> 8)
+        wanted, which = np.unique(_last_words(ngrams, order), return_inverse=True)
+        own, weight = _look_up(known, discounted, wanted), _look_up(contexts, backoff, wanted >> SYMBOL_BITS)
         probabilities = own.take(which, axis=1) + weight.take(which, axis=1) * probabilities
     return np.log(probabilities)
 
 
 def _level(ngrams: np.ndarray, counts: np.ndarray) -> Level:
     """Each table ends in an entry for everything unseen: no probability of its own, and full backoff."""
-    starts = run_starts(ngrams >> 8)
+    starts = run_starts(ngrams >> SYMBOL_BITS)
     kept = np.maximum(counts - _DISCOUNT, 0)
     totals = np.maximum(np.add.reduceat(counts, starts, axis=1), _DISCOUNT)
     discounted = kept / np.repeat(totals, np.diff(starts, append=len(ngrams)), axis=1)
@@ -48,7 +50,7 @@ def _level(ngrams: np.ndarray, counts: np.ndarray) -> Level:
     return (
         np.append(ngrams, _AFTER_ALL),
         np.pad(discounted, [(0, 0), (0, 1)]).astype(np.float32),
-        np.append(ngrams[starts] >> 8, _AFTER_ALL),
+        np.append(ngrams[starts] >> SYMBOL_BITS, _AFTER_ALL),
         np.pad(backoff, [(0, 0), (0, 1)], constant_values=1).astype(np.float32),
     )
 
@@ -58,5 +60,5 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return values.take(np.where(keys[places] == wanted, places, -1), axis=1)
 
 
-def _last_bytes(ngrams: np.ndarray, count: int) -> np.ndarray:
-    return ngrams & (1 << 8 * count) - 1
+def _last_words(ngrams: np.ndarray, count: int) -> np.ndarray:
+    return ngrams & (1 << SYMBOL_BITS * count) - 1

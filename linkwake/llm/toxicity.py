@@ -1,37 +1,40 @@
-"""Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
+"""Toxicity scores from two Kneser-Ney models of word pairs, one of toxic and one of ordinary text.
 
-The models predict bytes, so they recognise inflected and respelled insults. Abuse is a few words in a long text, and
-two separately estimated models would drown it in the noise of their other counts. So the classes share their backoff
-counts, and also the count of every expression that is too rare or too evenly spread to tell them apart.
+Abuse is a few words in a long text, and two separately estimated models would drown it in the noise of all their other
+counts. So an expression that is too rare or too evenly spread to tell the classes apart gets the same, pooled count in
+both models, and with it the same backoff counts. Only telling expressions are counted by class.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.llm import kneser_ney
 from linkwake.llm.batches import chunk_slices, run_starts, sums_between, with_computed
+from linkwake.llm.blocks import settle
+from linkwake.llm.kneser_ney import SYMBOL_BITS, Level, estimate, log_probabilities
 from linkwake.llm.labelled import bounded_labels
 from linkwake.llm.words import ALPHANUMERIC, split_words
-from linkwake.sources.scratch import materialize, materialize_measured
+from linkwake.sources.scratch import materialize
 
 _COUNTS = ("ordinary", "toxic", "ordinary_docs", "toxic_docs")
-_TEXT_NUMBER_BITS = 63 - 8 * kneser_ney.ORDER
+_TEXT_NUMBER_BITS = 63 - 2 * SYMBOL_BITS
+# Symbols that no word hashes to. A pair that begins with the first is its word alone.
+_NO_WORD, _TEXT_START = 0, 1
 _SIGNATURE_WORDS = 5
-# Log ratios per byte span orders of magnitude; beyond this unit they are compressed to their logarithm.
-_RATIO_UNIT = 0.002
+# Log ratios per word span orders of magnitude; beyond this unit they are compressed to their logarithm.
+_RATIO_UNIT = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language models, and the logistic curve that turns their log ratio per byte into a probability."""
+    """The language models, and the logistic curve that turns their log ratio per word into a probability."""
 
-    levels: list[kneser_ney.Level]
+    levels: list[Level]
     slope: float = 0.0
     intercept: float = -1.0
 
@@ -41,29 +44,28 @@ def train_toxicity_model(
     labels: DataFrame,
     max_labelled_docs: int = 1_000_000,
     max_ngrams: int = 1_000_000,
-    min_evidence: float = 12.0,
-    min_lift: float = 8.0,
+    min_evidence: float = 14.0,
+    min_lift: float = 16.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that `labels` (doc_id, toxic as 0 or 1) names.
 
     A hash picks `max_labelled_docs` labels if there are more, and of copies with the same label about one is used.
-    An n-gram is counted by class if toxic documents hold it `min_lift` times as often as ordinary ones, with a
-    G statistic of `min_evidence` or more. The model holds `max_ngrams`, those first and then the most frequent; the
-    others are predicted by backoff. Both bounds also bound what is broadcast.
+    A word or pair is telling if toxic documents hold it `min_lift` times as often as ordinary ones, with a G statistic
+    of `min_evidence` or more. The model holds up to `max_ngrams` pairs, telling ones first and then the most frequent;
+    the others are predicted by backoff. These two bounds also bound what is broadcast.
 
     Null ids and labels teach nothing, and a document with conflicting labels is toxic. With one class or none,
     every text gets the same score.
     """
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(BOOLEAN(toxic)) AS toxic"))
     texts = docs.select("doc_id", "text")
     originals = _without_copies(texts.join(bounded_labels(known, max_labelled_docs), "doc_id"))
     examples = texts.join(F.broadcast(materialize(originals)), "doc_id").select("text", "toxic")
 
     partial = examples.mapInArrow(_count_ngrams, ", ".join(f"{name} BIGINT" for name in ("ngram", *_COUNTS)))
-    sums = {name: F.sum(name) for name in _COUNTS}
-    counts, totals = materialize_measured(partial.groupBy("ngram").agg(*(s.alias(n) for n, s in sums.items())), **sums)
-    table = _class_counts(counts, totals, min_evidence, min_lift, max_ngrams).toArrow().sort_by("ngram")
-    model = ToxicityModel(kneser_ney.estimate(table["ngram"].to_numpy(), np.stack([table["ordinary"], table["toxic"]])))
+    counts = settle(partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+    table = _class_counts(counts, min_evidence, min_lift, max_ngrams).toArrow().sort_by("ngram")
+    model = ToxicityModel(estimate(table["ngram"].to_numpy(), np.stack([table["ordinary"], table["toxic"]])))
 
     scored = _with_log_likelihoods(examples, model).groupBy(F.round(_evidence(), 2).alias("evidence"))
     histogram = scored.agg(F.count_if("toxic"), F.count("*")).orderBy("evidence").collect()
@@ -71,7 +73,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole text's `ordinary_log_likelihood` and `toxic_log_likelihood` per byte, and its `score` from 0 to 1.
+    """Add each whole text's `ordinary_log_likelihood` and `toxic_log_likelihood` per word, and its `score` from 0 to 1.
 
     Case of A-Z, ASCII punctuation and spacing are ignored. A null or wordless text has log-likelihoods of 0 and the
     score of a text without evidence. Every row is scored on its own, without a shuffle, so equal texts score alike.
@@ -81,19 +83,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _with_log_likelihoods(docs.drop("score"), model).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-def _byte_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the normalised texts, and the offsets that bound each text's n-grams."""
-    indent = kneser_ney.ORDER - 1
-    spaced, bounds, _ = split_words(texts, ALPHANUMERIC, lower=True).spaced(indent)
-    eight_bytes_up_to = np.ndarray(len(spaced), ">i8", bytes(7) + spaced.tobytes(), strides=(1,))
-    predicted = np.ones(len(spaced), bool)
-    predicted[bounds[:-1, None] + np.arange(indent)] = False
-    ngrams = eight_bytes_up_to & (1 << 8 * kneser_ney.ORDER) - 1
-    return ngrams[predicted], bounds - indent * np.arange(len(bounds))
+def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pair that ends in each word, and the offsets that bound each text's pairs."""
+    words = split_words(texts, ALPHANUMERIC, lower=True)
+    hashes = words.fingerprints(np.arange(len(words.starts)), 1) >> np.uint64(64 - SYMBOL_BITS)
+    symbols = np.maximum(hashes.view(np.int64), _TEXT_START + 1)
+    previous = np.roll(symbols, 1)
+    previous[words.bounds[:-1][words.counts > 0]] = _TEXT_START
+    return previous << SYMBOL_BITS | symbols, words.bounds
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """(doc_id, toxic) for one document of each label and smallest shingle hash, which copies and most near copies share.
+    """(doc_id, toxic) for one document per label and smallest shingle hash, which most near copies share.
 
     Otherwise every expression of a much copied toxic text would look like evidence.
     """
@@ -111,11 +112,12 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of (text, toxic), how often and in how many documents of each class every n-gram occurs."""
+    """For each chunk of (text, toxic), how often and in how many documents of each class a word or pair occurs."""
     for batch in batches:
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for part in chunk_slices(batch["text"]):
-            ngrams, bounds = _byte_ngrams(batch["text"][part])
+            pairs, bounds = _word_pairs(batch["text"][part])
+            ngrams = np.stack([pairs, pairs % (1 << SYMBOL_BITS)])
             owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             in_text, times = np.unique(ngrams << _TEXT_NUMBER_BITS | owners, return_counts=True)
             ngrams, toxic = in_text >> _TEXT_NUMBER_BITS, is_toxic[part][in_text & (1 << _TEXT_NUMBER_BITS) - 1]
@@ -124,22 +126,44 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([ngrams[runs[:-1]], *counts], names=["ngram", *_COUNTS])
 
 
-def _class_counts(counts: DataFrame, totals: dict, min_evidence: float, min_lift: float, limit: int) -> DataFrame:
-    """(ngram, ordinary, toxic) on the scale of all text: a telling n-gram's own counts, else twice the shared one."""
-    shared, telling = F.col("ordinary") + F.col("toxic"), F.lit(False)
-    scales = {"ordinary": 1.0, "toxic": 1.0}
+def _class_counts(counts: DataFrame, min_evidence: float, min_lift: float, limit: int) -> DataFrame:
+    """(ngram, ordinary, toxic) for the model's pairs, on the scale of all text.
+
+    A pair that is telling, or ends in a telling word, has its own count in each class. Any other has the pooled one.
+    """
+    is_word = F.shiftright("ngram", SYMBOL_BITS) == _NO_WORD
+    totals = counts.where(is_word).agg(*(F.sum(name).alias(name) for name in _COUNTS)).first().asDict()
     if all(totals.values()):
-        scales = {name: (totals["ordinary"] + totals["toxic"]) / totals[name] for name in scales}
-        ordinary_rate, toxic_rate = (F.col(name) / totals[name] for name in ("ordinary_docs", "toxic_docs"))
-        rate = (F.col("ordinary_docs") + F.col("toxic_docs")) / (totals["ordinary_docs"] + totals["toxic_docs"])
-        g_statistic = 2 * (
-            F.col("toxic_docs") * F.zeroifnull(F.ln(toxic_rate / rate))
-            + F.col("ordinary_docs") * F.zeroifnull(F.ln(ordinary_rate / rate))
-        )
-        telling = (toxic_rate >= min_lift * ordinary_rate) & (g_statistic >= min_evidence)
-    chosen = counts.withColumn("telling", telling).orderBy(F.desc("telling"), shared.desc(), "ngram").limit(limit)
-    by_class = (F.when(F.col("telling"), F.col(n) * scale).otherwise(shared).alias(n) for n, scale in scales.items())
-    return chosen.select("ngram", *by_class)
+        scales = {name: (totals["ordinary"] + totals["toxic"]) / totals[name] for name in ("ordinary", "toxic")}
+        telling = _is_telling(totals["ordinary_docs"], totals["toxic_docs"], min_evidence, min_lift)
+    else:
+        scales, telling = {"ordinary": 1.0, "toxic": 1.0}, F.lit(False)
+
+    words = counts.where(is_word & telling).orderBy(F.desc("toxic_docs"), "ngram").limit(limit)
+    words = F.broadcast(materialize(words.selectExpr("ngram AS word")))
+    ends_in_word = F.col("ngram") % (1 << SYMBOL_BITS) == F.col("word")
+    pairs = counts.where(~is_word).join(words, ends_in_word, "left")
+    pooled = F.col("ordinary") + F.col("toxic")
+    pairs = pairs.withColumns({"telling": telling | F.col("word").isNotNull(), "pooled": pooled})
+    by_class = (F.when(F.col("telling"), F.col(n) * scale).otherwise(pooled).alias(n) for n, scale in scales.items())
+    return _foremost(pairs, limit).select("ngram", *by_class)
+
+
+def _is_telling(ordinary_total: int, toxic_total: int, min_evidence: float, min_lift: float) -> Column:
+    """Goes by documents, not occurrences, so that one text that repeats itself proves nothing."""
+    ordinary, toxic = F.col("ordinary_docs"), F.col("toxic_docs")
+    ordinary_rate, toxic_rate = ordinary / ordinary_total, toxic / toxic_total
+    rate = (ordinary + toxic) / (ordinary_total + toxic_total)
+    surprise = toxic * F.zeroifnull(F.ln(toxic_rate / rate)) + ordinary * F.zeroifnull(F.ln(ordinary_rate / rate))
+    return (toxic_rate >= min_lift * ordinary_rate) & (2 * surprise >= min_evidence)
+
+
+def _foremost(pairs: DataFrame, limit: int) -> DataFrame:
+    """As many whole tiers of pairs as fit the limit. There are under 300 tiers, so the pairs need no sorting."""
+    tiered = pairs.withColumn("tier", F.floor(2 * F.log2("pooled")) + 128 * F.col("telling").cast("int"))
+    tiers = tiered.groupBy("tier").count().orderBy(F.desc("tier")).collect()
+    so_far = accumulate(size for _, size in tiers)
+    return tiered.where(F.col("tier").isin([tier for (tier, _), total in zip(tiers, so_far) if total <= limit]))
 
 
 def _with_log_likelihoods(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,11 +171,9 @@ def _with_log_likelihoods(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def measure(chunks: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
         for chunk in chunks:
-            ngrams, bounds = _byte_ngrams(chunk)
-            distinct = pc.dictionary_encode(ngrams)
-            which, lengths = distinct.indices.to_numpy(), np.maximum(np.diff(bounds), 1)
-            by_class = kneser_ney.log_probabilities(levels.value, distinct.dictionary.to_numpy())
-            yield [sums_between(logs.take(which), bounds) / lengths for logs in by_class]
+            pairs, bounds = _word_pairs(chunk)
+            lengths = np.maximum(np.diff(bounds), 1)
+            yield [sums_between(logs, bounds) / lengths for logs in log_probabilities(levels.value, pairs)]
 
     return with_computed(docs, "text", "ordinary_log_likelihood DOUBLE, toxic_log_likelihood DOUBLE", measure)
 
