@@ -7,7 +7,7 @@ from linkwake.sources.scratch import materialize, materialize_counted
 
 
 def bounded_labels(labels: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` of the rows, which must have distinct ids, chosen by a hash of `doc_id` and marked for broadcast."""
+    """At most `limit` of these rows with distinct ids, chosen by a hash of `doc_id` and marked for broadcast."""
     stored, count = materialize_counted(labels.where("doc_id IS NOT NULL"))
     if count > limit:
         # Thinning first keeps the exact cut from gathering `limit` rows from every task.

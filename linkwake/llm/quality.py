@@ -64,7 +64,7 @@ def fit_log_ratios(
 def judge_quality(
     docs: DataFrame,
     log_ratios: np.ndarray,
-    threshold: float = -0.1,
+    threshold: float = -0.4,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -78,9 +78,9 @@ def judge_quality(
     - base_failed, for fewer than `min_words` words or more than `max_repeat_percent` of them repeated;
     - kept, if the base rules pass and log_ratio is `threshold` or more.
 
-    Ordinary text is about as likely under both models, so the threshold lies a little below 0. A null or empty text
-    measures 0 throughout. Long texts count whole, equal texts get equal verdicts, and no rows give no rows. Columns
-    with the added names are replaced.
+    Ordinary text is about as likely under both models; the default rejects text whose n-grams are half again as likely
+    in the raw corpus. A null or empty text measures 0 throughout. Long texts count whole, equal texts get equal
+    verdicts, and no rows give no rows. Columns with the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
