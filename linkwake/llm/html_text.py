@@ -10,6 +10,7 @@ from linkwake.llm.batches import python_strings, with_computed
 from linkwake.llm.html_tree import BLOCKS, PARAGRAPHS, PROSE, Element, parse_page
 
 _MENU_LINK_SHARE = 0.75
+_SNIPPET_SHARE = 0.15
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -89,16 +90,28 @@ def _content_roots(elements: list[Element]) -> set[Element]:
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(density[element] for element in path)
-    # Where the markup says which article the heart belongs to, that is the whole of the content.
-    article = next((element for element in path if element.tag == "article"), None)
     reached = {body}
     for element in elements[1:]:
         if element.parent in reached and density[element] >= threshold:
             reached.add(element)
-    roots = {densest[element] for element in reached}
-    if article:
-        return {article} | {element for element in roots if element.tag == "article"}
+    return _completed({densest[element] for element in reached}, densest[body], elements)
 
-    # Headings and short paragraphs are too light to reach the threshold, but belong to the content they stand beside.
-    parents = {element.parent for element in roots if element.parent is not body or element.tag in PROSE}
+
+def _completed(dense: set[Element], heart: Element, elements: list[Element]) -> set[Element]:
+    """Round the dense subtrees off to a whole article.
+
+    Headings and short paragraphs are too light to reach the threshold, but belong to the content they stand beside,
+    and all of an `article` element belongs together. A snippet far from the heart is dense only for lack of tags.
+    """
+    article_of = {None: None}
+    for element in elements:
+        article_of[element] = element if element.tag == "article" else article_of[element.parent]
+    articles = {article_of[element] for element in dense} - {None}
+    if headed := {article for article in articles if article.has_headline}:
+        return headed
+    if article_of[heart]:
+        return articles
+
+    roots = {root for root in dense if root.tag in PROSE or root.chars >= _SNIPPET_SHARE * heart.chars}
+    parents = {root.parent for root in roots if root.parent is not elements[0] or root.tag in PROSE}
     return roots | {element for element in elements if element.parent in parents and element.tag in PROSE}
