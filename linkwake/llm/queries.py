@@ -98,7 +98,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chat_report(turns: DataFrame) -> DataFrame:
-    """Format conversations (conv_id, turn, role, text), then give digests of the turns and the masked text read back."""
+    """Format conversations (conv_id, turn, role, text), then read back and digest the turns and the masked text."""
     return chat.read_back(chat.render(chat.fold_events(chat.events_from_turns(turns)))).selectExpr(
         "conv_id",
         "BIGINT(size(turns)) AS n_turns",

@@ -124,7 +124,7 @@ def _deliver(references: DataFrame, window: int) -> DataFrame:
         .selectExpr("block", "source_doc_id AS doc_id", "source_first_word AS first_word")
         .distinct()
     )
-    return skew_join(settle(wanted), references.drop("block"), ["doc_id", "first_word"]).select("block", "doc_id", "text")
+    return skew_join(settle(wanted), references.drop("block"), ["doc_id", "first_word"]).drop("first_word")
 
 
 def _cut_block(block: pa.Table, references: pa.Table, window: int) -> pa.Table:

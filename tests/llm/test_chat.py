@@ -61,8 +61,9 @@ def test_random_logs_with_one_huge_conversation(spark, either_size):
     chance = random.Random(4)
     pick = chance.choice
     kinds = [*chat.EVENT_KINDS, "delta", "delta", "delta"]
+    roles = ["user", None]
     events = [
-        (pick([1, 1, None, seq % 90]), seq, pick("abcdefg"), pick(kinds), pick(["user", None]), pick([None, "", f"{seq} "]))
+        (pick([1, 1, None, seq % 90]), seq, pick("abcdefg"), pick(kinds), pick(roles), pick([None, "", f"{seq} "]))
         for seq in range(600)
     ]
     events = chance.sample(events + events[:50], 650)
@@ -76,7 +77,8 @@ def test_no_content_can_pass_for_a_marker(spark):
     def hostile():
         return "".join(chance.choices(pieces, k=chance.randint(0, 8)))
 
-    turns = [(chance.choice(["assistant", hostile()]), hostile()) for _ in range(2_000)] + [("assistant", "x" * 200_000)]
+    turns = [(chance.choice(["assistant", hostile()]), hostile()) for _ in range(2_000)]
+    turns.append(("assistant", "x" * 200_000))
     messages = spark.createDataFrame([(1, seq - 5, *turn) for seq, turn in enumerate(turns)], MESSAGES)
     row = chat.read_back(chat.render(messages)).first()
     assert row.turns == turns
@@ -85,7 +87,8 @@ def test_no_content_can_pass_for_a_marker(spark):
 
     segments = chat.read_back(chat.render(messages, seqs_per_segment=300)).orderBy("segment").collect()
     assert len(segments) == 8
-    assert ["".join(part[name] for part in segments) for name in ("formatted", "loss_text")] == [row.formatted, row.loss_text]
+    for name in ("formatted", "loss_text"):
+        assert "".join(part[name] for part in segments) == row[name]
 
 
 def test_odd_turns(spark):

@@ -51,11 +51,12 @@ def test_planted_items(spark, automaton_bytes):
 
 def test_spans_point_into_the_original_text(spark):
     # A made-up quiz item.
-    item = spark.createDataFrame([("q", "Où est la gare?", "Tout droit")], "item_id STRING, question STRING, answer STRING")
+    item = spark.createDataFrame([("q", "Où est la gare?", "Tout droit")], ["item_id", "question", "answer"])
     text = "😀 Voilà:  Où  EST\nla gare ?! Ça va... tout-droit."
     result = find_contamination(documents(spark, [(0, "é" * 9), (1, text)]).coalesce(1), item, ["question", "answer"])
     assert "Exchange" not in physical_plan(result)
-    assert [text[span.start : span.end] for span in result.collect()[1].hit_spans] == ["Où  EST\nla gare", "tout-droit"]
+    spans = result.collect()[1].hit_spans
+    assert [text[span.start : span.end] for span in spans] == ["Où  EST\nla gare", "tout-droit"]
 
 
 def test_empty_tables_and_clashing_columns(spark):

@@ -70,7 +70,8 @@ def test_exactly_the_threshold_links(spark):
 
 
 def test_odd_ids_and_clashing_columns(spark):
-    rows = [(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (2, "A B"), (3, "a b"), (3, "z"), (4, None), (5, None)]
+    rows = [(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (2, "A B"), (3, "a b"), (3, "z")]
+    rows += [(4, None), (5, None)]
     docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("component_id", "row", "place")})
     kept = [(None, "a b"), (None, "a b"), (1, "a b"), (3, "z"), (4, None), (5, None)]
     assert drop_near_duplicates(docs).orderBy("doc_id").collect() == [row + ("mine",) * 3 for row in kept]
