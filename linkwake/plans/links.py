@@ -31,12 +31,13 @@ def rank_page_files(
     """
     folder = output_folder(spark, out_dir)
     if pages_path:
-        pages = _set_aside(link_text.parse_page_lines(read_lines(spark, pages_path)), folder, "page_lines")
+        page_lines = read_lines(spark, pages_path, numbered=False)
+        pages = _set_aside(link_text.parse_page_lines(page_lines), folder, "page_lines")
     elif page_count:
         pages = spark.range(1, page_count + 1)
     else:
         raise ValueError("give a page file or a page count")
-    links = _set_aside(link_text.parse_link_lines(read_lines(spark, links_path)), folder, "link_lines")
+    links = _set_aside(link_text.parse_link_lines(read_lines(spark, links_path, numbered=False)), folder, "link_lines")
     ranks = bulk_pagerank(pages, links, iterations, page_count).ranks
     link_text.write_rank_text(ranks, f"{folder}/ranks")
     return ranks.toDF("page_id", "rank")
@@ -44,7 +45,7 @@ def rank_page_files(
 
 def rank_adjacency_file(spark: SparkSession, path: str, out_dir: str | None = None, iterations: int = 100) -> DataFrame:
     """Rank adjacency text by delta PageRank. Lines that are not valid are set aside and counted."""
-    parsed = link_text.parse_adjacency_lines(read_lines(spark, path))
+    parsed = link_text.parse_adjacency_lines(read_lines(spark, path, numbered=False))
     lists = _set_aside(parsed, output_folder(spark, out_dir), "adjacency_lines")
     edges = lists.selectExpr("id AS src", "explode(targets) AS dst")
     return delta_pagerank(lists, edges, iterations).toDF("vertex_id", "rank")

@@ -1,10 +1,12 @@
 """Reading the input tables, at once or as streams, and plain text files as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkwake.operators.ordering import running_sum, with_running
 from linkwake.sources.schemas import INPUT_TABLES, TEXT_LINES
+from linkwake.sources.scratch import materialize
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -34,20 +36,19 @@ def stream_files(
     return reader.parquet(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """(line_no, line) from text files, or from a table of lines if the path ends in `.parquet`.
 
-    Text lines are numbered from 1 through all files in name order. Only the line count of each split is
-    brought together; the lines themselves are not shuffled.
+    Text lines are numbered from 1 through all files in name order. Two scans need not split the files alike, so the
+    lines are stored first. Unless `numbered`, that copy is spared and line_no is null.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(TEXT_LINES).parquet(path)
-    split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
-        "value", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("row")
-    )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-    offsets = splits.select(*split, (F.sum("lines").over(Window.orderBy(*split)) - F.col("last_row")).alias("offset"))
-    return lines.join(F.broadcast(offsets), split).select(
-        (F.col("row") + F.col("offset")).alias("line_no"), F.col("value").alias("line")
-    )
+    text = spark.read.text(path)
+    if not numbered:
+        return text.selectExpr("BIGINT(NULL) AS line_no", "value AS line")
+    split = "named_struct('file', _metadata.file_path, 'start', _metadata.file_block_start) AS split"
+    lines = materialize(text.selectExpr("value", split, "monotonically_increasing_id() AS row"))
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    offsets = materialize(with_running(splits, ["split"], last_line=running_sum(F.col("lines"))))
+    return lines.join(offsets, "split").selectExpr("row - last_row + last_line AS line_no", "value AS line")

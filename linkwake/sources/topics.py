@@ -26,12 +26,15 @@ def decode_messages(messages: DataFrame, schema: str) -> DataFrame:
     return messages.select(row.alias("row")).select("row.*")
 
 
-def kafka_source(servers: str, topics: Mapping[str, str]) -> Callable[[SparkSession, str], DataFrame]:
-    """A `StreamOptions.source` that reads each input table from its topic."""
+def kafka_source(
+    servers: str, topics: Mapping[str, str], messages_per_batch: int = 10_000_000
+) -> Callable[[SparkSession, str], DataFrame]:
+    """A `StreamOptions.source` that reads each input table from its topic, in micro-batches of bounded size."""
 
     def read(spark: SparkSession, table: str) -> DataFrame:
-        options = {"kafka.bootstrap.servers": servers, "subscribe": topics[table], "startingOffsets": "earliest"}
-        return decode_messages(spark.readStream.format("kafka").options(**options).load(), INPUT_TABLES[table])
+        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+        reader.options(subscribe=topics[table], startingOffsets="earliest", maxOffsetsPerTrigger=messages_per_batch)
+        return decode_messages(reader.load(), INPUT_TABLES[table])
 
     return read
 
