@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.operators.ordering import top_per_group, with_position
-from linkwake.operators.skew import skew_join
-from linkwake.sources.scratch import materialize, materialize_counted, materialize_measured
+from linkwake.operators.skew import hot_key_rows, skew_join
+from linkwake.sources.scratch import materialize, materialize_measured
 
 # shared_friends counts the paths to a candidate. allocation weighs each by 1 / the length of the list it passes.
 PATH_MEASURES = ("shared_friends", "allocation")
+HUB_PATHS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,14 @@ class TwoHopGraph:
         )
         own_friends = self.edges.selectExpr("src", "circle", "dst AS candidate_id", "true AS listed")
         rows = paths.unionByName(own_friends, allowMissingColumns=True)
+        # How many paths end in each candidate follows from the degrees, so the paths are listed only once.
+        reached = self.ordinary_lists.join(self.degrees.withColumnRenamed("id", "dst"), "dst").selectExpr(
+            "explode(onward) AS candidate_id", "listed_by AS rows"
+        )
         if self.circle_members is not None:
-            rows = rows.unionByName(self._leading_in_circles(count, score, attributes), allowMissingColumns=True)
+            leading = materialize(self._leading_in_circles(count, score, attributes))
+            rows = rows.unionByName(leading, allowMissingColumns=True)
+            reached = reached.union(leading.select("candidate_id", F.lit(1)))
         candidates = (
             rows.where("src != candidate_id")
             .groupBy(F.col("src").alias("account_id"), "circle", "candidate_id")
@@ -57,9 +64,9 @@ class TwoHopGraph:
             .where("listed IS NULL")
         )
         if self.circle_members is not None:
-            candidates = self._with_hub_paths(candidates, paths)
+            candidates = self._with_hub_paths(candidates, reached)
         if attributes is not None:
-            candidates = skew_join(candidates, attributes, "candidate_id", keys_like=paths)
+            candidates = skew_join(candidates, attributes, "candidate_id", key_sizes=reached)
         return candidates.drop("listed", "circle")
 
     def _leading_in_circles(self, count: int, score: Column, attributes: DataFrame | None) -> DataFrame:
@@ -73,28 +80,44 @@ class TwoHopGraph:
         wanted = self.circle_members.select("src", "circle", places)
         return skew_join(wanted, ranking, ["circle", "position"]).drop("position")
 
-    def _with_hub_paths(self, candidates: DataFrame, paths: DataFrame) -> DataFrame:
+    def _with_hub_paths(self, candidates: DataFrame, reached: DataFrame) -> DataFrame:
         via_hubs = self.circle_candidates.select("circle", "candidate_id", F.struct(*PATH_MEASURES).alias("via_hubs"))
         totals = {name: F.col(name) + F.zeroifnull(F.col("via_hubs")[name]) for name in PATH_MEASURES}
-        joined = skew_join(candidates, via_hubs, ["circle", "candidate_id"], "left", keys_like=paths)
+        joined = skew_join(candidates, via_hubs, ["circle", "candidate_id"], "left", key_sizes=reached)
         return joined.withColumns(totals).drop("via_hubs")
 
 
-def two_hop_graph(edges: DataFrame) -> TwoHopGraph:
-    """Prepare distinct edges without self links.
+def list_degrees(edges: DataFrame) -> DataFrame:
+    """(id, size of its list, listed_by) for every account on the edges."""
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
+    return ends.groupBy("id").agg(F.expr("count_if(end = 0) AS size"), F.expr("count_if(end = 1) AS listed_by"))
+
 
-    A hub is an account through which more paths pass than the graph has edges, or whose list is longer than the
-    square root of that number. There can be at most twice that root of them.
+def all_candidates(first_steps: DataFrame, edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """(account_id, candidate_id, *PATH_MEASURES) for every candidate of the accounts whose lists are `first_steps`.
+
+    This lists all their paths, through hubs too, and so suits a sample of accounts.
     """
-    edges, edge_count = materialize_counted(edges.select("src", "dst").hint("rebalance"))
-    load = F.col("size").cast("double") * F.greatest("size", "listed_by")
-    degrees, measured = materialize_measured(
-        edges.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
-        .groupBy("id")
-        .agg(F.expr("count_if(end = 0) AS size"), F.expr("count_if(end = 1) AS listed_by")),
-        hubs=F.count_if(load > edge_count),
+    friends = skew_join(first_steps, degrees.selectExpr("id AS dst", "size"), "dst")
+    return (
+        skew_join(edges, friends.selectExpr("src AS account_id", "dst AS src", "size"), "src")
+        .where("account_id != dst")
+        .groupBy("account_id", F.col("dst").alias("candidate_id"))
+        .agg(F.count("*").alias("shared_friends"), F.sum(1 / F.col("size")).alias("allocation"))
+        .join(first_steps.toDF("account_id", "candidate_id"), ["account_id", "candidate_id"], "left_anti")
     )
-    hubs = degrees.where(load > edge_count).selectExpr("id AS src", "size")
+
+
+def two_hop_graph(edges: DataFrame, hub_paths: int = HUB_PATHS) -> TwoHopGraph:
+    """Prepare distinct edges without self links.
+
+    A hub is an account through which more than `hub_paths` paths pass, or whose list is too long for one row.
+    """
+    edges = materialize(edges.select("src", "dst").hint("rebalance"))
+    size = F.col("size").cast("double")
+    is_hub = (size * F.col("listed_by") > hub_paths) | (size > hot_key_rows(edges.sparkSession))
+    degrees, measured = materialize_measured(list_degrees(edges), hubs=F.count_if(is_hub))
+    hubs = degrees.where(is_hub).selectExpr("id AS src", "size")
     ordinary = skew_join(edges, hubs, "src", "left_anti")
     ordinary_lists = materialize(ordinary.groupBy("src").agg(F.collect_list("dst")).toDF("dst", "onward"))
     if not measured["hubs"]:

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.graph.two_hop import TwoHopGraph, two_hop_graph
+from linkwake.operators.graph.two_hop import all_candidates, list_degrees, two_hop_graph
 from linkwake.operators.models.linear import LinearModel, fit_logistic, fit_robust_line
-from linkwake.sources.scratch import materialize
+from linkwake.operators.skew import skew_join
+from linkwake.sources.scratch import materialize, materialize_measured
+
+MAX_TRAINING_PATHS = 50_000_000
 
 # One friendship in this many is withheld from the training graph, to serve as a positive example.
 _WITHHELD_ONE_IN = 8
@@ -31,20 +34,30 @@ def predict_friend_counts(accounts: DataFrame, training_lists: DataFrame) -> Dat
     return with_evidence(accounts).withColumn("predicted_friends", prediction).drop("listings")
 
 
-def fit_link_model(edges: DataFrame) -> LinearModel:
-    """Withhold some of the known friendships and learn what sets them apart from other friends of friends."""
+def link_examples(edges: DataFrame, max_paths: int = MAX_TRAINING_PATHS) -> DataFrame:
+    """(account_id, candidate_id, label, weight, *measures): friends of friends after withholding some friendships.
+
+    The label is 1 for a withheld one. If the graph has more than `max_paths` two-step paths, a hash picks the share of
+    accounts that is expected to have that many. Each comes with all its candidates, weighted up by that share, so
+    the sample keeps the balance of the classes.
+    """
     # Both directions of a friendship are withheld together, or one would give the other away.
     withheld = F.pmod(F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")), F.lit(_WITHHELD_ONE_IN)) == 0
-    graph = two_hop_graph(edges.where(~withheld))
+    kept = materialize(edges.select("src", "dst").where(~withheld).hint("rebalance"))
+    degrees, measured = materialize_measured(list_degrees(kept), paths=F.expr("sum(DOUBLE(size) * listed_by)"))
+    share = min(1.0, max_paths / (measured["paths"] or 1))
+    sampled = kept.where(F.shiftrightunsigned(F.xxhash64("src"), 11) < share * 2**53)
     positives = edges.where(withheld).selectExpr("src AS account_id", "dst AS candidate_id", "1 AS label")
+    candidates = materialize(all_candidates(sampled, kept, degrees).join(positives, positives.columns[:2], "left"))
+    described = skew_join(candidates, _popularity(degrees), "candidate_id")
+    return described.withColumns({"label": F.zeroifnull("label"), "weight": F.lit(1 / share)})
+
+
+def fit_link_model(edges: DataFrame, max_paths: int = MAX_TRAINING_PATHS) -> LinearModel:
+    """Learn from `link_examples` what sets withheld friendships apart from other friends of friends."""
     features = _link_features()
     rounded = ((F.rint(value / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name, value in features.items())
-    examples = (
-        graph.contenders(10, F.col("shared_friends"), _popularity(graph))
-        .join(positives, ["account_id", "candidate_id"], "left")
-        .groupBy(*rounded, F.zeroifnull("label").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
+    examples = link_examples(edges, max_paths).groupBy(*rounded, "label").agg(F.sum("weight").alias("weight"))
     # More paths must never lower a score; the search for the best candidates relies on that.
     return fit_logistic(examples, list(features), non_negative=("log_shared_friends", "log_allocation"))
 
@@ -52,12 +65,12 @@ def fit_link_model(edges: DataFrame) -> LinearModel:
 def predict_links(edges: DataFrame, model: LinearModel, count: int = 10) -> DataFrame:
     """(account_id, candidate_id, position, score): each account's likeliest among all its friends of friends."""
     graph = two_hop_graph(edges)
-    best = graph.best(count, model.probability(_link_features()), _popularity(graph))
+    best = graph.best(count, model.probability(_link_features()), _popularity(graph.degrees))
     return best.select("account_id", "candidate_id", "position", "score")
 
 
-def _popularity(graph: TwoHopGraph) -> DataFrame:
-    return graph.degrees.selectExpr("id AS candidate_id", "listed_by")
+def _popularity(degrees: DataFrame) -> DataFrame:
+    return degrees.selectExpr("id AS candidate_id", "listed_by")
 
 
 def _link_features() -> dict[str, Column]:

@@ -50,23 +50,33 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """A `lookup_join` for `rows` whose keys may be hot. The keys must have the same types on both sides.
 
     A table under Spark's broadcast threshold needs no care. Otherwise the rows of each hot key are dealt over as
     many salts as they need, and the table's rows for just those keys are copied to every salt. Finding those keys
     takes a pass over the rows; where they are costly to compute, `keys_like` names cheaper rows with the same keys.
+    Or `key_sizes` tells the number of `rows` by some or all of the keys outright.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    hot_keys = _find_hot_keys(rows if keys_like is None else keys_like, keys)
+    if key_sizes is None:
+        sized_keys, hot_keys = keys, _find_hot_keys(rows if keys_like is None else keys_like, keys)
+    else:
+        sized_keys = key_sizes.drop("rows").columns
+        hot_keys = _hot_among(key_sizes, sized_keys)
     if hot_keys is None:
         return lookup_join(rows, table, keys, how)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return side.withColumn("_key_hash", F.xxhash64(*sized_keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task must deal its rows the same way again, which rules out random salts and floating-point sums.
@@ -101,11 +111,13 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if max(_estimated_bytes(rows), _input_bytes(rows)) <= limit * _STORED_BYTES_PER_ROW:
         return None
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
+    return _hot_among(rows.select(*keys).sample(fraction, seed=0).withColumn("rows", F.lit(1 / fraction)), keys)
+
+
+def _hot_among(key_sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot_keys, count = materialize_counted(
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / (fraction * limit)).alias("_salts"))
+        key_sizes.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(F.sum("rows") / hot_key_rows(key_sizes.sparkSession)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)

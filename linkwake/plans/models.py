@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwake.operators.crawl.friend_graph import FriendGraph
-from linkwake.operators.models.friendships import fit_link_model, predict_friend_counts, predict_links
+from linkwake.operators.models.friendships import (
+    MAX_TRAINING_PATHS,
+    fit_link_model,
+    predict_friend_counts,
+    predict_links,
+)
 from linkwake.operators.models.latent import LatentSpace, latent_search, learn_latent_space
 from linkwake.operators.models.linear import LinearModel
 from linkwake.operators.models.relevance import fit_relevance, relevance_probability, with_standing
@@ -94,16 +99,19 @@ def crawl_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_friend_counts(accounts, graph.lists.where(~_held_out("account_id")))
 
 
-def friend_link_model(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def friend_link_model(
+    spark: SparkSession, data_dir: str, count: int = 10, max_training_paths: int = MAX_TRAINING_PATHS
+) -> DataFrame:
     """Predict the friendships that the crawl has missed.
 
     Friendships between ids that end in the same digit are hidden from the model; `hidden` marks those it recovers.
+    It learns from a sample of accounts with about `max_training_paths` paths, and predicts for all accounts.
     """
     edges = FriendGraph.from_log(read_table(spark, data_dir, "fetch_log")).edges()
     is_hidden = F.abs(F.col("src") % 10) == F.abs(F.col("dst") % 10)
     known = edges.where(~is_hidden)
     hidden = edges.where(is_hidden).selectExpr("src AS account_id", "dst AS candidate_id", "true AS hidden")
-    predicted = predict_links(known, fit_link_model(known), count)
+    predicted = predict_links(known, fit_link_model(known, max_training_paths), count)
     return predicted.join(hidden, ["account_id", "candidate_id"], "left").fillna({"hidden": False})
 
 
