@@ -43,10 +43,13 @@ def learn_latent_space(index: TermIndex, dimensions: int = 16, power_iterations:
     with open_term_matrix(index) as matrix:
         noise = (f"hash(term, '{name}') / pow(2, 31) AS {name}" for name in probes)
         basis = index.vocabulary.selectExpr("term", *noise)
-        for _ in range(power_iterations):
-            basis = materialize(matrix.per_term(matrix.per_document(basis, probes), probes))
+        for _ in range(max(power_iterations, 1)):
+            stretched = materialize(matrix.per_term(matrix.per_document(basis, probes), probes))
+            # Left alone, all probes would turn towards the strongest direction until rounding hides the others.
+            straighten = _orthonormalizer(_gram_matrix(stretched, probes))
+            basis = materialize(_rotated(stretched, "term", probes, straighten, probes))
         projected = materialize(matrix.per_document(basis, probes))
-    rotation = _leading_directions(_gram_matrix(basis, probes), _gram_matrix(projected, probes), dimensions)
+    rotation = np.linalg.eigh(_gram_matrix(projected, probes)).eigenvectors[:, ::-1][:, :dimensions]
     return LatentSpace(
         _rotated(basis, "term", probes, rotation, names), _rotated(projected, "line_no", probes, rotation, names), names
     )
@@ -58,21 +61,19 @@ def latent_search(space: LatentSpace, vectors: DataFrame, count: int = 50) -> Da
     queries, query_count = materialize_counted(placed)
     passes = query_count // _QUERIES_PER_PASS + 1
     pass_no = F.pmod(F.xxhash64("query_id"), F.lit(passes))
-    nearest = (_nearest(space, queries.where(pass_no == number).toArrow(), count) for number in range(passes))
-    candidates = reduce(lambda left, right: left.union(right), nearest).where("similarity > 0")
-    return top_per_group(candidates, ["query_id"], [F.desc("similarity"), "line_no"], count).select(
-        "query_id", "position", "line_no", "similarity"
-    )
+
+    def answer_pass(number: int) -> DataFrame:
+        candidates = _nearest(space, queries.where(pass_no == number).toArrow(), count).where("similarity > 0")
+        return materialize(top_per_group(candidates, ["query_id"], [F.desc("similarity"), "line_no"], count))
+
+    answers = reduce(DataFrame.union, map(answer_pass, range(passes)))
+    return answers.select("query_id", "position", "line_no", "similarity")
 
 
-def _leading_directions(basis_gram: np.ndarray, projected_gram: np.ndarray, count: int) -> np.ndarray:
-    """The matrix that turns the basis into `count` orthonormal directions of greatest variance, padded with zeros."""
-    strengths, axes = np.linalg.eigh(basis_gram)
-    real = strengths > _NEGLIGIBLE * strengths.max()
-    orthonormal = axes[:, real] / np.sqrt(strengths[real])
-    _, directions = np.linalg.eigh(orthonormal.T @ projected_gram @ orthonormal)
-    leading = (orthonormal @ directions[:, ::-1])[:, :count]
-    return np.pad(leading, ((0, 0), (0, count - leading.shape[1])))
+def _orthonormalizer(gram: np.ndarray) -> np.ndarray:
+    """The matrix that makes columns with these inner products orthonormal, or zero where they have no more to span."""
+    strengths, axes = np.linalg.eigh(gram)
+    return axes / np.sqrt(np.where(strengths > _NEGLIGIBLE * strengths.max(), strengths, np.inf))
 
 
 def _gram_matrix(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:

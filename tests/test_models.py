@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from linkwake.operators.models.friendships import link_examples
 from linkwake.plans import models
 from linkwake.plans.search_sql import JUDGED_PAIRS, SEARCH_PAGED_EXPORT, TFIDF_INDEX
 from linkwake.plans.shared_sql import FRIEND_GRAPH, POSTS
@@ -84,10 +85,12 @@ def test_eight_different_texts_fill_all_topics_and_equal_texts_stay_together(spa
     assert clusters == clusters[:8] * 3 + [None]
 
 
-def test_latent_search_finds_the_subject_without_the_word(spark, tmp_path):
+@pytest.mark.parametrize("reposts", [0, 5_000])
+def test_latent_search_finds_the_subject_without_the_word(spark, tmp_path, reposts):
     rng = random.Random(6)
     subjects = [[f"{subject}{i}" for i in range(12)] for subject in ("sea", "hill", "town")]
-    lines = post_lines([" ".join(rng.sample(subjects[number % 3], 4)) for number in range(300)] + ["", "?!"])
+    texts = [" ".join(rng.sample(subjects[number % 3], 4)) for number in range(300)]
+    lines = post_lines(texts + ["", "?!"] + [texts[2]] * reposts)
     queries = [(0, "sea3", None), (1, "HILL7 unheard", None), (2, "unheard", None), (3, None, None)]
     data_dir = made_up.write_tables(tmp_path, {"post_lines": lines, "search_queries": queries})
     rows = models.search_latent_semantic(spark, data_dir, dimensions=3, count=100).collect()
@@ -130,6 +133,15 @@ def test_predicted_links_recover_hidden_friendships(spark, medium_dir):
     assert sum(row.hidden for row in rows) >= 0.9 * baseline
 
 
+def test_sampled_accounts_bring_all_their_examples_with_compensating_weights(spark, medium_dir):
+    edges = spark.createDataFrame(sql_rows(medium_dir, f"WITH {FRIEND_GRAPH} FROM edges"), "src BIGINT, dst BIGINT")
+    whole, sample = (link_examples(edges, max_paths).drop("allocation").collect() for max_paths in (10**9, 40_000))
+    accounts = {row.account_id for row in sample}
+    assert 0 < len(sample) < len(whole) / 2
+    assert {row[:-1] for row in sample} == {row[:-1] for row in whole if row.account_id in accounts}
+    assert sum(row.weight for row in sample) == pytest.approx(len(whole), rel=0.25)
+
+
 def test_hidden_friendships_do_not_reach_the_link_model(spark, odd_dir, tmp_path):
     def without_hidden(account, friends):
         return [friend for friend in friends if str(friend)[-1] != str(account)[-1]]
