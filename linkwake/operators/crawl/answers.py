@@ -28,7 +28,7 @@ AnswerSource = Callable[[DataFrame], DataFrame]
 
 
 def recorded_answers(calls: DataFrame) -> AnswerSource:
-    """A source that replays recorded calls, reading only the bodies of the accounts that are asked for."""
+    """A source that replays recorded calls, judging only those of the accounts that are asked for."""
     return lambda accounts: combine_answers(current_answers(calls).join(accounts, "account_id", "left_semi"))
 
 
@@ -38,6 +38,11 @@ def prepared_answers(calls: DataFrame) -> AnswerSource:
     return lambda accounts: results
 
 
+def asked_once(source: AnswerSource) -> AnswerSource:
+    """A source whose answers are stored, so that a plan can read them twice without asking twice."""
+    return lambda accounts: materialize(source(accounts))
+
+
 def current_answers(calls: DataFrame) -> DataFrame:
     """The last recorded call of each account and kind, whatever it holds.
 

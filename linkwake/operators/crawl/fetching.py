@@ -10,7 +10,6 @@ from linkwake.functions.times import floor_div
 from linkwake.operators.crawl.answers import AnswerSource
 from linkwake.operators.ordering import with_position
 from linkwake.operators.skew import skew_join
-from linkwake.sources.scratch import materialize
 
 BATCH_SIZE = 30
 
@@ -25,13 +24,12 @@ def fetch_entries(entries: DataFrame, source: AnswerSource, time_limit_ms: int |
     """Add the fetch log's ts, crawl_date, ok, data and error_msg to rows with an `account_id`, null if malformed.
 
     The source is asked once per account, however often it is queued. With a time limit the rows need a `batch_no`,
-    and one answer over the limit times out its whole batch.
+    and one answer over the limit times out its whole batch. The answers are then read twice; see `asked_once`.
     """
     results = source(entries.select("account_id").dropna().distinct())
     if time_limit_ms is None:
         return as_results(skew_join(entries, results, "account_id", "left"), timed_out=F.lit(False))
 
-    results = materialize(results)
     slow_accounts = results.where(F.col("latency_ms") > time_limit_ms).select("account_id")
     slow_batches = skew_join(entries, slow_accounts, "account_id", "left_semi").select("batch_no").distinct()
     # Batches are flagged before the profiles are attached, so the wide rows are never shuffled by batch.

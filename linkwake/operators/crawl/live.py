@@ -1,6 +1,6 @@
 """Fetching from a live network. Tasks only make the calls; the answers are judged by Spark like recorded ones."""
 
-import sys
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from linkwake.functions.ids import uri_account
 from linkwake.operators.crawl.answers import CALL_KINDS, TIME_LIMIT_MS, combine_answers
 from linkwake.operators.crawl.fetching import BATCH_SIZE, as_results
-from linkwake.operators.crawl.throughput import ThroughputMeter
 from linkwake.sources.scratch import materialize
 
 # Makes one call, (account_id, kind) -> (status, body). It is used from several threads and should set its own
@@ -33,33 +32,28 @@ def fetch_live(
     connect: Callable[[], Client],
     concurrency: int = BATCH_SIZE,
     time_limit_ms: int = TIME_LIMIT_MS,
-    tasks: int | None = None,
-    report_every: int = 50_000,
 ) -> DataFrame:
-    """Fetch results for (seq, uri) rows.
+    """Fetch results for (seq, uri) rows, with at most `concurrency` uris in flight over the whole cluster.
 
-    Each of `tasks` tasks calls `connect` once and works through its share in batches of `concurrency` uris that are
+    There is a task for every 30 of those. It calls `connect` once and works through its share in batches that are
     fetched at the same time. A batch that is not complete within the limit times out as a whole; an exception fails
-    only its own uri. Each task reports its throughput to its executor's log.
+    only its own uri.
     """
-    spark = entries.sparkSession
+    tasks = math.ceil(concurrency / BATCH_SIZE)
+    batch_size = concurrency // tasks
     schema = StructType.fromDDL(_ATTEMPTS)
     arrow_schema = to_arrow_schema(schema)
 
     def attempt_all(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meter = ThroughputMeter(report_every, report=lambda line: print(line, file=sys.stderr))
-        caller = _BatchCaller(connect(), concurrency, time_limit_ms / 1000)
+        caller = _BatchCaller(connect(), batch_size, time_limit_ms / 1000)
         try:
-            for batch in batched((entry for block in blocks for entry in block.to_pylist()), concurrency):
+            for batch in batched((entry for block in blocks for entry in block.to_pylist()), batch_size):
                 yield pa.RecordBatch.from_pylist(caller.attempt(batch), arrow_schema)
-                meter.add(len(batch))
         finally:
             caller.close()
 
     # Entries are dealt by seq, so a uri that floods the queue does not flood one task.
-    dealt = entries.select("seq", "uri", uri_account("uri").alias("account_id")).repartition(
-        tasks or spark.sparkContext.defaultParallelism, "seq"
-    )
+    dealt = entries.select("seq", "uri", uri_account("uri").alias("account_id")).repartition(tasks, "seq")
     attempts = materialize(dealt.mapInArrow(attempt_all, schema))
     results = combine_answers(attempts.select("seq", "account_id", F.inline("calls")), key="seq")
     error_msg = F.coalesce(F.array_min("calls.failure"), "error_msg")

@@ -1,6 +1,7 @@
 """The three tables that a crawl keeps: the frontier, the fetch log and the visited store."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from linkwake.operators.skew import skew_join
 from linkwake.sources import schemas
 from linkwake.sources.tables import AppendTable, KeyedTable, last_wins, schema_of
 
+log = logging.getLogger(__name__)
+
 
 class Frontier(AppendTable):
     """The queue of uris to fetch, in the order of `seq`."""
@@ -26,9 +29,8 @@ class Frontier(AppendTable):
 
     def enqueue(self, uris: DataFrame, name: str, order: Sequence[str] = ("uri",)) -> DataFrame:
         """Queue rows with a `uri` behind all present entries, once per `name`, and return their entries."""
-        parts = self.parts()
-        if name in parts:
-            return self.read_paths([parts[name]])
+        if queued := self.part(name):
+            return queued
         numbered = with_position(uris.select(*dict.fromkeys(["uri", *order])), order)
         seq = F.col("position") + self._last_seq()
         return self.append(numbered.select(seq.alias("seq"), F.current_timestamp().alias("ts"), "uri"), name)
@@ -47,9 +49,16 @@ class Frontier(AppendTable):
                 self.enqueue(notes.read_paths([path]), name, requests.columns)
 
     def inject(self, start_ids: DataFrame) -> DataFrame:
-        """Queue the start accounts in list order. The same list is injected once, however often this is called."""
+        """Queue the start accounts in list order. The same list is injected once, however often this is called.
+
+        Rows without an id are counted and set aside in a table beside the frontier.
+        """
         listed = start_ids.where("account_id IS NOT NULL").select("list_pos", account_uri("account_id").alias("uri"))
-        return self.enqueue(listed, f"inject-{fingerprint(listed)}", ["list_pos"])
+        name = f"inject-{fingerprint(listed)}"
+        quarantine = AppendTable(self.spark, f"{self.path}_quarantine", schema_of(start_ids))
+        set_aside = quarantine.append(start_ids.where("account_id IS NULL"), name)
+        log.info("set aside %d start rows without an id in %s", set_aside.count(), quarantine.path)
+        return self.enqueue(listed, name, ["list_pos"])
 
     def _last_seq(self) -> int:
         for path in reversed(self.parts().values()):
@@ -82,15 +91,20 @@ class CrawlStore:
         self.fetch_log = AppendTable(spark, f"{folder}/fetch_log", schemas.FETCH_LOG)
         self.visited = VisitedStore(spark, f"{folder}/visited")
 
-    def record(self, results: DataFrame, name: str) -> DataFrame:
-        """Log results and mark them visited, once per `name`; returns them as logged.
+    def record(self, fetch: Callable[[], DataFrame], name: str) -> DataFrame:
+        """Log the results of `fetch` and mark them visited, once per `name`; returns them as logged.
 
-        The marks are taken from the log, so a replay after a stop sees the same answers as the first attempt.
+        A replay after a stop does not fetch again what is logged, and takes the marks from the log.
         """
-        logged = self.fetch_log.append(results, name)
+        logged = self.fetch_log.part(name) or self.fetch_log.append(fetch(), name)
         self.visited.mark(logged, name)
         return logged
 
+    def rewind(self, name: str) -> None:
+        """Withdraw the results and the marks that were recorded as `name` or later."""
+        self.visited.rewind(name)
+        self.fetch_log.rewind(name)
+
 
 def unvisited(rows: DataFrame, visited: DataFrame) -> DataFrame:
     """The rows whose uri, as exact text, is not in `visited`."""

@@ -7,10 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.functions.times import SECOND
-from linkwake.operators.ordering import with_position
+from linkwake.functions.times import MINUTE, SECOND, floor_div
+from linkwake.operators.ordering import Running, running_sum, with_position, with_running
 
 MEGABYTE = 1024 * 1024
+REPORT_EVERY = 50_000
+RECORD_BYTES = 200
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,7 @@ class ThroughputMeter:
     def __init__(
         self,
         every: int = 1,
-        record_bytes: int = 200,
+        record_bytes: int = RECORD_BYTES,
         report: Callable[[str], object] = log.info,
         clock: Callable[[], float] = time.perf_counter,
     ):
@@ -32,6 +34,11 @@ class ThroughputMeter:
         self._total = self._reported_total = 0
         self._reported_at = clock()
 
+    def skip(self, records: int) -> None:
+        """Count records that an earlier run handled, without crediting them to the rate."""
+        self._total += records
+        self._reported_total += records
+
     def add(self, records: int) -> None:
         self._total += records
         if self._total // self._every == self._reported_total // self._every:
@@ -57,3 +64,26 @@ def throughput_marks(entries: DataFrame, every: int = 100, entry_bytes: int = 32
         .drop("ends")
         .withColumns({"rows_per_second": rate, "mb_per_second": rate * entry_bytes / MEGABYTE})
     )
+
+
+def fetch_lag(minutes: DataFrame) -> DataFrame:
+    """Add throughput and lag to each minute's (window_start, queued, fetched).
+
+    lag_entries is all that was queued so far less all that was fetched. If entries are fetched in their order,
+    lag_minutes is the age of the oldest that still waits: it was queued when the inflow first exceeded that outflow.
+    """
+    sums = {f"all_{name}": running_sum(F.col(name)) for name in ("queued", "fetched")}
+    levels = with_running(minutes, ["window_start"], **sums).selectExpr(
+        "*", "stack(2, all_queued, true, all_fetched, false) AS (level, is_inflow)"
+    )
+    # Going down through the levels, an outflow comes after exactly the inflows that exceed it.
+    first_above = Running(F.when(F.col("is_inflow"), F.col("window_start")), F.min, F.least)
+    matched = with_running(levels, [F.desc("level"), "is_inflow", "window_start"], oldest=first_above)
+    behind = F.col("all_queued") - F.col("all_fetched")
+    age = floor_div(F.unix_micros("window_start") - F.unix_micros("oldest"), MINUTE)
+    return matched.where("NOT is_inflow").select(
+        *minutes.columns,
+        (F.col("fetched") * RECORD_BYTES / MEGABYTE / 60).alias("mb_per_second"),
+        behind.alias("lag_entries"),
+        F.when(behind > 0, age).otherwise(0).alias("lag_minutes"),
+    )

@@ -34,7 +34,7 @@ def timeout_culprits(slow: DataFrame, entry_count: int, batch_size: int) -> Data
 
 
 def timeout_losses(slow: DataFrame, entry_count: int, sizes: Sequence[int], limits_ms: Sequence[int]) -> DataFrame:
-    """Per batch size and time limit that lose anything: the batches that time out, and their share of the queue."""
+    """For every batch size and time limit: the batches that time out, and their share of the queue."""
     size = F.col("batch_size")
     slowest = (
         slow.withColumn("batch_size", F.explode(F.lit(list(sizes))))
@@ -42,10 +42,13 @@ def timeout_losses(slow: DataFrame, entry_count: int, sizes: Sequence[int], limi
         .groupBy("batch_size", F.expr("(position - 1) DIV batch_size"))
         .agg(F.max("latency_ms").alias("latency_ms"))
     )
+    # A batch without a latency for every size keeps the settings that lose nothing in the result.
+    blank = slow.sparkSession.range(1).select(F.explode(F.lit(list(sizes))).alias("batch_size"))
     return (
-        slowest.withColumn("time_limit_ms", F.explode(F.lit(list(limits_ms))))
-        .where("latency_ms > time_limit_ms")
+        slowest.select("batch_size", "latency_ms")
+        .unionByName(blank, allowMissingColumns=True)
+        .withColumn("time_limit_ms", F.explode(F.lit(list(limits_ms))))
         .groupBy("batch_size", "time_limit_ms")
-        .agg(F.count("*").alias("lost_batches"))
+        .agg(F.expr("count_if(latency_ms > time_limit_ms) AS lost_batches"))
         .withColumn("lost_share", F.col("lost_batches") * size / max(entry_count, 1))
     )

@@ -58,9 +58,11 @@ FROM slow GROUP BY ALL
 
 FETCH_BATCH_TRADEOFF = f"""
 WITH {_TIMED_QUEUE},
-sized AS (SELECT *, unnest([1, 10, 20, 30, 60]) AS batch_size FROM queue)
+settings AS (
+    SELECT *, unnest([500, 1000, 2000]) AS time_limit_ms FROM (SELECT unnest([1, 10, 20, 30, 60]) AS batch_size)
+)
 SELECT batch_size, time_limit_ms, count(DISTINCT place // batch_size) AS lost_batches,
-    lost_batches * batch_size / max(total) AS lost_share
-FROM (SELECT *, unnest([500, 1000, 2000]) AS time_limit_ms FROM sized)
-WHERE latency_ms > time_limit_ms AND place // batch_size < total // batch_size GROUP BY batch_size, time_limit_ms
+    coalesce(lost_batches * batch_size / max(total), 0) AS lost_share
+FROM settings LEFT JOIN queue ON latency_ms > time_limit_ms AND place // batch_size < total // batch_size
+GROUP BY batch_size, time_limit_ms
 """

@@ -21,6 +21,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    file_system, folder = locate(spark, path)
+    return file_system.getContentSummary(folder).getLength()
+
+
 def publish(spark: SparkSession, folder: str, write: Callable[[str], str]) -> str:
     """Let `write` fill a hidden subfolder, then give that the name it returns: readers see all of it or nothing.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkwake.sources.files import list_folder, make_folder, publish
+from linkwake.sources.files import folder_bytes, list_folder, make_folder, publish
 from linkwake.sources.inputs import stream_files
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -31,6 +31,8 @@ class _Span(NamedTuple):
 class AppendTable:
     """A table that grows by named parts."""
 
+    _REWIND = "rewind-"
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
@@ -38,17 +40,37 @@ class AppendTable:
 
     def parts(self) -> dict[str, str]:
         """The path of every part by its name, oldest first."""
-        return {entry.split("-", 1)[1]: f"{self.path}/{entry}" for entry in list_folder(self.spark, self.path)}
+        parts: dict[str, str] = {}
+        for entry in list_folder(self.spark, self.path):
+            name = entry.split("-", 1)[1]
+            if name.startswith(self._REWIND):
+                parts = _before(parts, name.removeprefix(self._REWIND))
+            else:
+                parts[name] = f"{self.path}/{entry}"
+        return parts
+
+    def next_number(self) -> int:
+        """The number that the next part will get."""
+        return max((int(entry.split("-")[0]) + 1 for entry in list_folder(self.spark, self.path)), default=0)
 
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as the part `name` unless it exists, and return that part as stored."""
-        parts = self.parts()
 
         def write(staging: str) -> str:
             rows.to(self.schema).write.parquet(staging, partitionBy=list(partition_by) or None)
-            return _part_folder(parts, name)
+            return _part_folder(self, name)
+
+        return self.read_paths([self.parts().get(name) or publish(self.spark, self.path, write)])
 
-        return self.read_paths([parts.get(name) or publish(self.spark, self.path, write)])
+    def rewind(self, name: str) -> None:
+        """Withdraw the part `name`, if it exists, and all later ones. A stream of the table does not notice this."""
+        if name in self.parts():
+            make_folder(self.spark, f"{self.path}/{_part_folder(self, self._REWIND + name)}")
+
+    def part(self, name: str) -> DataFrame | None:
+        """The rows of the part `name`, if there is one."""
+        path = self.parts().get(name)
+        return self.read_paths([path]) if path else None
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -59,10 +81,6 @@ class AppendTable:
         make_folder(self.spark, self.path)
         return stream_files(self.spark, self.path, self.schema, files_per_batch)
 
-    def paths_before(self, name: str) -> list[str]:
-        """The parts that were there before the part `name`, which need not exist yet."""
-        return _values_before(self.parts(), name)
-
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some parts."""
         if not paths:
@@ -87,7 +105,7 @@ class HistoryTable:
             span, micros = Observation(), F.unix_micros(self._time)
             observed = rows.to(self._table.schema).observe(span, F.min(micros).alias("from"), F.max(micros).alias("to"))
             observed.write.parquet(staging)
-            return _part_folder(self._table.parts(), f"{name}@{span.get['from'] or 0}@{span.get['to'] or 0}")
+            return _part_folder(self._table, f"{name}@{span.get['from'] or 0}@{span.get['to'] or 0}")
 
         known = self._spans().get(name)
         return self._table.read_paths([known.path if known else publish(self._table.spark, self._table.path, write)])
@@ -96,7 +114,7 @@ class HistoryTable:
         """The rows of earlier parts within `margin` microseconds of a part's span; None if no part comes so near."""
         spans = self._spans()
         first, last = spans[name].first - margin, spans[name].last + margin
-        paths = [span.path for span in _values_before(spans, name) if span.first <= last and span.last >= first]
+        paths = [span.path for span in _before(spans, name).values() if span.first <= last and span.last >= first]
         if not paths:
             return None
         start, end = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
@@ -126,8 +144,7 @@ class VersionedTable:
 
     def named(self, name: str) -> DataFrame | None:
         """The version stored under a name, if there is one."""
-        path = self._versions.parts().get(name)
-        return self._versions.read_paths([path]) if path else None
+        return self._versions.part(name)
 
     def read(self) -> DataFrame:
         """The newest version; no rows if there is none."""
@@ -141,9 +158,9 @@ class DailyTable:
         self._versions = AppendTable(spark, path, schema)
         self._day = day
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Store a new version of every day that occurs in `rows`."""
-        self._versions.append(rows, uuid4().hex, partition_by=[self._day])
+    def replace_days(self, rows: DataFrame, name: str | None = None) -> None:
+        """Store a new version of every day that occurs in `rows`; with a `name`, only once."""
+        self._versions.append(rows, name or uuid4().hex, partition_by=[self._day])
 
     def read(self) -> DataFrame:
         """The newest version of every day."""
@@ -160,13 +177,13 @@ class DailyTable:
 class KeyedTable:
     """A table with one row per key that takes upserts.
 
-    An upsert stores only its own rows, so its cost follows the change and not the table. Reading merges them
-    with the last full copy, and every `COMPACT_AFTER` upserts a new full copy is stored. `merge` reduces rows to
-    one per key; it finds the order of the writes in the column `_write`.
+    An upsert stores only its own rows, and reading merges the live parts. Compaction rewrites a part only once the
+    later ones add up to half its size, so the cost of writing follows the changes and not the table. `merge` reduces
+    rows to one per key; it finds the order of the writes in the column `_write`.
     """
 
     COMPACT_AFTER = 32
-    _FULL_COPY = "full-"
+    _MERGED = "merged-"
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge):
         self._writes = AppendTable(spark, path, f"{schema}, _write BIGINT")
@@ -177,16 +194,24 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, name: str, unique: bool = False) -> None:
         """Apply a change once per `name`. `unique` promises one row per key and saves a shuffle."""
-        change = rows.withColumn("_write", F.lit(_next_number(self._writes.parts())))
+        change = rows.withColumn("_write", F.lit(self._writes.next_number()))
         self._writes.append(change if unique else self._merge(change), name)
         if len(self._live_paths()) > self.COMPACT_AFTER:
             self.compact()
 
+    def rewind(self, name: str) -> None:
+        """Undo the change `name` and all later ones. The parts that compaction has superseded must still be there."""
+        self._writes.rewind(name)
+
     def compact(self) -> DataFrame:
-        """Leave the table as one part with one row per key, and return it."""
+        """Merge the parts that are worth merging into one, and return the table."""
         paths = self._live_paths()
-        if len(paths) > 1:
-            self._writes.append(self._merge(self._writes.read_paths(paths)), self._FULL_COPY + uuid4().hex)
+        sizes = [folder_bytes(self._writes.spark, path) for path in paths]
+        for kept, size in enumerate(sizes[:-1]):
+            if size <= 2 * sum(sizes[kept + 1 :]):
+                merged = self._merge(self._writes.read_paths(paths[kept:]))
+                self._writes.append(merged, f"{self._MERGED}{kept}-{uuid4().hex}")
+                break
         return self.read()
 
     def read(self) -> DataFrame:
@@ -202,8 +227,8 @@ class KeyedTable:
     def _live_paths(self) -> list[str]:
         paths: list[str] = []
         for name, path in self._writes.parts().items():
-            if name.startswith(self._FULL_COPY):
-                paths.clear()
+            if name.startswith(self._MERGED):
+                del paths[int(name.split("-")[1]) :]
             paths.append(path)
         return paths
 
@@ -234,13 +259,9 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
-def _next_number(parts: dict[str, str]) -> int:
-    return max((int(path.rsplit("/", 1)[1].split("-")[0]) + 1 for path in parts.values()), default=0)
-
-
-def _part_folder(parts: dict[str, str], name: str) -> str:
-    return f"{_next_number(parts):09d}-{name}"
+def _part_folder(table: AppendTable, name: str) -> str:
+    return f"{table.next_number():09d}-{name}"
 
 
-def _values_before(by_name: dict, name: str) -> list:
-    return [value for _, value in takewhile(lambda item: item[0] != name, by_name.items())]
+def _before(by_name: dict, name: str) -> dict:
+    return dict(takewhile(lambda item: item[0] != name, by_name.items()))

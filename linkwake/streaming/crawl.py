@@ -1,22 +1,25 @@
 """The crawler's stages: inject start accounts, fetch the frontier, and parse results back into the frontier."""
 
 import logging
+import math
 import time
 from collections.abc import Callable
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwake.functions.fetches import is_timeout, outcome
 from linkwake.functions.ids import uri_account
-from linkwake.operators.crawl.answers import TIME_LIMIT_MS, AnswerSource, prepared_answers, recorded_answers
+from linkwake.operators.crawl.answers import AnswerSource, asked_once, prepared_answers
 from linkwake.operators.crawl.fetching import BATCH_SIZE, fetch_entries, in_batches
 from linkwake.operators.crawl.frontier import outlinks
 from linkwake.operators.crawl.live import Client, fetch_live
+from linkwake.operators.crawl.queue_fetcher import BATCHES_PER_STEP, QueueFetcher
 from linkwake.operators.crawl.stores import CrawlStore, Frontier, unvisited
-from linkwake.operators.crawl.throughput import ThroughputMeter
+from linkwake.operators.crawl.throughput import REPORT_EVERY, ThroughputMeter
 from linkwake.sources.inputs import read_table
+from linkwake.sources.scratch import materialize_counted
 from linkwake.sources.tables import AppendTable
 from linkwake.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -29,23 +32,31 @@ def fetch_frontier_stream(
     out_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
     answers: AnswerSource | None = None,
+    batches_per_step: int = BATCHES_PER_STEP,
 ) -> DataFrame:
     """Fetch the frontier in batches of 30 under a one-second limit, log every result and mark the uris visited.
 
-    Returns every fetched entry with its batch and outcome. `answers` replaces the recorded API calls.
+    Returns every fetched entry with its batch and outcome. `answers` replaces the recorded API calls. The stream only
+    stores what arrives; `QueueFetcher` cuts the batches by seq, so the order of arrival makes no difference.
     """
-    with _fetch_job(spark, data_dir, out_dir, options) as job:
+    with StreamJob(spark, data_dir, out_dir, options) as job:
         store = CrawlStore(spark, job.folder)
         store.visited.start_from(job.table("visited"))
-        batches = _start_fetching(job, job.stream("frontier"), store, answers)
-    return store.fetch_log.read().join(batches.numbers(), "seq").select(
-        "seq",
-        "uri",
-        "batch_no",
-        uri_account("uri").alias("account_id"),
-        outcome().alias("outcome"),
-        "data.name",
-        F.array_size("data.friends").alias("friend_count"),
+        arrivals = AppendTable(spark, job.path("arrivals"), "seq BIGINT, uri STRING")
+        fetcher = _fetcher(job, arrivals, store, answers, batches_per_step)
+
+        def take_in(entries: DataFrame, batch: str) -> None:
+            arrivals.append(entries, batch)
+            if options.interval:
+                fetcher.catch_up()
+
+        job.each_batch("fetch", job.stream("frontier").select("seq", "uri"), take_in)
+    fetcher.catch_up()
+    results = store.fetch_log.read().select(
+        "seq", "uri", outcome().alias("outcome"), "data.name", F.array_size("data.friends").alias("friend_count")
+    )
+    return _with_account(results.join(fetcher.batch_numbers(), "seq")).select(
+        "seq", "uri", "batch_no", "account_id", "outcome", "name", "friend_count"
     )
 
 
@@ -68,24 +79,28 @@ def run_crawl(
     inject: bool = False,
     fetch: bool = False,
     parse: bool = False,
+    batches_per_step: int = BATCHES_PER_STEP,
 ) -> CrawlStore:
     """Run the chosen stages on the crawl in `out_dir`, which begins as a copy of the frontier and visited tables.
 
     The stages run one after the other. With an interval, fetching and parsing keep running and feed each other.
     """
     started = time.perf_counter()
-    with _fetch_job(spark, data_dir, out_dir, options) as job:
+    with StreamJob(spark, data_dir, out_dir, options) as job:
         store = CrawlStore(spark, job.folder)
         store.frontier.start_from(job.table("frontier"))
         store.visited.start_from(job.table("visited"))
         if inject:
             store.frontier.inject(job.table("start_ids"))
         if fetch:
-            _start_fetching(job, store.frontier.stream(), store, answers)
-        if not options.interval:
-            job.wait()
+            fetcher = _fetcher(job, store.frontier, store, answers, batches_per_step)
+            fetcher.catch_up()
+            if options.interval:
+                # The fetcher reads whole parts of the frontier; the stream only tells it when there is a new one.
+                job.each_batch("fetch", store.frontier.stream(), lambda *_: fetcher.catch_up())
         if parse:
-            _start_parsing(job, store.fetch_log.stream(), store.visited.read_unmerged, store.frontier)
+            results = store.fetch_log.stream(options.files_per_batch)
+            _start_parsing(job, results, store.visited.read_unmerged, store.frontier)
     log.info("crawl took %.0f ms", (time.perf_counter() - started) * 1000)
     return store
 
@@ -128,7 +143,7 @@ def crawl_feedback_stream(
             if entries.isEmpty():
                 # Appending even an empty part would give the stream a new file and keep the loop going.
                 return
-            found = outlinks(store.record(fetch_entries(entries, source), batch)).select("uri").distinct()
+            found = outlinks(store.record(partial(fetch_entries, entries, source), batch)).select("uri").distinct()
             store.frontier.enqueue(unvisited(found, store.visited.read_unmerged()), batch)
 
         frontier = _with_account(store.frontier.stream(options.files_per_batch))
@@ -148,77 +163,37 @@ def fetch_live_service(
     connect: Callable[[], Client],
     out_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
-    tasks: int | None = None,
+    concurrency: int = BATCH_SIZE,
+    entries_per_step: int = REPORT_EVERY,
 ) -> DataFrame:
     """Fetch the frontier from a live network through the caller's client; returns the fetch log.
 
-    Each of `tasks` tasks has up to 30 uris in flight under a one-second deadline. Results are logged and marked
-    visited exactly once, but a micro-batch that is stopped part-way repeats its calls.
+    Up to `concurrency` uris are in flight in all, under a one-second deadline. After every `entries_per_step` the
+    results are logged and marked visited, exactly once, and throughput is reported. A stop repeats one step's calls.
     """
     with StreamJob(spark, data_dir, out_dir, options) as job:
         store = CrawlStore(spark, job.folder)
-        meter = ThroughputMeter(every=50_000)
+        meter = ThroughputMeter(every=entries_per_step)
 
-        def fetch_step(entries: DataFrame, batch: str) -> None:
-            meter.add(store.record(fetch_live(entries, connect, tasks=tasks), batch).count())
+        def fetch_in_steps(entries: DataFrame, batch: str) -> None:
+            numbered, count = materialize_counted(in_batches(entries, ["seq"], entries_per_step))
+            for step in range(math.ceil(count / entries_per_step)):
+                fetch = partial(fetch_live, numbered.where(F.col("batch_no") == step), connect, concurrency)
+                meter.add(store.record(fetch, f"{batch}-step-{step}").count())
 
-        job.each_batch("live", job.stream("frontier").select("seq", "uri"), fetch_step)
+        job.each_batch("live", job.stream("frontier").select("seq", "uri"), fetch_in_steps)
     return store.fetch_log.read()
 
 
-class _FetchBatches:
-    """Cuts arriving entries into numbered batches. A last short batch is stored and waits for more entries."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, "seq BIGINT, uri STRING, account_id BIGINT, batch_no BIGINT")
-
-    def complete(self, entries: DataFrame, name: str) -> tuple[DataFrame, int]:
-        """The entries of the batches that are now full, and how many those are."""
-        next_batch, queue = 0, entries
-        for path in reversed(self._table.paths_before(name)):
-            earlier = self._table.read_paths([path])
-            if (full := self._full_batches(earlier)) is not None:
-                next_batch = full.stop
-                queue = entries.unionByName(earlier.where(F.col("batch_no") == next_batch).select("seq", "uri"))
-                break
-        stored = self._table.append(_with_account(in_batches(queue, ["seq"], BATCH_SIZE, next_batch)), name)
-        full = self._full_batches(stored) or range(0)
-        return stored.where(F.col("batch_no") < full.stop), len(full) * BATCH_SIZE
-
-    def numbers(self) -> DataFrame:
-        """(seq, batch_no) for every entry."""
-        return self._table.read().groupBy("seq").agg(F.max("batch_no").alias("batch_no"))
-
-    @staticmethod
-    def _full_batches(part: DataFrame) -> range | None:
-        first, entries = part.agg(F.min("batch_no"), F.count("*")).first()
-        return range(first, first + entries // BATCH_SIZE) if entries else None
-
-
 def _with_account(entries: DataFrame) -> DataFrame:
     return entries.withColumn("account_id", uri_account("uri"))
 
 
-def _fetch_job(spark: SparkSession, data_dir: str, out_dir: str | None, options: StreamOptions) -> StreamJob:
-    """Files need not divide the queue by seq, so a micro-batch must take all that have arrived to keep its order."""
-    return StreamJob(spark, data_dir, out_dir, replace(options, files_per_batch=None))
-
-
-def _start_fetching(
-    job: StreamJob, frontier: DataFrame, store: CrawlStore, answers: AnswerSource | None
-) -> _FetchBatches:
-    batches = _FetchBatches(job.spark, job.path("batches"))
-    meter = ThroughputMeter()
-
-    def fetch_step(entries: DataFrame, batch: str) -> None:
-        source = answers or recorded_answers(job.table("api_responses"))
-        due, count = batches.complete(entries, batch)
-        if count:
-            store.record(fetch_entries(due, source, TIME_LIMIT_MS), batch)
-            meter.add(count)
-
-    job.each_batch("fetch", frontier.select("seq", "uri"), fetch_step)
-    return batches
+def _fetcher(
+    job: StreamJob, queue: AppendTable, store: CrawlStore, answers: AnswerSource | None, batches_per_step: int
+) -> QueueFetcher:
+    source = asked_once(answers) if answers else prepared_answers(job.table("api_responses"))
+    return QueueFetcher(queue, job.path("batches"), store, source, batches_per_step)
 
 
 def _start_parsing(

@@ -10,6 +10,7 @@ from linkwake.operators.crawl.stores import CrawlStore
 from linkwake.operators.crawl.throughput import ThroughputMeter
 from linkwake.streaming.crawl import fetch_live_service
 from tests import made_up
+from tests.stopping import run_until_stopped
 
 
 def client_that(prepare):
@@ -58,17 +59,31 @@ def test_both_calls_of_thirty_uris_are_in_flight_at_once(spark):
         barrier = threading.Barrier(60, timeout=30)
         return lambda account_id, kind: barrier.wait() and None
 
-    results = fetch_live(entries(spark, 60), client_that(wait_for_the_others), time_limit_ms=60_000, tasks=1)
+    results = fetch_live(entries(spark, 60), client_that(wait_for_the_others), time_limit_ms=60_000)
     assert [row.ok for row in results.collect()] == [True] * 60
 
 
 def test_one_hanging_call_times_out_its_batch_and_no_other(spark):
     connect = client_that(lambda: lambda account_id, kind: time.sleep(3 * (account_id == 40)))
-    results = fetch_live(entries(spark, 90), connect, tasks=1).select("seq", outcome(), "crawl_date").collect()
+    results = fetch_live(entries(spark, 90), connect).select("seq", outcome(), "crawl_date").collect()
     assert [row[1] for row in sorted(results)] == ["ok"] * 30 + ["timed_out"] * 30 + ["ok"] * 30
     assert len({row.crawl_date for row in results if row[1] == "timed_out"}) == 1
 
 
+def test_a_backlog_is_logged_and_reported_in_steps_that_are_not_repeated(spark, tmp_path, caplog):
+    def run(status):
+        connect = client_that(lambda: lambda account_id, kind: status)
+        return fetch_live_service(spark, data_dir, connect, str(out), concurrency=60, entries_per_step=40)
+
+    caplog.set_level("INFO", "linkwake")
+    out = tmp_path / "out"
+    data_dir = made_up.write_tables(tmp_path, {"frontier": [(seq, 0, f"sn://id{seq}") for seq in range(100)]})
+    run_until_stopped(lambda: run(200), out, after_writes=1)
+    assert [row.ok for row in sorted(run(503).collect())] == [True] * 40 + [False] * 60
+    assert len(CrawlStore(spark, str(out)).fetch_log.parts()) == 3
+    assert "80 results" in caplog.text
+
+
 def test_throughput_is_reported_at_every_mark():
     lines, clock = [], iter([0.0, 2.0, 3.0])
     meter = ThroughputMeter(every=100, record_bytes=1024 * 1024, report=lines.append, clock=lambda: next(clock))

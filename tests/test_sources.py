@@ -44,6 +44,28 @@ def test_the_greatest_version_wins_across_compactions(spark, tmp_path):
     assert table.read_unmerged().count() == 2
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key BIGINT, value BIGINT", last_wins(["key"]))
+    table.COMPACT_AFTER = 3
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"), "large")
+    large_files = set(table.read_unmerged().inputFiles())
+    for number in range(6):
+        table.upsert(spark.range(10).selectExpr("id AS key", f"{number}L AS value"), f"small-{number}")
+        assert len({Path(file).parent for file in table.read_unmerged().inputFiles()}) <= 3
+    assert table.compact().where("value = 5").count() == 10
+    assert table.read_unmerged().count() == 50_010 and large_files < set(table.read_unmerged().inputFiles())
+
+
+def test_rewinding_undoes_changes_that_were_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "total BIGINT", aggregated([], F.sum))
+    for name, amount in {"a": 1, "b": 10, "c": 100}.items():
+        table.upsert(spark.range(amount, amount + 1).toDF("total"), name)
+        table.compact()
+    table.rewind("b")
+    table.upsert(spark.range(20, 21).toDF("total"), "b")
+    assert table.read().collect() == [(21,)]
+
+
 def test_a_replayed_increment_is_not_added_again_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "total BIGINT", aggregated([], F.sum))
     for name in ("a", "b", "b"):
@@ -95,6 +117,14 @@ def test_text_lines_are_numbered_across_splits_and_files(spark, tmp_path):
         assert sorted(read_lines(spark, str(tmp_path)).collect()) == list(enumerate(lines, 1))
 
 
+def test_no_line_is_lost_when_the_files_would_be_split_differently(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("".join(f"{number}\n" for number in range(1, 901)))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1}):
+        lines = read_lines(spark, str(tmp_path))
+    assert not any(file.endswith(".txt") for file in lines.inputFiles())
+    assert sorted(lines.collect()) == [(number, str(number)) for number in range(1, 901)]
+
+
 def test_fetch_results_survive_encoding_as_messages(spark, odd_dir):
     fetch_log = read_table(spark, odd_dir, "fetch_log")
     messages = encode_messages(fetch_log).select(F.col("value").cast("binary"))
