@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     with disposable_scratch(spark):
         result = arguments.run(spark, arguments)
         if result is not None:
-            result.show(arguments.show, truncate=100)
+            _show(arguments, result)
+
+
+def _show(arguments: argparse.Namespace, result: DataFrame) -> None:
+    result.show(arguments.show, truncate=100)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="folder of the input tables")
     job.add_argument("--out", help="folder for what the job stores; a streaming job resumes from it")
     job.add_argument("--result", help="new folder to write the result to")
-    job.add_argument("--interval", help="keep a streaming job running, with a micro-batch this often")
+    job.add_argument("--interval", help="keep a streaming job running, with new results this often")
     return parser
 
 
@@ -111,7 +116,8 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run any batch or streaming job on a folder of input tables."""
     module, _, function = arguments.name.rpartition(".")
     job = getattr(import_module(f"linkwake.{module}"), function)
-    offered = {"out_dir": arguments.out, "options": StreamOptions(interval=arguments.interval)}
+    on_update = partial(_show, arguments) if arguments.interval else None
+    offered = {"out_dir": arguments.out, "options": StreamOptions(interval=arguments.interval, on_update=on_update)}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(spark, arguments.data, **accepted)
     return write_table(result, arguments.result) if arguments.result else result

@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.graph.messaging import Graph, open_graph
-from linkwake.sources.scratch import checkpoint, checkpoint_measured
+from linkwake.operators.graph.messaging import Graph, endpoints, open_graph
+from linkwake.operators.skew import skew_join
+from linkwake.sources.scratch import checkpoint, checkpoint_measured, materialize, materialize_counted
 
 DAMPING = 0.85
 TOLERANCE = 0.0001
@@ -127,6 +128,30 @@ def biased_pagerank(
                 return ranks.select(*by, "id", "weight", "rank")
 
 
+def separate_pageranks(edges: DataFrame, by: str, damping: float, tolerance: float = TOLERANCE) -> DataFrame:
+    """(by, id, rank) for a few graphs at once, given as distinct (by, src, dst), in one loop.
+
+    Each is ranked like `biased_pagerank` with uniform jumps over its own vertices, and leaves the loop when it settles.
+    """
+    edges = materialize(edges.select(*(F.struct(by, F.col(end).alias("vertex")).alias(end) for end in ("src", "dst"))))
+    which = F.col(f"id.{by}")
+    vertices, vertex_count = materialize_counted(endpoints(edges).distinct().withColumn(by, which))
+    weights = materialize(vertices.groupBy(by).agg((1 / F.count("*")).alias("weight")))
+    ranks = skew_join(vertices, weights, by).selectExpr("id", "weight", "weight AS rank")
+    new_rank = damping * _or_zero("received") + (1 - damping) * F.col("weight")
+    measures = {"present": F.collect_set(which), "moving": F.collect_set(F.when(_change() > tolerance, which))}
+    settled = [ranks.limit(0)]
+    with open_graph(edges, vertex_count) as graph:
+        while True:
+            ranked = _pass_rank(graph, ranks, carry=["weight"]).withColumn("rank", new_rank)
+            ranks, measured = checkpoint_measured(ranked, **measures)
+            if len(measured["moving"]) < len(measured["present"]):
+                settled.append(ranks.where(~which.isin(measured["moving"])))
+                ranks = ranks.where(which.isin(measured["moving"]))
+            if not measured["moving"]:
+                return reduce(DataFrame.union, (part.select("id.*", "rank") for part in settled)).toDF(by, "id", "rank")
+
+
 def proximity_rank(
     start: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """The mention graph, in which an author points to every other user they mention, and the ranks it gives."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.operators.graph.messaging import endpoints
-from linkwake.operators.graph.pagerank import biased_pagerank
+from linkwake.operators.graph.pagerank import biased_pagerank, separate_pageranks
 from linkwake.operators.ordering import joined_in_order
 from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import materialize, materialize_counted
@@ -104,6 +107,20 @@ def rank_authors(links: DataFrame) -> DataFrame:
     return ranks.selectExpr("id AS user_id", "rank").union(silent).groupBy("user_id").agg(F.max("rank").alias("rank"))
 
 
+def first_days(links: DataFrame) -> DataFrame:
+    """(src, dst, day) from dated `mention_links`: when each edge first occurs and, with a null dst, each user."""
+    named = links.selectExpr("stack(3, src, dst, src, NULL, dst, NULL) AS (src, dst)", "day").where("src IS NOT NULL")
+    return named.groupBy("src", "dst").agg(F.min("day").alias("day"))
+
+
+def rank_authors_by_day(graph: DataFrame, days: Sequence[date]) -> DataFrame:
+    """(rank_day, user_id, rank): `rank_authors` over a graph of `first_days` as it stood on each of the days."""
+    dated = graph.withColumn("rank_day", F.explode(F.lit(list(days)))).where("day <= rank_day")
+    ranks = separate_pageranks(dated.dropna(), "rank_day", AUTHOR_DAMPING).withColumnRenamed("id", "user_id")
+    everyone = dated.where("dst IS NULL").select("rank_day", "src", F.lit(0.0))
+    return ranks.union(everyone).groupBy("rank_day", "user_id").agg(F.max("rank").alias("rank"))
+
+
 def rank_authors_by_topic(links: DataFrame, writers: DataFrame) -> DataFrame:
     """(topic, user_id, in_base, rank), where a topic's random jumps go to its `writers` (topic, user_id) on an edge."""
     edges = materialize(links.select("src", "dst").dropna().distinct())

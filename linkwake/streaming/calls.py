@@ -31,11 +31,14 @@ def api_call_pairing_stream(
         judged = judge_answers(job.stream("api_responses").where(F.col("kind").isin(*CALL_KINDS)))
         summaries = judged.selectExpr("call_id", "account_id", "kind", "called_at", "verdict = 'good' AS good")
         job.each_batch("pair", summaries, pair_step)
+        return job.result(lambda: _with_lone_calls(pairs.read(), calls.read()))
 
-    paired = pairs.read().select(F.explode(F.array("profile_call_id", "friends_call_id")).alias("call_id")).distinct()
-    alone = calls.read().join(paired, "call_id", "left_anti").distinct()
+
+def _with_lone_calls(pairs: DataFrame, calls: DataFrame) -> DataFrame:
+    paired = pairs.select(F.explode(F.array("profile_call_id", "friends_call_id")).alias("call_id")).distinct()
+    alone = calls.join(paired, "call_id", "left_anti").distinct()
     own_side = (F.when(F.col("kind") == kind, F.col("call_id")) for kind in CALL_KINDS)
-    return pairs.read().union(alone.select("account_id", *own_side, F.lit(False)))
+    return pairs.union(alone.select("account_id", *own_side, F.lit(False)))
 
 
 def _new_pairs(new: DataFrame, earlier: DataFrame | None) -> DataFrame:

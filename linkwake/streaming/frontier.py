@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwake.functions.times import HOUR, MINUTE, bucket_start, shifted
+from linkwake.functions.times import HOUR, MINUTE, bucket_start
 from linkwake.operators.crawl.frontier import first_entry_per_account, outlinks, visited_accounts
-from linkwake.operators.crawl.stores import Frontier, with_crawl_date
+from linkwake.operators.crawl.stores import Frontier, fingerprint, with_crawl_date
 from linkwake.operators.ordering import top_per_group
 from linkwake.operators.skew import lookup_join
-from linkwake.sources.tables import AppendTable
+from linkwake.sources.tables import AppendTable, KeyedTable, last_wins
 from linkwake.streaming.job import CATCH_UP, StreamJob, StreamOptions
 from linkwake.streaming.windows import WindowRanking
 
@@ -26,7 +26,7 @@ def frontier_rate_stream(
     with StreamJob(spark, data_dir, out_dir, options) as job:
         windows = job.limit_lateness(job.stream("frontier")).groupBy(F.window("ts", window))
         rates = job.keep_windows("rates", windows.agg(F.count("*").alias("entries")))
-    return rates.read()
+        return job.result(rates.read)
 
 
 def crawl_date_lookup_stream(
@@ -40,7 +40,7 @@ def crawl_date_lookup_stream(
             job.stream("frontier").select("seq", "uri"),
             lambda entries, batch: dated.append(with_crawl_date(entries, job.table("visited")), batch),
         )
-    return dated.read()
+        return job.result(dated.read)
 
 
 def frontier_dedup_stream(
@@ -48,17 +48,21 @@ def frontier_dedup_stream(
 ) -> DataFrame:
     """Let each unvisited account through once, however often and however spelled it is queued.
 
-    The stored queue is its own memory of what has passed, so there is no second state to keep in step with it.
+    The accounts that are visited or have passed are kept as one compacted column of ids. It is all that a micro-batch
+    reads; the visited table is taken in once per run, and only if it has changed.
     """
     with StreamJob(spark, data_dir, out_dir, options) as job:
         queue = AppendTable(spark, job.path("queue"), "account_id BIGINT, uri STRING, seq BIGINT")
+        known = KeyedTable(spark, job.path("known"), "account_id BIGINT", last_wins(["account_id"]))
+        visited = job.table("visited").select("uri")
+        known.upsert(visited_accounts(visited), f"visited-{fingerprint(visited)}", unique=True)
 
         def admit(entries: DataFrame, batch: str) -> None:
-            known = visited_accounts(job.table("visited")).union(queue.read().select("account_id"))
-            queue.append(lookup_join(first_entry_per_account(entries), known, "account_id", "left_anti"), batch)
+            new = lookup_join(first_entry_per_account(entries), known.read_unmerged(), "account_id", "left_anti")
+            known.upsert(queue.append(new, batch).select("account_id"), batch, unique=True)
 
         job.each_batch("dedup", job.stream("frontier").select("seq", "uri"), admit)
-    return queue.read()
+        return job.result(queue.read)
 
 
 def frontier_heavy_uris_approx(
@@ -77,27 +81,39 @@ def frontier_heavy_uris_approx(
     with StreamJob(spark, data_dir, out_dir, options) as job:
         hours = job.limit_lateness(job.stream("frontier")).where("uri IS NOT NULL").groupBy(F.window("ts", "1 hour"))
         hourly = job.keep_windows("leading_uris", hours.agg(F.count("*").alias("total"), leading))
-    return (
-        hourly.read()
-        .select("window_start", "total", F.inline("leading").alias("uri", "entries"))
-        .where(F.col("entries") >= 0.75 * share * F.col("total"))
-        .selectExpr("window_start AS hour_start", "uri", "entries", "total")
-    )
+
+        def heavy_uris() -> DataFrame:
+            counted = hourly.read().select("window_start", "total", F.inline("leading").alias("uri", "entries"))
+            heavy = counted.where(F.col("entries") >= 0.75 * share * F.col("total"))
+            return heavy.selectExpr("window_start AS hour_start", "uri", "entries", "total")
+
+        return job.result(heavy_uris)
 
 
 def requeue_top_outlinks_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = CATCH_UP, count: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+    count: int = 100,
+    grace_minutes: int = 0,
+    end_of_input: bool = False,
 ) -> DataFrame:
     """Over a sliding hour, find the unvisited uris that fetched profiles list most, and queue them.
 
-    A window's uris are queued when the job has caught up or, if it keeps running, when the window has ended.
-    A uri that late rows lift into the list is queued then; none is queued twice for the same window.
+    A window's uris are queued once the stream's own time has passed its end by `grace_minutes`. Windows that are still
+    open wait for a later run, unless the caller declares the `end_of_input` or gives no `out_dir` to resume from.
+    A uri that even later rows lift into a closed window's list is queued then; none is queued twice for one window.
     """
 
     def most_listed(slots: DataFrame) -> DataFrame:
         totals = slots.groupBy("window_start", "uri").agg(F.sum("refs").alias("refs"))
         return top_per_group(totals, ["window_start"], [F.desc("refs"), "uri"], count)
 
+    def closed(kept: DataFrame) -> DataFrame:
+        stream_time = kept.agg(F.unix_micros(F.max("window_start"))).first()[0] or 0
+        return kept.where(F.unix_micros("window_start") + HOUR + grace_minutes * MINUTE <= stream_time)
+
     with StreamJob(spark, data_dir, out_dir, options) as job:
         ranking = WindowRanking(
             spark,
@@ -118,8 +134,9 @@ def requeue_top_outlinks_stream(
             slots = found.groupBy(slot, "uri").agg(F.count("*").alias("refs"))
             ranking.update(lookup_join(slots, job.table("visited").select("uri"), "uri", "left_anti"), batch)
             if options.interval:
-                queue(ranking.read().where(shifted("window_start", HOUR) <= F.current_timestamp()))
+                queue(closed(ranking.read()))
 
         job.each_batch("count", outlinks(job.stream("fetch_log")).select("ts", "uri"), count_step)
-    queue(ranking.read())
-    return ranking.read()
+        kept = job.result(ranking.read)
+    queue(kept if end_of_input or not out_dir else closed(kept))
+    return kept

@@ -1,6 +1,6 @@
 """Running streaming queries so that they can be stopped and resumed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ from linkwake.sources.tables import KeyedTable, last_wins, schema_of
 
 # Takes a micro-batch and a name for it that stays the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
+# Reads stored tables as they stand when it is called.
+Reader = Callable[[], DataFrame]
 
-# Windowed totals are combined before their shuffle and keep one row per window, which needs few state stores.
-_WINDOW_STATE_PARTITIONS = 4
 _POLL_SECONDS = 1
 
 
@@ -26,14 +26,18 @@ class StreamOptions:
     files_per_batch: the most input files in one micro-batch.
     interval: keep running, with a micro-batch this often (say "30 seconds"), until the queries are stopped.
     late_limit: a watermark (say "1 day") that bounds the state of windowed totals by ignoring later rows.
-        Without it every late row counts.
+        Without it every late row counts. A job whose outputs it would set at odds refuses it.
     source: reads an input table's stream, given its name, from somewhere other than its files.
+    on_update: is shown a monitoring job's result so far whenever its queries have taken in more rows.
+    state_partitions: the state stores of windowed totals, which keep one row per window. A checkpoint fixes this.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
     late_limit: str | None = None
     source: Callable[[SparkSession, str], DataFrame] | None = None
+    on_update: Callable[[DataFrame], object] | None = None
+    state_partitions: int = 4
 
 
 CATCH_UP = StreamOptions()
@@ -60,10 +64,33 @@ class StreamJob:
             while self._queries:
                 self._queries.pop().stop()
 
-    def wait(self) -> None:
+    def wait(self, on_progress: Callable[[], object] | None = None) -> None:
         """Block until the queries started so far have ended. Taking turns lets any one's failure show at once."""
+        reported = None
         while not all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
-            continue
+            if on_progress and (offsets := self._offsets()) != reported:
+                reported = offsets
+                on_progress()
+
+    def result(self, read: Reader, views: Mapping[str, Reader] | None = None) -> DataFrame:
+        """Wait for the queries and return what `read` then gives.
+
+        Meanwhile it is shown to the caller's `on_update`, and the temporary `views` of the session are kept current.
+        """
+
+        def refresh_views() -> None:
+            for name, read_view in (views or {}).items():
+                read_view().createOrReplaceTempView(name)
+
+        def show() -> None:
+            refresh_views()
+            if self.options.on_update:
+                with disposable_scratch(self.spark):
+                    self.options.on_update(read())
+
+        self.wait(show if views or self.options.on_update else None)
+        refresh_views()
+        return read()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -82,6 +109,11 @@ class StreamJob:
         """Apply the job's watermark, if it has one."""
         return stream.withWatermark(event_time, self.options.late_limit) if self.options.late_limit else stream
 
+    def refuse_late_limit(self) -> None:
+        """For a job that keeps every row in one output and so may not drop late ones from another."""
+        if self.options.late_limit:
+            raise ValueError("this job takes no late_limit: its outputs would disagree about the late rows")
+
     def each_batch(
         self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append", self_feeding: bool = False
     ) -> None:
@@ -112,10 +144,15 @@ class StreamJob:
             else:
                 table.upsert(changed, batch, unique=True)
 
-        with overridden(self.spark, {"spark.sql.shuffle.partitions": _WINDOW_STATE_PARTITIONS}):
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": self.options.state_partitions}):
             self.each_batch(name, rows, store, mode="update")
         return table
 
+    def _offsets(self) -> list[str]:
+        """How far the queries have got in their sources."""
+        reports = filter(None, (query.lastProgress for query in self._queries))
+        return [source.endOffset for report in reports for source in report.sources]
+
     def _start(self, name: str, writer: DataStreamWriter, self_feeding: bool = False) -> None:
         if self.options.interval:
             writer = writer.trigger(processingTime=self.options.interval)

@@ -29,16 +29,17 @@ def monitor_fetch_stream(
         return top_per_group(counts, ["window_start", "fetches"], ["uri"], 10)
 
     with StreamJob(spark, data_dir, out_dir, options) as job:
+        job.refuse_late_limit()
         fetches = job.stream("fetch_log")
-        windows = job.limit_lateness(fetches).groupBy(F.window("ts", window))
-        totals = job.keep_windows("totals", windows.agg(F.count("*").alias("fetches")))
+        totals = job.keep_windows("totals", fetches.groupBy(F.window("ts", window)).agg(F.count("*").alias("fetches")))
         job.append_files("uris", fetches.select(single_line(F.col("uri")).alias("uri")), "text")
         by_count = _rank_uris_per_minute(job, "uris_by_count", fetches, ten_per_count)
-    return (
-        totals.read()
-        .selectExpr("'total' AS report", "window_start", "CAST(NULL AS STRING) AS uri", "fetches")
-        .union(by_count.read().selectExpr("'uri'", "window_start", "uri", "fetches"))
-    )
+
+        def reports() -> DataFrame:
+            total = totals.read().selectExpr("'total' AS report", "window_start", "STRING(NULL) AS uri", "fetches")
+            return total.union(by_count.read().selectExpr("'uri'", "window_start", "uri", "fetches"))
+
+        return job.result(reports)
 
 
 def top_uris_per_minute_stream(
@@ -51,7 +52,7 @@ def top_uris_per_minute_stream(
 
     with StreamJob(spark, data_dir, out_dir, options) as job:
         ranking = _rank_uris_per_minute(job, "top_uris", job.stream("fetch_log"), most_fetched)
-    return ranking.read()
+        return job.result(ranking.read)
 
 
 def count_total_fetched_stream(
@@ -61,14 +62,20 @@ def count_total_fetched_stream(
     options: StreamOptions = CATCH_UP,
     view: str = "fetched_uris",
 ) -> DataFrame:
-    """Count fetches per second and so far, and publish their uris as a one-column table and as the view `view`."""
+    """Count fetches per second and so far, and publish their uris as a one-column table.
+
+    The table can be queried as `view` while the job runs and afterwards.
+    """
     with StreamJob(spark, data_dir, out_dir, options) as job:
+        job.refuse_late_limit()
         fetches = job.stream("fetch_log")
         job.append_files("fetched_uris", fetches.select("uri"))
-        seconds = job.limit_lateness(fetches).groupBy(F.window("ts", "1 second"))
+        seconds = fetches.groupBy(F.window("ts", "1 second"))
         counts = job.keep_windows("counts", seconds.agg(F.count("*").alias("fetches")))
-    spark.read.schema("uri STRING").parquet(job.path("fetched_uris")).createOrReplaceTempView(view)
-    return with_running(counts.read(), ["window_start"], total_fetched=running_sum(F.col("fetches")))
+        return job.result(
+            lambda: with_running(counts.read(), ["window_start"], total_fetched=running_sum(F.col("fetches"))),
+            views={view: lambda: spark.read.schema("uri STRING").parquet(job.path("fetched_uris"))},
+        )
 
 
 def fetch_error_alerts_stream(
@@ -92,7 +99,8 @@ def fetch_error_alerts_stream(
                 F.count_if(is_timeout()).alias("timeouts"),
             ),
         )
-    return counts.read().where((F.col("fetches") >= min_fetches) & (2 * F.col("errors") > F.col("fetches")))
+        mostly_failed = (F.col("fetches") >= min_fetches) & (2 * F.col("errors") > F.col("fetches"))
+        return job.result(lambda: counts.read().where(mostly_failed))
 
 
 def crawl_stalls_stream(
@@ -118,7 +126,7 @@ def crawl_stalls_stream(
                 F.count_if(~F.col("ok")).alias("errors"),
             ),
         )
-    return activity_spells(cells.read(), max_gap_seconds * SECOND)
+        return job.result(lambda: activity_spells(cells.read(), max_gap_seconds * SECOND))
 
 
 def fetch_late_arrivals_stream(
@@ -132,16 +140,17 @@ def fetch_late_arrivals_stream(
     delay = F.unix_micros("ts") - F.col("crawl_date")
     late = delay > max_delay_minutes * MINUTE
     with StreamJob(spark, data_dir, out_dir, options) as job:
+        job.refuse_late_limit()
         fetches = job.stream("fetch_log")
         job.append_files("late_rows", fetches.where(late))
-        dated = job.limit_lateness(fetches.withColumn("fetched_at", F.timestamp_micros("crawl_date")), "fetched_at")
+        dated = fetches.withColumn("fetched_at", F.timestamp_micros("crawl_date"))
         counts = job.keep_windows(
             "counts",
             dated.groupBy(F.window("fetched_at", "1 minute")).agg(
                 F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"), F.max(delay).alias("max_delay_us")
             ),
         )
-    return counts.read()
+        return job.result(counts.read)
 
 
 def _rank_uris_per_minute(

@@ -1,5 +1,7 @@
 """Streams over arriving posts: trends, daily author ranks, alerts and a growing search index."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from linkwake.functions.times import HOUR, bucket_start, utc_date
 from linkwake.operators.ordering import top_per_group
 from linkwake.operators.skew import lookup_join
 from linkwake.operators.text.index import TermIndex, document_frequencies
-from linkwake.operators.text.mentions import mention_links, rank_authors
+from linkwake.operators.text.mentions import first_days, mention_links, rank_authors_by_day
 from linkwake.operators.text.posts import valid_posts
 from linkwake.operators.text.search import best_hits, matching_all_terms, search
 from linkwake.sources.scratch import materialize
@@ -16,6 +18,9 @@ from linkwake.sources.tables import AppendTable, DailyTable, KeyedTable, aggrega
 from linkwake.streaming.job import CATCH_UP, StreamJob, StreamOptions
 from linkwake.streaming.windows import WindowRanking
 
+# A loop holds one copy of the graph for each of its days.
+_DAYS_PER_LOOP = 32
+
 
 def trending_mentions_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = CATCH_UP, count: int = 10
@@ -39,7 +44,7 @@ def trending_mentions_stream(
         )
         links = mention_links(valid_posts(job.stream("post_lines")), bucket_start("ts", HOUR).alias("slot")).dropna()
         job.each_batch("trends", links, lambda arrived, batch: ranking.update(arrived.distinct(), batch))
-    return ranking.read().withColumnRenamed("window_start", "hour_start")
+        return job.result(lambda: ranking.read().withColumnRenamed("window_start", "hour_start"))
 
 
 def author_rank_daily_stream(
@@ -47,26 +52,46 @@ def author_rank_daily_stream(
 ) -> DataFrame:
     """Grow the mention graph and publish the author ranks as they stood at the end of each day.
 
-    The graph remembers the first day of every edge. A micro-batch ranks again the days from its earliest post on.
+    The graph remembers the first day of every user and edge. A micro-batch ranks only the days that are new or whose
+    graph it changes, and ranks them together.
     """
     with StreamJob(spark, data_dir, out_dir, options) as job:
         first_day = aggregated(["src", "dst"], F.min)
         graph = KeyedTable(spark, job.path("graph"), "src BIGINT, dst BIGINT, day DATE", first_day)
         days = KeyedTable(spark, job.path("days"), "day DATE", last_wins(["day"]))
         ranks = DailyTable(spark, job.path("ranks"), "user_id BIGINT, rank DOUBLE, rank_day DATE", "rank_day")
+        due = AppendTable(spark, job.path("due_days"), "day DATE")
 
-        def rank_step(arrived: DataFrame, batch: str) -> None:
-            links = materialize(arrived.distinct())
-            graph.upsert(links, batch)
-            days.upsert(links.select("day").distinct(), batch, unique=True)
-            earliest = links.agg(F.min("day")).first()[0]
-            for (day,) in days.read().where(F.col("day") >= earliest).collect():
-                ranked = rank_authors(graph.read_unmerged().where(F.col("day") <= day))
-                ranks.replace_days(ranked.withColumn("rank_day", F.lit(day)))
+        def rank_step(links: DataFrame, batch: str) -> None:
+            links = materialize(links.distinct())
+            # Stored first, because a replay could no longer tell what the batch has changed.
+            due_days = due.append(_changed_days(links, graph.read_unmerged(), days.read_unmerged()), batch)
+            graph.upsert(first_days(links), batch, unique=True)
+            days.upsert(due_days, batch, unique=True)
+            for some_days in batched(sorted(day for (day,) in due_days.collect()), _DAYS_PER_LOOP):
+                ranks.replace_days(rank_authors_by_day(graph.read(), some_days), f"{batch}-from-{some_days[0]}")
 
         links = mention_links(valid_posts(job.stream("post_lines")), utc_date("ts").alias("day"))
         job.each_batch("rank", links, rank_step)
-    return ranks.read().select("rank_day", "user_id", "rank")
+        return job.result(lambda: ranks.read().select("rank_day", "user_id", "rank"))
+
+
+def _changed_days(links: DataFrame, graph: DataFrame, known_days: DataFrame) -> DataFrame:
+    """The new days among the links', and the known ones on which a user or an edge now exists that did not."""
+    # No edge leads from a user to themselves, so that pair can stand for the user.
+    arrived, stored = (side.withColumn("dst", F.coalesce("dst", "src")) for side in (first_days(links), graph))
+    earlier = (
+        lookup_join(arrived, stored.withColumnRenamed("day", "stored_day"), ["src", "dst"], "left")
+        .groupBy("src", "dst", "day")
+        .agg(F.min("stored_day").alias("stored_day"))
+        .where("stored_day IS NULL OR day < stored_day")
+        .select("day", "stored_day")
+        .distinct()
+    )
+    calendar = F.lit([day for (day,) in known_days.distinct().collect()]).cast("array<date>")
+    in_between = "known >= day AND (stored_day IS NULL OR known < stored_day)"
+    gained = earlier.withColumn("known", F.explode(calendar)).where(in_between)
+    return links.select("day").subtract(known_days).union(gained.select("known")).distinct()
 
 
 def saved_search_alerts_stream(
@@ -83,7 +108,7 @@ def saved_search_alerts_stream(
             alerts.append(lookup_join(first_matches, alerts.read().select(*alert), alert, "left_anti"), batch)
 
         job.each_batch("alert", valid_posts(job.stream("post_lines")).select("line_no", "post_id", "text"), alert_step)
-    return alerts.read()
+        return job.result(alerts.read)
 
 
 class GrowingIndex:
