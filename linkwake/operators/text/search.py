@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkwake.functions.terms import term_counts, terms, tf_weight
+from linkwake.functions.terms import ASCII_TERM, term_counts, terms, tf_weight
 from linkwake.functions.times import floor_div
 from linkwake.operators.ordering import running_sum, top_per_group, with_position, with_running
 from linkwake.operators.skew import skew_join
@@ -29,7 +29,26 @@ def query_vectors(index: TermIndex, queries: DataFrame, strict: bool = False) ->
     Terms that no document holds, or that all do, cannot tell documents apart. They are left out, or, if `strict`,
     their whole query is.
     """
-    return _unit_vectors(index, queries.select("query_id", F.inline(term_counts("query_text", index.pattern))), strict)
+    return unit_vectors(index.vocabulary, query_terms(queries, index.pattern), strict)
+
+
+def query_terms(queries: DataFrame, pattern: str = ASCII_TERM) -> DataFrame:
+    """(query_id, term, tf) for the distinct terms of each query."""
+    return queries.select("query_id", F.inline(term_counts("query_text", pattern)))
+
+
+def unit_vectors(vocabulary: DataFrame, counted: DataFrame, strict: bool = False) -> DataFrame:
+    """`query_vectors` from (query_id, term, tf) and the vocabulary's rows for those terms."""
+    raw = F.zeroifnull(tf_weight("tf") * F.col("idf"))
+    query = Window.partitionBy("query_id")
+    vectors = skew_join(counted, vocabulary, "term", "left").select(
+        "query_id",
+        "term",
+        "idf",
+        F.try_divide(raw, F.sqrt(F.sum(raw * raw).over(query))).alias("weight"),
+        ((F.min(raw).over(query) if strict else raw) > 0).alias("usable"),
+    )
+    return materialize(vectors.where("usable").drop("usable"))
 
 
 def cosine_hits(index: TermIndex, vectors: DataFrame) -> DataFrame:
@@ -65,27 +84,6 @@ def paged_hits(index: TermIndex, queries: DataFrame, page_size: int = 10) -> Dat
     )
 
 
-def search_by_author_rank(index: TermIndex, ranks: DataFrame, queries: DataFrame, count: int = 50) -> DataFrame:
-    """Each strict query's best documents, zero scores included, with equal scores ordered by their author's rank.
-
-    Needs post_id, user_id and text in the index.
-    """
-    vectors = query_vectors(index, queries, strict=True)
-    # Zero scores are ordered by line_no, so only the first `count` documents can ever fill up a short list.
-    first_lines = [row.line_no for row in index.documents.select("line_no").orderBy("line_no").take(count)]
-    fillers = vectors.select("query_id").distinct()
-    fillers = fillers.select("query_id", F.explode(F.lit(first_lines).cast("array<bigint>")), F.lit(0.0))
-    candidates = best_hits(cosine_hits(index, vectors), count).drop("position").union(fillers)
-    kept = materialize(best_hits(candidates.groupBy("query_id", "line_no").agg(F.max("score").alias("score")), count))
-
-    described = kept.join(index.documents, "line_no").join(ranks.withColumnRenamed("rank", "author_rank"), "user_id")
-    by_score, by_line = hit_order()
-    order = [by_score, F.round("author_rank", RANK_DECIMALS).desc(), by_line]
-    return top_per_group(described, ["query_id"], order, count).select(
-        "query_id", "position", "line_no", "post_id", "score", "author_rank", "text"
-    )
-
-
 def summarize_hits(index: TermIndex, queries: DataFrame, count: int = 10) -> DataFrame:
     """Per query: its number of hits, the first post ids and the best hit's user name. Needs post_id and user_name."""
     hits = materialize(search(index, queries))
@@ -114,7 +112,7 @@ def similar_to_best_hit(index: TermIndex, queries: DataFrame, count: int = 10) -
     post_ids = index.documents.select("line_no", "post_id")
     anchors = materialize(best_hits(search(index, queries), 1).select("query_id", "line_no").join(post_ids, "line_no"))
     anchor_terms = index.postings.join(anchors, "line_no").select("query_id", "term", "tf")
-    similar = cosine_hits(index, _unit_vectors(index, anchor_terms)).join(post_ids, "line_no")
+    similar = cosine_hits(index, unit_vectors(index.vocabulary, anchor_terms)).join(post_ids, "line_no")
     named = anchors.selectExpr("query_id", "line_no AS anchor_line_no", "post_id AS anchor_post_id")
     others = skew_join(similar, named, "query_id").where("post_id != anchor_post_id")
     return top_per_group(others, ["query_id"], hit_order(), count).selectExpr(
@@ -185,16 +183,3 @@ def ranking_quality(hits: DataFrame, labels: DataFrame) -> DataFrame:
             F.expr(f"try_divide(sum(if({found}, relevant_so_far / place, 0)), sum(label)) AS average_precision"),
         )
     )
-
-
-def _unit_vectors(index: TermIndex, counted: DataFrame, strict: bool = False) -> DataFrame:
-    raw = F.zeroifnull(tf_weight("tf") * F.col("idf"))
-    query = Window.partitionBy("query_id")
-    vectors = skew_join(counted, index.vocabulary, "term", "left").select(
-        "query_id",
-        "term",
-        "idf",
-        F.try_divide(raw, F.sqrt(F.sum(raw * raw).over(query))).alias("weight"),
-        ((F.min(raw).over(query) if strict else raw) > 0).alias("usable"),
-    )
-    return materialize(vectors.where("usable").drop("usable"))

@@ -1,6 +1,5 @@
 """Batch jobs that index the posts and answer the saved searches."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +7,19 @@ from pyspark.sql import functions as F
 
 from linkwake.functions.terms import UNICODE_TERM
 from linkwake.operators.text import search
+from linkwake.operators.text.associations import associated_terms
 from linkwake.operators.text.index import TermIndex, write_by_term
 from linkwake.operators.text.mentions import mention_links, rank_authors
+from linkwake.operators.text.passages import PassageStore
+from linkwake.operators.text.store import SearchStore
 from linkwake.plans.posts import read_posts, store_posts
+from linkwake.sources.buckets import ROWS_PER_BUCKET
 from linkwake.sources.inputs import read_table
-from linkwake.sources.scratch import output_folder, write_table
+from linkwake.sources.scratch import output_folder
 from linkwake.sources.tables import AppendTable, VersionedTable
 
 PAGED_HITS = "query_id BIGINT, position BIGINT, page_no BIGINT, line_no BIGINT, post_id STRING, score DOUBLE"
 
-_MIN_PAGES_PER_STEP = 1000
-_MAX_EXPORT_STEPS = 10
-
-log = logging.getLogger(__name__)
-
 
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of the posts with document frequency and inverse document frequency."""
@@ -34,31 +32,15 @@ def tfidf_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_by_term(weights, f"{output_folder(spark, out_dir)}/weights")
 
 
-def build_search_store(lines: DataFrame, store_dir: str) -> None:
+def build_search_store(lines: DataFrame, store_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """From (line_no, line) JSON posts, store all that `answer_from_store` needs: posts, index and author ranks."""
     posts = store_posts(lines, f"{store_dir}/posts").accepted
-    index = TermIndex.build(posts)
-    write_by_term(index.postings, f"{store_dir}/postings")
-    write_table(index.vocabulary, f"{store_dir}/vocabulary")
-    write_table(index.lengths(), f"{store_dir}/lengths")
-    ranks = write_table(rank_authors(mention_links(posts)), f"{store_dir}/author_ranks")
-    log.info("ranked %d users", ranks.count())
+    SearchStore(lines.sparkSession, store_dir).build(posts, rows_per_bucket)
 
 
 def answer_from_store(store_dir: str, queries: DataFrame, count: int = 50) -> DataFrame:
     """Each (query_id, query_text)'s best posts from a stored index, equal scores ordered by author rank."""
-    posts, postings, vocabulary, lengths, ranks = (
-        queries.sparkSession.read.schema(schema).parquet(f"{store_dir}/{table}")
-        for table, schema in {
-            "posts": "line_no BIGINT, post_id BIGINT, user_id BIGINT, text STRING, side STRING",
-            "postings": "line_no BIGINT, term STRING, tf INT",
-            "vocabulary": "term STRING, df BIGINT, idf DOUBLE",
-            "lengths": "line_no BIGINT, length DOUBLE",
-            "author_ranks": "user_id BIGINT, rank DOUBLE",
-        }.items()
-    )
-    index = TermIndex(posts.where("side = 'accepted'"), postings, vocabulary, lengths)
-    return search.search_by_author_rank(index, ranks, queries, count)
+    return SearchStore(queries.sparkSession, store_dir).answer(queries, count)
 
 
 def search_with_author_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,13 +54,16 @@ def search_paged_export(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    pages_per_step: int | None = None,
-    on_step: Callable[[DataFrame], object] | None = None,
+    pages_per_step: int = 10_000,
+    on_step: Callable[[DataFrame, str], object] | None = None,
 ) -> DataFrame:
     """Export every hit of each saved search, best first, in pages of ten.
 
-    The hits are stored once. Each step then publishes the next range of pages of all searches, under a name that
-    records how far the export has come, so a stopped export goes on at the next page. `on_step` sees each range.
+    The hits are stored once. Each step then publishes the next `pages_per_step` pages of all searches, under a name
+    that records how far the export has come, so a stopped export goes on at the next page.
+
+    `on_step` is given each step's rows and name, and the step counts as delivered once it returns. If it is stopped
+    before that, the next run gives it the same rows under the same name again.
     """
     folder = output_folder(spark, out_dir)
     stored = VersionedTable(spark, f"{folder}/hits", PAGED_HITS)
@@ -87,14 +72,22 @@ def search_paged_export(
         stored.replace(search.paged_hits(index, _queries(spark, data_dir)).sortWithinPartitions("query_id", "position"))
     hits = stored.read()
     page_count = hits.agg(F.zeroifnull(F.max("page_no") + 1)).first()[0]
-    step = pages_per_step or max(_MIN_PAGES_PER_STEP, page_count // _MAX_EXPORT_STEPS + 1)
-
     export = AppendTable(spark, f"{folder}/export", PAGED_HITS)
-    next_page = max((int(name.removeprefix("until-")) for name in export.parts()), default=0)
-    for first in range(next_page, page_count, step):
-        pages = export.append(hits.where(F.col("page_no").between(first, first + step - 1)), f"until-{first + step}")
-        if on_step:
-            on_step(pages)
+    receipts = AppendTable(spark, f"{folder}/receipts", "hits BIGINT")
+
+    def deliver(name: str) -> None:
+        if on_step and name not in receipts.parts():
+            on_step(export.part(name), name)
+            receipts.append(export.part(name).agg(F.count("*").alias("hits")), name)
+
+    next_page = 0
+    for name in export.parts():
+        deliver(name)
+        next_page = int(name.removeprefix("until-"))
+    for first in range(next_page, page_count, pages_per_step):
+        end = first + pages_per_step
+        export.append(hits.where(F.col("page_no").between(first, end - 1)), f"until-{end}")
+        deliver(f"until-{end}")
     return export.read()
 
 
@@ -129,5 +122,17 @@ def search_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.ranking_quality(search.search(index, queries), labels)
 
 
+def search_phrase_passages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store where words stand in the posts, and give each saved search's phrase matches and tightest passages."""
+    store = PassageStore(spark, output_folder(spark, out_dir))
+    store.build(read_posts(spark, data_dir))
+    return store.answer(_queries(spark, data_dir))
+
+
+def term_associations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """A thesaurus from the posts: for every term, the terms most strongly tied to it, to widen searches with."""
+    return associated_terms(TermIndex.build(read_posts(spark, data_dir)), count)
+
+
 def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_queries")

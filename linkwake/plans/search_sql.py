@@ -1,6 +1,6 @@
 """What the jobs in `search` return, as DuckDB SQL."""
 
-from linkwake.functions.terms import UNICODE_TERM
+from linkwake.functions.terms import ASCII_TERM, UNICODE_TERM
 from linkwake.plans.shared_sql import author_ranks, ranked_hits
 
 TERM_IDF = f"WITH {ranked_hits()} SELECT term, df, idf FROM vocabulary"
@@ -84,3 +84,45 @@ SELECT query_id, count(*) AS judged, count(*) FILTER (label = 1) AS relevant, co
     coalesce(sum(share), 0) / nullif(relevant, 0) AS average_precision
 FROM judged_pairs LEFT JOIN found_relevant USING (query_id, line_no) GROUP BY query_id
 """
+
+SEARCH_PHRASE_PASSAGES = f"""
+WITH {ranked_hits()},
+pairs AS (
+    SELECT query_id, line_no, regexp_extract_all(lower(text), '{ASCII_TERM}') AS words,
+        regexp_extract_all(lower(query_text), '{ASCII_TERM}') AS phrase
+    FROM full_matches JOIN posts USING (line_no) JOIN search_queries USING (query_id)
+),
+occurrences AS (
+    SELECT * FROM (
+        SELECT query_id, line_no, phrase, unnest(words) AS word, generate_subscripts(words, 1) AS pos FROM pairs
+    )
+    WHERE list_contains(phrase, word)
+),
+passages AS (
+    SELECT query_id, line_no, start, max(nearest) - start + 1 AS span
+    FROM (
+        SELECT query_id, line_no, len(list_distinct(a.phrase)) AS needed, a.pos AS start, b.word, min(b.pos) AS nearest
+        FROM occurrences AS a JOIN occurrences AS b USING (query_id, line_no) WHERE b.pos >= a.pos GROUP BY ALL
+    )
+    GROUP BY query_id, line_no, start HAVING count(*) = max(needed)
+    QUALIFY row_number() OVER (PARTITION BY query_id, line_no ORDER BY span, start) = 1
+)
+SELECT query_id, line_no, CAST(start - 1 AS INT) AS first_pos, CAST(span AS INT) AS span,
+    array_to_string(words[greatest(start - 3, 1):start + span + 2], ' ') AS snippet,
+    CAST(len(list_filter(words, lambda word, i: words[i:i + len(phrase) - 1] = phrase)) AS INT) AS phrase_hits
+FROM passages JOIN pairs USING (query_id, line_no)
+"""
+
+TERM_ASSOCIATIONS = f"""
+WITH {ranked_hits()},
+held AS (SELECT line_no, term, df, (SELECT count(*) FROM posts) AS n FROM counts JOIN vocabulary USING (term)),
+associated AS (
+    SELECT a.term, b.term AS related_term, count(*) AS together,
+        ln(a.n * together / (a.df * b.df)) / ln(a.n / together) AS score
+    FROM held AS a JOIN held AS b ON a.line_no = b.line_no AND a.term != b.term
+    GROUP BY a.term, b.term, a.df, b.df, a.n HAVING together >= 5 AND a.n * together > a.df * b.df
+)
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY round(score, 9) DESC, related_term) AS INT) AS position,
+    related_term, together, score
+FROM associated QUALIFY position <= 10
+"""
