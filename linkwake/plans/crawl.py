@@ -14,10 +14,13 @@ from linkwake.operators.crawl.answers import (
     current_answers,
     judge_answers,
     latency_quantiles,
+    prepared_answers,
     recorded_answers,
 )
+from linkwake.operators.crawl.best_first import BestFirstCrawl
 from linkwake.operators.crawl.fetching import BATCH_SIZE, fetch_entries, in_batches
 from linkwake.operators.crawl.stores import Frontier
+from linkwake.operators.crawl.throughput import REPORT_EVERY
 from linkwake.operators.crawl.timeouts import slow_entries, timeout_culprits, timeout_losses
 from linkwake.operators.graph.traversal import breadth_first_levels
 from linkwake.sources.inputs import read_table
@@ -68,6 +71,23 @@ def crawl_depth_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_best_first(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    budget: int | None = None,
+    answers: AnswerSource | None = None,
+    report_every: int = REPORT_EVERY,
+) -> DataFrame:
+    """Crawl from the start accounts with a budget of fetches at a time, taking the most often listed accounts next.
+
+    `answers` replaces the recorded API calls. See `BestFirstCrawl`.
+    """
+    source = answers or prepared_answers(read_table(spark, data_dir, "api_responses"))
+    crawl = BestFirstCrawl(spark, output_folder(spark, out_dir), source, report_every)
+    return crawl.run(read_table(spark, data_dir, "start_ids"), budget)
+
+
 def api_call_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge every recorded call by status, error member and shape, and quarantine the unusable ones."""
     columns = ["call_id", "account_id", "kind", "verdict", "error_code"]

@@ -15,6 +15,8 @@ from linkwake.streaming import (
     monitoring_sql,
     posts,
     posts_sql,
+    progress,
+    progress_sql,
     upserts,
     upserts_sql,
 )
@@ -46,6 +48,8 @@ STATEMENTS = {
     posts.author_rank_daily_stream: posts_sql.AUTHOR_RANK_DAILY,
     posts.saved_search_alerts_stream: posts_sql.SAVED_SEARCH_ALERTS,
     posts.search_index_update_stream: posts_sql.SEARCH_INDEX_UPDATE,
+    progress.crawl_state_stream: progress_sql.CRAWL_STATE,
+    progress.crawl_lag_stream: progress_sql.CRAWL_LAG,
 }
 FREE_WHEN_CUT = {frontier.frontier_dedup_stream: ("seq",), posts.saved_search_alerts_stream: ("line_no",)}
 FED_BY_THEIR_OWN_FRONTIER = (crawl.crawl_inject_and_fetch, crawl.crawl_feedback_stream)
@@ -63,8 +67,6 @@ def check(spark, job, data_dir):
 def check_cut_and_stopped(spark, job, folder):
     tables = made_up.odd_tables()
     streamed = ["api_responses"] if job is calls.api_call_pairing_stream else STREAMED_TABLES
-    if job is crawl.fetch_frontier_stream:
-        tables["frontier"].sort()
     data, out = folder / job.__name__ / "data", str(folder / job.__name__ / "out")
 
     def run():
