@@ -1,11 +1,14 @@
 """What the fetch log says about accounts: their current profile and friends, and how those changed."""
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.functions.fetches import friend_list, is_success
 from linkwake.functions.strict_json import json_integer, json_member, json_string, with_json_object
 from linkwake.operators.ordering import greatest_before, running_sum, with_running
+from linkwake.sources.scratch import materialize_measured
 
 # The order of an account's fetches; the last one is current.
 FETCH_ORDER = ("crawl_date", "seq")
@@ -42,6 +45,35 @@ def typed_profiles(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def audience_report(profiles: DataFrame) -> DataFrame:
+    """`typed_profiles` counted by country, city, sex and decade of birth, with subtotals that say 'all' for a field.
+
+    The median is exact. It is taken from counts per number of followers, of which there are few beside the accounts.
+    """
+    decade = (F.col("birth_year") - F.col("birth_year") % 10).alias("birth_decade")
+    cells, measured = materialize_measured(
+        profiles.groupBy("country", "city", "sex", decade, "followers").agg(
+            F.count("*").alias("size"), F.sum("friend_count").alias("friends")
+        ),
+        total=F.sum("size"),
+    )
+    fields = ["country", "city", "sex", "birth_decade"]
+    choices = product([[], ["country"], ["country", "city"]], [[], ["sex"]], [[], ["birth_decade"]])
+
+    def label(field: str) -> Column:
+        value = F.coalesce(F.col(field).cast("string"), F.lit("unknown"))
+        return F.when(F.grouping(field) == 1, "all").otherwise(value).alias(field)
+
+    groups = cells.groupingSets([place + sex + age for place, sex, age in choices], *fields).agg(
+        F.struct(*map(label, fields)).alias("labels"),
+        F.sum("size").alias("accounts"),
+        (F.sum("size") / (measured["total"] or 1)).alias("share"),
+        (F.sum("friends") / F.sum("size")).alias("mean_friends"),
+        F.percentile("followers", 0.5, F.col("size")).alias("median_followers"),
+    )
+    return groups.select("labels.*", "accounts", "share", "mean_friends", "median_followers")
+
+
 def name_history(fetch_log: DataFrame) -> DataFrame:
     """One row per account and unbroken run of the same name, with the time it was in force."""
     fetches = successes(fetch_log).select("account_id", *FETCH_ORDER, "name")

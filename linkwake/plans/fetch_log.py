@@ -44,3 +44,8 @@ def profile_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friends that each account gained and lost between one fetch and the next."""
     return profiles.friend_changes(read_table(spark, data_dir, "fetch_log"))
+
+
+def profile_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the crawled population by place, sex and decade of birth, with all subtotals."""
+    return profiles.audience_report(profiles.typed_profiles(read_table(spark, data_dir, "fetch_log")))

@@ -1,7 +1,7 @@
 """What the jobs in `fetch_log` return, as DuckDB SQL."""
 
 from linkwake.functions.times import HOUR, MINUTE
-from linkwake.plans.shared_sql import IS_TIMEOUT, SUCCESSES, account_of, bucket
+from linkwake.plans.shared_sql import IS_TIMEOUT, SUCCESSES, TYPED_PROFILES, account_of, bucket
 
 FETCH_LOG_COMPACTION = """
 SELECT min(seq) AS seq, uri, CAST(make_timestamp(crawl_date) AS DATE) AS crawl_day, count(*) AS copies
@@ -75,3 +75,16 @@ SELECT account_id, seq, crawl_date, friend_id, if(list_contains(friends, friend_
 FROM (SELECT *, unnest(list_concat(friends, earlier)) AS friend_id FROM compared)
 WHERE list_contains(friends, friend_id) != list_contains(earlier, friend_id)
 """
+
+_AUDIENCE_LABELS = ", ".join(
+    f"CASE WHEN grouping(p.{field}) = 1 THEN 'all' ELSE coalesce(CAST(p.{field} AS VARCHAR), 'unknown') END AS {field}"
+    for field in ("country", "city", "sex", "birth_decade")
+)
+
+PROFILE_AUDIENCE_REPORT = f"""
+WITH {TYPED_PROFILES}
+SELECT {_AUDIENCE_LABELS}, count(*) AS accounts, count(*) / (SELECT count(*) FROM profiles) AS share,
+    avg(friend_count) AS mean_friends, median(CAST(followers AS DOUBLE)) AS median_followers
+FROM (SELECT *, birth_year // 10 * 10 AS birth_decade FROM profiles) AS p
+GROUP BY ROLLUP (p.country, p.city), CUBE (p.sex, p.birth_decade) HAVING count(*) > 0
+"""

@@ -10,11 +10,13 @@ from linkwake.operators.crawl.friend_graph import FriendGraph, degree_distributi
 from linkwake.operators.crawl.profiles import FETCH_ORDER, latest_profiles
 from linkwake.operators.graph.communities import count_triangles, mutual_edges, propagate_labels
 from linkwake.operators.graph.components import connected_components
+from linkwake.operators.graph.cores import core_numbers
 from linkwake.operators.graph.link_text import adjacency_line
 from linkwake.operators.graph.pagerank import delta_pagerank, proximity_rank
 from linkwake.operators.graph.stationary import stationary_pagerank
 from linkwake.operators.graph.traversal import estimated_reach
 from linkwake.operators.graph.two_hop import two_hop_graph
+from linkwake.operators.ordering import running_sum, with_running
 from linkwake.operators.skew import skew_join
 from linkwake.sources.inputs import read_table
 from linkwake.sources.scratch import materialize, output_folder, write_table
@@ -102,6 +104,14 @@ def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def friend_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate the network's dense core from its fringe: each account's core number, and the size of that core."""
+    graph = _friend_graph(spark, data_dir)
+    cores = materialize(graph.fetched().join(core_numbers(graph.edges()), "id", "full").fillna({"core": 0}))
+    sizes = with_running(cores.groupBy("core").count(), [F.desc("core")], core_accounts=running_sum(F.col("count")))
+    return skew_join(cores, materialize(sizes), "core").selectExpr("id AS account_id", "INT(core)", "core_accounts")
+
+
 def friend_suggestions(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For each crawled account, the friends of friends that most of its friends list."""
     best = two_hop_graph(_friend_graph(spark, data_dir).edges()).best(count, score=F.col("shared_friends"))

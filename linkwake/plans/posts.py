@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkwake.operators.text import mentions
 from linkwake.operators.text.index import TermIndex
 from linkwake.operators.text.posts import parse_posts, valid_posts
+from linkwake.operators.text.reposts import repost_cascades
 from linkwake.operators.text.search import leading_terms, matching_all_terms
 from linkwake.sources.inputs import read_table
 from linkwake.sources.quarantine import Screened, screen
@@ -70,3 +71,8 @@ def author_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each author by the five terms that weigh most across their posts."""
     index = TermIndex.build(read_posts(spark, data_dir), "user_id")
     return leading_terms(index, index.documents, by="user_id")
+
+
+def post_repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace reposts back to the post they quote, and measure how widely and how fast each one spread."""
+    return repost_cascades(read_posts(spark, data_dir))

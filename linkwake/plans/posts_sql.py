@@ -65,3 +65,22 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(weig
     term, weight, posts
 FROM totals WHERE weight > 0 QUALIFY position <= 5
 """
+
+POST_REPOST_CASCADES = f"""
+WITH {POSTS},
+firsts AS (FROM posts QUALIFY line_no = min(line_no) OVER (PARTITION BY post_id)),
+reposts AS (
+    SELECT line_no, ts, user_id, mentions[1].id AS source_id, substr(text, length(prefix) + 1) AS quoted
+    FROM (SELECT *, 'RT @' || mentions[1].name || ': ' AS prefix FROM firsts) WHERE starts_with(text, prefix)
+),
+timed AS (
+    SELECT *, count(*) OVER (
+        PARTITION BY source_id, quoted ORDER BY epoch_us(ts) RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING
+    ) AS in_hour
+    FROM reposts
+),
+originals AS (SELECT user_id AS source_id, text AS quoted, min(line_no) AS original_line_no FROM firsts GROUP BY ALL)
+SELECT min(line_no) AS first_line_no, source_id, original_line_no, count(*) AS reposts,
+    count(DISTINCT user_id) AS reposters, min(ts) AS first_ts, max(ts) AS last_ts, max(in_hour) AS peak_reposts
+FROM timed LEFT JOIN originals USING (source_id, quoted) GROUP BY source_id, quoted, original_line_no
+"""

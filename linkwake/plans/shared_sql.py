@@ -89,6 +89,18 @@ latest AS (
 edges AS (SELECT account_id AS src, unnest(friends) AS dst FROM latest),
 members AS (SELECT account_id FROM latest UNION SELECT dst FROM edges)"""
 
+TYPED_PROFILES = f"""{FRIEND_GRAPH},
+profiles AS (
+    SELECT account_id, crawl_date, name, CAST(coalesce(len(friends), 0) AS INT) AS friend_count,
+        {json_integer("profile", "$.sex")} AS sex,
+        {json_integer("profile", "$.country")} AS country,
+        {json_integer("profile", "$.city")} AS city,
+        {json_integer("profile", "$.counters.followers")} AS followers,
+        CASE WHEN regexp_full_match(bdate, '[0-9][0-9]?[.][0-9][0-9]?[.][0-9]{{4}}')
+            THEN CAST(right(bdate, 4) AS INT) END AS birth_year
+    FROM (SELECT *, {json_object("json")} AS profile, {json_string("profile", "$.bdate")} AS bdate FROM latest)
+)"""
+
 UNVISITED_OUTLINKS = f"""
 outlinks AS (
     SELECT seq, ts, CAST(place - 1 AS INT) AS friend_pos, {uri_of("friend")} AS uri

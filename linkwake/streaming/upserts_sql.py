@@ -1,6 +1,6 @@
 """What the jobs in `upserts` return once they have caught up, as DuckDB SQL."""
 
-from linkwake.plans.shared_sql import FRIEND_GRAPH, IS_TIMEOUT, json_integer, json_object, json_string
+from linkwake.plans.shared_sql import IS_TIMEOUT, TYPED_PROFILES
 
 VISITED_UPSERT = f"""
 WITH written AS (SELECT uri, arg_max(crawl_date, seq) AS new_date FROM fetch_log WHERE NOT {IS_TIMEOUT} GROUP BY uri)
@@ -14,14 +14,4 @@ SELECT uri, seq, crawl_date, ok, data.name AS name, error_msg
 FROM fetch_log QUALIFY seq = max(seq) OVER (PARTITION BY uri)
 """
 
-PROFILE_TABLE_MERGE = f"""
-WITH {FRIEND_GRAPH}
-SELECT account_id, crawl_date, name, CAST(coalesce(len(friends), 0) AS INT) AS friend_count,
-    {json_integer("profile", "$.sex")} AS sex,
-    {json_integer("profile", "$.country")} AS country,
-    {json_integer("profile", "$.city")} AS city,
-    {json_integer("profile", "$.counters.followers")} AS followers,
-    CASE WHEN regexp_full_match(bdate, '[0-9][0-9]?[.][0-9][0-9]?[.][0-9]{{4}}') THEN CAST(right(bdate, 4) AS INT) END
-        AS birth_year
-FROM (SELECT *, {json_object("json")} AS profile, {json_string("profile", "$.bdate")} AS bdate FROM latest)
-"""
+PROFILE_TABLE_MERGE = f"WITH {TYPED_PROFILES} FROM profiles"

@@ -41,6 +41,7 @@ STATEMENTS = {
     fetch_log.fetch_error_breakdown: fetch_log_sql.FETCH_ERROR_BREAKDOWN,
     fetch_log.repeat_fetch_waste: fetch_log_sql.REPEAT_FETCH_WASTE,
     fetch_log.crawl_discovery_curve: fetch_log_sql.CRAWL_DISCOVERY_CURVE,
+    fetch_log.profile_audience_report: fetch_log_sql.PROFILE_AUDIENCE_REPORT,
     links.pagerank_bulk: links_sql.PAGERANK_BULK,
     links.pagerank_delta: links_sql.PAGERANK_DELTA,
     links.link_adjacency_export: links_sql.LINK_ADJACENCY_EXPORT,
@@ -63,6 +64,7 @@ STATEMENTS = {
     posts.user_names_latest: posts_sql.USER_NAMES_LATEST,
     posts.topic_author_rank: posts_sql.TOPIC_AUTHOR_RANK,
     posts.author_keywords: posts_sql.AUTHOR_KEYWORDS,
+    posts.post_repost_cascades: posts_sql.POST_REPOST_CASCADES,
     search.search_with_author_rank: search_sql.SEARCH_WITH_AUTHOR_RANK,
     search.search_paged_export: search_sql.SEARCH_PAGED_EXPORT,
     search.search_hit_summary: search_sql.SEARCH_HIT_SUMMARY,
@@ -72,6 +74,8 @@ STATEMENTS = {
     search.search_more_like_this: search_sql.SEARCH_MORE_LIKE_THIS,
     search.search_experts: search_sql.SEARCH_EXPERTS,
     search.search_quality_report: search_sql.SEARCH_QUALITY_REPORT,
+    search.search_phrase_passages: search_sql.SEARCH_PHRASE_PASSAGES,
+    search.term_associations: search_sql.TERM_ASSOCIATIONS,
 }
 FREE_COLUMNS = {crawl.batch_fetch_profiles: ("error_msg",)}
 

@@ -121,6 +121,26 @@ def test_components_longer_than_the_step_limit(spark):
     assert sorted(found) == sorted(expected_components(vertices, edges))
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
+def test_core_numbers_equal_those_of_peeling(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    if tables == "odd_dir":
+        request.getfixturevalue("as_if_large")
+    members, edges = friend_graph(data_dir)
+    neighbours, cores, level = {member: set() for member in members}, {}, 0
+    for src, dst in edges:
+        neighbours[src].add(dst)
+        neighbours[dst].add(src)
+    while neighbours:
+        loosest = min(neighbours, key=lambda member: len(neighbours[member]))
+        level = cores[loosest] = max(level, len(neighbours[loosest]))
+        for other in neighbours.pop(loosest):
+            neighbours[other].remove(loosest)
+    sizes = {core: sum(other >= core for other in cores.values()) for core in set(cores.values())}
+    expected = sorted((member, core, sizes[core]) for member, core in cores.items())
+    assert sorted(friends.friend_core_numbers(spark, data_dir).collect()) == expected
+
+
 def test_levels_have_no_depth_limit(spark):
     edges = [*pairwise(range(17)), (16, 0), (3, 3), (9, 2)]
     levels = breadth_first_levels(id_table(spark, [0, 0]), edge_table(spark, edges)).collect()
@@ -136,9 +156,10 @@ def edges_with_hubs():
     return sorted((src, dst) for src, dst in edges if src != dst)
 
 
-def test_best_friends_of_friends_are_exact_for_a_score_with_attributes(spark, edges_with_hubs):
+def test_best_friends_of_friends_are_exact_for_a_score_with_attributes(spark, edges_with_hubs, either_size):
     bonus = spark.range(400).selectExpr("id AS candidate_id", "id % 7 AS bonus")
-    best = two_hop_graph(edge_table(spark, edges_with_hubs)).best(5, F.expr("3 * shared_friends + bonus"), bonus)
+    graph = two_hop_graph(edge_table(spark, edges_with_hubs), hub_paths=10_000)
+    best = graph.best(5, F.expr("3 * shared_friends + bonus"), bonus)
     found = defaultdict(list)
     for row in best.orderBy("position").collect():
         found[row.account_id].append(row.candidate_id)
@@ -146,7 +167,8 @@ def test_best_friends_of_friends_are_exact_for_a_score_with_attributes(spark, ed
 
 
 def test_paths_through_hubs_are_not_listed(spark, edges_with_hubs):
-    contenders = two_hop_graph(edge_table(spark, edges_with_hubs)).contenders(5, F.col("shared_friends")).count()
+    graph = two_hop_graph(edge_table(spark, edges_with_hubs), hub_paths=10_000)
+    contenders = graph.contenders(5, F.col("shared_friends")).count()
     all_candidates = sum(map(len, brute_force.best_two_hop(edges_with_hubs, 400).values()))
     assert contenders < all_candidates / 10
 
@@ -168,6 +190,7 @@ def test_reach_estimates(spark, medium_dir):
         links.pagerank_converged,
         links.link_strong_components,
         friends.friend_components,
+        friends.friend_core_numbers,
         friends.friend_rank_refresh,
         friends.friend_reach_approx,
     ],

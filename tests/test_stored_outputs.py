@@ -4,13 +4,13 @@ import os
 import threading
 import time
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkwake.cli import main
-from linkwake.functions.fetches import is_timeout
 from linkwake.functions.times import HOUR
 from linkwake.operators.crawl.answers import combine_answers
 from linkwake.operators.crawl.stores import CrawlStore, Frontier
@@ -46,20 +46,75 @@ def test_start_ids_are_queued_once_behind_the_frontier_in_list_order(spark, odd_
     assert queued_uris(spark, tmp_path) == [uri for _, _, uri in sorted(TABLES["frontier"])] + injected
 
 
+def test_start_rows_without_an_id_are_set_aside_once(spark, odd_dir, tmp_path, caplog):
+    caplog.set_level("INFO", "linkwake")
+    for _ in range(2):
+        crawl.inject_start_ids(spark, odd_dir, str(tmp_path))
+    set_aside = spark.read.parquet(f"{tmp_path}/frontier_quarantine/*").collect()
+    assert set_aside == [row for row in TABLES["start_ids"] if row[1] is None]
+    assert "set aside 1 start rows" in caplog.text
+
+
 def test_fetching_logs_whole_records_and_marks_all_but_time_outs(spark, odd_dir, tmp_path, caplog):
     caplog.set_level("INFO", "linkwake")
-    results = fetch_frontier_stream(spark, odd_dir, str(tmp_path)).collect()
+    results = fetch_frontier_stream(spark, odd_dir, str(tmp_path), batches_per_step=4).collect()
     store = CrawlStore(spark, str(tmp_path))
     log = spark.read.parquet(*store.fetch_log.parts().values())
     assert {row.outcome for row in results} == {"ok", "error", "timed_out"}
     assert log.schema == StructType.fromDDL(schemas.FETCH_LOG)
     profiles = log.where("ok").select("data.*").collect()
     assert all("first_name" in profile.json and profile.friends is not None for profile in profiles)
-    assert log.where(is_timeout()).select("crawl_date").distinct().count() == 1
-    marked = {row.uri for row in results if row.outcome != "timed_out"} - {None}
-    visited = {row.uri: row.crawl_date for row in store.visited.read().collect()}
-    assert visited == dict(TABLES["visited"]) | dict.fromkeys(marked, log.first().crawl_date)
-    assert f"{len(results)} results" in caplog.text
+    dates = dict(log.select("seq", "crawl_date").collect())
+    timed_out = {(row.batch_no, dates[row.seq]) for row in results if row.outcome == "timed_out"}
+    assert len(dict(timed_out)) == len(timed_out) and len(set(dates.values())) == 3
+    marks = {row.uri: dates[row.seq] for row in sorted(results) if row.outcome != "timed_out" and row.uri is not None}
+    assert {row.uri: row.crawl_date for row in store.visited.read().collect()} == dict(TABLES["visited"]) | marks
+    assert all(f"{count} results" in caplog.text for count in (120, 240, len(results)))
+
+
+def test_late_entries_supersede_the_results_and_marks_behind_them(spark, tmp_path):
+    def answers(accounts):
+        latency = "if(account_id = 59, 2000, 0) AS latency_ms"
+        data = "named_struct('id', account_id, 'name', '', 'friends', array(1L), 'json', '') AS data"
+        return accounts.selectExpr("account_id", latency, data, "string(NULL) AS error_msg")
+
+    def run():
+        return fetch_frontier_stream(spark, str(tmp_path), str(out), answers=answers, batches_per_step=1)
+
+    def visited():
+        return {row.uri for row in store.visited.read().collect()}
+
+    out, entries = tmp_path / "out", [(seq, 0, f"sn://id{seq}") for seq in range(91)]
+    store = CrawlStore(spark, str(out))
+    made_up.write_tables(tmp_path, {"frontier": entries[:40] + entries[41:]})
+    run()
+    first_part = next(iter(store.fetch_log.parts().values()))
+    assert visited() == {uri for _, _, uri in entries[:30] + entries[61:]}
+
+    made_up.write_piece(tmp_path, "frontier", [entries[40]], piece=1)
+    for _ in range(3):
+        run_until_stopped(run, out, after_writes=1)
+    outcomes = ["ok", "timed_out", "ok"]
+    expected = [(seq, seq // 30, outcomes[seq // 30]) for seq in range(90)]
+    assert sorted(run().select("seq", "batch_no", "outcome").collect()) == expected
+    assert visited() == {uri for _, _, uri in entries[:30] + entries[60:90]}
+    assert first_part in store.fetch_log.parts().values()
+
+
+def test_the_tradeoff_has_a_row_for_settings_that_lose_nothing(spark, odd_dir):
+    rows = sorted(crawl.fetch_batch_tradeoff(spark, odd_dir, [1, 1000], [1000, 5000]).collect())
+    assert [row.lost_batches > 0 for row in rows] == [True, False, False, False]
+
+
+def test_open_windows_are_not_queued_before_the_end_of_the_input(spark, tmp_path):
+    log, out = sorted(TABLES["fetch_log"], key=lambda row: row[1]), tmp_path / "out"
+    made_up.write_tables(tmp_path, {"fetch_log": log[:120]})
+    early = requeue_top_outlinks_stream(spark, str(tmp_path), str(out), count=3).collect()
+    assert 0 < len(queued_uris(spark, out)) < len(early)
+    made_up.write_piece(tmp_path, "fetch_log", log[120:], piece=1)
+    kept = requeue_top_outlinks_stream(spark, str(tmp_path), str(out), count=3, end_of_input=True).collect()
+    assert {(row.window_start, row.uri) for row in early} - {(row.window_start, row.uri) for row in kept}
+    assert Counter(queued_uris(spark, out)) == Counter(row.uri for row in kept)
 
 
 def test_a_list_is_fetched_from_the_callers_source_with_one_line_per_result(spark, odd_dir, tmp_path):
@@ -84,7 +139,10 @@ def test_outlinks_join_the_frontier_in_log_order(spark, odd_dir, tmp_path):
     assert queued_uris(spark, tmp_path) == [row.uri for row in outlinks]
 
 
-@pytest.mark.parametrize("job", [frontier.timed_out_retry_queue, requeue_top_outlinks_stream])
+@pytest.mark.parametrize(
+    "job",
+    [frontier.timed_out_retry_queue, partial(requeue_top_outlinks_stream, end_of_input=True)],
+)
 def test_a_rerun_queues_nothing_twice(spark, job, odd_dir, tmp_path):
     job(spark, odd_dir, str(tmp_path))
     chosen = [row.uri for row in job(spark, odd_dir, str(tmp_path)).collect()]
@@ -136,6 +194,12 @@ def test_a_late_limit_closes_old_windows(spark, tmp_path):
     assert [entries_after(piece, ts) for piece, ts in enumerate(times)] == [1, 2, 2]
 
 
+@pytest.mark.parametrize("job", [monitor_fetch_stream, count_total_fetched_stream, fetch_late_arrivals_stream])
+def test_a_late_limit_may_not_set_outputs_at_odds(spark, job, odd_dir):
+    with pytest.raises(ValueError, match="late_limit"):
+        job(spark, odd_dir, options=StreamOptions(late_limit="1 hour"))
+
+
 def test_a_job_with_an_interval_takes_in_files_until_it_is_stopped(spark, tmp_path):
     def feed():
         deadline = time.monotonic() + 120
@@ -210,6 +274,30 @@ def test_a_stopped_export_goes_on_at_the_next_page(spark, odd_dir, tmp_path):
     assert sorted(part.name.split("-", 1)[1] for part in (tmp_path / "export").iterdir()) == ["until-1", "until-6"]
 
 
+def test_an_export_that_stops_in_a_delivery_makes_it_again(spark, odd_dir, tmp_path):
+    received = []
+
+    def receive(pages, name, failing=None):
+        if name == failing:
+            raise ConnectionError
+        received.extend(pages.collect())
+
+    with pytest.raises(ConnectionError):
+        search.search_paged_export(spark, odd_dir, str(tmp_path), 1, partial(receive, failing="until-2"))
+    exported = search.search_paged_export(spark, odd_dir, str(tmp_path), 5, receive).collect()
+    assert sorted(received) == sorted(exported) and max(row.page_no for row in exported) >= 2
+
+
+def test_the_peak_of_a_cascade_leaves_out_the_end_of_its_hour(spark, tmp_path, as_if_large):
+    # The posts are made up.
+    times = [0, 0, 1, HOUR - 1, HOUR, HOUR + 1, 3 * HOUR]
+    lines = [(10 + i, at, made_up.post(10 + i, i % 3, "RT @Seen0: kelp", [5])) for i, at in enumerate(times)]
+    lines += [(30, 9, made_up.post(1, 5, "kelp")), (31, 2, lines[0][2])]
+    lines += [(32, 2, made_up.post(2, 1, "RT @x: kelp", [5]))]
+    cascades = posts.post_repost_cascades(spark, made_up.write_tables(tmp_path, {"post_lines": lines}))
+    assert cascades.drop("first_ts", "last_ts").collect() == [(10, 5, 30, 7, 3, 4)]
+
+
 def test_ranking_text_files_from_the_command_line(spark, tmp_path, caplog):
     (tmp_path / "pages").write_text("1\n2\n# comment\n")
     (tmp_path / "links").write_text("1 2 extra\n2 1\n2 2\nsource target\n\n")
