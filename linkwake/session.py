@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+LOOP_ROWS_SETTING = "spark.linkwake.loopRowsPerTask"
+
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 16_000_000
 
@@ -49,6 +51,7 @@ def fixed_partitions(spark: SparkSession, rows: int) -> AbstractContextManager[N
 
     Resizing partitions at run time would undo the co-partitioning of the loop's state with the cached rows.
     """
-    worthwhile = min(rows // _MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    tasks = rows // int(spark.conf.get(LOOP_ROWS_SETTING, str(_MIN_ROWS_PER_TASK))) + 1
+    worthwhile = min(tasks, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     partitions = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
     return overridden(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions})

@@ -4,12 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from linkwake.operators.skew import HOT_KEY_SETTING
-from linkwake.session import build_session, overridden
+from linkwake.session import LOOP_ROWS_SETTING, build_session, overridden
 from tests import made_up, stopping
 
 # Makes a few rows take the paths of large data: no broadcasts by size, several slices, and every busy key split.
 AS_IF_LARGE = {
     HOT_KEY_SETTING: 6,
+    LOOP_ROWS_SETTING: 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.enabled": False,
     "spark.sql.shuffle.partitions": 3,
@@ -88,14 +89,20 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from linkwake.operators.crawl.profiles import latest_profiles
 from linkwake.operators.graph.messaging import open_graph
 from linkwake.operators.ordering import top_per_group
+from linkwake.operators.text.store import SearchStore
 from linkwake.plans.fetch_log import profile_name_history
 from linkwake.plans.posts import read_posts
-from linkwake.sources.inputs import read_table
+from linkwake.plans.search import build_search_store
+from linkwake.plans.search_sql import SEARCH_WITH_AUTHOR_RANK
+from linkwake.sources.inputs import read_lines, read_table
 from linkwake.sources.scratch import checkpoint
 from linkwake.sources.tables import HistoryTable
+from tests.comparing import assert_matches_sql
 
 
 def plan_of(rows, capsys, mode="simple"):
@@ -57,3 +61,24 @@ def test_looking_back_opens_only_the_parts_that_are_near_in_time(spark, tmp_path
     rows = history.earlier_rows_near("current", margin=4)
     assert len(rows.inputFiles()) == 1 and sorted(rows.select(F.unix_micros("ts")).collect()) == [(96,), (97,)]
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan_of(rows, capsys, "formatted"))
+
+
+def test_loops_run_on_several_partitions_when_told_to(spark, as_if_large):
+    with open_graph(spark.range(20).selectExpr("id % 15 AS src", "id AS dst")) as graph:
+        assert graph.lists.select(F.spark_partition_id()).distinct().count() == 3
+
+
+def test_lines_without_numbers_take_one_scan_and_no_shuffle(spark, tmp_path, capsys):
+    (tmp_path / "links").write_text("1 2\n")
+    plan = plan_of(read_lines(spark, str(tmp_path), numbered=False), capsys)
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
+
+
+def test_a_stored_search_reads_only_its_own_terms_and_posts(spark, small_dir, tmp_path, capsys):
+    build_search_store(read_table(spark, small_dir, "post_lines"), str(tmp_path), rows_per_bucket=100)
+    store, queries = SearchStore(spark, str(tmp_path)), read_table(spark, small_dir, "search_queries")
+    answers = store.answer(queries)
+    assert_matches_sql(answers, small_dir, SEARCH_WITH_AUTHOR_RANK)
+    plan = plan_of(store.hits(queries), capsys, "formatted") + plan_of(answers, capsys, "formatted")
+    for table, key in {"postings": "term", "documents": "line_no", "author_ranks": "user_id"}.items():
+        assert re.search(rf"/{table}\]\nPartitionFilters: \[.*bucket.*\nPushedFilters: .*In\({key}, ", plan)
