@@ -52,7 +52,8 @@ def jaccard_join(
     bound the work of one task and do not change the result.
 
     A null or blank text has an empty set and links with nothing. Long texts count whole. Rows without an id are left
-    out, and of rows that share an id the one with the greatest text counts. Other columns are ignored.
+    out, and of rows that share an id the one with the greatest text counts. Other columns are ignored, and no rows
+    give no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a shingle needs at least one word")
@@ -145,7 +146,8 @@ def _ties(linkable: DataFrame, similarity: Fraction) -> DataFrame:
     A shingle is skipped where too few follow it to overlap enough even with its smallest holder. That keeps apart
     pages that share a template but are not near copies.
     """
-    holdings = linkable.select("set_id", "size", "unshared", F.posexplode("leading").alias("place", "shingle"))
+    stored = materialize(linkable.select("set_id", "size", "unshared", "leading"))
+    holdings = stored.select("set_id", "size", "unshared", F.posexplode("leading").alias("place", "shingle"))
     holders = holdings.groupBy("shingle").agg(
         F.min("set_id").alias("dst"), F.min("size").alias("smallest"), F.count("*").alias("holders")
     )

@@ -1,17 +1,12 @@
-"""An exact self-join of sets under Jaccard distance, by recursive Voronoi partitioning.
+"""An exact self-join of sets under Jaccard distance, by recursive Voronoi partitioning; see `voronoi` for the rules.
 
-Jaccard distance is a metric, so for a join radius r the triangle inequality gives two rules:
-
-- Window. If x is nearest to pivot p and y lies within r of x, then y is at most 2r further from p than from its own
-  pivot. Copying such boundary sets into p's region as guests loses no link (after Jacox and Samet 2008).
-- Core. Any two sets within r / 2 of one pivot are linked. Their links are counted without comparing or listing them,
-  which makes a huge family of near copies cost linear time.
-
-Each round splits every pending region around its own pivots. A region that fits a task, or that no longer shrinks, is
-finished by exact comparison in tiles of bounded size. Each member carries a bit mask, `marks`: two members that share
-a mark are accounted for elsewhere (both are guests, or both lie in one core), so every link is counted once.
+A region that is too large for a task is split around its pivots by one round of Spark jobs, slice by slice. Once it
+fits a task, the same recursion goes on there, down to a few sets that are compared exactly. A large region that pivots
+no longer shrink is cut into tiles, pairs of slices, so that no task ever holds more than two slices.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
@@ -20,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.llm.batches import offsets_of, sums_between
 from linkwake.llm.blocks import settle
+from linkwake.llm.voronoi import PIVOT_CANDIDATES, choose_pivots, overlaps_and_unions, place
 from linkwake.operators.ordering import top_per_group
 from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import materialize, materialize_measured
@@ -29,176 +24,152 @@ from linkwake.sources.scratch import materialize, materialize_measured
 SLICE_SETS = 512
 
 _SLICE_ELEMENTS = 500_000
-_PIVOT_CANDIDATES = 16
-# Each round uses two of the 63 marks.
-_MAX_ROUNDS = 30
+_LEAF_SETS = 32
 _STALLED_SHARE = 0.9
-_MATRIX_CELLS = 1 << 22
-_ROUNDING = 1e-9
-_MEMBER_COLUMNS = ["set_id", "copies", "elements"]
+# Each depth takes two of the 63 marks. Spark's rounds come first, then the two sides of a tile, then a task's depths.
+_TILE_DEPTH, _MAX_DEPTH = 20, 30
+_MEMBER_COLUMNS = ["set_id", "copies", "size", "elements"]
 _PLACED = (
-    "set_id BIGINT, copies BIGINT, elements BINARY, size BIGINT, parent_sets BIGINT, "
+    "set_id BIGINT, copies BIGINT, size BIGINT, elements BINARY, parent_sets BIGINT, "
     "region STRING, marks BIGINT, in_core BOOLEAN"
 )
+_LINKS = "set_id BIGINT, peer BIGINT, links BIGINT"
 
 
 def join_regions(members: DataFrame, threshold: Fraction, slice_sets: int = SLICE_SETS) -> DataFrame:
     """Link the sets of each starting `region` whose Jaccard similarity is at least `threshold`.
 
     `members` has one row per non-empty set: region STRING, set_id, copies (the documents it stands for), size, and
-    elements (ascending 64-bit integers as BINARY). A task holds about `slice_sets` of them, or twice that.
+    elements (ascending 64-bit integers as BINARY). A slice has about `slice_sets` of them.
 
     Returns rows (set_id, peer, links). Joining every set to its peers gives the components of the link graph, and a
     set's `links` add up to the documents of other sets that it is linked with.
     """
-    members = members.withColumns({"marks": F.lit(0).cast("bigint"), "in_core": F.lit(False), "parent_sets": F.lit(0)})
-    pending = _in_slices(members, materialize(_described_regions(members, slice_sets)))
+    members = members.selectExpr("*", "0L AS marks", "BIGINT(NULL) AS parent_sets")
     cores, finished = [], []
-    for depth in range(_MAX_ROUNDS):
-        placed = settle(_place_around_pivots(pending, float(1 - threshold), depth))
-        shrinks = F.col("sets") <= _STALLED_SHARE * F.col("region_parent_sets")
-        splits = F.col("undecided") & (F.col("slices") > 1) & shrinks & F.lit(depth + 1 < _MAX_ROUNDS)
-        regions, measured = materialize_measured(_described_regions(placed, slice_sets), splits=F.count_if(splits))
-        cores.append(
-            skew_join(placed.where("in_core").select("region", "set_id", "copies"), regions, "region").selectExpr(
-                "set_id", "core_leader AS peer", "core_copies - copies AS links"
-            )
-        )
-        finished.append(_in_slices(placed, regions.where(F.col("undecided") & ~splits)))
+    for depth in range(_TILE_DEPTH + 1):
+        splits = F.col("shrinks") & F.lit(depth < _TILE_DEPTH)
+        large, measured = materialize_measured(_large_regions(members, slice_sets), splits=F.count_if(splits))
+        sliced = _in_slices(members, large)
+        finished.append(sliced.where(~splits))
         if not measured["splits"]:
             break
-        pending = _in_slices(placed, regions.where(splits))
-    compared = _compare_in_tiles(reduce(DataFrame.unionByName, finished), threshold)
-    return reduce(DataFrame.unionByName, cores, compared).where("links > 0")
-
-
-def _described_regions(members: DataFrame, slice_sets: int) -> DataFrame:
-    sets = F.count("*")
-    return members.groupBy("region").agg(
-        sets.alias("sets"),
-        F.max("parent_sets").alias("region_parent_sets"),
-        F.least(sets, F.ceil(F.greatest(sets / slice_sets, F.sum("size") / _SLICE_ELEMENTS))).alias("slices"),
-        ((sets > 1) & (F.bit_and("marks") == 0)).alias("undecided"),
-        F.min(F.when(F.col("in_core"), F.col("set_id"))).alias("core_leader"),
-        F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
+        members = settle(_place_around_pivots(sliced.where(splits), float(1 - threshold), depth))
+        cores.append(_core_links(members))
+    joined = _join_in_tiles(reduce(DataFrame.unionByName, finished), threshold)
+    return reduce(DataFrame.unionByName, cores, joined).where("links > 0")
+
+
+def _large_regions(members: DataFrame, slice_sets: int) -> DataFrame:
+    """The regions of several slices: whether any of their pairs is undecided, and whether splitting still helps."""
+    sets, undecided = F.count("*"), F.bit_and("marks") == 0
+    slices = F.least(sets, F.ceil(F.greatest(sets / slice_sets, F.sum("size") / _SLICE_ELEMENTS)))
+    shrinks = undecided & F.coalesce(sets <= _STALLED_SHARE * F.max("parent_sets"), F.lit(True))
+    described = members.groupBy("region").agg(
+        sets.alias("sets"), slices.alias("slices"), undecided.alias("undecided"), shrinks.alias("shrinks")
     )
+    return described.where("slices > 1")
 
 
-def _in_slices(members: DataFrame, regions: DataFrame) -> DataFrame:
-    """The members of the given regions, each dealt to one `slice` of its region."""
-    sized = skew_join(
-        members.select("region", "marks", *_MEMBER_COLUMNS), regions.select("region", "sets", "slices"), "region"
+def _in_slices(members: DataFrame, large: DataFrame) -> DataFrame:
+    """The members that may still have links to find, each dealt to one `slice` of its region."""
+    return (
+        skew_join(members.select("region", "marks", *_MEMBER_COLUMNS), large, "region", "left")
+        .fillna({"slices": 1, "undecided": True, "shrinks": False})
+        .where("undecided")
+        .withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
     )
-    return sized.withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
 
 
 def _place_around_pivots(pending: DataFrame, radius: float, depth: int) -> DataFrame:
-    """Send each member to the region of its nearest pivot, and as a guest to the earlier regions it borders on.
+    """Split large regions. Every slice of a region gets the same few candidates, and so derives the same pivots."""
 
-    Every slice of a region gets the same few candidates, and so derives the same pivots. Sets further than 2r from
-    all pivots form a last region, as though around a pivot at that distance from everything.
-    """
-    guest_mark, core_mark, reach = 1 << 2 * depth, 2 << 2 * depth, 2 * radius
-
-    def place(members: pa.Table, candidates: pa.Table) -> pa.Table:
-        sets = _sets(members)
-        sizes = np.array([len(elements) for elements in sets], np.int64)
-        pivots = _choose_pivots(_sets(candidates.sort_by("position")), radius)
-        distances = np.column_stack([*_distances_to(pivots, sets, sizes), np.full(len(sets), reach)])
-        home = distances.argmin(axis=1)[:, None]
-        window = np.minimum(distances.min(axis=1) + 2 * radius, reach + radius)[:, None] + _ROUNDING
-        numbers = np.arange(len(pivots) + 1)
-        member, number = np.nonzero((numbers == home) | (numbers < home) & (distances <= window))
-
-        marks = members["marks"].to_numpy()[member] | np.where(number == home[member, 0], 0, guest_mark)
-        in_core = (marks == 0) & (distances[member, number] <= radius / 2 - _ROUNDING)
+    def place_slice(members: pa.Table, candidates: pa.Table) -> pa.Table:
+        pivots = choose_pivots(_sets(candidates.sort_by("position")), radius)
+        placed = place(_sets(members), members["marks"].to_numpy(), pivots, radius, depth)
         parent = candidates["region"][0].as_py()
         return pa.table(
             {
-                **{name: members[name].take(member) for name in _MEMBER_COLUMNS},
-                "size": sizes[member],
-                "parent_sets": members["sets"].take(member),
-                "region": pa.array([f"{parent}/{n}" for n in numbers]).take(number),
-                "marks": marks | np.where(in_core, core_mark, 0),
-                "in_core": in_core,
+                **{name: members[name].take(placed.member) for name in _MEMBER_COLUMNS},
+                "parent_sets": members["sets"].take(placed.member),
+                "region": pa.array([f"{parent}/{number}" for number in placed.region], pa.string()),
+                "marks": placed.marks,
+                "in_core": placed.in_core,
             }
         )
 
     shuffled = pending.withColumn("draw", F.xxhash64(F.lit(depth), "set_id"))
-    candidates = top_per_group(shuffled, ["region"], ["draw", "set_id"], _PIVOT_CANDIDATES).selectExpr(
+    candidates = top_per_group(shuffled, ["region"], ["draw", "set_id"], PIVOT_CANDIDATES).selectExpr(
         "region", "explode(sequence(0, slices - 1)) AS slice", "position", "elements"
     )
     sides = [side.toDF(*side.columns).groupBy("region", "slice") for side in (pending, candidates)]
-    return sides[0].cogroup(sides[1]).applyInArrow(place, _PLACED)
+    return sides[0].cogroup(sides[1]).applyInArrow(place_slice, _PLACED)
 
 
-def _choose_pivots(candidates: list[np.ndarray], radius: float) -> list[np.ndarray]:
-    """One pivot for each well separated group of candidates: the elements that at least half of the group hold.
+def _core_links(placed: DataFrame) -> DataFrame:
+    members = placed.where("in_core").select("region", "set_id", "copies")
+    cores = materialize(members.groupBy("region").agg(F.min("set_id").alias("peer"), F.sum("copies").alias("total")))
+    return skew_join(members, cores, "region").selectExpr("set_id", "peer", "total - copies AS links")
 
-    For near copies that is close to the text they all stem from, which is nearer to them than they are to each other.
-    """
-    overlaps, unions = _overlaps_and_unions(candidates)
-    distances = 1 - overlaps / unions
-    free, pivots = np.ones(len(candidates), bool), []
-    while free.any():
-        near = (distances <= 2 * radius) & free & free[:, None]
-        centre = near.sum(axis=1).argmax()
-        group = [candidates[i] for i in np.flatnonzero(near[centre])]
-        elements, holders = np.unique(np.concatenate(group), return_counts=True)
-        pivots.append(elements[2 * holders >= len(group)])
-        free &= distances[centre] > 3 * radius
-    return pivots
-
-
-def _distances_to(pivots: list[np.ndarray], sets: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
-    elements, bounds = np.concatenate([np.empty(0, np.uint64), *sets]), offsets_of(sizes)
-    distances = []
-    for pivot in pivots:
-        overlaps = sums_between(np.searchsorted(pivot, elements, "right") - np.searchsorted(pivot, elements), bounds)
-        distances.append(1 - overlaps / (sizes + len(pivot) - overlaps))
-    return distances
-
-
-def _compare_in_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Decide the remaining pairs of each region, two slices at a time. A tile returns one row per member."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        ids, marks, slices = (tile[name].to_numpy() for name in ("set_id", "marks", "slice"))
-        overlaps, unions = _overlaps_and_unions(_sets(tile))
-        linked = (overlaps * threshold.denominator >= unions * threshold.numerator) & (marks & marks[:, None] == 0)
-        sides = ids if tile["low"][0] == tile["high"][0] else slices
-        linked &= sides != sides[:, None]
-        return pa.table({"set_id": ids, "peer": ids[_leaders(linked)], "links": linked @ tile["copies"].to_numpy()})
 
+def _join_in_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Finish each region in one task per pair of its slices. Most regions are a single slice."""
+
+    def join_tile(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("draw", "ascending")])
+        tile = _Tile(_sets(table), table["copies"].to_numpy(), threshold)
+        found = tile.join(np.arange(len(table)), table["marks"].to_numpy(), _TILE_DEPTH + 1)
+        member, peer, links = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+        return pa.table({"set_id": table["set_id"].take(member), "peer": table["set_id"].take(peer), "links": links})
+
+    # Pairs within a slice belong to that slice's own tile, so in the other tiles each side gets a mark.
+    side_mark = f"CASE WHEN slice = other THEN 0 ELSE shiftleft(if(slice < other, 1L, 2L), {2 * _TILE_DEPTH}) END"
     tiled = members.selectExpr("*", "explode(sequence(0, slices - 1)) AS other").selectExpr(
-        "region", "least(slice, other) AS low", "greatest(slice, other) AS high", "slice", "marks", *_MEMBER_COLUMNS
+        "region",
+        "least(slice, other) AS low",
+        "greatest(slice, other) AS high",
+        f"marks | {side_mark} AS marks",
+        "xxhash64(set_id) AS draw",
+        *_MEMBER_COLUMNS,
     )
-    return tiled.groupBy("region", "low", "high").applyInArrow(compare, "set_id BIGINT, peer BIGINT, links BIGINT")
+    return tiled.groupBy("region", "low", "high").applyInArrow(join_tile, _LINKS)
+
+
+@dataclass(frozen=True)
+class _Tile:
+    """The sets of one task. Links are given as three rows: members, their peers and their numbers of links."""
+
+    sets: list[np.ndarray]
+    copies: np.ndarray
+    threshold: Fraction
+
+    def join(self, members: np.ndarray, marks: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+        sets, radius = [self.sets[i] for i in members], float(1 - self.threshold)
+        placed = place(sets, marks, choose_pivots(sets[:PIVOT_CANDIDATES], radius), radius, depth)
+        for region in np.unique(placed.region):
+            inside = placed.region == region
+            if len(core := members[placed.member[inside & placed.in_core]]):
+                yield np.stack([core, np.full(len(core), core[0]), self.copies[core].sum() - self.copies[core]])
+            own, own_marks = members[placed.member[inside]], placed.marks[inside]
+            if len(own) < 2 or np.bitwise_and.reduce(own_marks):
+                continue
+            if _LEAF_SETS < len(own) <= _STALLED_SHARE * len(members) and depth < _MAX_DEPTH:
+                yield from self.join(own, own_marks, depth + 1)
+            else:
+                yield self._compare(own, own_marks)
+
+    def _compare(self, members: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        overlaps, unions = overlaps_and_unions([self.sets[i] for i in members])
+        linked = overlaps * self.threshold.denominator >= unions * self.threshold.numerator
+        linked &= marks & marks[:, None] == 0
+        np.fill_diagonal(linked, False)
+        return np.stack([members, members[_leaders(linked)], linked @ self.copies[members]])
 
 
 def _sets(members: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(elements, np.uint64) for elements in members["elements"].to_pylist()]
 
 
-def _overlaps_and_unions(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Exact sizes for all pairs, from products of the 0/1 matrix of the elements that several sets hold."""
-    sizes = np.array([len(elements) for elements in sets])
-    _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = holders > 1
-    rows = np.repeat(np.arange(len(sets)), sizes)[shared[which]]
-    columns = (np.cumsum(shared) - 1)[which[shared[which]]]
-
-    overlaps = np.zeros((len(sets), len(sets)), np.int64)
-    width, column_count = _MATRIX_CELLS // len(sets), np.count_nonzero(shared)
-    for first in range(0, column_count, width):
-        inside = (columns >= first) & (columns < first + width)
-        matrix = np.zeros((len(sets), min(width, column_count - first)), np.float32)
-        matrix[rows[inside], columns[inside] - first] = 1
-        overlaps += (matrix @ matrix.T).astype(np.int64)
-    np.fill_diagonal(overlaps, sizes)
-    return overlaps, sizes + sizes[:, None] - overlaps
-
-
 def _leaders(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the first row that it is connected with."""
     leaders, unseen = np.arange(len(linked)), linked.any(axis=1)

@@ -51,16 +51,17 @@ def test_a_tangled_corpus_in_tiny_blocks(side_by_side, percent):
     side_by_side(check, as_if_large=True)
 
 
-def test_the_recursion_alone_is_exact(spark, monkeypatch):
+@pytest.mark.parametrize("slice_sets", [16, 1_000])
+def test_the_recursion_alone_is_exact(spark, monkeypatch, slice_sets):
     chance, depths = random.Random(2), []
     sets = {i: set(range(start := chance.randrange(400), start + chance.randint(45, 55))) for i in range(300)}
     rows = [("all", i, 1, len(s), np.array(sorted(s), np.uint64).tobytes()) for i, s in sets.items()]
     members = spark.createDataFrame(rows, "region STRING, set_id BIGINT, copies BIGINT, size BIGINT, elements BINARY")
     place = metric_join._place_around_pivots
     monkeypatch.setattr(metric_join, "_place_around_pivots", lambda *args: depths.append(args[2]) or place(*args))
-    links = metric_join.join_regions(members, Fraction(4, 5), slice_sets=16).groupBy("set_id").sum("links")
+    links = metric_join.join_regions(members, Fraction(4, 5), slice_sets).groupBy("set_id").sum("links")
     assert dict(links.collect()) == {i: count for i, _, _, count in all_pairs(sets) if count}
-    assert max(depths) >= 2
+    assert len(depths) >= 3 if slice_sets == 16 else not depths
 
 
 def test_exactly_the_threshold_links(spark):
