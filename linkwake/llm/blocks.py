@@ -4,11 +4,15 @@ A row per word n-gram would shuffle many times the corpus, and a common n-gram w
 documents are dealt into blocks of a few megabytes. A block counts its own fingerprints and sends each distinct one
 once, cut to four bytes and packed into arrays, to the tally that is responsible for it. A tally answers only for
 fingerprints that came from several blocks. However common a fingerprint is, it costs one entry per block.
+
+There are as many tallies as blocks. Beyond a few thousand, a block would have too little for each to fill a packet, so
+the packets then go through relays: one for each group of senders and group of receivers, as in transposing a matrix.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,9 @@ BLOCK_BYTES = 6 << 20
 
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 64
-_PACKET = "receiver INT, sender INT, tails ARRAY<INT>, counts ARRAY<INT>"
+_TEXT_BYTES_PER_PACKET = 1_500
+# On either side of a relay, one of the two addresses names a group, and `lanes` gives each entry's place in it.
+_PACKET = "receiver INT, sender INT, lanes ARRAY<SMALLINT>, tails ARRAY<INT>, counts ARRAY<INT>"
 _MAX_COUNT = np.iinfo(np.int32).max
 
 # Takes a block's fingerprints and gives, for each, how often it occurs in this block and in the whole corpus.
@@ -36,6 +42,7 @@ class Blocks:
     """A division of documents into `count` blocks by a hash of `doc_id`, so sources and copies are spread evenly."""
 
     count: int
+    group_size: int = 1
 
     @classmethod
     def sized_for(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -43,7 +50,8 @@ class Blocks:
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
         total = docs.agg(F.sum(size)).first()[0] or 1
         worthwhile = min(docs.sparkSession.sparkContext.defaultParallelism, total // _SMALLEST_BLOCK_BYTES)
-        return cls(max(math.ceil(total / block_bytes), worthwhile))
+        count = max(math.ceil(total / block_bytes), worthwhile)
+        return cls(count, math.isqrt(count) if count * _TEXT_BYTES_PER_PACKET > block_bytes else 1)
 
     @property
     def number(self) -> Column:
@@ -65,12 +73,18 @@ class Blocks:
 
         def announce(block: pa.Table) -> pa.Table:
             keys, counts = np.unique(self._keys(fingerprints_of(block)), return_counts=True)
-            return _pack(block["block"][0].as_py(), keys >> 32, keys, counts)
+            return self._send(block["block"][0].as_py(), keys >> 32, keys, counts)
+
+        def answer(packets: pa.Table) -> pa.Table:
+            senders, tails, counts = self._receive(packets)
+            _, which, blocks = np.unique(tails, return_inverse=True, return_counts=True)
+            totals, shared = np.minimum(np.bincount(which, counts), _MAX_COUNT), blocks[which] > 1
+            return self._send(packets["receiver"][0].as_py(), senders[shared], tails[shared], totals[which[shared]])
 
         def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
             def tally(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 keys, which, here = np.unique(self._keys(fingerprints), return_inverse=True, return_counts=True)
-                senders, tails, totals = _unpack(answers.sort_by("sender"))
+                senders, tails, totals = self._receive(answers)
                 everywhere = here.copy()
                 everywhere[np.searchsorted(keys, senders.astype(np.int64) << 32 | tails)] = totals
                 return here[which], everywhere[which]
@@ -79,16 +93,40 @@ class Blocks:
 
         dealt = docs.where(F.col("doc_id").isNotNull()).select(self.number, F.col("doc_id").cast("bigint"), "text")
         announced = dealt.groupBy("block").applyInArrow(announce, _PACKET)
-        answered = announced.groupBy("receiver").applyInArrow(_answer, _PACKET)
-        return dealt.toDF(*dealt.columns).groupBy("block").cogroup(answered.groupBy("receiver")).applyInArrow(
-            conclude, schema
-        )
+        answered = self._relayed(announced).groupBy("receiver").applyInArrow(answer, _PACKET)
+        both = dealt.toDF(*dealt.columns).groupBy("block").cogroup(self._relayed(answered).groupBy("receiver"))
+        return both.applyInArrow(conclude, schema)
 
     def _keys(self, fingerprints: np.ndarray) -> np.ndarray:
         """The number of the responsible tally in the high half, and the fingerprint's tail in the low half."""
         signed = fingerprints.view(np.int64)
         return (signed >> 32) % self.count << 32 | signed & 0xFFFFFFFF
 
+    def _send(self, sender: int, receivers: np.ndarray, tails: np.ndarray, counts: np.ndarray) -> pa.Table:
+        groups, lanes = np.divmod(receivers, self.group_size)
+        return _pack(sender, groups, lanes if self.group_size > 1 else None, tails, counts)
+
+    def _receive(self, packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each entry's sender, tail and count, in the order of the senders."""
+        groups, lanes, tails, counts = _unpack(packets)
+        return groups * self.group_size + lanes if self.group_size > 1 else groups, tails.view(np.uint32), counts
+
+    def _relayed(self, packets: DataFrame) -> DataFrame:
+        """Turn packets from one sender to a group of receivers into packets from a group of senders to one receiver."""
+        size = self.group_size
+
+        def relay(arrived: pa.Table) -> pa.Table:
+            entries = _unpack(arrived)
+            by_receiver = np.argsort(entries[1], kind="stable")
+            senders, lanes, tails, counts = (values[by_receiver] for values in entries)
+            receivers = arrived["receiver"][0].as_py() * size + lanes.astype(np.int32)
+            return _pack(senders[0] // size, receivers, senders % size, tails, counts)
+
+        if size == 1:
+            return packets
+        grouped = packets.withColumn("senders", F.expr(f"sender DIV {size}")).groupBy("receiver", "senders")
+        return grouped.applyInArrow(relay, _PACKET)
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder and let Spark free the shuffle files that led to them, which are corpus-sized."""
@@ -96,29 +134,25 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def _answer(packets: pa.Table) -> pa.Table:
-    senders, tails, counts = _unpack(packets)
-    _, which, blocks = np.unique(tails, return_inverse=True, return_counts=True)
-    totals = np.minimum(np.bincount(which, counts), _MAX_COUNT)
-    shared = blocks[which] > 1
-    return _pack(packets["receiver"][0].as_py(), senders[shared], tails[shared], totals[which[shared]])
-
-
-def _pack(sender: int, receivers: np.ndarray, tails: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _pack(
+    sender: int, receivers: np.ndarray, lanes: np.ndarray | None, tails: np.ndarray, counts: np.ndarray
+) -> pa.Table:
     """One packet for each run of entries with the same receiver."""
     starts = run_starts(receivers)
-    offsets = np.append(starts, len(receivers)).astype(np.int32)
+    in_runs = partial(pa.ListArray.from_arrays, np.append(starts, len(receivers)).astype(np.int32))
+    no_lanes = pa.nulls(len(starts), pa.list_(pa.int16()))
     return pa.table(
         {
             "receiver": receivers[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int32),
-            "tails": pa.ListArray.from_arrays(offsets, tails.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+            "lanes": no_lanes if lanes is None else in_runs(lanes.astype(np.int16)),
+            "tails": in_runs(tails.astype(np.int32)),
+            "counts": in_runs(counts.astype(np.int32)),
         }
     )
 
 
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(packets: pa.Table) -> tuple[np.ndarray, ...]:
+    packets = packets.sort_by("sender")
     senders = np.repeat(packets["sender"].to_numpy(), pc.list_value_length(packets["tails"]).to_numpy())
-    tails, counts = (pc.list_flatten(packets[name]).to_numpy() for name in ("tails", "counts"))
-    return senders, tails.view(np.uint32), counts
+    return senders, *(pc.list_flatten(packets[name]).to_numpy() for name in ("lanes", "tails", "counts"))
