@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from linkwake.llm.batches import other_columns, run_starts
 from linkwake.llm.blocks import BLOCK_BYTES, Blocks, Tally, settle
 from linkwake.llm.metric_join import SLICE_SETS, join_regions
+from linkwake.llm.voronoi import Geometry
 from linkwake.llm.words import split_words
 from linkwake.operators.graph.components import connected_components
 from linkwake.operators.skew import skew_join
@@ -40,6 +41,7 @@ def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
     slice_sets: int = SLICE_SETS,
 ) -> DataFrame:
@@ -48,7 +50,8 @@ def jaccard_join(
     Words are runs without ASCII white space, with A-Z in lower case. A document's set holds its distinct runs of
     `shingle_words` words, known by 64-bit hashes; a shorter text is one shingle. Two documents link if their sets'
     Jaccard similarity is `threshold` or more, exactly that included. `component_id` is the smallest id that links
-    lead to, and `n_links` counts the directly linked documents, copies among them. `block_bytes` and `slice_sets`
+    lead to, and `n_links` counts the directly linked documents, copies among them. Without `count_links` that column
+    is left out, which spares most comparisons within large families of near copies. `block_bytes` and `slice_sets`
     bound the work of one task and do not change the result.
 
     A null or blank text has an empty set and links with nothing. Long texts count whole. Rows without an id are left
@@ -71,13 +74,13 @@ def jaccard_join(
     members = linkable.join(neighbourhoods, "set_id").selectExpr(
         "STRING(component_id) AS region", "set_id", "copies", "size", "elements"
     )
-    links = settle(join_regions(settle(members), similarity, slice_sets))
+    links = settle(join_regions(settle(members), Geometry(similarity, count_links), slice_sets))
 
     linked_sets = _components(links.selectExpr("set_id AS src", "peer AS dst")).join(
         links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id"
     )
     verdicts = sets.join(linked_sets, "set_id", "left")
-    return (
+    result = (
         skew_join(profiles.select("first_id", "doc_ids", "digest", "size"), verdicts, "digest", "left")
         .withColumn("doc_id", F.explode("doc_ids"))
         .selectExpr(
@@ -87,6 +90,7 @@ def jaccard_join(
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
         )
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -94,7 +98,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
     Of rows that share an id, one with the greatest text stays. Rows without an id or without words all stay.
     """
-    later = jaccard_join(docs, threshold, shingle_words).where("doc_id != component_id").select("doc_id")
+    components = jaccard_join(docs, threshold, shingle_words, count_links=False)
+    later = components.where("doc_id != component_id").select("doc_id")
     named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct(*other_columns(docs)).alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
     kept = named.join(materialize(later), "doc_id", "left_anti").withColumn("place", place).where("place = 1")

@@ -2,21 +2,21 @@
 
 A region that is too large for a task is split around its pivots by one round of Spark jobs, slice by slice. Once it
 fits a task, the same recursion goes on there, down to a few sets that are compared exactly. A large region that pivots
-no longer shrink is cut into tiles, pairs of slices, so that no task ever holds more than two slices.
+no longer shrink is cut into tiles, pairs of slices, so that no task ever holds more than two slices. Two slices of
+its core need no tile.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.llm.blocks import settle
-from linkwake.llm.voronoi import PIVOT_CANDIDATES, choose_pivots, overlaps_and_unions, place
+from linkwake.llm.voronoi import PIVOT_CANDIDATES, Geometry
 from linkwake.operators.ordering import top_per_group
 from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import materialize, materialize_measured
@@ -36,16 +36,16 @@ _PLACED = (
 _LINKS = "set_id BIGINT, peer BIGINT, links BIGINT"
 
 
-def join_regions(members: DataFrame, threshold: Fraction, slice_sets: int = SLICE_SETS) -> DataFrame:
-    """Link the sets of each starting `region` whose Jaccard similarity is at least `threshold`.
+def join_regions(members: DataFrame, geometry: Geometry, slice_sets: int = SLICE_SETS) -> DataFrame:
+    """Link the sets of each starting `region` whose Jaccard similarity reaches the threshold.
 
     `members` has one row per non-empty set: region STRING, set_id, copies (the documents it stands for), size, and
     elements (ascending 64-bit integers as BINARY). A slice has about `slice_sets` of them.
 
-    Returns rows (set_id, peer, links). Joining every set to its peers gives the components of the link graph, and a
-    set's `links` add up to the documents of other sets that it is linked with.
+    Returns rows (set_id, peer, links). Joining every set to its peers gives the components of the link graph. Where
+    links are counted, a set's `links` add up to the documents of other sets that it is linked with.
     """
-    members = members.selectExpr("*", "0L AS marks", "BIGINT(NULL) AS parent_sets")
+    members = members.selectExpr("*", "0L AS marks", "false AS in_core", "BIGINT(NULL) AS parent_sets")
     cores, finished = [], []
     for depth in range(_TILE_DEPTH + 1):
         splits = F.col("shrinks") & F.lit(depth < _TILE_DEPTH)
@@ -54,39 +54,56 @@ def join_regions(members: DataFrame, threshold: Fraction, slice_sets: int = SLIC
         finished.append(sliced.where(~splits))
         if not measured["splits"]:
             break
-        members = settle(_place_around_pivots(sliced.where(splits), float(1 - threshold), depth))
+        members = settle(_place_around_pivots(sliced.where(splits).drop("partners"), geometry, depth))
         cores.append(_core_links(members))
-    joined = _join_in_tiles(reduce(DataFrame.unionByName, finished), threshold)
+    joined = _join_in_tiles(reduce(DataFrame.unionByName, finished), geometry)
     return reduce(DataFrame.unionByName, cores, joined).where("links > 0")
 
 
 def _large_regions(members: DataFrame, slice_sets: int) -> DataFrame:
-    """The regions of several slices: whether any of their pairs is undecided, and whether splitting still helps."""
-    sets, undecided = F.count("*"), F.bit_and("marks") == 0
-    slices = F.least(sets, F.ceil(F.greatest(sets / slice_sets, F.sum("size") / _SLICE_ELEMENTS)))
-    shrinks = undecided & F.coalesce(sets <= _STALLED_SHARE * F.max("parent_sets"), F.lit(True))
+    """The regions that do not fit a task: whether any of their pairs is undecided, and whether splitting still helps.
+
+    The first `core_slices` of a region's `slices` are for its core.
+    """
+
+    def slices_for(chosen: Column) -> Column:
+        sets, elements = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+        return F.least(sets, F.ceil(F.greatest(sets / slice_sets, elements / _SLICE_ELEMENTS)))
+
+    in_core, undecided = F.col("in_core"), F.bit_and("marks") == 0
     described = members.groupBy("region").agg(
-        sets.alias("sets"), slices.alias("slices"), undecided.alias("undecided"), shrinks.alias("shrinks")
+        F.count("*").alias("sets"),
+        (slices_for(F.lit(True)) > 1).alias("large"),
+        slices_for(in_core).alias("core_slices"),
+        (slices_for(in_core) + slices_for(~in_core)).alias("slices"),
+        undecided.alias("undecided"),
+        (undecided & F.coalesce(F.count("*") <= _STALLED_SHARE * F.max("parent_sets"), F.lit(True))).alias("shrinks"),
     )
-    return described.where("slices > 1")
+    return described.where("large").drop("large")
 
 
 def _in_slices(members: DataFrame, large: DataFrame) -> DataFrame:
-    """The members that may still have links to find, each dealt to one `slice` of its region."""
+    """The members that may still have links to find, each dealt to a `slice` that has to meet some `partners`."""
+    in_core = "in_core AND core_slices > 0"
     return (
-        skew_join(members.select("region", "marks", *_MEMBER_COLUMNS), large, "region", "left")
-        .fillna({"slices": 1, "undecided": True, "shrinks": False})
+        skew_join(members.select("region", "marks", "in_core", *_MEMBER_COLUMNS), large, "region", "left")
+        .fillna({"slices": 1, "core_slices": 0, "undecided": True, "shrinks": False})
         .where("undecided")
-        .withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices"))
+        .selectExpr(
+            "*",
+            f"""CASE WHEN {in_core} THEN pmod(xxhash64(set_id), core_slices)
+                ELSE core_slices + pmod(xxhash64(set_id), slices - core_slices) END AS slice""",
+            f"sequence(if({in_core}, core_slices, 0), slices - 1) AS partners",
+        )
     )
 
 
-def _place_around_pivots(pending: DataFrame, radius: float, depth: int) -> DataFrame:
+def _place_around_pivots(pending: DataFrame, geometry: Geometry, depth: int) -> DataFrame:
     """Split large regions. Every slice of a region gets the same few candidates, and so derives the same pivots."""
 
     def place_slice(members: pa.Table, candidates: pa.Table) -> pa.Table:
-        pivots = choose_pivots(_sets(candidates.sort_by("position")), radius)
-        placed = place(_sets(members), members["marks"].to_numpy(), pivots, radius, depth)
+        pivots = geometry.choose_pivots(_sets(candidates.sort_by("position")))
+        placed = geometry.place(_sets(members), members["marks"].to_numpy(), pivots, depth)
         parent = candidates["region"][0].as_py()
         return pa.table(
             {
@@ -112,19 +129,19 @@ def _core_links(placed: DataFrame) -> DataFrame:
     return skew_join(members, cores, "region").selectExpr("set_id", "peer", "total - copies AS links")
 
 
-def _join_in_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _join_in_tiles(members: DataFrame, geometry: Geometry) -> DataFrame:
     """Finish each region in one task per pair of its slices. Most regions are a single slice."""
 
     def join_tile(table: pa.Table) -> pa.Table:
         table = table.sort_by([("draw", "ascending")])
-        tile = _Tile(_sets(table), table["copies"].to_numpy(), threshold)
+        tile = _Tile(_sets(table), table["copies"].to_numpy(), geometry)
         found = tile.join(np.arange(len(table)), table["marks"].to_numpy(), _TILE_DEPTH + 1)
         member, peer, links = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
         return pa.table({"set_id": table["set_id"].take(member), "peer": table["set_id"].take(peer), "links": links})
 
     # Pairs within a slice belong to that slice's own tile, so in the other tiles each side gets a mark.
     side_mark = f"CASE WHEN slice = other THEN 0 ELSE shiftleft(if(slice < other, 1L, 2L), {2 * _TILE_DEPTH}) END"
-    tiled = members.selectExpr("*", "explode(sequence(0, slices - 1)) AS other").selectExpr(
+    tiled = members.selectExpr("*", "explode(partners) AS other").selectExpr(
         "region",
         "least(slice, other) AS low",
         "greatest(slice, other) AS high",
@@ -141,11 +158,11 @@ class _Tile:
 
     sets: list[np.ndarray]
     copies: np.ndarray
-    threshold: Fraction
+    geometry: Geometry
 
     def join(self, members: np.ndarray, marks: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-        sets, radius = [self.sets[i] for i in members], float(1 - self.threshold)
-        placed = place(sets, marks, choose_pivots(sets[:PIVOT_CANDIDATES], radius), radius, depth)
+        sets = [self.sets[i] for i in members]
+        placed = self.geometry.place(sets, marks, self.geometry.choose_pivots(sets[:PIVOT_CANDIDATES]), depth)
         for region in np.unique(placed.region):
             inside = placed.region == region
             if len(core := members[placed.member[inside & placed.in_core]]):
@@ -159,10 +176,7 @@ class _Tile:
                 yield self._compare(own, own_marks)
 
     def _compare(self, members: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        overlaps, unions = overlaps_and_unions([self.sets[i] for i in members])
-        linked = overlaps * self.threshold.denominator >= unions * self.threshold.numerator
-        linked &= marks & marks[:, None] == 0
-        np.fill_diagonal(linked, False)
+        linked = self.geometry.links([self.sets[i] for i in members], marks)
         return np.stack([members, members[_leaders(linked)], linked @ self.copies[members]])
 
 

@@ -4,13 +4,16 @@ Jaccard distance is a metric, so for a join radius r the triangle inequality giv
 
 - Window. If x is nearest to pivot p and y lies within r of x, then y is at most 2r further from p than from its own
   pivot. Copying such boundary sets into p's region as guests loses no link (after Jacox and Samet 2008).
-- Core. Any two sets within r / 2 of one pivot are linked. Their links are counted without comparing or listing them,
-  which makes a huge family of near copies cost linear time.
+- Core. Any two sets within r / 2 of one pivot are linked, so their links are counted without comparing or listing
+  them. If only the components are wanted, the pivot is itself a member and the core reaches as far as r: all those
+  sets are connected through it.
 
 Each member of a region carries a bit mask of marks. Two members that share a mark are accounted for elsewhere, since
 both are guests or both lie in one core. That way every link is counted exactly once.
 """
 
+from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -32,43 +35,63 @@ class Placement(NamedTuple):
     in_core: np.ndarray
 
 
-def choose_pivots(candidates: list[np.ndarray], radius: float) -> list[np.ndarray]:
-    """One pivot for each well separated group of candidates: the elements that at least half of the group hold.
-
-    For near copies that is close to the text they all stem from, which is nearer to them than they are to each other.
-    """
-    overlaps, unions = overlaps_and_unions(candidates)
-    distances = 1 - overlaps / unions
-    free, pivots = np.ones(len(candidates), bool), []
-    while free.any():
-        near = (distances <= 2 * radius) & free & free[:, None]
-        centre = near.sum(axis=1).argmax()
-        group = [candidates[i] for i in np.flatnonzero(near[centre])]
-        elements, holders = np.unique(np.concatenate(group), return_counts=True)
-        pivots.append(elements[2 * holders >= len(group)])
-        free &= distances[centre] > 3 * radius
-    return pivots
-
-
-def place(sets: list[np.ndarray], marks: np.ndarray, pivots: list[np.ndarray], radius: float, depth: int) -> Placement:
-    """Send each set to the region of its nearest pivot, and as a guest to the earlier regions it borders on.
-
-    Sets further than 2r from all pivots form a last region, as though around a pivot at that distance from everything.
-    Each `depth` of the recursion has two marks of its own.
-    """
-    guest_mark, core_mark, reach = 1 << 2 * depth, 2 << 2 * depth, 2 * radius
-    distances = np.column_stack([*_distances_to(pivots, sets), np.full(len(sets), reach)])
-    home = distances.argmin(axis=1)[:, None]
-    window = np.minimum(distances.min(axis=1) + 2 * radius, reach + radius)[:, None] + _ROUNDING
-    regions = np.arange(len(pivots) + 1)
-    member, region = np.nonzero((regions == home) | (regions < home) & (distances <= window))
-
-    marks = marks[member] | np.where(region == home[member, 0], 0, guest_mark)
-    in_core = (marks == 0) & (distances[member, region] <= radius / 2 - _ROUNDING)
-    return Placement(member, region, marks | np.where(in_core, core_mark, 0), in_core)
-
-
-def overlaps_and_unions(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Geometry:
+    """The rules for a similarity threshold, and for counting every link or only connecting the sets."""
+
+    threshold: Fraction
+    count_links: bool = True
+
+    @property
+    def radius(self) -> float:
+        return float(1 - self.threshold)
+
+    def choose_pivots(self, candidates: list[np.ndarray]) -> list[np.ndarray]:
+        """One pivot for each well separated group of candidates: the elements that at least half of the group hold.
+
+        For near copies that is close to the text they all stem from, which is nearer to them than they are to each
+        other. Where the pivot has to be a member, it is the one nearest to that.
+        """
+        overlaps, unions = _overlaps_and_unions(candidates)
+        distances = 1 - overlaps / unions
+        free, pivots = np.ones(len(candidates), bool), []
+        while free.any():
+            near = (distances <= 2 * self.radius) & free & free[:, None]
+            centre = near.sum(axis=1).argmax()
+            group = [candidates[i] for i in np.flatnonzero(near[centre])]
+            elements, holders = np.unique(np.concatenate(group), return_counts=True)
+            consensus = elements[2 * holders >= len(group)]
+            pivots.append(consensus if self.count_links else group[_distances_to([consensus], group)[0].argmin()])
+            free &= distances[centre] > 3 * self.radius
+        return pivots
+
+    def place(self, sets: list[np.ndarray], marks: np.ndarray, pivots: list[np.ndarray], depth: int) -> Placement:
+        """Send each set to the region of its nearest pivot, and as a guest to the earlier regions it borders on.
+
+        Sets further than 2r from all pivots form a last region, as though around a pivot at that distance from
+        everything. Each `depth` of the recursion has two marks of its own.
+        """
+        guest_mark, core_mark, radius = 1 << 2 * depth, 2 << 2 * depth, self.radius
+        distances = np.column_stack([*_distances_to(pivots, sets), np.full(len(sets), 2 * radius)])
+        home = distances.argmin(axis=1)[:, None]
+        window = np.minimum(distances.min(axis=1) + 2 * radius, 3 * radius)[:, None] + _ROUNDING
+        regions = np.arange(len(pivots) + 1)
+        member, region = np.nonzero((regions == home) | (regions < home) & (distances <= window))
+
+        marks = marks[member] | np.where(region == home[member, 0], 0, guest_mark)
+        core_radius = radius / 2 if self.count_links else radius
+        in_core = (marks == 0) & (distances[member, region] <= core_radius - _ROUNDING)
+        return Placement(member, region, marks | np.where(in_core, core_mark, 0), in_core)
+
+    def links(self, sets: list[np.ndarray], marks: np.ndarray) -> np.ndarray:
+        """The matrix of the links that are not accounted for elsewhere, decided in integers."""
+        overlaps, unions = _overlaps_and_unions(sets)
+        linked = overlaps * self.threshold.denominator >= unions * self.threshold.numerator
+        np.fill_diagonal(linked, False)
+        return linked & (marks & marks[:, None] == 0)
+
+
+def _overlaps_and_unions(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Exact sizes for all pairs, from products of the 0/1 matrix of the elements that several sets hold."""
     sizes = np.array([len(elements) for elements in sets])
     _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

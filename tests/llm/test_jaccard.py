@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkwake.llm import metric_join, queries
 from linkwake.llm.jaccard import drop_near_duplicates, jaccard_join
+from linkwake.llm.voronoi import Geometry
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower, random_words, runs, table_rows, words_of
 
 
@@ -41,12 +42,13 @@ def tangled_corpus():
     return list(zip(chance.sample(range(-(2**40), 2**40), len(texts)), texts))
 
 
-@pytest.mark.parametrize("percent", [80, 50, 100])
-def test_a_tangled_corpus_in_tiny_blocks(side_by_side, percent):
-    def check(spark, percent):
+@pytest.mark.parametrize("percent, count_links", [(80, True), (80, False), (50, True), (100, True)])
+def test_a_tangled_corpus_in_tiny_blocks(side_by_side, percent, count_links):
+    def check(spark, percent, count_links):
         rows = tangled_corpus()
-        result = jaccard_join(documents(spark, rows), percent / 100, block_bytes=30_000, slice_sets=8)
-        assert sorted(result.collect()) == all_pairs({i: shingles(text) for i, text in rows}, percent)
+        result = jaccard_join(documents(spark, rows), percent / 100, 5, count_links, block_bytes=15_000, slice_sets=8)
+        expected = all_pairs({i: shingles(text) for i, text in rows}, percent)
+        assert sorted(result.collect()) == [row[: 3 + count_links] for row in expected]
 
     side_by_side(check, as_if_large=True)
 
@@ -59,7 +61,7 @@ def test_the_recursion_alone_is_exact(spark, monkeypatch, slice_sets):
     members = spark.createDataFrame(rows, "region STRING, set_id BIGINT, copies BIGINT, size BIGINT, elements BINARY")
     place = metric_join._place_around_pivots
     monkeypatch.setattr(metric_join, "_place_around_pivots", lambda *args: depths.append(args[2]) or place(*args))
-    links = metric_join.join_regions(members, Fraction(4, 5), slice_sets).groupBy("set_id").sum("links")
+    links = metric_join.join_regions(members, Geometry(Fraction(4, 5)), slice_sets).groupBy("set_id").sum("links")
     assert dict(links.collect()) == {i: count for i, _, _, count in all_pairs(sets) if count}
     assert len(depths) >= 3 if slice_sets == 16 else not depths
 
