@@ -16,7 +16,11 @@ _ROW_OVERHEAD_BYTES = 16
 
 
 def with_computed(
-    rows: DataFrame, source: str, fields: str, compute: Callable[[Iterator[pa.Array]], Iterator[Sequence]]
+    rows: DataFrame,
+    source: str,
+    fields: str,
+    compute: Callable[[Iterator[pa.Array]], Iterator[Sequence]],
+    chunk_bytes: int = _CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns declared in `fields`, replacing any of the same name. Nothing is shuffled.
 
@@ -28,7 +32,7 @@ def with_computed(
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in compute(batch[part] for batch in batches for part in chunk_slices(batch)):
+        for columns in compute(batch[part] for batch in batches for part in chunk_slices(batch, chunk_bytes)):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow_fields, strict=True)]
             yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
@@ -41,10 +45,10 @@ def other_columns(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]
 
 
-def chunk_slices(values: pa.Array) -> list[slice]:
-    """Consecutive slices of about a megabyte. A longer value is never cut."""
+def chunk_slices(values: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> list[slice]:
+    """Consecutive slices of about `chunk_bytes`. A longer value is never cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    chunk = np.cumsum(lengths.fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES, dtype=np.int64) // _CHUNK_BYTES
+    chunk = np.cumsum(lengths.fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES, dtype=np.int64) // chunk_bytes
     return [slice(start, end) for start, end in pairwise([*run_starts(chunk).tolist(), len(values)])]
 
 
@@ -60,6 +64,11 @@ def joined_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
+def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of `joined_bytes`, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def python_strings(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
     """Each text as a string. Null is the empty text, and bytes that are not UTF-8 become U+FFFD."""
     data, bounds = joined_bytes(texts)

@@ -1,10 +1,10 @@
-"""Byte-level byte-pair encoding and decoding, with a segment tree choosing each merge."""
+"""Byte-level byte-pair encoding and decoding, with a segment tree choosing each merge; see `merges`."""
 
 import base64
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from linkwake.llm.batches import joined_bytes, python_strings, with_computed
+from linkwake.llm.batches import binary_array, joined_bytes, python_strings, with_computed
+from linkwake.llm.merges import NO_RANK, PieceEncoder, ranks_by_pair
 
 # The usual pre-tokenizer of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Every rank lies below this, which also bounds the broadcast vocabulary.
-_NO_RANK = 1 << 21
-_REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED_PIECE = 32
+# All bytes but ASCII white space and the first bytes of other white space in UTF-8.
+_BEGINS_VISIBLE = bytes(value > 0x20 and value not in b"\xc2\xe1\xe2\xe3" for value in range(256))
+_CHUNK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class Vocabulary:
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         ids = set(self.ranks.values())
-        if len(ids) != len(self.ranks) or min(ids) < 0 or max(ids) >= _NO_RANK:
-            raise ValueError(f"ranks must be distinct and lie from 0 to {_NO_RANK - 1}")
+        if len(ids) != len(self.ranks) or min(ids) < 0 or max(ids) >= NO_RANK:
+            raise ValueError(f"ranks must be distinct and lie from 0 to {NO_RANK - 1}")
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -51,16 +51,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     Every row is encoded on its own, repeated or not. A null or empty text has no tokens. Of equally ranked pairs
     the leftmost merges first. Other columns pass through, but an existing `token_ids` is replaced.
     """
-    ranks, pattern = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks)), vocabulary.pattern
+    tables = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), ranks_by_pair(vocabulary.ranks)))
+    pattern = vocabulary.pattern
 
     def encode_chunks(chunks: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        pieces_of, ids_of = regex.compile(pattern).findall, _PieceEncoder(ranks.value).__getitem__
+        encoder = PieceEncoder(*tables.value)
         for chunk in chunks:
-            encoded = [b"".join(map(ids_of, pieces_of(text, concurrent=False))) for text in python_strings(chunk)]
-            ids = pa.array(encoded, pa.binary())
+            ids = _encode_texts(chunk, pattern, encoder)
             yield [ids if packed else _unpacked(ids)]
 
-    return with_computed(docs, "text", f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}", encode_chunks)
+    return with_computed(docs, "text", f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}", encode_chunks, _CHUNK_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -83,64 +83,28 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, "token_ids", "decoded BINARY", decode_chunks)
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of a non-empty piece, in O(n log n) steps for n bytes.
-
-    Leaf i of the tree belongs to the token that starts at byte i, and holds `rank * n + i` for the pair that this
-    token makes with the next. Each inner node holds the minimum of its children, so the root names the leftmost pair
-    of the lowest rank. A merge changes three leaves: the absorbed token's, the merged one's and its left neighbour's.
-    """
-    n, rank_of = len(piece), ranks.get
-    no_pair = _NO_RANK * n
-    tree = [no_pair] * n + [rank_of(piece[i : i + 2], _NO_RANK) * n + i for i in range(n - 1)] + [no_pair]
-    for node in range(n - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    following, preceding = list(range(1, n + 2)), list(range(-1, n))
-    while tree[1] < no_pair:
-        start = tree[1] % n
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        _set_leaf(tree, n + absorbed, no_pair)
-        if start:
-            before = preceding[start]
-            _set_leaf(tree, n + before, rank_of(piece[before:end], _NO_RANK) * n + before)
-        next_rank = rank_of(piece[start : following[end]], _NO_RANK) if end < n else _NO_RANK
-        _set_leaf(tree, n + start, next_rank * n + start)
-
-    ids, start = [], 0
-    while start < n:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-def _set_leaf(tree: list[int], node: int, value: int) -> None:
-    """Change a leaf and the minima above it, as far up as they change."""
-    while node and tree[node] != value:
-        tree[node] = value
-        if tree[node ^ 1] < value:
-            value = tree[node ^ 1]
-        node >>= 1
-
-
-class _PieceEncoder(dict):
-    """Maps a piece to its packed ids, and remembers a bounded number of short pieces since most come again."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        ids = [self._ranks[raw]] if raw in self._ranks else merge_pairs(raw, self._ranks) if raw else []
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(raw) <= _LONGEST_REMEMBERED_PIECE:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+def _encode_texts(texts: pa.Array, pattern: str, encoder: PieceEncoder) -> pa.Array:
+    """Packed ids. Most words come again and again, so each distinct one is split once and each piece merged once."""
+    data, bounds = joined_bytes(texts)
+    cuts = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        # This pattern starts a new match at every space before a visible character, whatever surrounds the two.
+        values = np.frombuffer(data, np.uint8)
+        cuts[:-2] = (values[:-1] == ord(" ")) & np.frombuffer(data.translate(_BEGINS_VISIBLE), bool)[1:]
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+
+    stretches = binary_array(data, starts).dictionary_encode()
+    split = partial(regex.compile(pattern).findall, concurrent=False)
+    matches = pa.array(map(split, python_strings(stretches.dictionary)), pa.large_list(pa.large_string()))
+    pieces = matches.flatten().dictionary_encode()
+    of_stretches = _concatenated(encoder.encode(pieces.dictionary).take(pieces.indices), matches.offsets.to_numpy())
+    return _concatenated(of_stretches.take(stretches.indices), np.searchsorted(starts, bounds))
+
+
+def _concatenated(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    data, offsets = joined_bytes(parts)
+    return binary_array(data, offsets[bounds])
 
 
 def _unpacked(packed: pa.Array) -> pa.ListArray:

@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from linkwake.llm.batches import joined_bytes, offsets_of
+from linkwake.llm.batches import binary_array, joined_bytes, offsets_of
 
 # Ways to split. Each gives every byte value a kind; a word is a longest run of one kind, and kind 0 separates.
 NON_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
@@ -45,8 +45,7 @@ class Words:
 
     def codes(self) -> np.ndarray:
         """A number for each word, equal exactly where the words are. It holds only within this batch."""
-        buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self._word_bytes())]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+        words = binary_array(self._word_bytes(), offsets_of(self.ends - self.starts))
         return words.dictionary_encode().indices.to_numpy()
 
     def spaced(self, indent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

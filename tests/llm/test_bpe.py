@@ -2,13 +2,14 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linkwake.llm import bpe, queries
+from linkwake.llm import bpe, merges, queries
 from tests.llm.corpora import ODD_TEXTS, documents, physical_plan, table_rows
 
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
@@ -25,21 +26,29 @@ def expected_ids(vocabulary):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
-@given(st.text("ab", min_size=1, max_size=40), st.lists(st.text("ab", min_size=2, max_size=5), unique=True))
-@settings(deadline=None, database=None, max_examples=300)
-def test_the_tree_merges_the_leftmost_lowest_pair(text, merges):
-    ranks = SINGLE_BYTES | {token.encode(): 256 + rank for rank, token in enumerate(merges)}
-    parts = [bytes([value]) for value in text.encode()]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-        i = min(pairs)[1]
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
-    assert bpe.merge_pairs(text.encode(), ranks) == [ranks[part] for part in parts]
+@given(st.lists(st.text("ab", min_size=1, max_size=80)), st.lists(st.text("ab", min_size=2, max_size=5), unique=True))
+@settings(deadline=None, database=None, max_examples=200)
+def test_the_trees_merge_the_leftmost_lowest_pair(texts, tokens):
+    def by_scanning(piece):
+        parts = [bytes([value]) for value in piece]
+        while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            i = min(pairs)[1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return [ranks[part] for part in parts]
+
+    ranks = SINGLE_BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
+    pieces = [text.encode() for text in texts]
+    assert [merges.merge_pairs(piece, ranks) for piece in pieces] == list(map(by_scanning, pieces))
+    together = merges.PieceEncoder(ranks, merges.ranks_by_pair(ranks)).encode(pa.array(pieces, pa.binary()))
+    expected = [[ranks[piece]] if piece in ranks else by_scanning(piece) for piece in pieces]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in together.to_pylist()] == expected
 
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_texts_round_trip(spark, vocabulary, expected_ids, packed):
     chance = random.Random(0)
-    jumble = "".join(chance.choices([chr(code) for code in range(0x500)] + [" ", "\n", " ", "'s"] * 60, k=20_000))
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    jumble = "".join(chance.choices([*map(chr, range(0x500)), *spaces * 20, *[" ", " ", "'s"] * 300], k=40_000))
     texts = [*ODD_TEXTS, "<|endoftext|>", "it's  THEY'LL   go \r\n\n 12345", " " * 999, jumble, "one"]
     encoded = bpe.encode(documents(spark, ((None, text) for text in texts)), vocabulary, packed)
     rows = bpe.decode(encoded, vocabulary).collect()
