@@ -1,13 +1,15 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao 2011)."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkwake.llm.batches import python_strings, with_computed
-from linkwake.llm.html_tree import BLOCKS, PARAGRAPHS, PROSE, Element, parse_page
+from linkwake.llm.html_tree import BLOCKS, HEADINGS, PARAGRAPHS, PROSE, Element, parse_page
 
 _MENU_LINK_SHARE = 0.75
 _SNIPPET_SHARE = 0.15
@@ -32,10 +34,7 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     page = parse_page(html)
     elements = _without_furniture(page.elements)
-    content = _content_roots(elements)
-    for element in elements:
-        if element.parent in content:
-            content.add(element)
+    content = _subtrees(_content_roots(elements), elements)
     blocks = ("".join(text for element, text in block if element in content).split() for block in page.blocks)
     return "\n\n".join(" ".join(words) for words in blocks if words)
 
@@ -94,24 +93,52 @@ def _content_roots(elements: list[Element]) -> set[Element]:
     for element in elements[1:]:
         if element.parent in reached and density[element] >= threshold:
             reached.add(element)
-    return _completed({densest[element] for element in reached}, densest[body], elements)
-
+    dense, heart = {densest[element] for element in reached}, densest[body]
+    return _whole_articles(dense, heart, elements) or _rounded_off(dense, heart, elements)
 
-def _completed(dense: set[Element], heart: Element, elements: list[Element]) -> set[Element]:
-    """Round the dense subtrees off to a whole article.
 
-    Headings and short paragraphs are too light to reach the threshold, but belong to the content they stand beside,
-    and all of an `article` element belongs together. A snippet far from the heart is dense only for lack of tags.
-    """
+def _whole_articles(dense: set[Element], heart: Element, elements: list[Element]) -> set[Element]:
+    """Where the markup has `article` elements around the dense subtrees, those in full; with a headline, if any has."""
     article_of = {None: None}
     for element in elements:
         article_of[element] = element if element.tag == "article" else article_of[element.parent]
     articles = {article_of[element] for element in dense} - {None}
-    if headed := {article for article in articles if article.has_headline}:
-        return headed
-    if article_of[heart]:
-        return articles
+    return {article for article in articles if article.has_headline} or (articles if article_of[heart] else set())
+
+
+def _rounded_off(dense: set[Element], heart: Element, elements: list[Element]) -> set[Element]:
+    """The dense subtrees that go with the heart, and the headings and short paragraphs that stand beside them.
 
-    roots = {root for root in dense if root.tag in PROSE or root.chars >= _SNIPPET_SHARE * heart.chars}
-    parents = {root.parent for root in roots if root.parent is not elements[0] or root.tag in PROSE}
+    A dense box goes with it if it is more than a snippet and stands under the same headline, or if it is running text
+    that is marked up like the heart or carries on after it.
+    """
+    body, running_text = elements[0], Counter()
+    for element in elements:
+        if element.tag == "p" or element.tag in HEADINGS:
+            running_text[element.parent] += element.chars
+    texts = [element for element in elements if 2 * running_text[element] > element.chars]
+
+    # Many boxes, such as a thread of remarks, can outweigh a short article; paragraphs under a headline go first.
+    headed = [box for box in texts if box.has_headline and box.tags > 1 and box.chars >= _SNIPPET_SHARE * heart.chars]
+    if headed and heart not in texts:
+        heart = max(headed, key=running_text.get)
+
+    story = heart
+    while story.parent and not story.has_headline:
+        story = story.parent
+    related = _subtrees({heart if story is body else story}, elements)
+    related |= {box for box in texts if (box.tag, box.classes) == (heart.tag, heart.classes)}
+    later = dropwhile(lambda box: box is not heart, texts)
+    related |= {box for box in later if box.parent is heart.parent and 2 * box.chars >= heart.chars}
+
+    roots = {heart} | {box for box in dense & related if box.tag in PROSE or box.chars >= _SNIPPET_SHARE * heart.chars}
+    parents = {root.parent for root in roots if root.parent is not body or root.tag in PROSE}
     return roots | {element for element in elements if element.parent in parents and element.tag in PROSE}
+
+
+def _subtrees(roots: set[Element], elements: list[Element]) -> set[Element]:
+    inside = set(roots)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside

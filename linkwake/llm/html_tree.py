@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -17,6 +18,7 @@ BLOCKS = PROSE | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
 _IMPLIED = frozenset("body head html".split())
+_LINE_BREAK = "\N{LINE SEPARATOR}"
 
 # What marks an element as the site's furniture: its tag, its ARIA role, or a word of its class or id.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select textarea".split())
@@ -52,6 +54,7 @@ class Element:
 
     tag: str
     parent: "Element | None"
+    classes: str = ""
     furniture: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -103,11 +106,12 @@ class _PageBuilder(HTMLParser):
             self._new_block()
         if tag in _VOID:
             if tag == "br":
-                self.handle_data(" ")
+                self._break_line()
             return
 
         attributes = {name: value or "" for name, value in attrs}
-        element = Element(tag, self._open[-1], self._is_furniture(tag, attributes), has_headline=tag in ("h1", "main"))
+        element = Element(tag, self._open[-1], attributes.get("class", ""), self._is_furniture(tag, attributes))
+        element.has_headline = tag in ("h1", "main")
         if self._unshown_depth is None:
             if tag in _NEVER_SHOWN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
                 self._unshown_depth = len(self._open)
@@ -141,7 +145,7 @@ class _PageBuilder(HTMLParser):
             marks.discard("header")
         return bool(marks) or attributes.get("role") in _FURNITURE_ROLES
 
-    def _end(self, tags, shields=()) -> None:
+    def _end(self, tags: Collection[str], shields: Collection[str] = ()) -> None:
         """End the innermost open element with one of the tags and all inside it, unless a shield lies between."""
         if not any(map(self._open_count.get, tags)):
             return
@@ -158,6 +162,16 @@ class _PageBuilder(HTMLParser):
             if self._unshown_depth == len(self._open):
                 self._unshown_depth = None
 
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row part paragraphs."""
+        for _, text in reversed(self.page.blocks[-1]):
+            if text == _LINE_BREAK:
+                self._new_block()
+                return
+            if text.strip():
+                break
+        self.handle_data(_LINE_BREAK)
+
     def _new_block(self) -> None:
         if self.page.blocks[-1] and self._unshown_depth is None:
             self.page.blocks.append([])

@@ -29,6 +29,9 @@ LAYOUTS = {
     "straight in the body": f"<ul>{LINKS}</ul>{STORY}",
     "longer comments": f'<div class="post">{STORY}</div><section id="userComments">{REMARKS}</section>',
     "unmarked comments": f"<article>{STORY}</article><div>{REMARKS}</div>",
+    "meaningless names": f'<div class="a"><p>{SECOND}</div><div class="b">{STORY}</div><div class="c">{REMARKS}</div>',
+    "in two parts": f'<div class="b">{STORY.replace("<h2>", "</div><div>Buy</div><div class=b><h2>")}</div>',
+    "lead and body": f'<div><div>{STORY.replace("<h2>", "</div><div class=b><h2>")}</div></div><div>Imprint</div>',
     "form around the page": f'<form><div class="has-sidebar"><div>{STORY}</div><aside>{SECOND}</aside></div></form>',
     "furniture inside": f'<main>{STORY}<div class="ad">Buy</div><form>Mail <input></form><div><ul>{LINKS}</ul></div>',
     "unseen parts": f'<title>T</title><script>"</p>"</script><div>{STORY}<p hidden>x<p style="display: none">y</div>',
@@ -42,8 +45,8 @@ def test_layouts(layout):
 
 def test_blocks_references_and_white_space():
     page = "<article><h1>A &amp;\n B</h1><p><b>un<i>bro</i>ken<br>line"
-    page += "<p>&#233;&lt;p&gt; <a>link</a><ul><li>x<li>y</ul>z"
-    assert main_text(page) == "A & B\n\nunbroken line\n\né<p> link\n\nx\n\ny\n\nz"
+    page += "<p>&#233;&lt;p&gt; <a>link</a><ul><li>x<li>y</ul>z<br> <br>end"
+    assert main_text(page) == "A & B\n\nunbroken line\n\né<p> link\n\nx\n\ny\n\nz\n\nend"
 
 
 def test_the_density_formula():
