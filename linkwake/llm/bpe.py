@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding, with a segment tree choosing each merge; see `merges`."""
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linkwake.llm.batches import binary_array, joined_bytes, python_strings, with_computed
 from linkwake.llm.merges import NO_RANK, PieceEncoder, ranks_by_pair
@@ -20,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # All bytes but ASCII white space and the first bytes of other white space in UTF-8.
 _BEGINS_VISIBLE = bytes(value > 0x20 and value not in b"\xc2\xe1\xe2\xe3" for value in range(256))
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -51,14 +51,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     Every row is encoded on its own, repeated or not. A null or empty text has no tokens. Of equally ranked pairs
     the leftmost merges first. Other columns pass through, but an existing `token_ids` is replaced.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), ranks_by_pair(vocabulary.ranks)))
-    pattern = vocabulary.pattern
+    encode_all = _encoder(docs.sparkSession, vocabulary)
 
     def encode_chunks(chunks: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        encoder = PieceEncoder(*tables.value)
-        for chunk in chunks:
-            ids = _encode_texts(chunk, pattern, encoder)
-            yield [ids if packed else _unpacked(ids)]
+        return ([ids if packed else _unpacked(ids)] for ids in encode_all(chunks))
 
     return with_computed(docs, "text", f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}", encode_chunks, _CHUNK_BYTES)
 
@@ -69,18 +65,43 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     It is BINARY since a stretch of tokens may end inside a character. A null list decodes to no bytes, and a list
     with a null or unknown id to null. Other columns pass through, but an existing `decoded` is replaced.
     """
+    decode_ids = _decoder(rows.sparkSession, vocabulary)
+    return with_computed(rows, "token_ids", "decoded BINARY", lambda chunks: ([decode_ids(ids)] for ids in chunks))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` to packed ids and `decode` those, with one Python process per task where the two calls take two."""
+    encode_all, decode_ids = _encoder(docs.sparkSession, vocabulary), _decoder(docs.sparkSession, vocabulary)
+
+    def there_and_back(chunks: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        return ([ids, decode_ids(ids)] for ids in encode_all(chunks))
+
+    return with_computed(docs, "text", "token_ids BINARY, decoded BINARY", there_and_back, _CHUNK_BYTES)
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    tables = spark.sparkContext.broadcast((dict(vocabulary.ranks), ranks_by_pair(vocabulary.ranks)))
+    pattern = vocabulary.pattern
+
+    def encode_all(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = PieceEncoder(*tables.value)
+        return (_encode_texts(chunk, pattern, encoder) for chunk in chunks)
+
+    return encode_all
+
+
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     unknown = max(by_id) + 1
-    tokens = rows.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
+    tokens = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
 
-    def decode_chunks(chunks: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        for chunk in chunks:
-            lists = chunk.fill_null([]) if pa.types.is_list(chunk.type) else _unpacked(chunk)
-            ids, offsets = lists.flatten().fill_null(unknown).to_numpy(), lists.offsets.to_numpy()
-            pieces = tokens.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-            yield [pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], pieces), b"")]
+    def decode_ids(chunk: pa.Array) -> pa.Array:
+        lists = chunk.fill_null([]) if pa.types.is_list(chunk.type) else _unpacked(chunk)
+        ids, offsets = lists.flatten().fill_null(unknown).to_numpy(), lists.offsets.to_numpy()
+        pieces = tokens.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], pieces), b"")
 
-    return with_computed(rows, "token_ids", "decoded BINARY", decode_chunks)
+    return decode_ids
 
 
 def _encode_texts(texts: pa.Array, pattern: str, encoder: PieceEncoder) -> pa.Array:

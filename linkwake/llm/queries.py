@@ -42,8 +42,7 @@ def trusted_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: the number of tokens, and digests of the ids and the decoded bytes."""
-    vocabulary = default_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, sf_dir), vocabulary, packed=True), vocabulary).selectExpr(
+    return bpe.encode_and_decode(_texts(spark, sf_dir), default_vocabulary(tokenizer_dir)).selectExpr(
         "doc_id",
         "length(token_ids) DIV 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
