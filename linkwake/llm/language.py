@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.llm.batches import python_strings, with_computed
+from linkwake.llm.batches import joined_bytes, python_strings, with_computed
 from linkwake.operators.ordering import top_per_group
 from linkwake.sources.scratch import materialize_counted
 
@@ -21,7 +21,7 @@ _LONGEST_SUBWORD = 4
 _MAX_LANGUAGES = 1_000
 _CALIBRATION_EVERY = 10
 _DOCS_PER_SHARD = 1_000
-_MAX_SHARDS = 8
+_MODEL_PIECES = 32
 _MIN_STEPS_PER_ROUND = 500
 _TEMPERATURES = np.geomspace(0.25, 8, 61)
 # Turns every ASCII character that is not a letter into a space.
@@ -67,8 +67,8 @@ def train_language_model(
 
     sample, sampled = materialize_counted(_sample(labelled, sizes, max_docs // len(sizes), seed))
     calibrates = F.col("position") % _CALIBRATION_EVERY == 0
-    shards = min(math.ceil(sampled / _DOCS_PER_SHARD), _MAX_SHARDS)
-    training = sample.where(~calibrates).withColumn("shard", F.col("position") % max(shards, 1))
+    shards = math.ceil(sampled / _DOCS_PER_SHARD)
+    training = sample.where(~calibrates).selectExpr("*", f"INT(position DIV {_CALIBRATION_EVERY}) % {shards} AS shard")
     for done in range(rounds if sampled else 0):
         model = _train_round(training, model, learning_rate * (1 - done / rounds), seed + done)
     return _calibrated(model, sample.where(calibrates), target_precision)
@@ -136,22 +136,26 @@ def _train_round(training: DataFrame, model: LanguageModel, rate: float, seed: i
         for example in np.random.default_rng(seed).permutation(steps) % len(bags):
             buckets, shares = bags[example]
             rows = embeddings.take(buckets, axis=0)
-            average = shares @ rows
-            error = _softmax(average @ weights)
+            hidden = shares @ rows
+            error = _softmax(hidden @ weights)
             error[labels[example]] -= 1
             # Dividing by the squared shares moves the average equally far for short and long texts.
             embeddings[buckets] = rows - np.outer(shares * (rate / (shares @ shares)), weights @ error)
-            weights -= rate * np.outer(average, error)
-        return pa.table({"embeddings": [embeddings.tobytes()], "weights": [weights.tobytes()]})
+            weights -= rate * np.outer(hidden, error)
+        pieces = np.array_split(np.append(embeddings, weights), _MODEL_PIECES)
+        numbers = {"shard": [shard["shard"][0]] * _MODEL_PIECES, "piece": range(_MODEL_PIECES)}
+        return pa.table({**numbers, "values": [piece.tobytes() for piece in pieces]})
 
-    results = training.groupBy("shard").applyInArrow(descend, "embeddings BINARY, weights BINARY").collect()
-    start.destroy()
-
-    def averaged(name: str) -> np.ndarray:
-        total = sum(np.frombuffer(result[name], np.float32) for result in results)
-        return (total / len(results)).reshape(getattr(model, name).shape)
+    def average(piece: pa.Table) -> pa.Table:
+        values = np.frombuffer(joined_bytes(piece.sort_by("shard")["values"])[0], np.float32).reshape(len(piece), -1)
+        return pa.table({"piece": piece["piece"][:1], "values": [values.mean(axis=0).tobytes()]})
 
-    return replace(model, embeddings=averaged("embeddings"), weights=averaged("weights"))
+    trained = training.groupBy("shard").applyInArrow(descend, "shard INT, piece BIGINT, values BINARY")
+    averaged = trained.groupBy("piece").applyInArrow(average, "piece BIGINT, values BINARY").toArrow().sort_by("piece")
+    start.destroy()
+    values = np.frombuffer(joined_bytes(averaged["values"])[0], np.float32)
+    embeddings, weights = np.split(values, [model.embeddings.size])
+    return replace(model, embeddings=embeddings.reshape(-1, _DIMENSIONS), weights=weights.reshape(_DIMENSIONS, -1))
 
 
 def _calibrated(model: LanguageModel, held_back: DataFrame, target_precision: float) -> LanguageModel:
