@@ -7,7 +7,6 @@ both models, and with it the same backoff counts. Only telling expressions are c
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +50,8 @@ def train_toxicity_model(
 
     A hash picks `max_labelled_docs` labels if there are more, and of copies with the same label about one is used.
     A word or pair is telling if toxic documents hold it `min_lift` times as often as ordinary ones, with a G statistic
-    of `min_evidence` or more. The model holds up to `max_ngrams` pairs, telling ones first and then the most frequent;
-    the others are predicted by backoff. These two bounds also bound what is broadcast.
+    of `min_evidence` or more. The model holds up to `max_ngrams` frequent pairs, half of that for telling ones; the
+    rest are predicted by backoff. These two bounds also bound what is broadcast.
 
     Null ids and labels teach nothing, and a document with conflicting labels is toxic. With one class or none,
     every text gets the same score.
@@ -146,7 +145,7 @@ def _class_counts(counts: DataFrame, min_evidence: float, min_lift: float, limit
     pooled = F.col("ordinary") + F.col("toxic")
     pairs = pairs.withColumns({"telling": telling | F.col("word").isNotNull(), "pooled": pooled})
     by_class = (F.when(F.col("telling"), F.col(n) * scale).otherwise(pooled).alias(n) for n, scale in scales.items())
-    return _foremost(pairs, limit).select("ngram", *by_class)
+    return _most_frequent(pairs, limit).select("ngram", *by_class)
 
 
 def _is_telling(ordinary_total: int, toxic_total: int, min_evidence: float, min_lift: float) -> Column:
@@ -158,12 +157,19 @@ def _is_telling(ordinary_total: int, toxic_total: int, min_evidence: float, min_
     return (toxic_rate >= min_lift * ordinary_rate) & (2 * surprise >= min_evidence)
 
 
-def _foremost(pairs: DataFrame, limit: int) -> DataFrame:
-    """As many whole tiers of pairs as fit the limit. There are under 300 tiers, so the pairs need no sorting."""
-    tiered = pairs.withColumn("tier", F.floor(2 * F.log2("pooled")) + 128 * F.col("telling").cast("int"))
-    tiers = tiered.groupBy("tier").count().orderBy(F.desc("tier")).collect()
-    so_far = accumulate(size for _, size in tiers)
-    return tiered.where(F.col("tier").isin([tier for (tier, _), total in zip(tiers, so_far) if total <= limit]))
+def _most_frequent(pairs: DataFrame, limit: int) -> DataFrame:
+    """The telling and the other pairs, each down to the frequency at which they would exceed half the limit.
+
+    Frequencies are taken in half powers of two. Those tiers are few, so the pairs themselves need no sorting.
+    """
+    tiered = pairs.withColumn("tier", F.floor(2 * F.log2("pooled")))
+    room, fitting = {True: limit // 2, False: limit // 2}, {True: [], False: []}
+    for telling, tier, size in tiered.groupBy("telling", "tier").count().orderBy(F.desc("tier")).collect():
+        room[telling] -= size
+        if room[telling] >= 0:
+            fitting[telling].append(tier)
+    tier = F.col("tier")
+    return tiered.where(F.when(F.col("telling"), tier.isin(fitting[True])).otherwise(tier.isin(fitting[False])))
 
 
 def _with_log_likelihoods(docs: DataFrame, model: ToxicityModel) -> DataFrame:

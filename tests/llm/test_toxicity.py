@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkwake.llm import kneser_ney, queries
 from linkwake.llm.toxicity import score_toxicity, train_toxicity_model
+from tests.conftest import sample_dir
 from tests.llm.corpora import ODD_TEXTS, documents, random_words
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -86,8 +87,8 @@ def test_one_class_or_none(spark, labels, toxic):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_held_out_accuracy(spark, medium_dir):
-    large_dir = medium_dir.replace("sf0.01", "sf0.1")
+def test_held_out_accuracy(spark):
+    large_dir = sample_dir("sf0.1")
     labels = queries.read_corpus_table(spark, large_dir, "labels")
     held_out = queries.toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
     # In the sample, junk has often replaced the very words that a text was rated toxic for.
