@@ -3,7 +3,6 @@
 import base64
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # All bytes but ASCII white space and the first bytes of other white space in UTF-8.
 _BEGINS_VISIBLE = bytes(value > 0x20 and value not in b"\xc2\xe1\xe2\xe3" for value in range(256))
 _CHUNK_BYTES = 4 << 20
+_LETTER_OR_NUMBER = regex.compile(r"[\p{L}\p{N}]")
+_NEVER_ASSIGNED = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -116,13 +117,33 @@ def _encode_texts(texts: pa.Array, pattern: str, encoder: PieceEncoder) -> pa.Ar
     starts = np.flatnonzero(cuts)
 
     stretches = binary_array(data, starts).dictionary_encode()
-    split = partial(regex.compile(pattern).findall, concurrent=False)
-    matches = pa.array(map(split, python_strings(stretches.dictionary)), pa.large_list(pa.large_string()))
+    matches = pa.array(_matches(stretches.dictionary, pattern), pa.large_list(pa.large_string()))
     pieces = matches.flatten().dictionary_encode()
     of_stretches = _concatenated(encoder.encode(pieces.dictionary).take(pieces.indices), matches.offsets.to_numpy())
     return _concatenated(of_stretches.take(stretches.indices), np.searchsorted(starts, bounds))
 
 
+def _matches(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """The matches in each text, with letters and numbers as in Arrow's Unicode tables, which tiktoken's agree with.
+
+    `regex` follows a later version of Unicode. The characters added since then are hidden from it as unassigned.
+    """
+    compiled = regex.compile(pattern)
+    present = np.flatnonzero(np.bincount(_code_points(texts)))
+    letters = pa.array(filter(_LETTER_OR_NUMBER.match, map(chr, present)), pa.string())
+    newer = frozenset(letters.filter(pc.invert(pc.utf8_is_alnum(letters))).to_pylist())
+    hidden = dict.fromkeys(map(ord, newer), _NEVER_ASSIGNED)
+    for text in python_strings(texts):
+        if newer and not newer.isdisjoint(text):
+            yield [text[match.start() : match.end()] for match in compiled.finditer(text.translate(hidden))]
+        else:
+            yield compiled.findall(text, concurrent=False)
+
+
+def _code_points(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(joined_bytes(texts)[0].decode(errors="replace").encode("utf-32-le"), np.uint32)
+
+
 def _concatenated(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     data, offsets = joined_bytes(parts)
     return binary_array(data, offsets[bounds])

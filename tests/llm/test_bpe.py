@@ -58,6 +58,14 @@ def test_odd_texts_round_trip(spark, vocabulary, expected_ids, packed):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(spark, vocabulary, expected_ids):
+    # A sign joins the apostrophe after it; a letter or number leaves it to the contraction.
+    samples = [f"{chr(code)}'s" for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = [" ".join(samples[first : first + 4_096]) for first in range(0, len(samples), 4_096)]
+    rows = bpe.encode(documents(spark, enumerate(texts)).repartition(8), vocabulary, packed=True).collect()
+    assert [row.doc_id for row in rows if np.frombuffer(row.token_ids, "<u4").tolist() != expected_ids(row.text)] == []
+
+
 def test_ids_that_cannot_be_decoded(spark, vocabulary):
     letter = vocabulary.ranks[b"a"]
     lists = [(None,), ([letter, None],), ([-1],), ([10**8],), ([letter, letter],)]
