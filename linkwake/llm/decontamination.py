@@ -1,22 +1,23 @@
-"""Finding benchmark items in training documents, with one Aho-Corasick automaton over all their word windows."""
+"""Finding benchmark items in training documents, with one Aho-Corasick automaton over them; see `window_index`."""
 
 import math
 import string
 from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.llm.batches import lists_by_owner, merged_spans, other_columns, with_computed
+from linkwake.llm.window_index import WindowIndex
 from linkwake.llm.words import ALPHANUMERIC, split_words, starts_character
 from linkwake.sources.scratch import materialize, materialize_measured
 
-# An automaton takes about 50 bytes of memory for each byte of its windows.
+# An automaton takes up to about 50 bytes of memory for each byte of its items.
 AUTOMATON_BYTES = 6 << 20
 
+_WINDOWS_PER_PASSAGE = 1_000
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPANS = "ARRAY<STRUCT<first_word BIGINT, end_word BIGINT, start BIGINT, end BIGINT>>"
 _ADDED = ["n_words", "n_hit", "hit_spans", "item_ids", "contaminated"]
@@ -40,7 +41,7 @@ def find_contamination(
     - item_ids, the items found, as sorted strings;
     - contaminated, whether any words are hit and they make up `min_hit_percent` of the text or more.
 
-    The corpus is scanned once and not shuffled. The automaton is broadcast only after its windows have been measured
+    The corpus is scanned once and not shuffled. The automaton is broadcast only after its items have been measured
     against `automaton_bytes`. A larger benchmark is divided among several, at one more pass each.
 
     Null and blank texts have no words on either side. Long texts count whole. Every row is judged on its own. Items
@@ -49,62 +50,55 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    windows, measured = materialize_measured(
-        _windows(benchmark, fields, window_words), size=F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))
+    passages, measured = materialize_measured(
+        _passages(benchmark, fields, window_words), size=F.sum(F.octet_length(F.concat_ws(" ", "passage", "item_id")))
     )
     parts = math.ceil((measured["size"] or 1) / automaton_bytes)
     scanned = docs.select(F.struct(*other_columns(docs, _ADDED)).alias("row"))
     for part in range(parts):
-        own_windows = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(parts)) == part)
-        scanned = _scan_again(scanned, own_windows) if part else _scan(scanned, own_windows)
+        own = passages.where(F.pmod(F.xxhash64("passage", "item_id"), F.lit(parts)) == part)
+        scanned = _scan_again(scanned, own, window_words) if part else _scan(scanned, own, window_words)
 
     n_hit = F.expr("aggregate(hit_spans, 0L, (total, span) -> total + span.end_word - span.first_word)")
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     return scanned.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated).select("row.*", *_ADDED)
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
-    """Distinct (item_id, window), the window's normalised words joined by one space."""
+def _passages(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
+    """Distinct (item_id, passage) with normalised words. A long field is cut so that each window is in one passage."""
     lowered = F.translate("field", string.ascii_uppercase, string.ascii_lowercase)
+    step = _WINDOWS_PER_PASSAGE
     return (
         benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("field"))
         .select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
         .where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {size} + 1, 1))) AS first")
-        .selectExpr("item_id", f"array_join(slice(words, first, {size}), ' ') AS window")
+        .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {size} + 1, 1), {step})) AS first")
+        .selectExpr("item_id", f"array_join(slice(words, first, {step + size - 1}), ' ') AS passage")
         .distinct()
     )
 
 
-def _scan(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    patterns = windows.groupBy("window").agg(F.collect_list("item_id")).collect()
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, (window, _) in enumerate(patterns):
-        # The automaton reads UTF-8 bytes, one per character. The outer spaces make it match whole words only.
-        automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
-    automaton.make_automaton()
-    lengths = np.array([window.count(" ") + 1 for window, _ in patterns], np.int64)
-    shared = rows.sparkSession.sparkContext.broadcast((automaton, lengths, [items for _, items in patterns]))
+def _scan(rows: DataFrame, passages: DataFrame, window_words: int) -> DataFrame:
+    table = passages.groupBy("passage").agg(F.collect_list("item_id").alias("items")).toArrow()
+    index = WindowIndex.of(split_words(table["passage"], ALPHANUMERIC), window_words)
+    shared = rows.sparkSession.sparkContext.broadcast((tuple(index), table["items"].to_pylist()))
 
     def scan(chunks: Iterator[pa.Array]) -> Iterator[tuple]:
-        return (_find_hits(chunk, *shared.value) for chunk in chunks)
+        index_fields, items = shared.value
+        return (_find_hits(chunk, WindowIndex(*index_fields), items) for chunk in chunks)
 
     return with_computed(rows, "row.text", f"n_words BIGINT, hit_spans {_SPANS}, item_ids ARRAY<STRING>", scan)
 
 
-def _find_hits(texts: pa.Array, automaton: ahocorasick.Automaton, lengths: np.ndarray, items: list[list[str]]) -> tuple:
+def _find_hits(texts: pa.Array, index: WindowIndex, items: list[list[str]]) -> tuple:
     words = split_words(texts, ALPHANUMERIC, lower=True)
-    # Two spaces lie between texts, so no window matches across them.
-    spaced, text_bounds, word_ends = words.spaced(indent=1)
-    matches = automaton.iter(spaced.tobytes().decode("latin-1")) if items else ()
-    last_bytes, patterns = np.fromiter(matches, np.dtype((np.int64, 2))).T
-    owners, ends = np.searchsorted(text_bounds, last_bytes, "right") - 1, np.searchsorted(word_ends, last_bytes) + 1
+    hits = index.find(words)
 
     found = [set() for _ in range(len(texts))]
-    for owner, pattern in set(zip(owners.tolist(), patterns.tolist())):
-        found[owner].update(items[pattern])
+    for owner, passages in set(zip(hits.owners.tolist(), hits.passages)):
+        found[owner].update(*(items[passage] for passage in passages))
 
-    firsts, ends, owners = merged_spans(ends - lengths[patterns], ends, owners)
+    firsts, ends, owners = merged_spans(hits.firsts, hits.ends, hits.owners)
     continuing = np.flatnonzero(~starts_character(words.data))
 
     def code_points_before(offsets: np.ndarray) -> np.ndarray:
@@ -122,10 +116,10 @@ def _find_hits(texts: pa.Array, automaton: ahocorasick.Automaton, lengths: np.nd
     return words.counts, spans, [sorted(ids) for ids in found]
 
 
-def _scan_again(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+def _scan_again(scanned: DataFrame, passages: DataFrame, window_words: int) -> DataFrame:
     """Add the hits of another automaton. The rows are stored first, so that a task holds one automaton at a time."""
     earlier = materialize(scanned.selectExpr("row", "hit_spans AS earlier_spans", "item_ids AS earlier_items"))
-    return _scan(earlier, windows).select(
+    return _scan(earlier, passages, window_words).select(
         "row",
         "n_words",
         _united(F.concat("earlier_spans", "hit_spans")).alias("hit_spans"),

@@ -3,26 +3,32 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkwake.llm import queries
 from linkwake.llm.decontamination import find_contamination
+from linkwake.llm.window_index import WindowIndex
+from linkwake.llm.words import split_words
 from tests.llm.corpora import ODD_TEXTS, documents, lower, physical_plan, random_words, runs, table_rows
 
 BENCHMARK = "item_id BIGINT, text STRING"
+FEW_WORDS = st.sampled_from(["a", "aa", "é"])
 
 
 def normalised(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
 
 
-def by_windows(rows, items):
+def by_windows(rows, items, window_words=13):
     """(doc_id, words, hit words, item ids, contaminated) from a dictionary of all windows."""
     owners = defaultdict(set)
     for item_id, text in items:
         words = normalised(text)
-        for run in runs(words, min(len(words), 13)) if words else ():
+        for run in runs(words, min(len(words), window_words)) if words else ():
             owners[run].add(item_id)
     sizes = {len(run) for run in owners}
     for doc_id, text in rows:
@@ -33,7 +39,7 @@ def by_windows(rows, items):
         yield doc_id, len(words), hit, ids, hit > 0 and 20 * hit >= len(words)
 
 
-@pytest.mark.parametrize("automaton_bytes", [10**6, 3_000])
+@pytest.mark.parametrize("automaton_bytes", [10**6, 3_000, 400])
 def test_planted_items(spark, automaton_bytes):
     chance = random.Random(3)
     long = [random_words(chance, 30) for _ in range(4)]
@@ -49,6 +55,37 @@ def test_planted_items(spark, automaton_bytes):
     assert actual == list(by_windows(rows, items))
 
 
+@given(
+    st.lists(st.lists(FEW_WORDS, min_size=1, max_size=30), max_size=5),
+    st.lists(st.lists(FEW_WORDS, max_size=40), max_size=5),
+    st.integers(1, 13),
+)
+@settings(deadline=None, database=None, max_examples=500)
+def test_the_seeds_lead_to_every_window_and_to_nothing_else(passages, texts, size):
+    def as_words(lists):
+        return split_words(pa.array([" ".join(words) for words in lists], pa.string()))
+
+    texts = texts + [words[1:] for words in passages]
+    words = as_words(texts)
+    hits = WindowIndex.of(as_words(passages), size).find(words)
+    assert {(text, first - words.bounds[text], n) for first, _, text, held in zip(*hits) for n in held} == {
+        (text, first, n)
+        for n, passage in enumerate(passages)
+        for text in range(len(texts))
+        for first, run in enumerate(runs(texts[text], min(size, len(passage))))
+        if run in runs(passage, len(run))
+    }
+
+
+def test_every_window_of_a_long_item_is_found_in_one_scan(spark):
+    words = random_words(random.Random(4), 2_100)
+    items, rows = [(1, " ".join(words))], list(enumerate(map(" ".join, runs(words, 13))))
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    result = find_contamination(documents(spark, rows), benchmark, automaton_bytes=2 * len(items[0][1]))
+    assert "FileScan" not in physical_plan(result)
+    assert result.select("n_hit", "item_ids").collect() == [(13, ["1"])] * len(rows)
+
+
 def test_spans_point_into_the_original_text(spark):
     # A made-up quiz item.
     item = spark.createDataFrame([("q", "Où est la gare?", "Tout droit")], ["item_id", "question", "answer"])
