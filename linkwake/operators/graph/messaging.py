@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from linkwake.operators.skew import hot_key_rows, skew_join
 from linkwake.session import fixed_partitions
-from linkwake.sources.scratch import materialize_counted
+from linkwake.sources.scratch import checkpoint, checkpoint_measured, materialize_counted
+
+_SHRINK_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,56 @@ class Graph:
         messages = deliver(self.lists.join(state.hint("merge"), "id"))
         if self.hubs is None:
             return messages
-        per_chunk = state.join(self.hubs, "id").withColumn("chunk", F.explode(F.sequence(F.lit(0), "last_chunk")))
-        return messages.union(deliver(self.hub_chunks.join(per_chunk.hint("merge"), ["id", "chunk"])))
+        return messages.union(deliver(self.hub_chunks.join(self._per_chunk(state), ["id", "chunk"])))
+
+    def restricted_to(self, sources: DataFrame) -> "Graph":
+        """A checkpointed copy with only the edges that leave the `sources` (id)."""
+        lists = checkpoint(self.lists.join(sources.hint("merge"), "id", "left_semi"))
+        if self.hubs is None:
+            return Graph(lists)
+        chunks = checkpoint(self.hub_chunks.join(self._per_chunk(sources), ["id", "chunk"], "left_semi"))
+        return Graph(lists, self.hubs, chunks)
+
+    def _per_chunk(self, state: DataFrame) -> DataFrame:
+        chunk = F.explode(F.sequence(F.lit(0), "last_chunk"))
+        return state.join(self.hubs, "id").withColumn("chunk", chunk).hint("merge")
+
+
+class ActiveLists:
+    """Keeps in `graph` only the lists that a dwindling state needs, so that an iteration's cost follows the state.
+
+    Whenever the state has shrunk to a quarter, the lists of its vertices are copied out of the previous copy. Only a
+    vertex that wakes up again makes the whole graph be read, and its list then stays until the next shrinking.
+    """
+
+    def __init__(self, graph: Graph, vertex_count: int):
+        self.graph = self._whole = graph
+        self._sources: DataFrame | None = None
+        self._sized_for = vertex_count
+
+    def advance(self, state: DataFrame) -> tuple[DataFrame, int]:
+        """Checkpoint and count the next state, which has one row per id, and make `graph` ready to send from it."""
+        stored, measured = checkpoint_measured(self._marked(state), rows=F.count("*"), covered=F.count("covered"))
+        rows, ids = measured["rows"], stored.select("id")
+        if measured["covered"] < rows:
+            self._sources = checkpoint(self._sources.union(ids).distinct())
+            self.graph = self._whole.restricted_to(self._sources)
+        elif 0 < rows * _SHRINK_FACTOR <= self._sized_for:
+            self._sources, self._sized_for = ids, rows
+            self.graph = self.graph.restricted_to(ids)
+        return stored.drop("covered"), rows
+
+    def _marked(self, state: DataFrame) -> DataFrame:
+        """Add `covered`, which is null for the vertices that `graph` leaves out."""
+        if self._sources is None:
+            return state.withColumn("covered", F.lit(True))
+        # A join would multiply the size estimates of two states, whose digits would then double with every iteration.
+        both = state.select("id", F.struct("*").alias("row")).unionByName(
+            self._sources.withColumn("covered", F.lit(True)), allowMissingColumns=True
+        )
+        merged = both.groupBy("id").agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("row", "covered")))
+        values = (f"row.{name}" for name in state.drop("id").columns)
+        return merged.where("row IS NOT NULL").select("id", *values, "covered")
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.graph.messaging import Graph, endpoints, open_graph
+from linkwake.operators.graph.messaging import ActiveLists, Graph, endpoints, open_graph
 from linkwake.operators.skew import skew_join
 from linkwake.sources.scratch import checkpoint, checkpoint_measured, materialize, materialize_counted
 
@@ -80,14 +80,14 @@ def delta_pagerank(
 ) -> DataFrame:
     """(id, rank) for every head and target, passing on only changes above `tolerance` / number of heads.
 
-    An iteration reads and writes just the vertices that still change. It never needs the ranks themselves, so
-    those are summed from the stored changes now and then instead of being joined every time.
+    An iteration reads and writes just the vertices that still change, and skips the lists of those at rest. It never
+    needs the ranks themselves, so those are summed from the stored changes now and then instead of being joined.
     """
     heads, counted = checkpoint_measured(heads.select("id").distinct(), heads=F.count("*"))
     uniform = 1 / max(counted["heads"], 1)
     share = damping * F.col("delta") / F.col("out_degree")
     significant = F.abs("delta") > tolerance * uniform
-    total, row_count = F.sum("delta").alias("delta"), F.count("*")
+    total = F.sum("delta").alias("delta")
 
     def summed(pieces: Sequence[DataFrame]) -> DataFrame:
         return reduce(lambda left, right: left.union(right), pieces).groupBy("id").agg(total)
@@ -97,10 +97,11 @@ def delta_pagerank(
         initial = checkpoint(summed([first_shares, heads.withColumn("delta", F.lit((1 - damping) * uniform))]))
         pieces = [initial]
         changes = initial.withColumn("delta", F.col("delta") - uniform)
+        active = ActiveLists(graph, counted["heads"])
         for _ in range(max_iterations):
-            received = summed([graph.send(changes, delta=share)])
-            changes, measured = checkpoint_measured(received.where(significant), rows=row_count)
-            if not measured["rows"]:
+            received = summed([active.graph.send(changes, delta=share)])
+            changes, changed = active.advance(received.where(significant))
+            if not changed:
                 break
             pieces.append(changes)
             if len(pieces) > _DELTAS_PER_FOLD:

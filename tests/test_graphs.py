@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwake.operators.graph.components import connected_components, strong_components
+from linkwake.operators.graph.messaging import ActiveLists, open_graph
 from linkwake.operators.graph.pagerank import bulk_pagerank, delta_pagerank
 from linkwake.operators.graph.traversal import breadth_first_levels
 from linkwake.operators.graph.two_hop import two_hop_graph
@@ -69,6 +70,36 @@ def test_bulk_and_delta_ranks_approach_the_solution_when_no_rank_can_be_lost(spa
     assert dict(delta_pagerank(pages, table).collect()) == solution
 
 
+def test_a_dwindling_state_skips_idle_lists_until_they_wake_up(spark, as_if_large):
+    hubs = (0, 1)
+    edges = [(page, (page + step) % 40) for page in range(40) for step in range(20 if page in hubs else 2)]
+    states_and_lists = [
+        (range(30), range(40)),
+        (range(1, 10), range(1, 10)),
+        (range(1, 6), range(1, 10)),
+        ([0, 2, 35], [*range(10), 35]),
+        ([1, 35], [1, 35]),
+    ]
+    with open_graph(edge_table(spark, edges)) as graph:
+        active = ActiveLists(graph, 40)
+        for ids, listed in states_and_lists:
+            state, rows = active.advance(id_table(spark, ids).withColumn("sender", F.col("id")))
+            held = active.graph.lists.select("id").union(active.graph.hub_chunks.select("id"))
+            assert rows == len(ids) and {row.id for row in held.collect()} == set(listed)
+            sent = active.graph.send(state, sender=F.col("sender")).select("sender", "id").collect()
+            assert sorted(sent) == sorted(edge for edge in edges if edge[0] in ids)
+
+
+def test_delta_ranks_when_a_change_keeps_waking_vertices_up(spark):
+    # All pages of the ring start in balance but the first, whose surplus then travels around it alone.
+    ring, fans = range(45), range(45, 48)
+    edges = [(page, (page + 1) % len(ring)) for page in ring] + [(fan, 0) for fan in fans]
+    ranks = dict(delta_pagerank(id_table(spark, range(48)), edge_table(spark, edges), max_iterations=30).collect())
+    expected = {page: (1 + (page <= 30) * len(fans) * 0.85 ** (page + 1)) / 48 for page in ring}
+    expected |= {page: expected[page] - len(fans) * 0.85 ** (page + 2) / 48 for page in range(30)}
+    assert ranks == pytest.approx(expected | dict.fromkeys(fans, 0.15 / 48))
+
+
 def test_converged_ranks_of_odd_links_after_a_stop(spark, odd_dir, tmp_path, as_if_large):
     run_until_stopped(lambda: links.pagerank_converged(spark, odd_dir, str(tmp_path)), tmp_path, after_writes=1)
     assert list((tmp_path / "progress").iterdir()) and not (tmp_path / "ranks").exists()
