@@ -53,12 +53,13 @@ def composite_density(element: Element, body: Element) -> float:
 def _without_furniture(elements: list[Element]) -> list[Element]:
     """Leave out what the markup itself calls furniture, and lists of links. Both still dilute their ancestors.
 
-    A marked element that holds the headline and most of the text is only a wrapper, such as a form around the page.
+    A marked element that holds the headline and most of the text is only a wrapper, as is a form around the page.
     """
     body = elements[0]
     kept = {body: None}
     for element in elements[1:]:
         wraps_article = element.has_headline and 2 * element.chars > body.chars and element.tag != "header"
+        wraps_article |= element.tag == "form" and element.has_blocks and element.chars == body.chars
         is_menu = element.link_tags > 1 and element.link_chars >= _MENU_LINK_SHARE * element.chars
         is_menu = is_menu and element.tag in BLOCKS and element.tag not in PARAGRAPHS
         if element.parent in kept and not is_menu and (wraps_article or not element.furniture):
@@ -133,7 +134,16 @@ def _rounded_off(dense: set[Element], heart: Element, elements: list[Element]) -
 
     roots = {heart} | {box for box in dense & related if box.tag in PROSE or box.chars >= _SNIPPET_SHARE * heart.chars}
     parents = {root.parent for root in roots if root.parent is not body or root.tag in PROSE}
-    return roots | {element for element in elements if element.parent in parents and element.tag in PROSE}
+    beside = {element for element in elements if element.parent in parents and element.tag in PROSE}
+    return roots | beside | _boxed_headlines(heart, elements)
+
+
+def _boxed_headlines(heart: Element, elements: list[Element]) -> set[Element]:
+    """Headlines in a box next to the heart. The site's own name differs by standing in the body or among links."""
+    container = heart.parent
+    if container in (None, elements[0]) or container.link_tags > heart.link_tags:
+        return set()
+    return {element for element in elements if element.tag == "h1" and element.parent.parent is container}
 
 
 def _subtrees(roots: set[Element], elements: list[Element]) -> set[Element]:

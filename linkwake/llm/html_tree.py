@@ -1,10 +1,11 @@
 """A page's elements as a flat list in page order, with the counts that text density needs."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that hold running text, blocks that are parts of a text, and blocks that only group others.
@@ -30,6 +31,10 @@ _FURNITURE_WORDS = frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply share sidebar social sponsor sponsored subscribe".split()
 )
+# After these words a name tells what an element has or is about, not what it is: has-sidebar, tag-cookies.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+# A header with one of these words in its name belongs to the article.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # For a tag whose end tag may be left out: the open elements that its start ends, and those that shield them.
 _TABLE_CELLS = frozenset({"td", "th"})
@@ -92,8 +97,9 @@ class _PageBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self._open = [Element("body", None)]
-        self._open_count = Counter()
+        self._open_depths = defaultdict(list)
         self._unshown_depth = None
+        self._article_has_begun = False
         self.page = Page([self._open[0]], [[]])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -105,7 +111,7 @@ class _PageBuilder(HTMLParser):
             self._end(("p",), _NEVER_SHOWN)
             self._new_block()
         if tag in _VOID:
-            if tag == "br":
+            if tag == "br" and self._unshown_depth is None:
                 self._break_line()
             return
 
@@ -117,8 +123,12 @@ class _PageBuilder(HTMLParser):
                 self._unshown_depth = len(self._open)
             else:
                 self.page.elements.append(element)
+        if tag in ("article", "p") and not self._open_depths["article"]:
+            self._article_has_begun = False
+        elif tag == "p" and not self._open_depths["header"]:
+            self._article_has_begun = True
+        self._open_depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._end(HEADINGS if tag in HEADINGS else (tag,))
@@ -127,7 +137,7 @@ class _PageBuilder(HTMLParser):
         if self._unshown_depth is None:
             element, chars = self._open[-1], len(data.strip())
             element.chars += chars
-            if self._open_count["a"]:
+            if self._open_depths["a"]:
                 element.link_chars += chars
             self.page.blocks[-1].append((element, data))
 
@@ -136,27 +146,41 @@ class _PageBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = {tag} & _FURNITURE_TAGS
-        if "class" in attributes or "id" in attributes:
-            names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            marks |= _FURNITURE_WORDS.intersection(map(str.lower, names))
-        if marks and self._open_count["article"]:
+        in_article = self._open_depths["article"]
+        if tag == "article" and in_article and self._article_has_begun:
+            # This is how HTML marks up the comments on an article.
+            return True
+        words = self._name_words(tag, attributes) if attributes else set()
+        marks = {tag} & _FURNITURE_TAGS | words & _FURNITURE_WORDS
+        if marks and (in_article or words & _ARTICLE_WORDS):
             # An article's own header holds its headline.
             marks.discard("header")
-        return bool(marks) or attributes.get("role") in _FURNITURE_ROLES
+        return bool(marks) or attributes.get("role") in _FURNITURE_ROLES or attributes.get("aria-hidden") == "true"
+
+    def _name_words(self, tag: str, attributes: dict[str, str]) -> set[str]:
+        """The words of its class and id that say what an element is.
+
+        A heading's id is made from its text, and classes within code only colour it, so those say nothing.
+        """
+        if self._open_depths["pre"] or self._open_depths["code"]:
+            return set()
+        words = set()
+        for name in f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split():
+            words.update(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))))
+        return words
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        return max([depths[-1] for depths in map(self._open_depths.get, tags) if depths], default=0)
 
     def _end(self, tags: Collection[str], shields: Collection[str] = ()) -> None:
         """End the innermost open element with one of the tags and all inside it, unless a shield lies between."""
-        if not any(map(self._open_count.get, tags)):
+        depth = self._innermost(tags)
+        if not depth or shields and depth < self._innermost(shields):
             return
-        depth = len(self._open) - 1
-        while self._open[depth].tag not in tags:
-            if self._open[depth].tag in shields:
-                return
-            depth -= 1
         while len(self._open) > depth:
             tag = self._open.pop().tag
-            self._open_count[tag] -= 1
+            self._open_depths[tag].pop()
             if tag in BLOCKS:
                 self._new_block()
             if self._unshown_depth == len(self._open):

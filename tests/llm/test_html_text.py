@@ -33,6 +33,12 @@ LAYOUTS = {
     "in two parts": f'<div class="b">{STORY.replace("<h2>", "</div><div>Buy</div><div class=b><h2>")}</div>',
     "lead and body": f'<div><div>{STORY.replace("<h2>", "</div><div class=b><h2>")}</div></div><div>Imprint</div>',
     "form around the page": f'<form><div class="has-sidebar"><div>{STORY}</div><aside>{SECOND}</aside></div></form>',
+    "classes for topics": f'<article class="category-social tag-cookies has-comments">{STORY}</article>{REMARKS}',
+    "heading with an anchor": f"<article>{STORY.replace('<h2>', '<h2 id=related-work>')}</article>",
+    "comments as articles": f"<article>{STORY}<section>{f'<article><p>{SECOND}</article>' * 3}</section></article>",
+    "article in an article": f"<article><article>{STORY}<div aria-hidden=true>* * *</div></article></article>",
+    "headline in a box": f"<div><div class=entry-header>{STORY.replace('</h1>', '</h1></div><div>')}</div></div>",
+    "site name in a box": f"<div><div><h1>Site</h1></div><ul>{LINKS}</ul><div>{STORY}</div></div>",
     "furniture inside": f'<main>{STORY}<div class="ad">Buy</div><form>Mail <input></form><div><ul>{LINKS}</ul></div>',
     "unseen parts": f'<title>T</title><script>"</p>"</script><div>{STORY}<p hidden>x<p style="display: none">y</div>',
 }
@@ -43,6 +49,16 @@ def test_layouts(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["form", 'div class="layout with-sidebar"'])
+def test_a_wrapper_around_an_article_without_a_headline(wrapper):
+    assert main_text(f"<{wrapper}><ul>{LINKS}</ul><div><p>{FIRST}<p>{SECOND}</div>") == f"{FIRST}\n\n{SECOND}"
+
+
+def test_comments_in_highlighted_code_stay():
+    page = f'<article>{STORY}<pre><code>x = 1 <span class="comment"># one</span></code></pre></article>'
+    assert main_text(page) == f"{STORY_TEXT}\n\nx = 1 # one"
+
+
 def test_blocks_references_and_white_space():
     page = "<article><h1>A &amp;\n B</h1><p><b>un<i>bro</i>ken<br>line"
     page += "<p>&#233;&lt;p&gt; <a>link</a><ul><li>x<li>y</ul>z<br> <br>end"
@@ -57,6 +73,7 @@ def test_the_density_formula():
 
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
+    assert main_text("<li><ul>" + "<span>" * 30_000 + "<li></li>" * 30_000 + "deep") == "deep"
     assert main_text(f"<p>{FIRST}" * 5_000) == "\n\n".join([FIRST] * 5_000)
     assert main_text("a&#" + "9" * 5_000 + ";b&#000000000065;") == "a�bA"
 
