@@ -11,8 +11,11 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     file_system, folder = locate(spark, path)
     if not file_system.exists(folder):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(folder))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # Joining the paths in the JVM takes a few calls to it, where asking for each name would take several per entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(folder))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (entry.rpartition("/")[2] for entry in joined.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkwake.session import overridden
 from linkwake.sources import schemas
+from linkwake.sources.files import list_folder
 from linkwake.sources.inputs import read_lines, read_table
 from linkwake.sources.scratch import disposable_scratch, materialize, shared_folder
 from linkwake.sources.sinks import ClientSink, deliver
@@ -164,3 +165,10 @@ def test_results_reach_the_callers_store_in_the_callers_form(spark, odd_dir, tmp
         spark, odd_dir, sink=sink, to_stored=lambda fetches: fetches.selectExpr("seq", "uri", "NOT ok AS failed")
     )
     assert sorted(stored.collect()) == sql_rows(odd_dir, "SELECT seq, uri, NOT ok FROM fetch_log")
+
+
+def test_a_folder_lists_its_visible_names_in_order(spark, tmp_path):
+    assert list_folder(spark, str(tmp_path)) == list_folder(spark, str(tmp_path / "absent")) == []
+    for name in ("day=2024-01-01", "a b, 100%", "_staging", ".hidden", "000000001-x@-5"):
+        (tmp_path / name).mkdir()
+    assert list_folder(spark, str(tmp_path)) == ["000000001-x@-5", "a b, 100%", "day=2024-01-01"]
