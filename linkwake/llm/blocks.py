@@ -39,24 +39,33 @@ Tally = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Blocks:
-    """A division of documents into `count` blocks by a hash of `doc_id`, so sources and copies are spread evenly."""
+    """A division of documents into `count` blocks by a hash of `doc_id`, so sources and copies are spread evenly.
+
+    With `split_ids` the text is hashed too, which also spreads rows that share an id.
+    """
 
     count: int
     group_size: int = 1
+    split_ids: bool = False
 
     @classmethod
-    def sized_for(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+    def sized_for(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, split_ids: bool = False) -> "Blocks":
         """Enough blocks to hold about `block_bytes` of text each, and to keep every core busy."""
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
         total = docs.agg(F.sum(size)).first()[0] or 1
         worthwhile = min(docs.sparkSession.sparkContext.defaultParallelism, total // _SMALLEST_BLOCK_BYTES)
         count = max(math.ceil(total / block_bytes), worthwhile)
-        return cls(count, math.isqrt(count) if count * _TEXT_BYTES_PER_PACKET > block_bytes else 1)
+        return cls(count, math.isqrt(count) if count * _TEXT_BYTES_PER_PACKET > block_bytes else 1, split_ids)
 
     @property
     def number(self) -> Column:
         """The `block` of a document."""
-        return F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(self.count)).cast("int").alias("block")
+        doc_id = F.col("doc_id").cast("bigint")
+        return self.number_by(doc_id, F.col("text")) if self.split_ids else self.number_by(doc_id)
+
+    def number_by(self, *keys: Column) -> Column:
+        """A `block` chosen by a hash of the keys."""
+        return F.pmod(F.xxhash64(*keys), F.lit(self.count)).cast("int").alias("block")
 
     def apply_with_counts(
         self,

@@ -27,7 +27,7 @@ from linkwake.llm.metric_join import SLICE_SETS, join_regions
 from linkwake.llm.voronoi import Geometry
 from linkwake.llm.words import split_words
 from linkwake.operators.graph.components import connected_components
-from linkwake.operators.skew import skew_join
+from linkwake.operators.skew import skew_join, split_off_hot_keys
 from linkwake.sources.scratch import materialize
 
 # One row for each distinct set of a block. Sets that can have no link carry neither elements nor leading shingles.
@@ -61,7 +61,8 @@ def jaccard_join(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a shingle needs at least one word")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
-    profiles = settle(_profiles(docs, Blocks.sized_for(docs, block_bytes), similarity, shingle_words))
+    texts = _with_hot_ids_reduced(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
+    profiles = settle(_profiles(texts, Blocks.sized_for(texts, block_bytes), similarity, shingle_words))
     sets = materialize(
         profiles.where("size > 0")
         .groupBy("digest")
@@ -106,6 +107,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def _with_hot_ids_reduced(texts: DataFrame) -> DataFrame:
+    """Choose the text of an id with too many rows for one block ahead of the shuffle. Blocks choose for the others."""
+    ordinary, hot = split_off_hot_keys(texts, ["doc_id"])
+    return ordinary if hot is None else ordinary.union(materialize(hot.groupBy("doc_id").agg(F.max("text"))))
+
+
 def _profiles(docs: DataFrame, blocks: Blocks, similarity: Fraction, shingle_words: int) -> DataFrame:
     """Each block's distinct sets, with those of their leading shingles that other sets hold too."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(_PROFILE))

@@ -47,13 +47,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, block_bytes:
     """
     if min_words < 1:
         raise ValueError("a passage needs at least one word")
-    blocks = Blocks.sized_for(docs, block_bytes)
+    blocks = Blocks.sized_for(docs, block_bytes, split_ids=True)
     references = settle(_reference_blocks(docs, blocks, min_words))
     delivered = settle(_deliver(references, min_words))
 
     findings = StructType.fromDDL(_FINDINGS)
     passed_on = F.struct(*other_columns(docs, findings.names)).alias("row")
-    dealt = docs.select(blocks.number, F.col("doc_id").cast("bigint"), "text", passed_on)
+    # A row without an id needs no reference, so any block will do. The partition number separates its copies.
+    anywhere = blocks.number_by(F.spark_partition_id(), F.col("text"))
+    number = F.when(F.col("doc_id").isNull(), anywhere).otherwise(blocks.number).alias("block")
+    dealt = docs.select(number, F.col("doc_id").cast("bigint"), "text", passed_on)
 
     def cut(block: pa.Table, earlier: pa.Table) -> pa.Table:
         return _cut_block(block, earlier, min_words)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkwake.llm import metric_join, queries
+from linkwake.llm import jaccard, metric_join, queries
 from linkwake.llm.jaccard import drop_near_duplicates, jaccard_join
 from linkwake.llm.voronoi import Geometry
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower, random_words, runs, table_rows, words_of
@@ -80,6 +80,14 @@ def test_odd_ids_and_clashing_columns(spark):
     assert drop_near_duplicates(docs).orderBy("doc_id").collect() == [row + ("mine",) * 3 for row in kept]
 
 
+def test_an_id_with_most_of_the_rows_reaches_its_block_once(spark, as_if_large, monkeypatch):
+    dealt, profiles = [], jaccard._profiles
+    monkeypatch.setattr(jaccard, "_profiles", lambda docs, *rest: dealt.append(docs.count()) or profiles(docs, *rest))
+    rows = [(5, f"text {n:03}") for n in range(200)] + [(9, "Text 199"), (2, "text 000")]
+    assert sorted(jaccard_join(documents(spark, rows)).collect()) == [(2, 1, 2, 0), (5, 1, 5, 1), (9, 1, 5, 1)]
+    assert dealt == [3]
+
+
 def test_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 

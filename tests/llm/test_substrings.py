@@ -58,6 +58,20 @@ def test_a_repeat_that_straddles_a_factor_boundary(spark):
     assert (cut.text, cut.duplicate_spans) == ("x\ny\n", [(1, 6)])
 
 
+@pytest.mark.parametrize("crowded_id", [None, 7])
+def test_rows_that_share_or_lack_an_id_are_spread(side_by_side, crowded_id):
+    def check(spark, crowded_id):
+        chance = random.Random(3)
+        passage = random_words(chance, 12)
+        texts = [" ".join(random_words(chance, 5) + passage) for _ in range(300)]
+        rows = [(1, texts[0]), *((crowded_id, text) for text in texts), (9, texts[1])]
+        assert_exact(spark, rows, 10, block_bytes=2_000)
+        cut = remove_repeated_passages(documents(spark, rows), 10, block_bytes=2_000)
+        assert max(Counter(cut.select(F.spark_partition_id()).collect()).values()) < 200
+
+    side_by_side(check, as_if_large=True)
+
+
 def test_null_texts_clashing_columns_and_no_rows(spark):
     clashing = {name: F.lit("mine") for name in ("block", "row", "n_words")}
     result = remove_repeated_passages(documents(spark, [(1, None)]).withColumns(clashing)).first().asDict()
