@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that hold running text, blocks that are parts of a text, and blocks that only group others.
@@ -19,6 +19,8 @@ BLOCKS = PROSE | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
 _IMPLIED = frozenset("body head html".split())
+_PHRASES = frozenset("a abbr b cite em i mark q span strong u".split())
+_SENTENCE_ENDS = (".", "!", "?")
 _LINE_BREAK = "\N{LINE SEPARATOR}"
 
 # What marks an element as the site's furniture: its tag, its ARIA role, or a word of its class or id.
@@ -33,6 +35,11 @@ _FURNITURE_WORDS = frozenset(
 )
 # After these words a name tells what an element has or is about, not what it is: has-sidebar, tag-cookies.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# All words of the usual titles of furniture: "Reader comments", "Share this story", "Leave a reply".
+_FURNITURE_TITLE_WORDS = _FURNITURE_WORDS | frozenset(
+    "a add all and article articles content latest leave links media more news our page policy post posts reader "
+    "readers recent section settings sign signup stories story the this to top up user users your".split()
+)
 # A header with one of these words in its name belongs to the article.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -61,6 +68,9 @@ class Element:
     parent: "Element | None"
     classes: str = ""
     furniture: bool = False
+    by_role: bool = False
+    # Set for a section of an article that only its id marks as furniture: the words of that id.
+    anchor: tuple[str, ...] = ()
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -90,9 +100,34 @@ def parse_page(html: str) -> Page:
         parent.link_tags += element.link_tags + (element.tag == "a")
         parent.has_blocks |= element.has_blocks or element.tag in BLOCKS
         parent.has_headline |= element.has_headline
+    for block in builder.page.blocks:
+        _clear_marks_in_sentences(block)
+        _clear_mark_of_anchor(block)
     return builder.page
 
 
+def _clear_marks_in_sentences(block: list[tuple[Element, str]]) -> None:
+    """A marked phrase with unmarked text of its paragraph on both sides is part of a sentence, whatever its class."""
+    if not any(element.furniture for element, _ in block):
+        return
+    plain = [i for i, (element, text) in enumerate(block) if element.tag in PARAGRAPHS and text.strip()]
+    for before, after in pairwise(plain):
+        if not block[before][1].rstrip().endswith(_SENTENCE_ENDS):
+            for element, _ in block[before + 1 : after]:
+                element.furniture &= element.tag not in _PHRASES or element.by_role
+
+
+def _clear_mark_of_anchor(block: list[tuple[Element, str]]) -> None:
+    """An id that spells out the heading of its section, as social-impact does, is an anchor and names no furniture."""
+    if block and (heading := block[0][0]).tag in HEADINGS and heading.parent.anchor:
+        if heading.parent.anchor == _lower_words("".join(text for _, text in block)):
+            heading.parent.furniture = False
+
+
+def _lower_words(name: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, _NAME_WORD.findall(name)))
+
+
 class _PageBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -116,7 +151,11 @@ class _PageBuilder(HTMLParser):
             return
 
         attributes = {name: value or "" for name, value in attrs}
-        element = Element(tag, self._open[-1], attributes.get("class", ""), self._is_furniture(tag, attributes))
+        element = Element(tag, self._open[-1], attributes.get("class", ""))
+        element.by_role = attributes.get("role") in _FURNITURE_ROLES or attributes.get("aria-hidden") == "true"
+        element.furniture = element.by_role or self._is_named_furniture(tag, attributes)
+        if element.furniture and not element.by_role:
+            element.anchor = self._possible_anchor(tag, attributes)
         element.has_headline = tag in ("h1", "main")
         if self._unshown_depth is None:
             if tag in _NEVER_SHOWN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
@@ -145,7 +184,7 @@ class _PageBuilder(HTMLParser):
         """Browsers read `<![...>` as a comment, where some Python versions raise an error."""
         return self.parse_bogus_comment(start, report)
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+    def _is_named_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
         in_article = self._open_depths["article"]
         if tag == "article" and in_article and self._article_has_begun:
             # This is how HTML marks up the comments on an article.
@@ -155,7 +194,13 @@ class _PageBuilder(HTMLParser):
         if marks and (in_article or words & _ARTICLE_WORDS):
             # An article's own header holds its headline.
             marks.discard("header")
-        return bool(marks) or attributes.get("role") in _FURNITURE_ROLES or attributes.get("aria-hidden") == "true"
+        return bool(marks)
+
+    def _possible_anchor(self, tag: str, attributes: dict[str, str]) -> tuple[str, ...]:
+        if not self._open_depths["article"] or self._is_named_furniture(tag, attributes | {"id": ""}):
+            return ()
+        words = _lower_words(attributes["id"])
+        return () if _FURNITURE_TITLE_WORDS.issuperset(words) else words
 
     def _name_words(self, tag: str, attributes: dict[str, str]) -> set[str]:
         """The words of its class and id that say what an element is.
@@ -166,7 +211,7 @@ class _PageBuilder(HTMLParser):
             return set()
         words = set()
         for name in f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split():
-            words.update(takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))))
+            words.update(takewhile(lambda word: word not in _QUALIFIERS, _lower_words(name)))
         return words
 
     def _innermost(self, tags: Collection[str]) -> int:

@@ -59,6 +59,34 @@ def test_comments_in_highlighted_code_stay():
     assert main_text(page) == f"{STORY_TEXT}\n\nx = 1 # one"
 
 
+@pytest.mark.parametrize(
+    "anchor, title, stays",
+    [
+        ("social-impact", "Social impact", True),
+        ("related_work", "2. Related Work", True),
+        ("reader-comments", "Reader comments", False),
+        ("comments", "12 comments", False),
+        ("promo-box", "Offer of the day", False),
+    ],
+)
+def test_a_section_named_after_its_heading(anchor, title, stays):
+    page = f'<article>{STORY}<section id="{anchor}"><h2>{title}</h2><p>{FIRST}</section></article>'
+    assert main_text(page) == (f"{STORY_TEXT}\n\n{title}\n\n{FIRST}" if stays else STORY_TEXT)
+
+
+@pytest.mark.parametrize(
+    "paragraph, text",
+    [
+        ('See the <a class="related">earlier report</a> on it.', "See the earlier report on it."),
+        ('It fell. <span class="ad">Buy now</span> It rose.', "It fell. It rose."),
+        ('It fell <a class="share">Share</a>', "It fell"),
+        ("It <i aria-hidden=true>icon</i> fell <button>More</button> again.", "It fell again."),
+    ],
+)
+def test_marked_phrases_stay_only_inside_a_sentence(paragraph, text):
+    assert main_text(f"<article>{STORY}<p>{paragraph}</article>") == f"{STORY_TEXT}\n\n{text}"
+
+
 def test_blocks_references_and_white_space():
     page = "<article><h1>A &amp;\n B</h1><p><b>un<i>bro</i>ken<br>line"
     page += "<p>&#233;&lt;p&gt; <a>link</a><ul><li>x<li>y</ul>z<br> <br>end"
