@@ -11,13 +11,14 @@ the packets then go through relays: one for each group of senders and group of r
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwake.llm.batches import run_starts
@@ -137,9 +138,14 @@ class Blocks:
         return grouped.applyInArrow(relay, _PACKET)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free the shuffle files of each write as soon as it ends, since they are as large as the corpus."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
 def settle(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder and let Spark free the shuffle files that led to them, which are corpus-sized."""
-    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    """Store rows in the shared folder, and release the shuffle files that led to them."""
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
