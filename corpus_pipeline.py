@@ -3,22 +3,29 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. `sf_dir` is the folder with
 the tables documents, labels and benchmark. All stages but the last return the columns they were given, whatever those
 are named, and an empty table stays empty. The operators' docstrings say how they treat odd rows.
+
+    python corpus_pipeline.py --data tables --out out/corpus
 """
 
+import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwake.llm import bpe
 from linkwake.llm.batches import other_columns
-from linkwake.llm.blocks import settle
+from linkwake.llm.blocks import releasing_shuffles
 from linkwake.llm.decontamination import find_contamination
 from linkwake.llm.jaccard import drop_near_duplicates
 from linkwake.llm.quality import fit_log_ratios, judge_quality
 from linkwake.llm.queries import default_vocabulary, read_corpus_table, trusted_ids
 from linkwake.llm.substrings import remove_repeated_passages
 from linkwake.operators.skew import spread_over_cores
+from linkwake.session import build_session
+from linkwake.sources.files import list_folder, publish
+from linkwake.sources.scratch import output_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,14 +72,39 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet under the stage's name and read back.
+
+    The results go to `out_dir`, or else to a new folder in the shared one. A result appears whole or not at all, and
+    a run with the same `out_dir` goes on after the last one that is there; so changed inputs need a new folder.
+    """
+    folder, docs = output_folder(spark, out_dir), read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in list_folder(spark, folder):
+            publish(spark, folder, partial(_write, stage(spark, docs, sf_dir), name))
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage has left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="the folder for the stages' results; a stopped run resumes there")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.data, options.out)
+    print("documents", read_corpus_table(spark, options.data, "documents").count())
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.out}/{name}").count())
+
+
+def _write(rows: DataFrame, name: str, staging: str) -> str:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(staging)
+    return name
+
+
 def _pack(docs: DataFrame) -> DataFrame:
     """Put the caller's columns out of reach of those that an operator adds."""
     return docs.select("doc_id", "text", F.struct(*other_columns(docs, ["text"])).alias("others"))
@@ -80,3 +112,7 @@ def _pack(docs: DataFrame) -> DataFrame:
 
 def _unpack(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows.select("others.*", "text").select(*other_columns(like))
+
+
+if __name__ == "__main__":
+    main()
