@@ -31,6 +31,25 @@ def test_every_stage_takes_effect(spark, planted):
     assert all(row.n_chars == len(row.text) and row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, planted, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def drop_nulls(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.dropna()
+
+    def fail_once_while_writing(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id < 3" if calls.count("second") > 1 else "assert_true(doc_id < 3) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_nulls), ("second", fail_once_while_writing)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, planted[0], str(tmp_path))
+    corpus_pipeline.main(["--data", planted[0], "--out", str(tmp_path)])
+    assert calls == ["first", "second", "second"]
+    assert capsys.readouterr().out.splitlines() == ["documents 9", "first 8", "second 3"]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stages_on_odd_rows(side_by_side, planted, name, empty):
