@@ -1,16 +1,16 @@
 """Running SQL over input tables and comparing results."""
 
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
 import pytest
 
-from linkwake.sources.schemas import INPUT_TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return connection.sql(sql).to_arrow_table()
 
 
