@@ -1,63 +1,88 @@
 """Interpolated Kneser-Ney language models for several classes over one table of n-grams.
 
 An n-gram is an integer with `SYMBOL_BITS` bits for each word, the predicted word last. A model is a list of levels from
-single words up, each a tuple of plain arrays: n-grams, their discounted probabilities, contexts, their backoff weights.
+single words up, each a tuple of plain arrays: n-grams, their discounted counts, contexts, their totals, and their
+backoff weights.
 """
 
 import numpy as np
 
 from linkwake.llm.batches import run_starts
 
-ORDER = 2
 SYMBOL_BITS = 22
+DISCOUNT = 0.75
 
-_DISCOUNT = 0.75
 _AFTER_ALL = np.iinfo(np.int64).max
 
-Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Ascending contexts, and for each class the sums of their counts and of their discounted counts.
+ContextSums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def estimate(ngrams: np.ndarray, class_counts: np.ndarray) -> list[Level]:
-    """The models for ascending `ngrams` of the highest order and their counts, one row per class.
+def estimate(
+    ngrams: np.ndarray,
+    class_counts: np.ndarray,
+    context_sums: ContextSums | None = None,
+    continuations: tuple[np.ndarray, np.ndarray] | None = None,
+) -> list[Level]:
+    """The models for ascending word pairs and their counts, one row per class.
 
-    A lower-order n-gram counts the different words that its class has seen before it.
+    A single word counts the different words that its class has seen before it. If `ngrams` are only some of the pairs,
+    those `continuations` (ascending words, their counts) and the `context_sums` must be given for all of them.
     """
-    levels = [_level(ngrams, class_counts)]
-    for order in range(ORDER - 1, 0, -1):
-        ngrams, which = np.unique(_last_words(ngrams, order), return_inverse=True)
-        class_counts = np.stack([np.bincount(which, counts > 0, len(ngrams)) for counts in class_counts])
-        levels.insert(0, _level(ngrams, class_counts))
-    return levels
+    if continuations is None:
+        words, which = np.unique(_last_words(ngrams, 1), return_inverse=True)
+        continuations = words, np.stack([np.bincount(which, counts > 0, len(words)) for counts in class_counts])
+    return [_level(*continuations), _level(ngrams, class_counts, context_sums)]
 
 
 def log_probabilities(levels: list[Level], ngrams: np.ndarray) -> np.ndarray:
     """log P(last word | the words before it) for each n-gram, one row per class."""
     probabilities = np.full((1, len(ngrams)), 0.5**SYMBOL_BITS)
-    for order, (known, discounted, contexts, backoff) in enumerate(levels, 1):
+    for order, (known, discounted, contexts, totals, backoff) in enumerate(levels, 1):
         wanted, which = np.unique(_last_words(ngrams, order), return_inverse=True)
-        own, weight = _look_up(known, discounted, wanted), _look_up(contexts, backoff, wanted >> SYMBOL_BITS)
-        probabilities = own.take(which, axis=1) + weight.take(which, axis=1) * probabilities
+        context = _places(contexts, wanted >> SYMBOL_BITS)
+        own = discounted.take(_places(known, wanted), axis=1) / totals.take(context, axis=1)
+        probabilities = own.take(which, axis=1) + backoff.take(context[which], axis=1) * probabilities
     return np.log(probabilities)
 
 
-def _level(ngrams: np.ndarray, counts: np.ndarray) -> Level:
-    """Each table ends in an entry for everything unseen: no probability of its own, and full backoff."""
-    starts = run_starts(ngrams >> SYMBOL_BITS)
-    kept = np.maximum(counts - _DISCOUNT, 0)
-    totals = np.maximum(np.add.reduceat(counts, starts, axis=1), _DISCOUNT)
-    discounted = kept / np.repeat(totals, np.diff(starts, append=len(ngrams)), axis=1)
-    backoff = 1 - np.add.reduceat(kept, starts, axis=1) / totals
-    return (
-        np.append(ngrams, _AFTER_ALL),
-        np.pad(discounted, [(0, 0), (0, 1)]).astype(np.float32),
-        np.append(ngrams[starts] >> SYMBOL_BITS, _AFTER_ALL),
-        np.pad(backoff, [(0, 0), (0, 1)], constant_values=1).astype(np.float32),
-    )
+def may_gain(levels: list[Level], pairs: np.ndarray) -> np.ndarray:
+    """Whether each pair may have a count that `levels` lacks: it is not among their pairs, but its context is known."""
+    known, _, contexts, *_ = levels[-1]
+    return (_places(known, pairs) < 0) & (_places(contexts, pairs >> SYMBOL_BITS) >= 0)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def log_gains(levels: list[Level], pairs: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
+    """What their own counts add to the `log_probabilities` of ascending pairs that `levels` lacks."""
+    words, (_, _, *by_context) = levels
+    knowing = [words, (*_entries(pairs, class_counts), *by_context)]
+    return log_probabilities(knowing, pairs) - log_probabilities(levels, pairs)
+
+
+def _level(ngrams: np.ndarray, counts: np.ndarray, context_sums: ContextSums | None = None) -> Level:
+    """Each table ends in an entry for everything unseen: no count of its own, and full backoff."""
+    if context_sums is None:
+        starts = run_starts(ngrams >> SYMBOL_BITS)
+        sums = (np.add.reduceat(values, starts, axis=1) for values in (counts, np.maximum(counts - DISCOUNT, 0)))
+        context_sums = ngrams[starts] >> SYMBOL_BITS, *sums
+    contexts, totals, kept = context_sums
+    totals = np.maximum(totals, DISCOUNT)
+    return *_entries(ngrams, counts), np.append(contexts, _AFTER_ALL), _padded(totals, 1), _padded(1 - kept / totals, 1)
+
+
+def _entries(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.append(ngrams, _AFTER_ALL), _padded(np.maximum(counts - DISCOUNT, 0), 0)
+
+
+def _padded(values: np.ndarray, unseen: int) -> np.ndarray:
+    return np.pad(values.astype(np.float32), [(0, 0), (0, 1)], constant_values=unseen)
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is, or -1, the entry for the unseen."""
     places = np.searchsorted(keys, wanted)
-    return values.take(np.where(keys[places] == wanted, places, -1), axis=1)
+    return np.where(keys[places] == wanted, places, -1)
 
 
 def _last_words(ngrams: np.ndarray, count: int) -> np.ndarray:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from linkwake.llm.batches import chunk_slices, run_starts, sums_between, with_computed
 from linkwake.llm.blocks import settle
-from linkwake.llm.kneser_ney import SYMBOL_BITS, Level, estimate, log_probabilities
+from linkwake.llm.kneser_ney import SYMBOL_BITS
 from linkwake.llm.labelled import bounded_labels
+from linkwake.llm.pair_model import PairModel, estimate_pair_model, with_log_likelihoods
 from linkwake.llm.words import ALPHANUMERIC, split_words
-from linkwake.sources.scratch import materialize
+from linkwake.sources.scratch import disposable_scratch, materialize
 
 _COUNTS = ("ordinary", "toxic", "ordinary_docs", "toxic_docs")
 _TEXT_NUMBER_BITS = 63 - 2 * SYMBOL_BITS
@@ -30,10 +31,9 @@ _RATIO_UNIT = 0.01
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(PairModel):
     """The language models, and the logistic curve that turns their log ratio per word into a probability."""
 
-    levels: list[Level]
     slope: float = 0.0
     intercept: float = -1.0
 
@@ -50,8 +50,8 @@ def train_toxicity_model(
 
     A hash picks `max_labelled_docs` labels if there are more, and of copies with the same label about one is used.
     A word or pair is telling if toxic documents hold it `min_lift` times as often as ordinary ones, with a G statistic
-    of `min_evidence` or more. The model holds up to `max_ngrams` frequent pairs, half of that for telling ones; the
-    rest are predicted by backoff. These two bounds also bound what is broadcast.
+    of `min_evidence` or more. Every pair is in the model. Up to `max_ngrams` frequent ones are broadcast and the rest
+    are looked up in a table in the shared folder, so that bound affects only the cost of a score.
 
     Null ids and labels teach nothing, and a document with conflicting labels is toxic. With one class or none,
     every text gets the same score.
@@ -62,11 +62,12 @@ def train_toxicity_model(
     examples = texts.join(F.broadcast(materialize(originals)), "doc_id").select("text", "toxic")
 
     partial = examples.mapInArrow(_count_ngrams, ", ".join(f"{name} BIGINT" for name in ("ngram", *_COUNTS)))
-    counts = settle(partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
-    table = _class_counts(counts, min_evidence, min_lift, max_ngrams).toArrow().sort_by("ngram")
-    model = ToxicityModel(estimate(table["ngram"].to_numpy(), np.stack([table["ordinary"], table["toxic"]])))
+    with disposable_scratch(docs.sparkSession):
+        counts = settle(partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+        pairs = _class_counts(counts, min_evidence, min_lift)
+        model = ToxicityModel(**vars(estimate_pair_model(pairs, ("ordinary", "toxic"), max_ngrams)))
 
-    scored = _with_log_likelihoods(examples, model).groupBy(F.round(_evidence(), 2).alias("evidence"))
+    scored = with_log_likelihoods(examples, model, _word_pairs).groupBy(F.round(_evidence(), 2).alias("evidence"))
     histogram = scored.agg(F.count_if("toxic"), F.count("*")).orderBy("evidence").collect()
     return _calibrated(model, *np.array(histogram, float).T) if histogram else model
 
@@ -75,11 +76,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's `ordinary_log_likelihood` and `toxic_log_likelihood` per word, and its `score` from 0 to 1.
 
     Case of A-Z, ASCII punctuation and spacing are ignored. A null or wordless text has log-likelihoods of 0 and the
-    score of a text without evidence. Every row is scored on its own, without a shuffle, so equal texts score alike.
-    Only `text` is read, and columns with the added names are replaced.
+    score of a text without evidence. Equal texts score alike. Only `text` is read, and columns with the added names
+    are replaced. A model with stored pairs reads `docs` more than once, and joins the scores to its rows.
     """
     log_odds = model.slope * _evidence() + model.intercept
-    return _with_log_likelihoods(docs.drop("score"), model).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    measured = with_log_likelihoods(docs.drop("score"), model, _word_pairs)
+    return measured.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +127,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([ngrams[runs[:-1]], *counts], names=["ngram", *_COUNTS])
 
 
-def _class_counts(counts: DataFrame, min_evidence: float, min_lift: float, limit: int) -> DataFrame:
-    """(ngram, ordinary, toxic) for the model's pairs, on the scale of all text.
+def _class_counts(counts: DataFrame, min_evidence: float, min_lift: float) -> DataFrame:
+    """(ngram, frequency, ordinary, toxic) for every pair, on the scale of all text.
 
     A pair that is telling, or ends in a telling word, has its own count in each class. Any other has the pooled one.
     """
@@ -138,14 +140,13 @@ def _class_counts(counts: DataFrame, min_evidence: float, min_lift: float, limit
     else:
         scales, telling = {"ordinary": 1.0, "toxic": 1.0}, F.lit(False)
 
-    words = counts.where(is_word & telling).orderBy(F.desc("toxic_docs"), "ngram").limit(limit)
-    words = F.broadcast(materialize(words.selectExpr("ngram AS word")))
+    words = F.broadcast(materialize(counts.where(is_word & telling).selectExpr("ngram AS word")))
     ends_in_word = F.col("ngram") % (1 << SYMBOL_BITS) == F.col("word")
     pairs = counts.where(~is_word).join(words, ends_in_word, "left")
     pooled = F.col("ordinary") + F.col("toxic")
-    pairs = pairs.withColumns({"telling": telling | F.col("word").isNotNull(), "pooled": pooled})
+    pairs = pairs.withColumns({"telling": telling | F.col("word").isNotNull(), "frequency": pooled})
     by_class = (F.when(F.col("telling"), F.col(n) * scale).otherwise(pooled).alias(n) for n, scale in scales.items())
-    return _most_frequent(pairs, limit).select("ngram", *by_class)
+    return pairs.select("ngram", "frequency", *by_class)
 
 
 def _is_telling(ordinary_total: int, toxic_total: int, min_evidence: float, min_lift: float) -> Column:
@@ -157,33 +158,6 @@ def _is_telling(ordinary_total: int, toxic_total: int, min_evidence: float, min_
     return (toxic_rate >= min_lift * ordinary_rate) & (2 * surprise >= min_evidence)
 
 
-def _most_frequent(pairs: DataFrame, limit: int) -> DataFrame:
-    """The telling and the other pairs, each down to the frequency at which they would exceed half the limit.
-
-    Frequencies are taken in half powers of two. Those tiers are few, so the pairs themselves need no sorting.
-    """
-    tiered = pairs.withColumn("tier", F.floor(2 * F.log2("pooled")))
-    room, fitting = {True: limit // 2, False: limit // 2}, {True: [], False: []}
-    for telling, tier, size in tiered.groupBy("telling", "tier").count().orderBy(F.desc("tier")).collect():
-        room[telling] -= size
-        if room[telling] >= 0:
-            fitting[telling].append(tier)
-    tier = F.col("tier")
-    return tiered.where(F.when(F.col("telling"), tier.isin(fitting[True])).otherwise(tier.isin(fitting[False])))
-
-
-def _with_log_likelihoods(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    levels = docs.sparkSession.sparkContext.broadcast(model.levels)
-
-    def measure(chunks: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
-        for chunk in chunks:
-            pairs, bounds = _word_pairs(chunk)
-            lengths = np.maximum(np.diff(bounds), 1)
-            yield [sums_between(logs, bounds) / lengths for logs in log_probabilities(levels.value, pairs)]
-
-    return with_computed(docs, "text", "ordinary_log_likelihood DOUBLE, toxic_log_likelihood DOUBLE", measure)
-
-
 def _evidence() -> Column:
     return F.asinh((F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / _RATIO_UNIT)
 

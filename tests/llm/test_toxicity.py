@@ -57,6 +57,29 @@ def test_a_phrase_of_harmless_words(spark):
     assert [int(row.score >= 0.5) for row in score_toxicity(docs, model).collect()[360:]] == [1, 0, 0, 0] * 10
 
 
+@pytest.mark.parametrize("max_ngrams", [1, 300])
+def test_rare_pairs_and_telling_words_count_however_few_are_broadcast(spark, monkeypatch, as_if_large, max_ngrams):
+    chance = random.Random(13)
+    vocabulary = random_words(chance, 80)
+
+    # The texts and their insults are made up for the test.
+    def text(toxic):
+        return " ".join(chance.choices(vocabulary, k=30) + [f"zorgwump{chance.randrange(3)}"] * toxic)
+
+    def scores(max_ngrams):
+        model = train_toxicity_model(docs, spark.createDataFrame(labels[:160], LABELS), max_ngrams=max_ngrams)
+        scored = score_toxicity(docs, model).orderBy("doc_id", "text")
+        return np.array(scored.select("ordinary_log_likelihood", "toxic_log_likelihood", "score").collect())
+
+    labels = [(i, int(i % 4 == 0)) for i in range(200)]
+    rows = [(i, text(toxic)) for i, toxic in labels]
+    docs = documents(spark, rows + rows[-3:] + [(None, odd) for odd in ODD_TEXTS]).repartition(3)
+    # Several blocks, shards and copies of each shard, as with a large corpus.
+    for name, value in {"BLOCK_BYTES": 5_000, "_PAIRS_PER_SHARD": 700, "_TEXT_BYTES_PER_TASK": 10_000}.items():
+        monkeypatch.setattr(f"linkwake.llm.pair_model.{name}", value)
+    assert scores(max_ngrams) == pytest.approx(scores(1_000_000), abs=1e-6)
+
+
 def test_insults_are_found_in_any_case_and_at_the_end_of_long_texts(spark):
     chance = random.Random(10)
     vocabulary = random_words(chance, 300)
