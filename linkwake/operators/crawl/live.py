@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from itertools import batched, chain
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,19 +33,20 @@ def fetch_live(
     connect: Callable[[], Client],
     concurrency: int = BATCH_SIZE,
     time_limit_ms: int = TIME_LIMIT_MS,
+    parallelism: int = 1,
 ) -> DataFrame:
     """Fetch results for (seq, uri) rows, with at most `concurrency` uris in flight over the whole cluster.
 
-    There is a task for every 30 of those. It calls `connect` once and works through its share in batches that are
-    fetched at the same time. A batch that is not complete within the limit times out as a whole; an exception fails
-    only its own uri.
+    Those are divided among `parallelism` tasks, or as many as give each between 1 and 30. A task calls `connect` once
+    and works through its share in batches that are fetched at the same time. A batch that is not complete within the
+    limit times out as a whole; an exception fails only its own uri.
     """
-    tasks = math.ceil(concurrency / BATCH_SIZE)
-    batch_size = concurrency // tasks
+    tasks = max(min(concurrency, parallelism), math.ceil(concurrency / BATCH_SIZE))
     schema = StructType.fromDDL(_ATTEMPTS)
     arrow_schema = to_arrow_schema(schema)
 
     def attempt_all(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch_size = len(range(TaskContext.get().partitionId() % tasks, concurrency, tasks))
         caller = _BatchCaller(connect(), batch_size, time_limit_ms / 1000)
         try:
             for batch in batched((entry for block in blocks for entry in block.to_pylist()), batch_size):
@@ -52,8 +54,10 @@ def fetch_live(
         finally:
             caller.close()
 
-    # Entries are dealt by seq, so a uri that floods the queue does not flood one task.
-    dealt = entries.select("seq", "uri", uri_account("uri").alias("account_id")).repartition(tasks, "seq")
+    # Entries are dealt by seq, so a uri that floods the queue does not flood one task. Each place in flight gets
+    # as many, so a task with a smaller batch does not finish last.
+    task = F.pmod(F.hash("seq"), F.lit(concurrency)) % tasks
+    dealt = entries.select("seq", "uri", uri_account("uri").alias("account_id")).repartitionById(tasks, task)
     attempts = materialize(dealt.mapInArrow(attempt_all, schema))
     results = combine_answers(attempts.select("seq", "account_id", F.inline("calls")), key="seq")
     error_msg = F.coalesce(F.array_min("calls.failure"), "error_msg")

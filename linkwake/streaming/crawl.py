@@ -168,17 +168,20 @@ def fetch_live_service(
 ) -> DataFrame:
     """Fetch the frontier from a live network through the caller's client; returns the fetch log.
 
-    Up to `concurrency` uris are in flight in all, under a one-second deadline. After every `entries_per_step` the
-    results are logged and marked visited, exactly once, and throughput is reported. A stop repeats one step's calls.
+    Up to `concurrency` uris are in flight in all, divided among the cluster's cores; each core's batch has a one-second
+    deadline. After every `entries_per_step` the results are logged and marked visited, exactly once, and throughput is
+    reported. A stop repeats one step's calls.
     """
     with StreamJob(spark, data_dir, out_dir, options) as job:
         store = CrawlStore(spark, job.folder)
         meter = ThroughputMeter(every=entries_per_step)
+        cores = spark.sparkContext.defaultParallelism
 
         def fetch_in_steps(entries: DataFrame, batch: str) -> None:
             numbered, count = materialize_counted(in_batches(entries, ["seq"], entries_per_step))
             for step in range(math.ceil(count / entries_per_step)):
-                fetch = partial(fetch_live, numbered.where(F.col("batch_no") == step), connect, concurrency)
+                due = numbered.where(F.col("batch_no") == step)
+                fetch = partial(fetch_live, due, connect, concurrency, parallelism=cores)
                 meter.add(store.record(fetch, f"{batch}-step-{step}").count())
 
         job.each_batch("live", job.stream("frontier").select("seq", "uri"), fetch_in_steps)

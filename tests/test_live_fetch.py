@@ -3,6 +3,10 @@
 import json
 import threading
 import time
+from collections import Counter
+
+import pytest
+from pyspark import SparkContext, TaskContext
 
 from linkwake.functions.fetches import outcome
 from linkwake.operators.crawl.live import fetch_live
@@ -63,6 +67,21 @@ def test_both_calls_of_thirty_uris_are_in_flight_at_once(spark):
     assert [row.ok for row in results.collect()] == [True] * 60
 
 
+@pytest.mark.parametrize("concurrency, shares", [(30, [8, 8, 7, 7]), (3, [1, 1, 1])])
+def test_the_service_divides_the_uris_in_flight_among_the_cores(spark, tmp_path, monkeypatch, concurrency, shares):
+    def connect():
+        profile = {"first_name": "Task", "last_name": str(TaskContext.get().partitionId())}
+        return lambda account_id, kind: (200, json.dumps({"response": [profile] if kind == "profile" else []}))
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    data_dir = made_up.write_tables(tmp_path, {"frontier": [(seq, 0, f"sn://id{seq}") for seq in range(200)]})
+    log = fetch_live_service(spark, data_dir, connect, str(tmp_path / "out"), concurrency=concurrency).collect()
+    assert sorted(row.seq for row in log) == list(range(200))
+    batches = Counter((row.data.name, row.crawl_date) for row in log)
+    largest = {task: size for (task, _), size in reversed(batches.most_common())}
+    assert largest == {f"Task {task}": share for task, share in enumerate(shares)}
+
+
 def test_one_hanging_call_times_out_its_batch_and_no_other(spark):
     connect = client_that(lambda: lambda account_id, kind: time.sleep(3 * (account_id == 40)))
     results = fetch_live(entries(spark, 90), connect).select("seq", outcome(), "crawl_date").collect()
