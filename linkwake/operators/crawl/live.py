@@ -1,10 +1,12 @@
 """Fetching from a live network. Tasks only make the calls; the answers are judged by Spark like recorded ones."""
 
 import math
+import threading
 import time
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
-from itertools import batched, chain
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -14,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkwake.functions.ids import uri_account
-from linkwake.operators.crawl.answers import CALL_KINDS, TIME_LIMIT_MS, combine_answers
+from linkwake.operators.crawl.answers import CALL_KINDS, TIME_LIMIT_MS, combine_side_by_side
 from linkwake.operators.crawl.fetching import BATCH_SIZE, as_results
 from linkwake.sources.scratch import materialize
 
@@ -24,8 +26,12 @@ Client = Callable[[int, str], tuple[int, str]]
 
 _ATTEMPTS = (
     "seq BIGINT, uri STRING, account_id BIGINT, crawl_date BIGINT, timed_out BOOLEAN, "
-    "calls ARRAY<STRUCT<kind STRING, latency_ms INT, status INT, body STRING, failure STRING>>"
+    "profile_status INT, profile_body STRING, profile_failure STRING, "
+    "friends_status INT, friends_body STRING, friends_failure STRING"
 )
+_NO_ANSWER = (None, None, None)
+# Bounds the answers that a task holds before it hands them to Spark.
+_ENTRIES_PER_BLOCK = 2_000
 
 
 def fetch_live(
@@ -48,9 +54,11 @@ def fetch_live(
     def attempt_all(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch_size = len(range(TaskContext.get().partitionId() % tasks, concurrency, tasks))
         caller = _BatchCaller(connect(), batch_size, time_limit_ms / 1000)
+        queued = (entry for block in blocks for entry in zip(*block.to_pydict().values()))
         try:
-            for batch in batched((entry for block in blocks for entry in block.to_pylist()), batch_size):
-                yield pa.RecordBatch.from_pylist(caller.attempt(batch), arrow_schema)
+            for block in batched(queued, _ENTRIES_PER_BLOCK // batch_size * batch_size):
+                seqs, uris, accounts = zip(*block)
+                yield pa.record_batch([seqs, uris, accounts, *zip(*caller.attempt(accounts))], schema=arrow_schema)
         finally:
             caller.close()
 
@@ -59,42 +67,89 @@ def fetch_live(
     task = F.pmod(F.hash("seq"), F.lit(concurrency)) % tasks
     dealt = entries.select("seq", "uri", uri_account("uri").alias("account_id")).repartitionById(tasks, task)
     attempts = materialize(dealt.mapInArrow(attempt_all, schema))
-    results = combine_answers(attempts.select("seq", "account_id", F.inline("calls")), key="seq")
-    error_msg = F.coalesce(F.array_min("calls.failure"), "error_msg")
-    answered = attempts.join(results, "seq", "left").withColumn("error_msg", error_msg)
-    return as_results(answered, F.col("timed_out"), F.col("crawl_date")).drop("timed_out", "calls")
+    error_msg = F.coalesce(F.least("profile_failure", "friends_failure"), "error_msg")
+    answered = combine_side_by_side(attempts).withColumn("error_msg", error_msg)
+    results = as_results(answered, F.col("timed_out"), F.col("crawl_date"))
+    return results.drop("timed_out", "profile_failure", "friends_failure")
 
 
 class _BatchCaller:
-    """Makes all the calls of a batch at the same time, one batch after another."""
+    """Makes all the calls of a batch at the same time, one batch after another.
+
+    Waking a thread costs more than a quick call. So a thread that takes a call summons just one more for those that
+    still wait, and the thread that completes a batch opens the next. The task's own thread only keeps the deadline.
+    """
 
     def __init__(self, client: Client, batch_size: int, time_limit: float):
-        self._client, self._time_limit = client, time_limit
+        self._client, self._batch_size, self._time_limit = client, batch_size, time_limit
         self._threads = batch_size * len(CALL_KINDS)
         self._pool = ThreadPoolExecutor(self._threads)
-
-    def attempt(self, batch: Sequence[dict]) -> list[dict]:
-        futures = {
-            account_id: [self._pool.submit(self._call, account_id, kind) for kind in CALL_KINDS]
-            for account_id in {entry["account_id"] for entry in batch} - {None}
-        }
-        timed_out = bool(wait(chain.from_iterable(futures.values()), self._time_limit).not_done)
-        if timed_out:
-            futures.clear()
-            # Calls that hang would hold on to the threads of the next batch.
-            self.close()
-            self._pool = ThreadPoolExecutor(self._threads)
-        calls = {account_id: [future.result() for future in pair] for account_id, pair in futures.items()}
-        shared = {"crawl_date": time.time_ns() // 1000, "timed_out": timed_out}
-        return [{**entry, **shared, "calls": calls.get(entry["account_id"])} for entry in batch]
+        self._lock = threading.Lock()
+        self._finished = threading.Condition(self._lock)
+        self._waiting: deque[tuple[int, str]] = deque()
+        self._summoned = False
+
+    def attempt(self, accounts: Sequence[int | None]) -> list[tuple]:
+        """For each account: crawl_date, timed_out, and the status, body and failure of both its calls."""
+        with self._lock:
+            self._batches, self._attempts = batched(accounts, self._batch_size), []
+            self._open_batch()
+            while self._batch:
+                self._summon()
+                self._finished.wait(self._deadline - time.monotonic())
+                if self._batch and time.monotonic() >= self._deadline:
+                    # Calls that hang would hold on to the threads of the next batch.
+                    self.close()
+                    self._pool, self._summoned = ThreadPoolExecutor(self._threads), False
+                    self._end_batch(timed_out=True)
+                    self._open_batch()
+            return self._attempts
 
     def close(self) -> None:
         self._pool.shutdown(wait=False, cancel_futures=True)
 
-    def _call(self, account_id: int, kind: str) -> dict:
-        started = time.perf_counter()
+    def _open_batch(self) -> None:
+        """Go on to the next batch that has calls to make; `_batch` is empty if there is none."""
+        while True:
+            self._batch, self._answers = next(self._batches, ()), {}
+            self._waiting = deque([(account, kind) for account in set(self._batch) - {None} for kind in CALL_KINDS])
+            self._calls, self._deadline = len(self._waiting), time.monotonic() + self._time_limit
+            if self._waiting:
+                return
+            if not self._batch:
+                self._finished.notify()
+                return
+            self._end_batch(timed_out=False)
+
+    def _end_batch(self, timed_out: bool) -> None:
+        shared, answers = (time.time_ns() // 1000, timed_out), {} if timed_out else self._answers
+        self._attempts += [
+            shared + answers.get((account, "profile"), _NO_ANSWER) + answers.get((account, "friends"), _NO_ANSWER)
+            for account in self._batch
+        ]
+
+    def _summon(self) -> None:
+        if self._waiting and not self._summoned:
+            self._summoned = True
+            self._pool.submit(self._make_calls)
+
+    def _make_calls(self) -> None:
+        with self._lock:
+            self._summoned = False
+            while self._waiting:
+                call, answers = self._waiting.popleft(), self._answers
+                self._summon()
+                answers[call] = self._call_unlocked(*call)
+                if answers is self._answers and len(answers) == self._calls:
+                    self._end_batch(timed_out=time.monotonic() >= self._deadline)
+                    self._open_batch()
+
+    def _call_unlocked(self, account_id: int, kind: str) -> tuple[int | None, str | None, str | None]:
+        self._lock.release()
         try:
             status, body = self._client(account_id, kind)
+            return status, body, None
         except Exception as error:
-            return {"kind": kind, "failure": f"{type(error).__name__}: {error}"}
-        return {"kind": kind, "latency_ms": int((time.perf_counter() - started) * 1000), "status": status, "body": body}
+            return None, None, f"{type(error).__name__}: {error}"
+        finally:
+            self._lock.acquire()

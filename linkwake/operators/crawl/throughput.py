@@ -39,15 +39,26 @@ class ThroughputMeter:
         self._total += records
         self._reported_total += records
 
-    def add(self, records: int) -> None:
+    def add(self, records: int, seconds_ago: float = 0.0) -> None:
+        """Count records, the last of which was done so long ago."""
         self._total += records
         if self._total // self._every == self._reported_total // self._every:
             return
-        now = self._clock()
-        rate = (self._total - self._reported_total) / (now - self._reported_at)
+        now = self._clock() - seconds_ago
+        rate = (self._total - self._reported_total) / max(now - self._reported_at, 1 / SECOND)
         self._report(f"{self._total} results, {rate:.0f} per second, {rate * self._record_bytes / MEGABYTE:.3f} MB/s")
         self._reported_total, self._reported_at = self._total, now
 
+    def add_results(self, results: DataFrame, count: int) -> None:
+        """Count so many fetch results, with a report for every mark among them, timed by their `crawl_date`."""
+        ends = [*range(self._every - self._total % self._every, count, self._every), count]
+        if len(ends) == 1:
+            self.add(count)
+            return
+        dates = results.agg(F.percentile_approx("crawl_date", [end / count for end in ends])).first()[0]
+        for start, end, date in zip([0, *ends], ends, dates):
+            self.add(end - start, seconds_ago=(dates[-1] - date) / SECOND)
+
 
 def throughput_marks(entries: DataFrame, every: int = 100, entry_bytes: int = 32) -> DataFrame:
     """The rate at which (seq, ts) rows arrived, from each `every`-th row in time order to the next."""

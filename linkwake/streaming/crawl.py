@@ -25,6 +25,8 @@ from linkwake.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 log = logging.getLogger(__name__)
 
+_MAX_JOINED_STEPS = 20
+
 
 def fetch_frontier_stream(
     spark: SparkSession,
@@ -165,12 +167,14 @@ def fetch_live_service(
     options: StreamOptions = CATCH_UP,
     concurrency: int = BATCH_SIZE,
     entries_per_step: int = REPORT_EVERY,
+    join_within_seconds: float = 30,
 ) -> DataFrame:
     """Fetch the frontier from a live network through the caller's client; returns the fetch log.
 
     Up to `concurrency` uris are in flight in all, divided among the cluster's cores; each core's batch has a one-second
     deadline. After every `entries_per_step` the results are logged and marked visited, exactly once, and throughput is
-    reported. A stop repeats one step's calls.
+    reported. Every write has a fixed cost, so if the last steps were quick, as many as fit into `join_within_seconds`
+    (at most 20) are fetched and written together; each still gets its report. A stop repeats one write's calls.
     """
     with StreamJob(spark, data_dir, out_dir, options) as job:
         store = CrawlStore(spark, job.folder)
@@ -179,10 +183,20 @@ def fetch_live_service(
 
         def fetch_in_steps(entries: DataFrame, batch: str) -> None:
             numbered, count = materialize_counted(in_batches(entries, ["seq"], entries_per_step))
-            for step in range(math.ceil(count / entries_per_step)):
-                due = numbered.where(F.col("batch_no") == step)
+            # A part of the log is named after the last step that it holds.
+            prefix, first, joined = f"{batch}-step-", 0, 1
+            if logged := [name for name in store.fetch_log.parts() if name.startswith(prefix)]:
+                # A stop may have come between the two writes of that part.
+                store.visited.mark(store.fetch_log.part(logged[-1]), logged[-1])
+                first = int(logged[-1].removeprefix(prefix)) + 1
+                meter.skip(min(first * entries_per_step, count))
+            while (size := min(joined * entries_per_step, count - first * entries_per_step)) > 0:
+                started, last = time.perf_counter(), first + math.ceil(size / entries_per_step) - 1
+                due = numbered.where(F.col("batch_no").between(first, last))
                 fetch = partial(fetch_live, due, connect, concurrency, parallelism=cores)
-                meter.add(store.record(fetch, f"{batch}-step-{step}").count())
+                meter.add_results(store.record(fetch, f"{prefix}{last}"), size)
+                fitting = int(joined * join_within_seconds / (time.perf_counter() - started))
+                first, joined = last + 1, min(max(fitting, 1), _MAX_JOINED_STEPS)
 
         job.each_batch("live", job.stream("frontier").select("seq", "uri"), fetch_in_steps)
     return store.fetch_log.read()

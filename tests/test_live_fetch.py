@@ -103,6 +103,49 @@ def test_a_backlog_is_logged_and_reported_in_steps_that_are_not_repeated(spark,
     assert "80 results" in caplog.text
 
 
+def test_quick_steps_share_a_write_but_not_a_report(spark, tmp_path, caplog):
+    def run(status):
+        connect = client_that(lambda: lambda account_id, kind: status)
+        return fetch_live_service(spark, data_dir, connect, str(out), entries_per_step=10, join_within_seconds=3600)
+
+    caplog.set_level("INFO", "linkwake")
+    out = tmp_path / "out"
+    data_dir = made_up.write_tables(tmp_path, {"frontier": [(seq, 0, f"sn://id{seq}") for seq in range(305)]})
+    run_until_stopped(lambda: run(200), out, after_writes=3)
+    caplog.clear()
+    assert [(row.seq, row.ok) for row in sorted(run(503).collect())] == [(seq, seq < 210) for seq in range(305)]
+    store = CrawlStore(spark, str(out))
+    assert len(store.fetch_log.parts()) == 4 and store.visited.read().count() == 305
+    assert [int(line.split()[0]) for line in caplog.messages if "per second" in line] == list(range(220, 301, 10))
+
+
+def test_an_answer_that_comes_too_late_is_not_taken_for_a_later_batch(spark):
+    def prepare():
+        turns, asked_again = iter(range(2)), threading.Event()
+
+        def hook(account_id, kind):
+            if kind == "profile" and next(turns) == 0:
+                asked_again.wait(30)
+                return 503
+            if kind == "profile":
+                asked_again.set()
+                time.sleep(0.1)
+
+        return hook
+
+    queue = entries(spark, 3).replace({"sn://id1": "nonsense", "sn://id2": "sn://id0"})
+    results = fetch_live(queue, client_that(prepare), concurrency=1).select("seq", outcome()).collect()
+    assert sorted(results) == [(0, "timed_out"), (1, "error"), (2, "ok")]
+
+
+def test_marks_within_one_write_are_timed_by_their_results(spark):
+    lines, clock = [], iter([0.0, 6.0, 6.0, 6.0])
+    meter = ThroughputMeter(every=2, record_bytes=1024 * 1024, report=lines.append, clock=lambda: next(clock))
+    dates = [(millis * 1000,) for millis in (1000, 2000, 2200, 2500, 6000)]
+    meter.add_results(spark.createDataFrame(dates, "crawl_date BIGINT"), 5)
+    assert lines == ["2 results, 1 per second, 1.000 MB/s", "4 results, 4 per second, 4.000 MB/s"]
+
+
 def test_throughput_is_reported_at_every_mark():
     lines, clock = [], iter([0.0, 2.0, 3.0])
     meter = ThroughputMeter(every=100, record_bytes=1024 * 1024, report=lines.append, clock=lambda: next(clock))
