@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwake.operators.graph.messaging import open_graph, reversed_edges, undirected_pairs
-from linkwake.sources.scratch import checkpoint_measured, materialize
+from linkwake.operators.graph.messaging import Graph, open_graph, reversed_edges, undirected_pairs
+from linkwake.operators.skew import hot_key_rows
+from linkwake.sources.scratch import checkpoint, checkpoint_measured, materialize
 
 # The greatest h for which h neighbours have a bound of h or more, from their counts by descending bound.
 _H_INDEX = """
 aggregate(
-    sort_array(collect_list(struct(core, neighbours)), false),
+    tally,
     struct(0L AS seen, 0L AS h),
     (state, next) -> struct(
-        state.seen + next.neighbours AS seen, greatest(state.h, least(next.core, state.seen + next.neighbours)) AS h
+        state.seen + next.neighbours AS seen, greatest(state.h, least(next.bound, state.seen + next.neighbours)) AS h
     ),
     state -> state.h
-)"""
+) AS core"""
+_TALLY = "sort_array(collect_list(if(neighbours > 0, struct(bound, neighbours), NULL)), false) AS tally"
+_HAS_FALLEN = "core < previous"
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -24,17 +27,57 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     A vertex's degree bounds its core number, and so does the h-index of its neighbours' bounds. Repeating that until
     nothing changes gives the exact numbers (Montresor, De Pellegrini and Miorandi 2013). Neighbours are counted by
     bound before they are gathered, so a hub receives one row per distinct bound.
+
+    A large graph takes hundreds of iterations, most of which lower few bounds. So each vertex keeps its tally of
+    neighbours by bound, and only a bound that has fallen is sent. An iteration writes just the `recent` vertices, those
+    that have heard news since the `whole` state was written, until that has cost as much as writing it again.
     """
     pairs = materialize(undirected_pairs(edges))
     both_ways = pairs.union(reversed_edges(pairs))
+    measures = {"rows": F.count("*"), "fallen": F.count_if(F.expr(_HAS_FALLEN))}
     with open_graph(both_ways) as graph:
-        bounds = both_ways.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("core"))
-        previous_total = None
-        while True:
-            bounds, measured = checkpoint_measured(bounds, total=F.sum("core"))
-            # Bounds never rise, so an unchanged sum means that none has changed.
-            if measured["total"] == previous_total:
-                return bounds
-            previous_total = measured["total"]
-            heard = graph.send(bounds, core=F.col("core")).groupBy("id", "core").agg(F.count("*").alias("neighbours"))
-            bounds = heard.groupBy("id").agg(F.expr(_H_INDEX).alias("core"))
+        whole, measured = checkpoint_measured(_first_state(graph, both_ways).sortWithinPartitions("id"), **measures)
+        recent, vertices, written = whole.where(_HAS_FALLEN), measured["rows"], 0
+        while measured["fallen"]:
+            if written >= vertices:
+                whole = checkpoint(_overlaid(whole, recent).sortWithinPartitions("id"))
+                recent, written = recent.where(_HAS_FALLEN), 0
+            news = _news(graph, recent.where(_HAS_FALLEN), measured["fallen"])
+            recent, measured = checkpoint_measured(_next_state(whole, recent, news), **measures)
+            written += measured["rows"]
+        return checkpoint(_overlaid(whole, recent).select("id", "core"))
+
+
+def _first_state(graph: Graph, edges: DataFrame) -> DataFrame:
+    """(id, previous, tally, core) once every vertex has heard its neighbours' degrees."""
+    degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("previous"))
+    heard = graph.send(degrees, bound=F.col("previous")).groupBy("id", "bound").agg(F.count("*").alias("neighbours"))
+    return heard.groupBy("id").agg(F.sum("neighbours").alias("previous"), F.expr(_TALLY)).selectExpr("*", _H_INDEX)
+
+
+def _news(graph: Graph, fallen: DataFrame, count: int) -> DataFrame:
+    """(id, bound, neighbours): what so many fallen vertices add to their neighbours' tallies, or take from them."""
+    moves = graph.send(fallen, previous=F.col("previous"), core=F.col("core"))
+    news = moves.selectExpr("id", "stack(2, previous, -1L, core, 1L) AS (bound, neighbours)")
+    if count > hot_key_rows(fallen.sparkSession):
+        # A hub may hear from all of them.
+        news = news.groupBy("id", "bound").agg(F.sum("neighbours").alias("neighbours"))
+    return news.repartition("id")
+
+
+def _next_state(whole: DataFrame, recent: DataFrame, news: DataFrame) -> DataFrame:
+    """The recent vertices and those that have news, an iteration later. No state is shuffled."""
+    known = _overlaid(whole.join(news.hint("merge"), "id", "left_semi"), recent)
+    heard = known.selectExpr("id", "inline(tally)", "core").unionByName(news, allowMissingColumns=True)
+    return (
+        heard.groupBy("id", "bound")
+        .agg(F.expr("sum(neighbours) AS neighbours"), F.expr("max(core) AS core"))
+        .groupBy("id")
+        .agg(F.expr("max(core) AS previous"), F.expr(_TALLY))
+        .selectExpr("*", _H_INDEX)
+    )
+
+
+def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The newest row of every vertex. Unlike an outer join, this keeps the partitioning and the size estimate."""
+    return older.join(newer.hint("merge"), "id", "left_anti").union(newer).repartition("id")
