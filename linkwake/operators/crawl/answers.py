@@ -16,8 +16,8 @@ from linkwake.functions.strict_json import (
     with_json_object,
 )
 from linkwake.functions.times import HOUR, SECOND, bucket_start, floor_div
-from linkwake.operators.skew import skew_join
-from linkwake.sources.scratch import materialize
+from linkwake.operators.skew import fits_broadcast, skew_join
+from linkwake.sources.scratch import checkpoint_by_key, materialize, materialize_counted
 
 CALL_KINDS = ("profile", "friends")
 TIME_LIMIT_MS = 1000
@@ -33,8 +33,13 @@ def recorded_answers(calls: DataFrame) -> AnswerSource:
 
 
 def prepared_answers(calls: DataFrame) -> AnswerSource:
-    """A source that judges all recorded calls once, for a crawl that will come back for most of them."""
-    results = materialize(combine_answers(current_answers(calls)))
+    """A source that judges all recorded calls once, for a crawl that will come back for most of them.
+
+    Answers that are too many to broadcast are kept partitioned by account, so that no step of the crawl shuffles them.
+    """
+    results, count = materialize_counted(combine_answers(current_answers(calls)))
+    if not fits_broadcast(results):
+        results = checkpoint_by_key(results, "account_id", count)
     return lambda accounts: results
 
 

@@ -9,7 +9,7 @@ from linkwake.functions.fetches import TIMEOUT_PREFIX
 from linkwake.functions.times import floor_div
 from linkwake.operators.crawl.answers import AnswerSource
 from linkwake.operators.ordering import with_position
-from linkwake.operators.skew import skew_join
+from linkwake.operators.skew import keyed_join
 
 BATCH_SIZE = 30
 
@@ -28,13 +28,13 @@ def fetch_entries(entries: DataFrame, source: AnswerSource, time_limit_ms: int |
     """
     results = source(entries.select("account_id").dropna().distinct())
     if time_limit_ms is None:
-        return as_results(skew_join(entries, results, "account_id", "left"), timed_out=F.lit(False))
+        return as_results(keyed_join(entries, results, "account_id", "left"), timed_out=F.lit(False))
 
     slow_accounts = results.where(F.col("latency_ms") > time_limit_ms).select("account_id")
-    slow_batches = skew_join(entries, slow_accounts, "account_id", "left_semi").select("batch_no").distinct()
+    slow_batches = keyed_join(entries, slow_accounts, "account_id", "left_semi").select("batch_no").distinct()
     # Batches are flagged before the profiles are attached, so the wide rows are never shuffled by batch.
     flagged = entries.join(slow_batches.withColumn("timed_out", F.lit(True)), "batch_no", "left")
-    answered = skew_join(flagged, results, "account_id", "left", keys_like=entries)
+    answered = keyed_join(flagged, results, "account_id", "left", keys_like=entries)
     return as_results(answered, timed_out=F.col("timed_out").isNotNull()).drop("timed_out")
 
 

@@ -87,6 +87,27 @@ def skew_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def keyed_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """A `skew_join` to a `table` with one row per key, which is not shuffled if it is partitioned by that key.
+
+    Salting would move the whole table. Instead its one row for each hot key is broadcast.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, key, how)
+    hot_keys = _find_hot_keys(rows if keys_like is None else keys_like, [key])
+    if hot_keys is None:
+        return lookup_join(rows, table, key, how)
+
+    def by_heat(side: DataFrame, keep: str) -> DataFrame:
+        key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+        return side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), keep)
+
+    hot = by_heat(rows, "left_semi").join(F.broadcast(by_heat(table, "left_semi")), key, how)
+    return lookup_join(by_heat(rows, "left_anti"), table, key, how).unionByName(hot)
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Repartition an input that is too small for Spark to give every core a split, ahead of costly work per row."""
     if rows.isStreaming:

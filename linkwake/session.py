@@ -46,12 +46,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.set(name, value)
 
 
-def fixed_partitions(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+def fixed_partitions(
+    spark: SparkSession, rows: int, max_rows_per_task: int = _MAX_ROWS_PER_TASK
+) -> AbstractContextManager[None]:
     """For a loop over so many cached rows: a number of shuffle partitions that suits them, and no adaptive execution.
 
     Resizing partitions at run time would undo the co-partitioning of the loop's state with the cached rows.
     """
     tasks = rows // int(spark.conf.get(LOOP_ROWS_SETTING, str(_MIN_ROWS_PER_TASK))) + 1
     worthwhile = min(tasks, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    partitions = max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    partitions = max(worthwhile, math.ceil(rows / max_rows_per_task))
     return overridden(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions})

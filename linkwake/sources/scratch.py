@@ -12,10 +12,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkwake.session import fixed_partitions
 from linkwake.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Few enough for a task to sort in memory even if the rows are wide.
+_KEYED_ROWS_PER_TASK = 250_000
+
 _disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", default=None)
 
 
@@ -77,6 +81,12 @@ def checkpoint_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataF
     return _measured(checkpoint, rows, aggregates)
 
 
+def checkpoint_by_key(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Store so many rows partitioned and sorted by a key, so that joins on it shuffle only their other side."""
+    with fixed_partitions(rows.sparkSession, count, _KEYED_ROWS_PER_TASK):
+        return checkpoint(rows.repartition(key).sortWithinPartitions(key))
+
+
 @contextmanager
 def disposable_scratch(spark: SparkSession) -> Iterator[None]:
     """Put the scratch tables of a block in a new folder of their own and remove that folder afterwards."""
