@@ -4,7 +4,7 @@ import pytest
 
 from linkwake.operators.skew import HOT_KEY_SETTING
 from linkwake.session import overridden
-from linkwake.streaming.crawl import fetch_frontier_stream
+from linkwake.streaming.crawl import fetch_frontier_stream, run_crawl
 from linkwake.streaming.crawl_sql import FETCH_FRONTIER
 from tests import made_up
 from tests.comparing import assert_matches_sql
@@ -23,7 +23,8 @@ def data_dir(tmp_path_factory):
         for turn, (kind, body) in enumerate(BODIES.items())
     ]
     frontier = [(seq, 0, None if seq % 4 == 3 else f"sn://id{seq * (seq % 2)}") for seq in range(90)]
-    return made_up.write_tables(tmp_path_factory.mktemp("steps"), {"api_responses": calls, "frontier": frontier})
+    tables = {"api_responses": calls, "frontier": frontier, "start_ids": [(place, 100 + place) for place in range(30)]}
+    return made_up.write_tables(tmp_path_factory.mktemp("steps"), tables)
 
 
 @pytest.mark.parametrize("hot_key_rows", [6, 1000])
@@ -33,3 +34,12 @@ def test_fetching_does_not_shuffle_the_answers_in_every_step(spark, data_dir, as
 
     with overridden(spark, {HOT_KEY_SETTING: hot_key_rows}):
         assert ACCOUNTS < shuffled_rows(spark, run) < 3 * ACCOUNTS
+
+
+def test_a_crawl_does_not_shuffle_the_answers_in_every_step(spark, data_dir, as_if_large):
+    def run():
+        store = run_crawl(spark, data_dir, inject=True, fetch=True, batches_per_step=1)
+        in_time = [0, *range(1, 30, 4), *range(61, 90, 4), *range(100, 130)]
+        assert {row.uri for row in store.visited.read().collect()} == {f"sn://id{account}" for account in in_time}
+
+    assert ACCOUNTS < shuffled_rows(spark, run) < 3 * ACCOUNTS
