@@ -5,6 +5,8 @@ Accounts that list the same set of hubs form a *circle*, and the hubs' lists are
 A candidate that is reached only through hubs can be among an account's best only if it is near the top of that
 ranking, so each account takes just that far from it. Paths through all other friends are listed, and what the hubs
 add to those candidates is looked up.
+
+Those paths travel as whole lists to the account they start from, and are unpacked and counted there.
 """
 
 from dataclasses import dataclass
@@ -13,13 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwake.operators.ordering import top_per_group, with_position
-from linkwake.operators.skew import hot_key_rows, skew_join
+from linkwake.operators.skew import hot_key_rows, skew_join, split_off_hot_keys
 from linkwake.sources.scratch import materialize, materialize_measured
 
 # shared_friends counts the paths to a candidate. allocation weighs each by 1 / the length of the list it passes.
 PATH_MEASURES = ("shared_friends", "allocation")
 HUB_PATHS = 1_000_000
 
+# Sending a list of this length to an account costs less than looking up all the account's candidates in its circle.
+_SHORT_LIST = 200
+# Lists are small in a shuffle and large once unpacked, so partitions go by paths and not by bytes.
+_PATHS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class TwoHopGraph:
@@ -28,6 +35,7 @@ class TwoHopGraph:
     edges: DataFrame  # src, dst, and the circle of src if it lists a hub
     degrees: DataFrame  # id, size of its list, listed_by
     ordinary_lists: DataFrame  # dst, onward
+    tasks: int  # among which the ordinary paths are divided
     circle_members: DataFrame | None = None  # src, circle, size
     circle_candidates: DataFrame | None = None  # circle, candidate_id, *PATH_MEASURES
 
@@ -42,33 +50,30 @@ class TwoHopGraph:
         A candidate is two steps away and neither the account nor on its list. `score` may use the path measures,
         in which it must not decrease, and the columns of `attributes`, which is keyed by candidate_id.
         """
-        paths = (
-            skew_join(self.edges, self.ordinary_lists, "dst")
-            .withColumn("allocation", 1 / F.size("onward"))
-            .selectExpr("src", "circle", "1L AS shared_friends", "allocation", "explode(onward) AS candidate_id")
-        )
-        own_friends = self.edges.selectExpr("src", "circle", "dst AS candidate_id", "true AS listed")
-        rows = paths.unionByName(own_friends, allowMissingColumns=True)
         # How many paths end in each candidate follows from the degrees, so the paths are listed only once.
         reached = self.ordinary_lists.join(self.degrees.withColumnRenamed("id", "dst"), "dst").selectExpr(
             "explode(onward) AS candidate_id", "listed_by AS rows"
         )
+        candidates = self._counted(self.edges.where("circle IS NULL"))
         if self.circle_members is not None:
             leading = materialize(self._leading_in_circles(count, score, attributes))
-            rows = rows.unionByName(leading, allowMissingColumns=True)
             reached = reached.union(leading.select("candidate_id", F.lit(1)))
-        candidates = (
-            rows.where("src != candidate_id")
-            .groupBy(F.col("src").alias("account_id"), "circle", "candidate_id")
-            .agg(F.max("listed").alias("listed"), *(F.zeroifnull(F.sum(name)).alias(name) for name in PATH_MEASURES))
-            .where("listed IS NULL")
-        )
-        if self.circle_members is not None:
-            candidates = self._with_hub_paths(candidates, reached)
+            of_members = self._counted(self.edges.where("circle IS NOT NULL"), leading)
+            candidates = candidates.unionByName(self._with_hub_paths(of_members, reached))
         if attributes is not None:
             candidates = skew_join(candidates, attributes, "candidate_id", key_sizes=reached)
         return candidates.drop("listed", "circle")
 
+    def _counted(self, edges: DataFrame, leading: DataFrame | None = None) -> DataFrame:
+        """The candidates of the accounts whose lists are `edges`, and `leading` ones, with their ordinary paths."""
+        steps = skew_join(edges, self.ordinary_lists, "dst", "left").withColumn("listed", F.lit(True))
+        if leading is not None:
+            steps = steps.unionByName(leading.withColumnRenamed("candidate_id", "dst"), allowMissingColumns=True)
+        # An account whose own list is very long has too many paths for one task.
+        ordinary, hot = split_off_hot_keys(steps, ["src"], keys_like=edges)
+        counted = _count_paths(ordinary.repartition(self.tasks, "src"))
+        return counted if hot is None else counted.union(_count_paths(hot))
+
     def _leading_in_circles(self, count: int, score: Column, attributes: DataFrame | None) -> DataFrame:
         """The top of its circle's ranking for each member, deep enough to pass over itself and its whole list."""
         candidates = self.circle_candidates
@@ -111,17 +116,21 @@ def all_candidates(first_steps: DataFrame, edges: DataFrame, degrees: DataFrame)
 def two_hop_graph(edges: DataFrame, hub_paths: int = HUB_PATHS) -> TwoHopGraph:
     """Prepare distinct edges without self links.
 
-    A hub is an account through which more than `hub_paths` paths pass, or whose list is too long for one row.
+    A hub is an account through whose list more than `hub_paths` paths pass, unless that list is short, or whose list
+    is too long for one row.
     """
     edges = materialize(edges.select("src", "dst").hint("rebalance"))
     size = F.col("size").cast("double")
-    is_hub = (size * F.col("listed_by") > hub_paths) | (size > hot_key_rows(edges.sparkSession))
-    degrees, measured = materialize_measured(list_degrees(edges), hubs=F.count_if(is_hub))
+    paths = size * F.col("listed_by")
+    is_hub = ((paths > hub_paths) & (size > _SHORT_LIST)) | (size > hot_key_rows(edges.sparkSession))
+    unpacked = F.sum(F.when(is_hub, size).otherwise(size + paths))
+    degrees, measured = materialize_measured(list_degrees(edges), hubs=F.count_if(is_hub), rows=unpacked)
+    tasks = max(int(measured["rows"] or 0) // _PATHS_PER_TASK + 1, edges.sparkSession.sparkContext.defaultParallelism)
     hubs = degrees.where(is_hub).selectExpr("id AS src", "size")
     ordinary = skew_join(edges, hubs, "src", "left_anti")
     ordinary_lists = materialize(ordinary.groupBy("src").agg(F.collect_list("dst")).toDF("dst", "onward"))
     if not measured["hubs"]:
-        return TwoHopGraph(edges.withColumn("circle", F.lit(None).cast("bigint")), degrees, ordinary_lists)
+        return TwoHopGraph(edges.withColumn("circle", F.lit(None).cast("bigint")), degrees, ordinary_lists, tasks)
 
     members = _circle_members(edges, degrees, hubs)
     circle_hubs = members.where("src = circle").select("circle", F.explode("hubs").alias("src"))
@@ -131,7 +140,28 @@ def two_hop_graph(edges: DataFrame, hub_paths: int = HUB_PATHS) -> TwoHopGraph:
         .agg(F.count("*").alias("shared_friends"), F.sum(1 / F.col("size")).alias("allocation"))
     )
     edges = skew_join(edges, members.select("src", "circle"), "src", "left")
-    return TwoHopGraph(materialize(edges), degrees, ordinary_lists, members.drop("hubs"), circle_candidates)
+    return TwoHopGraph(materialize(edges), degrees, ordinary_lists, tasks, members.drop("hubs"), circle_candidates)
+
+
+def _count_paths(steps: DataFrame) -> DataFrame:
+    """Candidates from (src, circle, dst, listed, onward): those onward, and dst, but none that src has `listed`."""
+    ends = steps.selectExpr(
+        "src",
+        "circle",
+        "listed",
+        "1 / array_size(onward) AS share",
+        "posexplode(concat(array(dst), coalesce(onward, array()))) AS (place, candidate_id)",
+    )
+    return (
+        ends.where("src != candidate_id")
+        .groupBy(F.col("src").alias("account_id"), "circle", "candidate_id")
+        .agg(
+            F.expr("max(if(place = 0, listed, NULL)) AS listed"),
+            F.expr("count_if(place > 0) AS shared_friends"),
+            F.expr("sum(if(place > 0, share, 0)) AS allocation"),
+        )
+        .where("listed IS NULL")
+    )
 
 
 def _circle_members(edges: DataFrame, degrees: DataFrame, hubs: DataFrame) -> DataFrame:
