@@ -4,6 +4,7 @@ Fetching an account takes two calls, of the kinds 'profile' and 'friends'.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,23 @@ TIME_LIMIT_MS = 1000
 AnswerSource = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class PreparedAnswers:
+    """A source that holds the answers of `count` accounts and gives them all, whichever are asked for."""
+
+    results: DataFrame
+    count: int
+
+    def __call__(self, accounts: DataFrame) -> DataFrame:
+        return self.results
+
+
 def recorded_answers(calls: DataFrame) -> AnswerSource:
     """A source that replays recorded calls, judging only those of the accounts that are asked for."""
     return lambda accounts: combine_answers(current_answers(calls).join(accounts, "account_id", "left_semi"))
 
 
-def prepared_answers(calls: DataFrame) -> AnswerSource:
+def prepared_answers(calls: DataFrame) -> PreparedAnswers:
     """A source that judges all recorded calls once, for a crawl that will come back for most of them.
 
     Answers that are too many to broadcast are kept partitioned by account, so that no step of the crawl shuffles them.
@@ -40,7 +52,7 @@ def prepared_answers(calls: DataFrame) -> AnswerSource:
     results, count = materialize_counted(combine_answers(current_answers(calls)))
     if not fits_broadcast(results):
         results = checkpoint_by_key(results, "account_id", count)
-    return lambda accounts: results
+    return PreparedAnswers(results, count)
 
 
 def asked_once(source: AnswerSource) -> AnswerSource:

@@ -10,6 +10,7 @@ from linkwake.functions.times import floor_div
 from linkwake.operators.crawl.answers import AnswerSource
 from linkwake.operators.ordering import with_position
 from linkwake.operators.skew import keyed_join
+from linkwake.sources.scratch import materialize
 
 BATCH_SIZE = 30
 
@@ -30,8 +31,10 @@ def fetch_entries(entries: DataFrame, source: AnswerSource, time_limit_ms: int |
     if time_limit_ms is None:
         return as_results(keyed_join(entries, results, "account_id", "left"), timed_out=F.lit(False))
 
-    slow_accounts = results.where(F.col("latency_ms") > time_limit_ms).select("account_id")
-    slow_batches = keyed_join(entries, slow_accounts, "account_id", "left_semi").select("batch_no").distinct()
+    # Once they are stored, Spark sees how few the slow ones are and broadcasts them instead of shuffling the entries.
+    slow_accounts = materialize(results.where(F.col("latency_ms") > time_limit_ms).select("account_id"))
+    slow_entries = keyed_join(entries, slow_accounts, "account_id", "left_semi")
+    slow_batches = materialize(slow_entries.select("batch_no").distinct())
     # Batches are flagged before the profiles are attached, so the wide rows are never shuffled by batch.
     flagged = entries.join(slow_batches.withColumn("timed_out", F.lit(True)), "batch_no", "left")
     answered = keyed_join(flagged, results, "account_id", "left", keys_like=entries)

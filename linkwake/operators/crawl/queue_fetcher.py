@@ -17,6 +17,8 @@ from linkwake.sources.tables import AppendTable
 
 BATCHES_PER_STEP = 30_000
 
+_ENTRIES_PER_ANSWER = 8
+
 
 class _Cut(NamedTuple):
     """The entries that were waiting when the queue had so many parts, in batches from `first_batch` on."""
@@ -103,6 +105,15 @@ class QueueFetcher:
             next_batch = end_batch
 
 
+def replay_step(answered_accounts: int) -> int:
+    """How many batches make a step worthwhile when the recorded answers of so many accounts are replayed.
+
+    A step reads all those answers, and stores a profile and a visited mark for each account that it meets; further
+    entries of that account add little. Steps of a fixed size would repeat this more often the larger the crawl is.
+    """
+    return max(BATCHES_PER_STEP, answered_accounts * _ENTRIES_PER_ANSWER // BATCH_SIZE)
+
+
 def _name(progress: _Cut | _Step) -> str:
     return "@".join(map(str, progress))
 

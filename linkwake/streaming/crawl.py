@@ -15,7 +15,7 @@ from linkwake.operators.crawl.answers import AnswerSource, asked_once, prepared_
 from linkwake.operators.crawl.fetching import BATCH_SIZE, fetch_entries, in_batches
 from linkwake.operators.crawl.frontier import outlinks
 from linkwake.operators.crawl.live import Client, fetch_live
-from linkwake.operators.crawl.queue_fetcher import BATCHES_PER_STEP, QueueFetcher
+from linkwake.operators.crawl.queue_fetcher import BATCHES_PER_STEP, QueueFetcher, replay_step
 from linkwake.operators.crawl.stores import CrawlStore, Frontier, unvisited
 from linkwake.operators.crawl.throughput import REPORT_EVERY, ThroughputMeter
 from linkwake.sources.inputs import read_table
@@ -34,12 +34,13 @@ def fetch_frontier_stream(
     out_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
     answers: AnswerSource | None = None,
-    batches_per_step: int = BATCHES_PER_STEP,
+    batches_per_step: int | None = None,
 ) -> DataFrame:
     """Fetch the frontier in batches of 30 under a one-second limit, log every result and mark the uris visited.
 
     Returns every fetched entry with its batch and outcome. `answers` replaces the recorded API calls. The stream only
     stores what arrives; `QueueFetcher` cuts the batches by seq, so the order of arrival makes no difference.
+    Without `batches_per_step`, a step has 30,000 batches, or more for very many recorded calls; see `replay_step`.
     """
     with StreamJob(spark, data_dir, out_dir, options) as job:
         store = CrawlStore(spark, job.folder)
@@ -81,11 +82,12 @@ def run_crawl(
     inject: bool = False,
     fetch: bool = False,
     parse: bool = False,
-    batches_per_step: int = BATCHES_PER_STEP,
+    batches_per_step: int | None = None,
 ) -> CrawlStore:
     """Run the chosen stages on the crawl in `out_dir`, which begins as a copy of the frontier and visited tables.
 
     The stages run one after the other. With an interval, fetching and parsing keep running and feed each other.
+    `answers` and `batches_per_step` are as in `fetch_frontier_stream`.
     """
     started = time.perf_counter()
     with StreamJob(spark, data_dir, out_dir, options) as job:
@@ -207,10 +209,14 @@ def _with_account(entries: DataFrame) -> DataFrame:
 
 
 def _fetcher(
-    job: StreamJob, queue: AppendTable, store: CrawlStore, answers: AnswerSource | None, batches_per_step: int
+    job: StreamJob, queue: AppendTable, store: CrawlStore, answers: AnswerSource | None, batches_per_step: int | None
 ) -> QueueFetcher:
-    source = asked_once(answers) if answers else prepared_answers(job.table("api_responses"))
-    return QueueFetcher(queue, job.path("batches"), store, source, batches_per_step)
+    if answers:
+        source, default_step = asked_once(answers), BATCHES_PER_STEP
+    else:
+        source = prepared_answers(job.table("api_responses"))
+        default_step = replay_step(source.count)
+    return QueueFetcher(queue, job.path("batches"), store, source, batches_per_step or default_step)
 
 
 def _start_parsing(

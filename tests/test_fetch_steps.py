@@ -2,10 +2,14 @@
 
 import pytest
 
+from linkwake.operators.crawl.answers import TIME_LIMIT_MS, prepared_answers
+from linkwake.operators.crawl.fetching import fetch_entries
+from linkwake.operators.crawl.stores import CrawlStore
 from linkwake.operators.skew import HOT_KEY_SETTING
-from linkwake.session import overridden
-from linkwake.streaming.crawl import fetch_frontier_stream, run_crawl
-from linkwake.streaming.crawl_sql import FETCH_FRONTIER
+from linkwake.session import LOOP_ROWS_SETTING, overridden
+from linkwake.sources.inputs import read_table
+from linkwake.streaming.crawl import crawl_inject_and_fetch, fetch_frontier_stream, run_crawl
+from linkwake.streaming.crawl_sql import CRAWL_INJECT_AND_FETCH, FETCH_FRONTIER
 from tests import made_up
 from tests.comparing import assert_matches_sql
 from tests.measuring import shuffled_rows
@@ -43,3 +47,32 @@ def test_a_crawl_does_not_shuffle_the_answers_in_every_step(spark, data_dir, as_
         assert {row.uri for row in store.visited.read().collect()} == {f"sn://id{account}" for account in in_time}
 
     assert ACCOUNTS < shuffled_rows(spark, run) < 3 * ACCOUNTS
+
+
+def test_finding_time_outs_does_not_shuffle_the_entries(spark, data_dir):
+    entries = spark.range(2 * ACCOUNTS).selectExpr(f"id % {ACCOUNTS} AS account_id", "id DIV 30 AS batch_no")
+
+    def run():
+        results = fetch_entries(entries, source, TIME_LIMIT_MS).collect()
+        assert len(results) == 2 * ACCOUNTS
+        assert sorted(row.batch_no for row in results if not row.ok) == [1] * 30 + [101] * 30
+
+    # As with large data, the answers have several partitions, and only the slow ones fit a broadcast.
+    with overridden(spark, {LOOP_ROWS_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": 2000}):
+        source = prepared_answers(read_table(spark, data_dir, "api_responses"))
+        assert 2 * ACCOUNTS <= shuffled_rows(spark, run) < 2 * ACCOUNTS + 30
+
+
+@pytest.mark.parametrize("accounts", [15, 60])
+def test_a_larger_crawl_does_not_store_each_account_more_often(spark, tmp_path, monkeypatch, accounts):
+    monkeypatch.setattr("linkwake.operators.crawl.queue_fetcher.BATCHES_PER_STEP", 1)
+    calls = [
+        (2 * account + turn, account, kind, 0, 5, 200, body)
+        for account in range(accounts)
+        for turn, (kind, body) in enumerate(BODIES.items())
+    ]
+    frontier = [(seq, 0, f"sn://id{seq % accounts}") for seq in range(16 * accounts)]
+    folder = made_up.write_tables(tmp_path, {"api_responses": calls, "frontier": frontier})
+    assert_matches_sql(crawl_inject_and_fetch(spark, folder, f"{tmp_path}/out"), folder, CRAWL_INJECT_AND_FETCH)
+    log = CrawlStore(spark, f"{tmp_path}/out").fetch_log
+    assert [log.part(name).count() for name in log.parts()] == [8 * accounts] * 2
